@@ -20,14 +20,12 @@ PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TRUE_WORDS = ["true", "1", "yes", "on", "t", "y"]
 FALSE_WORDS = ["false", "0", "no", "off", "f", "n"]
 
-# Accepted date layouts of the date cast, tried in this order (read as UTC).
+# Accepted date layouts of the date cast, in order: yyyy-MM-dd (midnight),
+# yyyy-MM-ddTHH:mm:ss and yyyy-MM-dd HH:mm:ss, read as UTC.
 DATE_FORMATS = ["yyyy-MM-dd", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss"]
-# Exact text shape of each layout; calendar validity is checked by the parser.
-_DATE_SHAPES = [
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z",
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
-]
+# Exact text shape shared by the three layouts; calendar validity is checked
+# by a strict parse of the text normalised to the last layout.
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def strip_ws(c: Column) -> Column:
@@ -58,17 +56,14 @@ def numeric_to_boolean(c: Column) -> Column:
 
 
 def to_timestamp_fixed(c: Column) -> Column:
-    """Date text to a UTC timestamp by the first matching layout of DATE_FORMATS.
+    """Date text to a UTC timestamp by the layouts of DATE_FORMATS.
 
     The text must have the exact shape of a layout and be a real calendar
     date; bare years, day-first dates and impossible dates are null.
     """
     t = strip_ws(c)
-    out = None
-    for shape, fmt in zip(_DATE_SHAPES, DATE_FORMATS):
-        parsed = F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(fmt)))
-        out = parsed if out is None else F.coalesce(out, parsed)
-    return out
+    normalised = F.when(F.length(t) == 10, F.concat(t, F.lit(" 00:00:00"))).otherwise(F.translate(t, "T", " "))
+    return F.when(t.rlike(_DATE_SHAPE), F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
 def to_text(c: Column) -> Column:

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root
-from stagecraft.jobs import access, catalog, staged_values
+from stagecraft.jobs import access, catalog, pipeline, runs, staged_values
 
 PAIRS = [
     (staged_values.cast_boolean, staged_values.CAST_BOOLEAN_SQL),
@@ -56,6 +56,24 @@ PAIRS += [
     (access.publish_unpublish, access.PUBLISH_UNPUBLISH_SQL),
     (access.default_metadata_group, access.DEFAULT_METADATA_GROUP_SQL),
 ]
+PAIRS += [
+    (runs.parse_run_ids, runs.PARSE_RUN_IDS_SQL),
+    (runs.run_event_feed, runs.RUN_EVENT_FEED_SQL),
+    (runs.unify_run_states, runs.UNIFY_RUN_STATES_SQL),
+    (runs.open_runs, runs.OPEN_RUNS_SQL),
+    (runs.retention_runs, runs.RETENTION_RUNS_SQL),
+    (runs.dataset_runs, runs.DATASET_RUNS_SQL),
+    (runs.stringify_temporals, runs.STRINGIFY_TEMPORALS_SQL),
+    (runs.fill_null_defaults, runs.FILL_NULL_DEFAULTS_SQL),
+    (runs.retrieval_time, runs.RETRIEVAL_TIME_SQL),
+    (runs.failed_run_log_digest, runs.FAILED_RUN_LOG_DIGEST_SQL),
+    (runs.dataset_health_report, runs.DATASET_HEALTH_REPORT_SQL),
+]
+PAIRS += [
+    (pipeline.apply_configured_filters, pipeline.APPLY_CONFIGURED_FILTERS_SQL),
+    (pipeline.empty_result_check, pipeline.EMPTY_RESULT_CHECK_SQL),
+    (pipeline.staging_profile, pipeline.STAGING_PROFILE_SQL),
+]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
