@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stagecraft.session import ship_library
+
 # The columns a staged dataset carries, in table order.  Column configurations
 # refer to them by these names.
 OWN_COLUMNS = [
@@ -22,4 +24,5 @@ GEOMETRY_COLUMN = "geom_text"
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table (``<base_dir>/<name>.parquet``)."""
+    ship_library(spark)
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
