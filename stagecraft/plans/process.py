@@ -22,7 +22,7 @@ from stagecraft.functions.values import to_number
 from stagecraft.operators.bulk_transform import dataset_plans, kept_rows, own_column_text, transform_rows
 from stagecraft.operators.joins import bounded_broadcast
 from stagecraft.session import scratch_path
-from stagecraft.sinks.tables import read_partitioned, replace_dataset_partitions, with_row_ids
+from stagecraft.sinks.tables import replace_dataset_partitions, with_row_ids
 
 # Share of non-numeric X or Y above which points are refused.
 MAX_BAD_COORDINATE_SHARE = 0.8
@@ -65,13 +65,14 @@ def process_staged(spark: SparkSession, datasets: DataFrame, staged: DataFrame,
     run = uuid.uuid4().hex
     status_path = os.path.join(warehouse, "_status", run)
     status.write.parquet(status_path)
-    status = spark.read.parquet(status_path)
+    status = spark.read.schema(status.schema).parquet(status_path)
     ok = status.where(F.col("reason").isNull()).select("dataset_id")
     rows = kept_rows(staged, plans).join(bounded_broadcast(ok), "dataset_id", "left_semi")
     final_path = os.path.join(warehouse, "final")
     # Row ids are drawn in the write tasks, after the rebalance, and fixed by the write.
-    replace_dataset_partitions(with_row_ids(transform_rows(rows).hint("rebalance", "dataset_id")), final_path)
-    written = (read_partitioned(spark, final_path).join(ok, "dataset_id", "left_semi")
+    final = with_row_ids(transform_rows(rows).hint("rebalance", "dataset_id"))
+    replace_dataset_partitions(final, final_path)
+    written = (spark.read.schema(final.schema).parquet(final_path).join(ok, "dataset_id", "left_semi")
                .groupBy("dataset_id").agg(F.count(F.lit(1)).alias("final_rows")))
     return (status.join(written, "dataset_id", "left")
             .select("dataset_id",
@@ -95,10 +96,10 @@ def refresh_datasets(spark: SparkSession, datasets: DataFrame, fresh_rows: DataF
     temp = scratch_path(spark, "temporary-staging", uuid.uuid4().hex)
     try:
         fresh_rows.write.partitionBy("dataset_id").parquet(temp)
-        staged = spark.read.parquet(temp)
+        staged = spark.read.schema(fresh_rows.schema).parquet(temp)
         sourced = staged.select("dataset_id").distinct()
         status = process_staged(spark, datasets.join(sourced, "dataset_id", "left_semi"), staged, warehouse)
-        status = spark.read.parquet(_persist(status, warehouse))
+        status = spark.read.schema(status.schema).parquet(_persist(status, warehouse))
     finally:
         _remove_own_folder(spark, temp)
     missing = (datasets.select("dataset_id").join(status.select("dataset_id"), "dataset_id", "left_anti")
