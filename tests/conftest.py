@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import tempfile
 from collections import Counter
 
 import duckdb
@@ -29,7 +30,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("stagecraft-tests", master="local[4]",
-                            extra_conf={"spark.sql.shuffle.partitions": "8"})
+                            extra_conf={"spark.sql.shuffle.partitions": "8",
+                                        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="stagecraft-wh-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
