@@ -105,3 +105,57 @@ def stage_feature_pages(spark: SparkSession, base_dir: str, warehouse: str | Non
 def refused_feature_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Layers refused because one of their pages does not parse."""
     return fp.refused_layers(read_table(spark, base_dir, "feature_pages"))
+
+
+def _binary_counts(batches):
+    """Rows readable from Parquet and zipped-shapefile bodies (one file per row)."""
+    import io
+
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    from stagecraft.sources.shapefile import decode_archives
+
+    for batch in batches:
+        out = []
+        for fid, kind, body in zip(batch["file_id"], batch["file_type"], batch["body"]):
+            n = None
+            try:
+                if kind == "parquet":
+                    n = pq.read_table(io.BytesIO(bytes(body))).num_rows
+                else:
+                    frames = list(decode_archives([pd.DataFrame({"path": [str(fid)], "content": [bytes(body)]})]))
+                    n = sum(len(f) for f in frames) or None
+            except Exception:
+                n = None
+            out.append((fid, n))
+        yield pd.DataFrame(out, columns=["file_id", "rows"])
+
+
+def stage_landed_downloads(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stage every successful landed download by its file type (from its
+    headers and URL): CSV and GeoJSON rows are staged per dataset; Parquet and
+    zipped shapefiles are read from their bytes; GeoPackage needs its SQLite
+    container and is reported as unsupported.  One status row per file."""
+    path = warehouse or scratch_path(spark, "warehouse", "download_staging")
+    f = _landed(spark, base_dir).where((F.col("http_status") == OK_STATUS) & (F.length("body") > 0))
+    f = f.withColumn("file_type", download_file_type(F.col("content_type"), F.col("url")))
+    enc = detect_encoding(F.col("body"))
+    texts = f.where(F.col("file_type").isin("csv", "geojson", "json")).select(
+        "file_id", "dataset_id", "file_type", decode_body(F.col("body"), enc).alias("text"))
+    csv = csv_rows(texts.where(F.col("file_type") == "csv").drop("file_type"))
+    replace_dataset_partitions(csv, path)
+    csv_counts = csv.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    geo = texts.where(F.col("file_type") != "csv").select(
+        "file_id", F.when(F.json_object_keys("text").isNotNull(),
+                          F.size(F.from_json("text", fp.PAGE_SCHEMA)["features"])).alias("rows"))
+    binary = (f.where(F.col("file_type").isin("parquet", "shapefile", "zip"))
+              .select("file_id", "file_type", "body").mapInPandas(_binary_counts, "file_id long, rows long"))
+    counts = csv_counts.unionByName(geo).unionByName(binary)
+    j = f.select("file_id", "dataset_id", "file_type").join(counts, "file_id", "left")
+    status = (F.when(F.col("file_type") == "gpkg", F.lit("unsupported"))
+              .when(F.col("file_type").isNull(), F.lit("unknown_type"))
+              .when(F.col("rows").isNotNull(), F.lit("staged"))
+              .otherwise(F.lit("unreadable")))
+    return j.select("file_id", "dataset_id", "file_type", status.alias("status"),
+                    F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
