@@ -84,7 +84,8 @@ def _user_groups(spark, base_dir) -> DataFrame:
 def access_audit(spark: SparkSession, base_dir: str, required: str = WRITE) -> DataFrame:
     """For every distinct rule-change request, whether its requester held the
     required access level on the dataset."""
-    req = _t(spark, base_dir, "rule_requests").dropDuplicates().select("request_id", "dataset_id", "requested_by")
+    # Requests with one id are copies: deduplicate the three needed columns only.
+    req = _t(spark, base_dir, "rule_requests").select("request_id", "dataset_id", "requested_by").dropDuplicates()
     people = _t(spark, base_dir, "people").select(
         F.col("username").alias("requested_by"),
         F.array_contains("roles", SUPERUSER_ROLE).alias("_admin"))
@@ -500,3 +501,13 @@ SELECT username, coalesce(m, f.g) AS group_id,
   CASE WHEN m IS NOT NULL THEN 'membership' WHEN f.g IS NOT NULL THEN 'default' END AS source
 FROM p, f
 """
+
+
+LAYER_ACL_ROLLUP_SQL = f"""
+WITH r AS (SELECT dataset_id, rule_value, {_ROLE_SQL.format(g='group_or_role')} AS role FROM access_rules WHERE rule_type = 'DATA'),
+a AS (SELECT dataset_id, list_sort(list_distinct(list(role))) AS read_roles,
+        list_sort(list_distinct(list(role) FILTER (WHERE rule_value = 'WRITE'))) AS write_roles FROM r GROUP BY dataset_id)
+SELECT d.dataset_id, split_part(d.data_id, ':', 1) || '.' || substr(d.data_id, instr(d.data_id, ':') + 1) AS acl_layer,
+  coalesce(a.read_roles, []) AS read_roles, coalesce(a.write_roles, []) AS write_roles
+FROM datasets d LEFT JOIN a USING (dataset_id) WHERE contains(d.data_id, ':')
+"""

@@ -374,3 +374,69 @@ SELECT dataset_id,
   CASE WHEN source_import_type IN ('file','url','ftp') THEN coalesce(source_file_type, {_FILE_TYPE_SQL.format(e=_EXT_SQL)}) END AS file_type
 FROM datasets
 """
+
+
+# --- reference SQL over the JSON configuration (DuckDB) --------------------------
+_PARSES_SQL = ("coalesce(CASE WHEN json_valid(transformation) THEN json_type(transformation) = 'OBJECT' END, false)")
+_CFG_SQL = f"CASE WHEN {_PARSES_SQL} THEN transformation END"
+_XY_SQL = (f"coalesce({_PARSES_SQL} AND coalesce(json_extract_string({_CFG_SQL}, '$.force_projection.x_column'), '') <> '' "
+           f"AND coalesce(json_extract_string({_CFG_SQL}, '$.force_projection.y_column'), '') <> '', false)")
+_GEOM_EXCLUDED_SQL = (f"coalesce({_PARSES_SQL} AND EXISTS (SELECT 1 FROM json_each({_CFG_SQL}, '$.columns') e "
+                      "WHERE json_extract_string(e.value, '$.original_name') = 'geom_text' "
+                      "AND coalesce(TRY_CAST(json_extract(e.value, '$.excluded') AS BOOLEAN), false)), false)")
+IS_GEOGRAPHIC_FLAG_SQL = f"""
+SELECT dataset_id, {_XY_SQL} AS xy, {_GEOM_EXCLUDED_SQL} AS geom_excluded, {_XY_SQL} OR NOT {_GEOM_EXCLUDED_SQL} AS is_geographic
+FROM datasets
+"""
+
+LAYER_SERVICE_URLS_SQL = f"""
+WITH d AS (SELECT dataset_id, split_part(data_id, ':', 1) AS w, substr(data_id, instr(data_id, ':') + 1) AS t,
+             {_XY_SQL} OR NOT {_GEOM_EXCLUDED_SQL} AS g FROM datasets WHERE contains(data_id, ':'))
+SELECT dataset_id, w || ':' || t AS qualified_name,
+  '{PUBLIC_MAP_SERVER}/ogc/features/v1/collections/' || w || ':' || t || '?f=json' AS ogcfeatures,
+  CASE WHEN g THEN '{PUBLIC_MAP_SERVER}/' || w || '/wfs' END AS wfs,
+  CASE WHEN g THEN '{PUBLIC_MAP_SERVER}/' || w || '/wms' END AS wms
+FROM d
+"""
+
+_TYPE_SQL = f"json_extract_string({_CFG_SQL}, '$.force_projection.type')"
+RESOLVE_DATASET_CRS_SQL = f"""
+WITH d AS (SELECT dataset_id, {_PARSES_SQL} AS p, {_TYPE_SQL} AS ty,
+  coalesce(json_extract_string({_CFG_SQL}, '$.force_projection.x_column'), '') <> '' AS xs,
+  coalesce(json_extract_string({_CFG_SQL}, '$.force_projection.y_column'), '') <> '' AS ys FROM datasets)
+SELECT dataset_id,
+  CAST(CASE WHEN p AND coalesce(ty, '') <> '' THEN CASE WHEN regexp_matches(ty, '^EPSG:[0-9]+$') THEN CAST(substr(ty, 6) AS INTEGER) END
+       ELSE 4326 END AS INTEGER) AS srid,
+  CASE WHEN p AND coalesce(ty, '') <> '' THEN CASE WHEN regexp_matches(ty, '^EPSG:[0-9]+$') THEN 'configured' ELSE 'invalid' END
+       ELSE 'default' END AS crs_source,
+  CASE WHEN NOT p THEN 'none' WHEN xs AND ys THEN 'both' WHEN NOT xs AND NOT ys THEN 'none' ELSE 'invalid' END AS xy_config
+FROM d
+"""
+
+DUE_DATASETS_SQL = f"""
+WITH c AS (SELECT TIMESTAMP '{DEFAULT_DUE_TIME.isoformat(sep=' ')}' AS t),
+d AS (SELECT dataset_id, schedule, last_retrieval_at, CASE schedule
+    WHEN '* * * * *' THEN date_trunc('minute', c.t) WHEN '0 * * * *' THEN date_trunc('hour', c.t)
+    WHEN '0 4 * * *' THEN date_trunc('day', c.t - INTERVAL 4 HOUR) + INTERVAL 4 HOUR
+    WHEN '0 4 * * 1' THEN date_trunc('week', c.t - INTERVAL 4 HOUR) + INTERVAL 4 HOUR
+    WHEN '0 4 1 * *' THEN date_trunc('month', c.t - INTERVAL 4 HOUR) + INTERVAL 4 HOUR
+    WHEN '0 4 1 1 *' THEN date_trunc('year', c.t - INTERVAL 4 HOUR) + INTERVAL 4 HOUR END AS last_fire
+  FROM datasets, c WHERE schedule IN ('* * * * *', '0 * * * *', '0 4 * * *', '0 4 * * 1', '0 4 1 * *', '0 4 1 1 *'))
+SELECT dataset_id, schedule, last_fire, last_retrieval_at IS NULL OR CAST(last_retrieval_at AS TIMESTAMP) < last_fire AS due FROM d
+"""
+
+_OWN_SQL = ", ".join(f"'{c}'" for c in OWN_COLUMNS)
+SELECT_CONFIGURED_COLUMNS_SQL = f"""
+WITH d AS (SELECT dataset_id, {_CFG_SQL} AS t FROM datasets),
+e AS (SELECT d.dataset_id, CAST(e.key AS INTEGER) AS k, json_extract_string(e.value, '$.original_name') AS src,
+        json_extract_string(e.value, '$.new_name') AS nn
+      FROM d, json_each(d.t, '$.columns') e
+      WHERE NOT coalesce(TRY_CAST(json_extract(e.value, '$.excluded') AS BOOLEAN), false)
+        AND json_extract_string(e.value, '$.original_name') IN ({_OWN_SQL})),
+cfg AS (SELECT dataset_id FROM d WHERE coalesce(json_array_length(d.t, '$.columns'), 0) > 0),
+own AS (SELECT * FROM (VALUES {", ".join(f"({i}, '{c}')" for i, c in enumerate(OWN_COLUMNS, start=1))}) v(pos, col))
+SELECT dataset_id, CAST(row_number() OVER (PARTITION BY dataset_id ORDER BY k) AS INTEGER) AS position, src AS source_column,
+  CASE WHEN coalesce(nn, '') <> '' THEN nn ELSE src END AS output_column FROM e
+UNION ALL
+SELECT d.dataset_id, CAST(own.pos AS INTEGER), own.col, own.col FROM d, own WHERE d.dataset_id NOT IN (SELECT dataset_id FROM cfg)
+"""

@@ -115,3 +115,26 @@ def drop_empty_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
     droppable = (F.col("tables") == 0) & ~F.col("schema_name").isin(SHARED_SCHEMAS)
     return j.select("schema_name", F.col("datasets").cast("long").alias("datasets"),
                     F.col("tables").cast("long").alias("tables"), droppable.alias("drop"))
+
+
+DROP_EMPTY_SCHEMAS_SQL = """
+WITH t AS (SELECT schema_name, count(*) AS tables FROM table_inventory GROUP BY 1),
+o AS (SELECT lower(organization) AS schema_name, count(*) AS datasets FROM datasets GROUP BY 1)
+SELECT coalesce(o.schema_name, t.schema_name) AS schema_name, coalesce(o.datasets, 0) AS datasets,
+  coalesce(t.tables, 0) AS tables,
+  coalesce(t.tables, 0) = 0 AND coalesce(o.schema_name, t.schema_name) NOT IN ('staging', 'data') AS "drop"
+FROM o FULL OUTER JOIN t ON o.schema_name = t.schema_name
+"""
+
+RESTAGE_DATASET_SQL = """
+WITH f AS (SELECT dataset_id, arg_max({'fetched_at': fetched_at, 'file_id': file_id, 'url': url}, (fetched_at, file_id)) AS n
+           FROM landed_files WHERE http_status = 200 GROUP BY dataset_id),
+j AS (SELECT d.dataset_id, d.staging_table_name, f.n.url AS url,
+        'stg_' || regexp_replace(lower(d.dataset_id), '[^0-9a-z]', '', 'g') || '_f' || CAST(f.n.file_id AS VARCHAR) AS nm
+      FROM datasets d JOIN f USING (dataset_id)
+      WHERE d.last_retrieval_at IS NULL OR f.n.fetched_at > d.last_retrieval_at)
+SELECT dataset_id, url AS source_url, CAST(NULL AS VARCHAR) AS transformation, staging_table_name AS previous_staging_table_name,
+  CASE WHEN nm = staging_table_name OR nm IN (SELECT table_name FROM table_inventory WHERE schema_name = 'staging')
+       THEN nm || '_r' ELSE nm END AS staging_table_name
+FROM j
+"""

@@ -354,3 +354,17 @@ PREVIEW_RAW_SQL = f"""
 SELECT {', '.join(OWN_COLUMNS)} FROM staged_rows WHERE dataset_id = {LARGEST_STAGED_DATASET_SQL}
 ORDER BY {', '.join(c + ' ASC NULLS LAST' for c in OWN_COLUMNS)} LIMIT 10
 """
+
+
+_SRID_SQL = ("coalesce(CASE WHEN json_valid(transformation) THEN CASE WHEN regexp_matches("
+             "json_extract_string(transformation, '$.force_projection.type'), '^EPSG:[0-9]+$') THEN CAST(split_part("
+             "json_extract_string(transformation, '$.force_projection.type'), ':', 2) AS INTEGER) END END, 4326)")
+REPROJECT_TO_WGS84_SQL = f"""
+WITH p AS (SELECT dataset_id, line_no, {_num_sql('x_text')} AS x, {_num_sql('y_text')} AS y FROM staged_rows),
+s AS (SELECT dataset_id, {_SRID_SQL} AS srid FROM datasets)
+SELECT p.dataset_id, p.line_no, CAST(coalesce(s.srid, 4326) AS INTEGER) AS srid,
+  CASE WHEN coalesce(s.srid, 4326) = 3857 THEN degrees(p.x / 6378137.0) ELSE p.x END AS lon,
+  CASE WHEN coalesce(s.srid, 4326) = 3857 THEN degrees(2 * atan(exp(p.y / 6378137.0)) - pi() / 2) ELSE p.y END AS lat,
+  coalesce(s.srid, 4326) IN (4326, 3857) AS reprojected
+FROM p LEFT JOIN s USING (dataset_id) WHERE p.x IS NOT NULL AND p.y IS NOT NULL
+"""

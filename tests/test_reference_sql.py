@@ -8,7 +8,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root
-from stagecraft.jobs import access, catalog, pipeline, runs, staged_values
+from stagecraft.jobs import access, catalog, naming, pipeline, runs, staged_values
 
 PAIRS = [
     (staged_values.cast_boolean, staged_values.CAST_BOOLEAN_SQL),
@@ -73,6 +73,17 @@ PAIRS += [
     (pipeline.apply_configured_filters, pipeline.APPLY_CONFIGURED_FILTERS_SQL),
     (pipeline.empty_result_check, pipeline.EMPTY_RESULT_CHECK_SQL),
     (pipeline.staging_profile, pipeline.STAGING_PROFILE_SQL),
+    (pipeline.publish_dataset_bounds, pipeline.PUBLISH_DATASET_BOUNDS_SQL),
+    (pipeline.srid_check_on_append, pipeline.SRID_CHECK_ON_APPEND_SQL),
+    (catalog.is_geographic_flag, catalog.IS_GEOGRAPHIC_FLAG_SQL),
+    (catalog.layer_service_urls, catalog.LAYER_SERVICE_URLS_SQL),
+    (catalog.resolve_dataset_crs, catalog.RESOLVE_DATASET_CRS_SQL),
+    (catalog.due_datasets, catalog.DUE_DATASETS_SQL),
+    (catalog.select_configured_columns, catalog.SELECT_CONFIGURED_COLUMNS_SQL),
+    (access.layer_acl_rollup, access.LAYER_ACL_ROLLUP_SQL),
+    (staged_values.reproject_to_wgs84, staged_values.REPROJECT_TO_WGS84_SQL),
+    (naming.drop_empty_schemas, naming.DROP_EMPTY_SCHEMAS_SQL),
+    (naming.restage_dataset, naming.RESTAGE_DATASET_SQL),
 ]
 
 
