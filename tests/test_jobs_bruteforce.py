@@ -13,7 +13,7 @@ from collections import Counter
 import pytest
 
 import bruteforce as bf
-from conftest import data_root
+from comparisons import data_root
 from stagecraft.jobs import access, catalog, naming, pipeline, runs, sources_jobs, staged_values
 from stagecraft.streaming.refresh import refresh_on_arrival_stream
 from stagecraft.streaming.run_state import run_state_stream

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root
+from comparisons import assert_same_rows, data_root
 from stagecraft.jobs import access, catalog, naming, pipeline, runs, staged_values
 
 PAIRS = [

@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from comparisons import data_root
 from stagecraft.functions.config import ColumnConfig, ColumnFilter, ForceProjection, Transformation
 from stagecraft.functions import values as V
 from stagecraft.functions import text as TX
@@ -158,3 +158,12 @@ def test_config_json_round_trip():
     assert cfg.columns[0].effective_name == "b" and cfg.columns[0].excluded
     assert cfg.force_projection.srid == 2154
     assert Transformation.from_json('{"columns": [') is None
+
+
+def test_reencode_text(spark):
+    from stagecraft.operators.reencode import reencode_utf8_as
+    df = spark.createDataFrame([("café",), ("abc",), (None,), ("Zürich €",)], "t string")
+    latin = [r[0] for r in df.select(reencode_utf8_as(F.col("t"), "iso-8859-1")).collect()]
+    assert latin == ["cafÃ©", "abc", None, "ZÃ¼rich â\x82¬"]
+    cp = [r[0] for r in df.select(reencode_utf8_as(F.col("t"), "windows-1252")).collect()]
+    assert cp == [v.encode("utf-8").decode("cp1252", errors="replace") if v else v for v in ["café", "abc", None, "Zürich €"]]
