@@ -22,7 +22,7 @@ from stagecraft.functions.values import to_number
 from stagecraft.operators.bulk_transform import dataset_plans, kept_rows, own_column_text, transform_rows
 from stagecraft.operators.joins import bounded_broadcast
 from stagecraft.session import scratch_path
-from stagecraft.sinks.tables import replace_dataset_partitions, with_row_ids
+from stagecraft.sinks.tables import read_partitioned, replace_dataset_partitions, with_row_ids
 
 # Share of non-numeric X or Y above which points are refused.
 MAX_BAD_COORDINATE_SHARE = 0.8
@@ -57,28 +57,52 @@ def processing_status(datasets: DataFrame, staged: DataFrame, plans: DataFrame |
 def process_staged(spark: SparkSession, datasets: DataFrame, staged: DataFrame, warehouse: str) -> DataFrame:
     """Direct mode over many datasets; returns one status row per dataset.
 
-    The status is written next to the final tables and read back, so it no
-    longer depends on the staged input once this returns.
+    Refusals known from the configuration alone (no column kept, X/Y set
+    wrongly) need no data.  The coordinate gate is aggregated only over the
+    datasets that build points; everything else is decided by the single
+    write pass: a dataset whose filters keep no row writes nothing and keeps
+    its previous final table.  The status is written next to the final table
+    and read back, so it no longer depends on the staged input.
     """
-    plans = plans_of(datasets)
-    status = processing_status(datasets, staged, plans)
-    run = uuid.uuid4().hex
-    status_path = os.path.join(warehouse, "_status", run)
-    status.write.parquet(status_path)
-    status = spark.read.schema(status.schema).parquet(status_path)
-    ok = status.where(F.col("reason").isNull()).select("dataset_id")
-    rows = kept_rows(staged, plans).join(bounded_broadcast(ok), "dataset_id", "left_semi")
+    # One row per dataset, used by every step below: compiled once and cached.
+    compiled = dataset_plans(datasets).cache()
+    plans = bounded_broadcast(compiled)
+    candidates = plans.where(~F.col("no_columns") & ~F.col("xy_invalid"))
+    xy = candidates.where("has_xy")
+    gate = (kept_rows(staged.join(F.broadcast(xy.select("dataset_id")), "dataset_id", "left_semi"), xy)
+            .select("dataset_id", own_column_text(F.col("x_source")).alias("_x"),
+                    own_column_text(F.col("y_source")).alias("_y"))
+            .groupBy("dataset_id")
+            .agg(F.avg(F.when(to_number(F.col("_x")).isNull(), 1.0).otherwise(0.0)).alias("bad_x"),
+                 F.avg(F.when(to_number(F.col("_y")).isNull(), 1.0).otherwise(0.0)).alias("bad_y"))
+            .where((F.col("bad_x") > MAX_BAD_COORDINATE_SHARE) | (F.col("bad_y") > MAX_BAD_COORDINATE_SHARE))
+            .select("dataset_id", F.lit(True).alias("_gate_fails")))
+    gate = spark.read.schema(gate.schema).parquet(_persist(gate, warehouse))
+    accepted = candidates.join(gate, "dataset_id", "left_anti")
     final_path = os.path.join(warehouse, "final")
     # Row ids are drawn in the write tasks, after the rebalance, and fixed by the write.
-    final = with_row_ids(transform_rows(rows).hint("rebalance", "dataset_id"))
+    final = with_row_ids(transform_rows(kept_rows(staged, accepted)).hint("rebalance", "dataset_id"))
     replace_dataset_partitions(final, final_path)
-    written = (spark.read.schema(final.schema).parquet(final_path).join(ok, "dataset_id", "left_semi")
+    written = (read_partitioned(spark, final_path, final.schema)
+               .join(F.broadcast(accepted.select("dataset_id")), "dataset_id", "left_semi")
                .groupBy("dataset_id").agg(F.count(F.lit(1)).alias("final_rows")))
-    return (status.join(written, "dataset_id", "left")
-            .select("dataset_id",
-                    F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-                    "reason", F.col("kept_rows").cast("long").alias("kept_rows"),
-                    F.coalesce("final_rows", F.lit(0)).cast("long").alias("final_rows"), "srid"))
+    j = (datasets.select("dataset_id")
+         .join(plans.select("dataset_id", "no_columns", "xy_invalid", "srid"), "dataset_id", "left")
+         .join(gate, "dataset_id", "left")
+         .join(written, "dataset_id", "left"))
+    reason = (F.when(F.col("no_columns"), F.lit("no_columns"))
+              .when(F.col("xy_invalid"), F.lit("xy_config"))
+              .when(F.coalesce("_gate_fails", F.lit(False)), F.lit("coordinates"))
+              .when(F.col("final_rows").isNull(), F.lit("no_rows")))
+    status = j.select("dataset_id",
+                      F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
+                      reason.alias("reason"),
+                      F.when(reason.isNull() | (reason == "no_rows"), F.coalesce("final_rows", F.lit(0)))
+                      .cast("long").alias("kept_rows"),
+                      F.coalesce("final_rows", F.lit(0)).cast("long").alias("final_rows"), "srid")
+    status = spark.read.schema(status.schema).parquet(_persist(status, warehouse))
+    compiled.unpersist()
+    return status
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -99,7 +123,6 @@ def refresh_datasets(spark: SparkSession, datasets: DataFrame, fresh_rows: DataF
         staged = spark.read.schema(fresh_rows.schema).parquet(temp)
         sourced = staged.select("dataset_id").distinct()
         status = process_staged(spark, datasets.join(sourced, "dataset_id", "left_semi"), staged, warehouse)
-        status = spark.read.schema(status.schema).parquet(_persist(status, warehouse))
     finally:
         _remove_own_folder(spark, temp)
     missing = (datasets.select("dataset_id").join(status.select("dataset_id"), "dataset_id", "left_anti")

@@ -1,32 +1,76 @@
-"""Writing staging and final tables.
-
-Tables of many datasets are stored partitioned by ``dataset_id``.  A write
-replaces, whole, the partitions of exactly the datasets present in the output
-(dynamic partition overwrite): other datasets -- including those refused by a
-check and therefore absent from the output -- keep their previous table
-untouched.  Spark writes into a staging folder and moves partitions into place
-at job commit, so a failed job leaves the previous tables as they were.
-
-Rows are rebalanced by dataset before the write: adaptive execution splits a
-dominant dataset over many tasks and packs small datasets together, which
-bounds both task size and the number of files.
+"""Writing staging and final tables of many datasets.
+
+Layout: one table per kind (staging, final), partitioned by a hash bucket of
+``dataset_id`` and sorted by ``dataset_id`` inside each file.  A dataset's own
+table is the rows with its id: reads prune the bucket directory and, thanks
+to the sort, most row groups.  The number of directories stays fixed however
+many datasets there are.
+
+Replacement is per dataset and whole: a write rewrites only the buckets that
+hold replaced datasets, carrying over the rows of every other dataset of
+those buckets unchanged (they are checkpointed first, so the old files can be
+replaced).  Datasets absent from a write -- for example those refused by a
+check -- keep their rows.  Spark writes into a staging folder and moves the
+buckets into place at job commit, so a failed job leaves the table as it was.
+Rows are rebalanced by bucket first: adaptive execution splits a bucket that
+holds a dominant dataset over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagecraft.session import ensure_checkpoint_dir
+
 PARTITION_COLUMN = "dataset_id"
+BUCKET_COLUMN = "bucket"
+# Buckets of a table.  Fixed for the life of a table (like Hive bucketing):
+# size it so that one bucket holds a few hundred MB at the expected scale.
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(dataset_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(dataset_id), F.lit(buckets)).cast("int")
+
+
+def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def replace_datasets(df: DataFrame, path: str, replaced: DataFrame | None = None,
+                     buckets: int = DEFAULT_BUCKETS) -> None:
+    """Replace, whole, the datasets listed in ``replaced`` (default: those
+    present in ``df``) by their rows in ``df``; keep every other dataset."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    replaced = (replaced if replaced is not None else df.select(PARTITION_COLUMN)).select(PARTITION_COLUMN).distinct()
+    new = df.withColumn(BUCKET_COLUMN, bucket_of(F.col(PARTITION_COLUMN), buckets))
+    old = _existing(spark, path, new.schema)
+    out = new
+    if old is not None:
+        touched = replaced.select(bucket_of(F.col(PARTITION_COLUMN), buckets).alias(BUCKET_COLUMN)).distinct()
+        carry = (old.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
+                 .join(replaced, PARTITION_COLUMN, "left_anti"))
+        # Cut the lineage to the files this write replaces.
+        out = new.unionByName(carry.checkpoint(eager=True))
+    (out.hint("rebalance", BUCKET_COLUMN)
+        .sortWithinPartitions(BUCKET_COLUMN, PARTITION_COLUMN)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COLUMN)
+        .parquet(path))
 
 
 def replace_dataset_partitions(df: DataFrame, path: str, partition_column: str = PARTITION_COLUMN) -> None:
-    """Write ``df`` partitioned by dataset, replacing each present dataset whole."""
-    (df.hint("rebalance", partition_column)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_column)
-       .parquet(path))
+    """Write ``df`` replacing, whole, each dataset present in it."""
+    if partition_column != PARTITION_COLUMN:
+        raise ValueError("tables are keyed by dataset_id")
+    replace_datasets(df, path)
 
 
 def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
@@ -38,10 +82,22 @@ def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
     return df.withColumn(name, F.uuid())
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """All rows of a table written here (without the bucket column); with a
+    schema, a table that has no rows yet reads as empty."""
+    if schema is None:
+        return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    table = _existing(spark, path, schema)
+    return table.drop(BUCKET_COLUMN) if table is not None else spark.createDataFrame([], schema)
+
+
+def read_dataset(spark: SparkSession, path: str, dataset_id: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """One dataset's table: its bucket directory, then its rows."""
+    b = spark.range(1).select(bucket_of(F.lit(dataset_id), buckets)).first()[0]
+    return (spark.read.parquet(path).where((F.col(BUCKET_COLUMN) == b) & (F.col(PARTITION_COLUMN) == dataset_id))
+            .drop(BUCKET_COLUMN))
 
 
 def row_counts(spark: SparkSession, path: str, partition_column: str = PARTITION_COLUMN) -> DataFrame:
-    """Rows per dataset of a written table, counted from the files."""
+    """Rows per dataset of a written table."""
     return read_partitioned(spark, path).groupBy(partition_column).agg(F.count(F.lit(1)).alias("rows"))

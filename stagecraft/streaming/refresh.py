@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stagecraft.session import scratch_path
-from stagecraft.sinks.tables import read_partitioned, replace_dataset_partitions
+from stagecraft.sinks.tables import read_partitioned, replace_datasets
 from stagecraft.sources.landed import CSV_COLUMNS, csv_rows, decode_body, detect_encoding
 
 STATE_KEY = ["dataset_id"]
@@ -68,7 +68,7 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_d
     files = files.withColumn("_enc", detect_encoding(F.col("body")))
     decoded = files.select("dataset_id", "file_id",
                            decode_body(F.col("body"), F.col("_enc")).alias("text"))
-    replace_dataset_partitions(csv_rows(decoded), staging_dir)
+    replace_datasets(csv_rows(decoded), staging_dir, replaced=changed.select("dataset_id"))
     spark.createDataFrame([(str(batch_id),)], "value string").write.mode("append").text(
         os.path.join(state_dir, "_batches"))
 
