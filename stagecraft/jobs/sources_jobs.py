@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.functions.urls import download_file_name, download_file_type, fetch_error_kind
-from stagecraft.session import scratch_path
+from stagecraft.session import default_output
 from stagecraft.sinks.tables import read_partitioned, replace_dataset_partitions
 from stagecraft.sources import feature_pages as fp
 from stagecraft.sources.landed import CSV_COLUMNS, csv_rows, decode_body, detect_encoding
@@ -38,7 +38,7 @@ def decoded_csv_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_landed_csv(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every successful landed CSV staged as raw text rows (no type inference),
     each dataset's staging replaced whole; the rows are read back."""
-    path = warehouse or scratch_path(spark, "warehouse", "landed_csv_staging")
+    path = warehouse or default_output(spark, "landed_csv_staging", base_dir)
     rows = csv_rows(decoded_csv_files(spark, base_dir).drop("fetched_at"))
     replace_dataset_partitions(rows, path)
     return read_partitioned(spark, path).select("file_id", "dataset_id", "line_no", "encoding", *CSV_COLUMNS)
@@ -93,7 +93,7 @@ def wfs_page_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_feature_pages(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Features of landed feature-service pages, one row per feature, written
     as a staging table partitioned by layer and read back."""
-    path = warehouse or scratch_path(spark, "warehouse", "feature_staging")
+    path = warehouse or default_output(spark, "feature_staging", base_dir)
     rows = fp.feature_rows(read_table(spark, base_dir, "feature_pages"))
     (rows.hint("rebalance", "service_url", "layer").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("layer").parquet(path))
@@ -137,7 +137,7 @@ def stage_landed_downloads(spark: SparkSession, base_dir: str, warehouse: str |
     headers and URL): CSV and GeoJSON rows are staged per dataset; Parquet and
     zipped shapefiles are read from their bytes; GeoPackage needs its SQLite
     container and is reported as unsupported.  One status row per file."""
-    path = warehouse or scratch_path(spark, "warehouse", "download_staging")
+    path = warehouse or default_output(spark, "download_staging", base_dir)
     f = _landed(spark, base_dir).where((F.col("http_status") == OK_STATUS) & (F.length("body") > 0))
     f = f.withColumn("file_type", download_file_type(F.col("content_type"), F.col("url")))
     enc = detect_encoding(F.col("body"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import zipfile
@@ -55,6 +56,18 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), *parts)
 
 
+# Version of the table layout written by this library; folders of another
+# layout are never mixed with this one.
+LAYOUT_VERSION = "layout2"
+
+
+def default_output(spark: SparkSession, name: str, source: str) -> str:
+    """Default folder of an output table derived from the tables in
+    ``source``: one per layout, output name and source folder."""
+    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return scratch_path(spark, "warehouse", LAYOUT_VERSION, name, tag)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from stagecraft.session import scratch_path
+from stagecraft.session import LAYOUT_VERSION, scratch_path
 from stagecraft.sinks.tables import read_partitioned, replace_datasets
 from stagecraft.sources.landed import CSV_COLUMNS, csv_rows, decode_body, detect_encoding
 
@@ -37,7 +37,7 @@ def stream_source(base_dir: str, table: str) -> str:
 def _run_root(spark: SparkSession, source: str, name: str) -> str:
     """Stable folder for one stream over one source (shared checkpoint dir)."""
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return scratch_path(spark, "streams", f"{name}-{tag}")
+    return scratch_path(spark, "streams", LAYOUT_VERSION, f"{name}-{tag}")
 
 
 def _latest_state(spark: SparkSession, state_dir: str) -> DataFrame | None:

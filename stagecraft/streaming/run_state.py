@@ -16,7 +16,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecraft.session import scratch_path
+from stagecraft.session import LAYOUT_VERSION, scratch_path
 from stagecraft.streaming.refresh import stream_source
 
 
@@ -68,5 +68,5 @@ def run_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     whole run listing has streamed through."""
     source = stream_source(base_dir, "dag_runs")
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    out = maintain_run_states(spark, source, scratch_path(spark, "streams", f"run-state-{tag}"))
+    out = maintain_run_states(spark, source, scratch_path(spark, "streams", LAYOUT_VERSION, f"run-state-{tag}"))
     return spark.read.parquet(out)
