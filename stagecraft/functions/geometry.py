@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from stagecraft.functions.values import strip_ws, to_number
+from stagecraft.session import ship_library_to_active_session
 
 # Mean earth radius of the spherical (web) Mercator projection, in metres.
 EARTH_RADIUS = 6378137.0
@@ -84,8 +85,8 @@ def wkt_summary(text: Column) -> Column:
     valid = F.lit(False)
     for k in _WKT_BODIES:
         valid = F.when(kind == k, text.rlike(_wkt_pattern(k)) & _parts_ok(text, k)).otherwise(valid)
-    xs = F.transform(F.regexp_extract_all(text, F.lit(_COORD_XY), 1), lambda v: v.cast("double"))
-    ys = F.transform(F.regexp_extract_all(text, F.lit(_COORD_XY), 2), lambda v: v.cast("double"))
+    xs = F.regexp_extract_all(text, F.lit(_COORD_XY), 1).cast("array<double>")
+    ys = F.regexp_extract_all(text, F.lit(_COORD_XY), 2).cast("array<double>")
     single = (kind == "POINT") & (F.size(xs) == 1)
     summary = F.struct(
         kind.alias("geometry_type"),
@@ -207,6 +208,7 @@ def geometry_summary(geom_text: Column) -> Column:
     Null, empty or blank text is null.  Text of hex digits only is read as WKB
     (it can never be WKT); any other text is read as WKT, keywords in any case.
     """
+    ship_library_to_active_session()
     t = strip_ws(geom_text)
     hex_rows = F.when(is_hex(t), t)
     wkb = _wkb_summary_udf(hex_rows)

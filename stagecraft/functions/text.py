@@ -13,6 +13,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from stagecraft.functions.values import strip_ws
+from stagecraft.session import ship_library_to_active_session
 
 # Longest identifier the store accepts, and the cut used for final table names
 # before a numeric suffix is added.
@@ -58,6 +59,7 @@ def _nfkd_without_marks(s: pd.Series) -> pd.Series:
 
 def ascii_fold(c: Column) -> Column:
     """NFKD-decompose and drop combining marks; ASCII text never leaves the JVM."""
+    ship_library_to_active_session()
     non_ascii = c.rlike(r"[^\x00-\x7F]")
     return F.coalesce(_nfkd_without_marks(F.when(non_ascii, c)), c)
 

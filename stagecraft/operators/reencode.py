@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from stagecraft.session import ship_library_to_active_session
+
 _BUILTIN = {"iso-8859-1": "ISO-8859-1", "latin-1": "ISO-8859-1", "latin1": "ISO-8859-1"}
 _PYTHON_CODECS = {"windows-1252": "cp1252", "cp1252": "cp1252"}
 
@@ -29,5 +31,6 @@ def reencode_utf8_as(c: Column, encoding: str) -> Column:
     if key in _BUILTIN:
         return F.decode(F.encode(c, "UTF-8"), _BUILTIN[key])
     if key in _PYTHON_CODECS:
+        ship_library_to_active_session()
         return _utf8_as_cp1252(c)
     raise ValueError(f"unsupported single-byte encoding {encoding!r}")

@@ -93,3 +93,11 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def ship_library_to_active_session() -> None:
+    """Ship the package to the workers of the active session, if any (for
+    Column functions that run Python in the workers)."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_library(spark)

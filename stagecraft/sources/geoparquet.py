@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagecraft.operators.joins import bounded_broadcast
+from stagecraft.session import ship_library
 
 GEOMETRY_COLUMN = "geom"
 # SRID of lon/lat data when the geo metadata gives no CRS (OGC:CRS84).
@@ -57,6 +58,7 @@ def _footers(batches):
 
 def file_geometry_metadata(spark: SparkSession, path: str) -> DataFrame:
     """Per file: primary geometry column, its encoding and SRID (nulls for plain Parquet)."""
+    ship_library(spark)
     files = spark.read.parquet(path).select(F.col("_metadata.file_path").alias("_file")).distinct()
     return files.mapInPandas(_footers, FOOTER_SCHEMA)
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from stagecraft.session import ship_library_to_active_session
+
 # Bytes of a body examined to guess its encoding.
 SAMPLE_BYTES = 262_144
 UTF8_BOM = "EFBBBF"
@@ -69,6 +71,7 @@ def _decode_cp1252(b: pd.Series) -> pd.Series:
 
 def decode_body(body: Column, encoding: Column) -> Column:
     """Text of a body in its detected encoding; byte-order marks dropped."""
+    ship_library_to_active_session()
     n = F.length(body)
     return (F.when(encoding == "utf-8-sig", F.substr(body, F.lit(4), n).cast("string"))
             .when(encoding == "utf-16", F.decode(body, "UTF-16"))

@@ -15,6 +15,7 @@ import zipfile
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from stagecraft.session import ship_library
 
 DEFAULT_DBF_ENCODING = "iso-8859-1"
 SHAPE_TYPES = {0: None, 1: "POINT", 3: "LINESTRING", 5: "POLYGON", 8: "MULTIPOINT",
@@ -114,5 +115,6 @@ def decode_archives(batches):
 
 def read_shapefile_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per shape record of every zipped shapefile under ``path``."""
+    ship_library(spark)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
     return archives.select("path", "content").mapInPandas(decode_archives, RECORD_SCHEMA)
