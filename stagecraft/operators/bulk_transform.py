@@ -86,6 +86,19 @@ def dataset_plans(datasets: DataFrame) -> DataFrame:
     return plan.withColumn("has_xy", F.col("x_set") & F.col("y_set")).withColumn("xy_invalid", xy_invalid)
 
 
+def dataset_filters(datasets: DataFrame) -> DataFrame:
+    """Narrow plan rows: each dataset's counted filters and whether its
+    configuration keeps no column (for jobs that only filter)."""
+    cfg = parse_config(F.col("transformation"))
+    cols = cfg["columns"]
+    use_default = cols.isNull() | (F.size(cols) == 0)
+    kept = F.filter(cols, lambda e: ~F.coalesce(e["excluded"], F.lit(False)) & e["original_name"].isin(OWN_COLUMNS))
+    return datasets.select(
+        "dataset_id",
+        F.when(use_default, F.lit(None)).otherwise(counted_filters(cfg)).alias("filters"),
+        (~use_default & (F.size(kept) == 0)).alias("no_columns"))
+
+
 def kept_rows(staged: DataFrame, plans: DataFrame) -> DataFrame:
     """Staged rows of known datasets that pass their dataset's filters, with
     the dataset's plan columns attached."""

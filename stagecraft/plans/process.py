@@ -28,32 +28,6 @@ from stagecraft.sinks.tables import read_partitioned, replace_dataset_partitions
 MAX_BAD_COORDINATE_SHARE = 0.8
 
 
-def plans_of(datasets: DataFrame) -> DataFrame:
-    """Compiled per-dataset plans; the catalog side is broadcast when proven small."""
-    return bounded_broadcast(dataset_plans(datasets))
-
-
-def processing_status(datasets: DataFrame, staged: DataFrame, plans: DataFrame | None = None) -> DataFrame:
-    """Per dataset: kept rows, coordinate quality and the reason it is refused (null when accepted)."""
-    plans = plans if plans is not None else plans_of(datasets)
-    rows = kept_rows(staged, plans).select(
-        "dataset_id", own_column_text(F.col("x_source")).alias("_x"), own_column_text(F.col("y_source")).alias("_y"))
-    stats = rows.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("kept_rows"),
-        F.avg(F.when(to_number(F.col("_x")).isNull(), 1.0).otherwise(0.0)).alias("bad_x"),
-        F.avg(F.when(to_number(F.col("_y")).isNull(), 1.0).otherwise(0.0)).alias("bad_y"))
-    j = (datasets.select("dataset_id")
-         .join(plans.select("dataset_id", "no_columns", "has_xy", "xy_invalid", "srid"), "dataset_id", "left")
-         .join(stats, "dataset_id", "left").fillna(0, subset=["kept_rows"]))
-    gate_fails = F.col("has_xy") & ((F.col("bad_x") > MAX_BAD_COORDINATE_SHARE)
-                                    | (F.col("bad_y") > MAX_BAD_COORDINATE_SHARE))
-    reason = (F.when(F.col("no_columns"), F.lit("no_columns"))
-              .when(F.col("kept_rows") == 0, F.lit("no_rows"))
-              .when(F.col("xy_invalid"), F.lit("xy_config"))
-              .when(gate_fails, F.lit("coordinates")))
-    return j.withColumn("reason", reason)
-
-
 def process_staged(spark: SparkSession, datasets: DataFrame, staged: DataFrame, warehouse: str) -> DataFrame:
     """Direct mode over many datasets; returns one status row per dataset.
 
