@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,15 +50,33 @@ def _greedy(rows: pd.DataFrame) -> pd.DataFrame:
                          "table_name": names})
 
 
+def _first_per_base(d: DataFrame, k: int, salts: int = 32) -> DataFrame:
+    """The first ``k`` datasets (by created_at, dataset_id) of each (schema,
+    base), as a two-step top-k: per salted sub-group first, so a base shared
+    by a huge number of datasets is cut down in parallel."""
+    order = [F.col("created_at"), F.col("dataset_id")]
+    salted = d.withColumn("_salt", F.pmod(F.xxhash64("dataset_id"), F.lit(salts)))
+    first = salted.withColumn("_r", F.row_number().over(
+        Window.partitionBy("schema_name", "base", "_salt").orderBy(*order))).where(F.col("_r") <= k)
+    return (first.withColumn("_r", F.row_number().over(Window.partitionBy("schema_name", "base").orderBy(*order)))
+            .where(F.col("_r") <= k).drop("_salt", "_r"))
+
+
 def allocate_table_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """A free final table name per dataset in its organisation schema: the safe
     name of its title, with numeric suffixes on clashes; null when all 20
-    candidates are taken by existing tables or earlier datasets."""
+    candidates are taken by existing tables or earlier datasets.
+
+    Datasets sharing a base share its 20 candidates, and a taken name is never
+    freed, so only the first 20 datasets of a base can receive a name; the
+    others get null without entering the sequential allocation."""
     d = read_table(spark, base_dir, "datasets")
     safe = sanitize_name(F.col("title"))
     base = F.when(safe.isNull() | (safe == ""), F.lit(FALLBACK_BASE)).otherwise(safe)
     d = d.select("dataset_id", "created_at", F.lower("organization").alias("schema_name"), base.alias("base"))
-    cands = d.select("dataset_id", "schema_name", F.posexplode(_candidates(F.col("base"))).alias("k", "name"))
+    contenders = _first_per_base(d, NAME_SUFFIX_COUNT + 1)
+    cands = contenders.select("dataset_id", "schema_name",
+                              F.posexplode(_candidates(F.col("base"))).alias("k", "name"))
     inv = read_table(spark, base_dir, "table_inventory").select(
         F.col("schema_name"), F.col("table_name").alias("name")).distinct()
     free = (cands.join(inv, ["schema_name", "name"], "left_anti")
@@ -66,11 +84,13 @@ def allocate_table_names(spark: SparkSession, base_dir: str) -> DataFrame:
     # Names that can collide share their root (the base cut for suffixes with
     # every trailing '_<1..19>' removed), so each (schema, root) is served alone.
     root = F.regexp_replace(F.substring("base", 1, NAME_SUFFIXED_BASE_LENGTH), r"(_([1-9]|1[0-9]))+\z", "")
-    work = (d.withColumn("_root", root).join(free, "dataset_id", "left")
+    work = (contenders.withColumn("_root", root).join(free, "dataset_id", "left")
             .select("dataset_id", "created_at", "schema_name", "_root",
                     F.transform(F.coalesce("_free", F.array().cast("array<struct<k:int,name:string>>")),
                                 lambda x: x["name"]).alias("free")))
-    return work.groupBy("schema_name", "_root").applyInPandas(_greedy, _ALLOCATED)
+    named = work.groupBy("schema_name", "_root").applyInPandas(_greedy, _ALLOCATED)
+    return (d.select("dataset_id", "schema_name")
+            .join(named.select("dataset_id", "table_name"), "dataset_id", "left"))
 
 
 def _newest_files(spark, base_dir) -> DataFrame:

@@ -395,3 +395,20 @@ def test_failed_digest_blocks_are_ordered(spark):
     out = runs.failed_run_log_digest(spark, base("sf0.001")).collect()
     for r in out:
         assert r["digest"].count("--- Logs for task: ") == r["failed_attempts"]
+
+
+def test_allocate_table_names_with_a_crowded_base(spark, tmp_path):
+    # Made-up catalog: thirty datasets share one title, others end in '_<k>'
+    # and clash with existing tables.
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [(f"d{i:03d}", "Same Title", "Org", t0 + dt.timedelta(minutes=i)) for i in range(30)]
+    rows += [(f"e{i:03d}", f"Same Title {i}", "Org", t0 + dt.timedelta(minutes=5 * i + 1)) for i in range(1, 6)]
+    rows += [("f000", "", "Org", t0), ("f001", None, "org", t0 + dt.timedelta(seconds=1)), ("f002", "x" * 70, "Org", t0)]
+    spark.createDataFrame(rows, "dataset_id string, title string, organization string, created_at timestamp") \
+        .write.parquet(str(tmp_path / "datasets.parquet"))
+    inv = [("org", "same_title"), ("org", "same_title_3"), ("org", "layer"), ("staging", "same_title_1")]
+    spark.createDataFrame([(s, t, t0) for s, t in inv], "schema_name string, table_name string, created_at timestamp") \
+        .write.parquet(str(tmp_path / "table_inventory.parquet"))
+    got = Counter(tuple(r) for r in naming.allocate_table_names(spark, str(tmp_path)).collect())
+    assert got == Counter(bf.allocate(str(tmp_path)))
+    assert sum(n for r, n in got.items() if r[2] is None) >= 10
