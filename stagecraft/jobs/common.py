@@ -27,11 +27,6 @@ def first_segment(run_id):
     return F.substring_index(run_id, "_", 1)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical repeated rows counted once."""
-    return df.dropDuplicates()
-
-
 # SQL fragment choosing the same default dataset, for reference queries.
 LARGEST_STAGED_DATASET_SQL = (
     "(SELECT dataset_id FROM staged_rows GROUP BY dataset_id "

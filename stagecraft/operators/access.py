@@ -54,9 +54,3 @@ def access_levels(datasets: DataFrame, rules: DataFrame, username: str | None,
         "access_level",
         level_expr(F.lit(bool(admin)), is_owner, F.col("_has_write"), F.col("_has_rule")),
     ).drop("_has_write", "_has_rule")
-
-
-def role_form(group: Column) -> Column:
-    """Map-server role of a rule group (see functions.text.role_name)."""
-    from stagecraft.functions.text import role_name
-    return role_name(group)

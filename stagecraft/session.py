@@ -101,3 +101,10 @@ def ship_library_to_active_session() -> None:
     spark = SparkSession.getActiveSession()
     if spark is not None:
         ship_library(spark)
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Stored timestamps are UTC and date texts are read as UTC: pin the
+    session time zone so parsing and formatting never shift by a local offset."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stagecraft.session import ship_library
+from stagecraft.session import ensure_utc, ship_library
 
 # The columns a staged dataset carries, in table order.  Column configurations
 # refer to them by these names.
@@ -23,6 +23,7 @@ GEOMETRY_COLUMN = "geom_text"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one stored table (``<base_dir>/<name>.parquet``)."""
+    """Read one stored table (``<base_dir>/<name>.parquet``) in a UTC session."""
     ship_library(spark)
+    ensure_utc(spark)
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
