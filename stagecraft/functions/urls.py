@@ -53,14 +53,14 @@ def url_extension(url: Column) -> Column:
 
 def disposition_file_name(cd: Column) -> Column:
     """File name from a Content-Disposition header: after 'filename=', else
-    after "filename*=UTF-8''"; quotes stripped, last extension removed."""
+    after "filename*=UTF-8''"; quotes stripped, last extension removed (the
+    result may be empty); null when the header names no file."""
     plain = F.when(F.instr(cd, "filename=") > 0, F.substr(cd, F.instr(cd, "filename=") + 9))
     marker = "filename*=UTF-8''"
     starred = F.when(F.instr(cd, marker) > 0, F.substr(cd, F.instr(cd, marker) + len(marker)))
     raw = F.coalesce(plain, starred)
     unquoted = F.regexp_replace(raw, '^"+|"+\\z', "")
-    name = _drop_last_extension(unquoted)
-    return F.when(name != "", name)
+    return _drop_last_extension(unquoted)
 
 
 def download_file_name(cd: Column, url: Column) -> Column:

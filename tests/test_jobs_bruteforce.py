@@ -311,7 +311,6 @@ def test_url_download_metadata(spark, folder):
         if name is not None:
             name = name.strip('"')
             name = name.rsplit(".", 1)[0] if "." in name else name
-            name = name or None
         path = re.sub(r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", "", f["url"]).split("?")[0].split("#")[0]
         seg = path.rsplit("/", 1)[-1]
         if name is None:
