@@ -42,8 +42,21 @@ def own_column_text(name: Column) -> Column:
     return expr
 
 
+def _effective_kind(entry: Column, column: str) -> Column:
+    """Type an entry gives its source column; a cast that cannot be done keeps
+    the column's own type."""
+    label = OWN_COLUMN_LABELS[column]
+    possible = [t for t in SLOT_TYPES if cast_column(F.col(column), t, label) is not None]
+    return F.when(entry["cast_type"].isin(possible), entry["cast_type"]).otherwise(F.lit(label))
+
+
 def dataset_plans(datasets: DataFrame) -> DataFrame:
-    """One plan row per dataset, compiled from its saved configuration."""
+    """One plan row per dataset, compiled from its saved configuration.
+
+    ``need_<column>_<type>`` tells whether some kept entry shows the column in
+    that type (a column listed twice may be shown in two types); X/Y sources
+    are the own columns whose output names the projection gives.
+    """
     # Parse each configuration once; later expressions refer to the struct.
     datasets = datasets.select("dataset_id", config_parses(F.col("transformation")).alias("_parses"),
                                parse_config(F.col("transformation")).alias("_cfg"))
@@ -57,30 +70,23 @@ def dataset_plans(datasets: DataFrame) -> DataFrame:
            (~use_default & (F.size(kept) == 0)).alias("no_columns"),
            effective_srid(cfg).alias("srid")]
     for c in OWN_COLUMNS:
-        entry = F.try_element_at(F.filter(kept, lambda e: e["original_name"] == c), F.lit(1))
-        keep = use_default | entry.isNotNull()
         label = OWN_COLUMN_LABELS[c]
-        # Type the column ends up in; a cast that cannot be done keeps its own type.
-        possible = [t for t in SLOT_TYPES if cast_column(F.col(c), t, label) is not None]
-        cast = F.when(~use_default & entry["cast_type"].isin(possible), entry["cast_type"])
-        out += [keep.alias(f"keep_{c}"),
-                F.when(use_default, F.lit(c)).otherwise(output_name(entry)).alias(f"name_{c}"),
-                F.when(keep, F.coalesce(cast, F.lit(label))).alias(f"kind_{c}")]
+        for t in SLOT_TYPES:
+            asked = F.exists(kept, lambda e: (e["original_name"] == c) & (_effective_kind(e, c) == t))
+            out.append((F.when(use_default, F.lit(t == label)).otherwise(F.coalesce(asked, F.lit(False))))
+                       .alias(f"need_{c}_{t}"))
     fp = cfg["force_projection"]
     x_set = parses & F.coalesce(non_empty(fp["x_column"]), F.lit(False))
     y_set = parses & F.coalesce(non_empty(fp["y_column"]), F.lit(False))
-    plan = datasets.select(*out, x_set.alias("x_set"), y_set.alias("y_set"),
-                           fp["x_column"].alias("x_column"), fp["y_column"].alias("y_column"))
 
-    # X/Y columns are named after renaming: find the own column now called so.
+    # X/Y columns are named after renaming: the own column of the first kept
+    # entry now called so (every own column keeps its name without a configuration).
     def source_of(target):
-        expr = None
-        for c in OWN_COLUMNS:
-            hit = F.col(f"keep_{c}") & (F.col(f"name_{c}") == target)
-            expr = F.when(hit, F.lit(c)) if expr is None else expr.when(hit, F.lit(c))
-        return expr
+        named = F.try_element_at(F.filter(kept, lambda e: output_name(e) == target), F.lit(1))["original_name"]
+        return F.when(use_default, F.when(target.isin(OWN_COLUMNS), target)).otherwise(named)
 
-    plan = plan.withColumn("x_source", source_of(F.col("x_column"))).withColumn("y_source", source_of(F.col("y_column")))
+    plan = datasets.select(*out, x_set.alias("x_set"), y_set.alias("y_set"),
+                           source_of(fp["x_column"]).alias("x_source"), source_of(fp["y_column"]).alias("y_source"))
     xy_invalid = (F.col("x_set") != F.col("y_set")) | (
         F.col("x_set") & (F.col("x_source").isNull() | F.col("y_source").isNull()))
     return plan.withColumn("has_xy", F.col("x_set") & F.col("y_set")).withColumn("xy_invalid", xy_invalid)
@@ -110,13 +116,12 @@ def transform_rows(rows: DataFrame) -> DataFrame:
     out = [F.col("dataset_id"), F.col("line_no")]
     for c in OWN_COLUMNS:
         label = OWN_COLUMN_LABELS[c]
-        kind = F.col(f"kind_{c}")
         for t in SLOT_TYPES:
             value = cast_column(F.col(c), t, label)
             if value is None:
                 out.append(F.lit(None).cast(_spark_type(t)).alias(slot(c, t)))
             else:
-                out.append(F.when(kind == t, value).cast(_spark_type(t)).alias(slot(c, t)))
+                out.append(F.when(F.col(f"need_{c}_{t}"), value).cast(_spark_type(t)).alias(slot(c, t)))
     x, y = geo.points_xy(own_column_text(F.col("x_source")), own_column_text(F.col("y_source")))
     out += [F.when(F.col("has_xy"), x).alias("geom_x"), F.when(F.col("has_xy"), y).alias("geom_y"),
             F.col("srid").alias("geom_srid")]
@@ -128,18 +133,15 @@ def _spark_type(kind: str) -> str:
 
 
 def final_view(final_rows: DataFrame, cfg: Transformation | None) -> DataFrame:
-    """One dataset's final table: its slots under its output names, in order."""
+    """One dataset's final table: its slots under its output names, in order
+    (an entry listed twice is shown twice)."""
     if cfg is None or not cfg.columns:
         entries = [(c, c, None) for c in OWN_COLUMNS]
     else:
         entries = [(e.original_name, e.effective_name, e.cast_type) for e in cfg.columns
                    if not e.excluded and e.original_name in OWN_COLUMNS]
     cols = [F.col("row_id")]
-    seen = set()
     for src, name, cast in entries:
-        if src in seen:
-            continue
-        seen.add(src)
         label = OWN_COLUMN_LABELS[src]
         kind = cast if cast in CAST_TYPES else label
         if cast_column(F.col(src), kind, label) is None:

@@ -167,3 +167,26 @@ def test_reencode_text(spark):
     assert latin == ["cafÃ©", "abc", None, "ZÃ¼rich â\x82¬"]
     cp = [r[0] for r in df.select(reencode_utf8_as(F.col("t"), "windows-1252")).collect()]
     assert cp == [v.encode("utf-8").decode("cp1252", errors="replace") if v else v for v in ["café", "abc", None, "Zürich €"]]
+
+
+def test_bulk_path_shows_a_column_listed_twice(spark, tmp_path):
+    # Made-up configuration: one column shown twice, once as text and once as a number.
+    cfg = {"columns": [{"original_name": "amount_text", "new_name": "raw"},
+                       {"original_name": "amount_text", "new_name": "amount", "cast_type": "numeric"},
+                       {"original_name": "x_text", "new_name": "lon"}, {"original_name": "y_text"}],
+           "force_projection": {"type": "EPSG:3857", "x_column": "lon", "y_column": "y_text"}}
+    datasets = spark.createDataFrame([("d1", json.dumps(cfg))], "dataset_id string, transformation string")
+    staged = spark.createDataFrame(
+        [("d1", 1, " 12.5 ", "1", "2"), ("d1", 2, "n/a", "x", "3")],
+        "dataset_id string, line_no long, amount_text string, x_text string, y_text string")
+    for c in OWN_COLUMNS:
+        if c not in staged.columns:
+            staged = staged.withColumn(c, F.lit(None).cast("long" if c == "code" else "string"))
+    from stagecraft.plans.process import process_staged
+    status = process_staged(spark, datasets, staged, str(tmp_path / "w")).collect()
+    assert [(r["status"], r["final_rows"]) for r in status] == [("ok", 2)]
+    final = read_partitioned(spark, str(tmp_path / "w" / "final"))
+    view = final_view(final, Transformation.from_json(json.dumps(cfg))).drop("row_id")
+    assert view.columns == ["raw", "amount", "lon", "y_text", "geom_x", "geom_y", "geom_srid"]
+    single = apply_transformation(staged.select(*OWN_COLUMNS), Transformation.from_json(json.dumps(cfg)))
+    assert sorted(map(tuple, view.collect()), key=repr) == sorted(map(tuple, single.select(*view.columns).collect()), key=repr)
