@@ -288,6 +288,42 @@ def select_configured_columns(spark: SparkSession, base_dir: str) -> DataFrame:
                     output_name(F.col("e")).alias("output_column")))
 
 
+def final_table_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns and user-facing types each dataset's final table will have: the
+    kept columns in order under their output names, typed by their cast (a
+    cast that cannot be done keeps the column's own type), then the point
+    coordinates when X/Y are configured and the SRID column."""
+    d = datasets(spark, base_dir)
+    cfg = parse_config(F.col("transformation"))
+    cols = cfg["columns"]
+    use_default = cols.isNull() | (F.size(cols) == 0)
+    labels = F.create_map(*[F.lit(x) for kv in OWN_COLUMN_LABELS.items() for x in kv])
+
+    def typed(e):
+        label = F.try_element_at(labels, e["original_name"])
+        # Only a date cast of a numeric column cannot be done.
+        possible = e["cast_type"].isin("boolean", "numeric", "text", "date") & \
+            ~((label == "numeric") & (e["cast_type"] == "date"))
+        return F.struct(output_name(e).alias("column_name"),
+                        F.when(possible, e["cast_type"]).otherwise(label).alias("type_label"))
+
+    kept = F.transform(F.filter(cols, lambda e: ~F.coalesce(e["excluded"], F.lit(False))
+                                & e["original_name"].isin(OWN_COLUMNS)), typed)
+    default = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(OWN_COLUMN_LABELS[c]).alias("type_label"))
+                        for c in OWN_COLUMNS])
+    point = F.array(F.struct(F.lit("geom_x").alias("column_name"), F.lit("numeric").alias("type_label")),
+                    F.struct(F.lit("geom_y").alias("column_name"), F.lit("numeric").alias("type_label")))
+    srid = F.array(F.struct(F.lit("geom_srid").alias("column_name"), F.lit("numeric").alias("type_label")))
+    xy = config_parses(F.col("transformation")) & has_xy(cfg)
+    no_points = F.array().cast("array<struct<column_name:string,type_label:string>>")
+    base = F.when(use_default, default).otherwise(kept)
+    # A configuration that keeps no column gives no final table at all.
+    entries = F.when(F.size(base) == 0, base).otherwise(
+        F.concat(base, F.when(xy, point).otherwise(no_points), srid))
+    return (d.select("dataset_id", F.posexplode(entries).alias("pos", "e"))
+            .select("dataset_id", (F.col("pos") + 1).cast("int").alias("position"), "e.column_name", "e.type_label"))
+
+
 def validate_column_configs(spark: SparkSession, base_dir: str) -> DataFrame:
     """First empty or repeated output name of each saved configuration."""
     d = datasets(spark, base_dir)

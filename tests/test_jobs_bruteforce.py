@@ -411,3 +411,33 @@ def test_allocate_table_names_with_a_crowded_base(spark, tmp_path):
     got = Counter(tuple(r) for r in naming.allocate_table_names(spark, str(tmp_path)).collect())
     assert got == Counter(bf.allocate(str(tmp_path)))
     assert sum(n for r, n in got.items() if r[2] is None) >= 10
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_final_table_columns(spark, folder):
+    got = rows(catalog.final_table_columns(spark, base(folder)))
+    labels = {c: ("numeric" if c == "code" else "text") for c in bf.OWN}
+    want = Counter()
+    for d in bf.table(base(folder), "datasets"):
+        cfg = bf.parse_json(d["transformation"])
+        cols = (cfg or {}).get("columns")
+        if not cols:
+            out = [(c, labels[c]) for c in bf.OWN]
+        else:
+            out = []
+            for e in cols:
+                if e.get("excluded") or e.get("original_name") not in bf.OWN:
+                    continue
+                label = labels[e["original_name"]]
+                cast = e.get("cast_type")
+                ok = cast in ("boolean", "numeric", "text", "date") and not (label == "numeric" and cast == "date")
+                nn = e.get("new_name")
+                out.append((nn if isinstance(nn, str) and nn else e["original_name"], cast if ok else label))
+        fp = (cfg or {}).get("force_projection") or {}
+        if out:
+            if cfg is not None and fp.get("x_column") and fp.get("y_column"):
+                out += [("geom_x", "numeric"), ("geom_y", "numeric")]
+            out.append(("geom_srid", "numeric"))
+        for i, (n, t) in enumerate(out, start=1):
+            want[(d["dataset_id"], i, n, t)] += 1
+    assert got == want
