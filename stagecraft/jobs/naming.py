@@ -32,22 +32,22 @@ def _candidates(base):
     return F.concat(F.array(first), suffixed)
 
 
-def _greedy(rows: pd.DataFrame) -> pd.DataFrame:
-    """Serve datasets in order; each takes its first candidate not yet taken."""
-    rows = rows.sort_values(["created_at", "dataset_id"], kind="stable")
-    taken: set[str] = set()
-    names = []
-    for free in rows["free"]:
-        chosen = None
-        for name in (list(free) if free is not None else []):
-            if name not in taken:
-                chosen = name
-                break
-        if chosen is not None:
-            taken.add(chosen)
-        names.append(chosen)
-    return pd.DataFrame({"dataset_id": rows["dataset_id"].values, "schema_name": rows["schema_name"].values,
-                         "table_name": names})
+def _greedy(batches):
+    """Serve datasets in order within each (schema, root) group; each takes
+    its first candidate not yet taken.  Rows arrive sorted by group and order,
+    so one pass over the partition suffices (groups may span batches)."""
+    group, taken = None, set()
+    for rows in batches:
+        names = []
+        for schema, root, free in zip(rows["schema_name"], rows["_root"], rows["free"]):
+            if (schema, root) != group:
+                group, taken = (schema, root), set()
+            chosen = next((n for n in (list(free) if free is not None else []) if n not in taken), None)
+            if chosen is not None:
+                taken.add(chosen)
+            names.append(chosen)
+        yield pd.DataFrame({"dataset_id": rows["dataset_id"], "schema_name": rows["schema_name"],
+                            "table_name": names})
 
 
 def _first_per_base(d: DataFrame, k: int, salts: int = 32) -> DataFrame:
@@ -88,7 +88,11 @@ def allocate_table_names(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("dataset_id", "created_at", "schema_name", "_root",
                     F.transform(F.coalesce("_free", F.array().cast("array<struct<k:int,name:string>>")),
                                 lambda x: x["name"]).alias("free")))
-    named = work.groupBy("schema_name", "_root").applyInPandas(_greedy, _ALLOCATED)
+    # Groups are bounded (at most 20 datasets per base), so many share a task:
+    # co-locate each group, order it, and walk every partition once.
+    named = (work.repartition("schema_name", "_root")
+             .sortWithinPartitions("schema_name", "_root", "created_at", "dataset_id")
+             .mapInPandas(_greedy, _ALLOCATED))
     return (d.select("dataset_id", "schema_name")
             .join(named.select("dataset_id", "table_name"), "dataset_id", "left"))
 
