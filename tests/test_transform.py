@@ -190,3 +190,28 @@ def test_bulk_path_shows_a_column_listed_twice(spark, tmp_path):
     assert view.columns == ["raw", "amount", "lon", "y_text", "geom_x", "geom_y", "geom_srid"]
     single = apply_transformation(staged.select(*OWN_COLUMNS), Transformation.from_json(json.dumps(cfg)))
     assert sorted(map(tuple, view.collect()), key=repr) == sorted(map(tuple, single.select(*view.columns).collect()), key=repr)
+
+
+def test_preview_map_is_bounded_and_suppressed_when_geometry_is_excluded(spark, tmp_path):
+    # Made-up staging rows and configurations for one dataset.
+    rows = [("d1", i, f"n{i}", "Lyon", None, str(100000.0 * i), "5000000", f"POINT ({i} {i})", None, None, None, i, None)
+            for i in range(1, 15)]
+    schema = ("dataset_id string, line_no long, name string, city string, category string, x_text string, "
+              "y_text string, geom_text string, amount_text string, flag_text string, date_text string, code long, note string")
+    spark.createDataFrame(rows, schema).withColumn("loaded_at", F.current_timestamp()) \
+        .write.parquet(str(tmp_path / "staged_rows.parquet"))
+    xy = {"columns": [{"original_name": "name"}, {"original_name": "x_text"}, {"original_name": "y_text"}],
+          "force_projection": {"type": "EPSG:3857", "x_column": "x_text", "y_column": "y_text"}}
+    spark.createDataFrame([("d1", json.dumps(xy))], "dataset_id string, transformation string") \
+        .write.parquet(str(tmp_path / "datasets.parquet"))
+    out = pipeline.preview_map(spark, str(tmp_path), "d1", rows=10).first()
+    doc = json.loads(out["feature_collection"])
+    assert out["features"] == 10 and len(doc["features"]) == 10
+    lon, lat = doc["features"][0]["geometry"]["coordinates"]
+    assert abs(lon - 0.898315284) < 1e-6 and 40 < lat < 42
+    hidden = {"columns": [{"original_name": "name"}, {"original_name": "geom_text", "excluded": True}]}
+    spark.createDataFrame([("d1", json.dumps(hidden))], "dataset_id string, transformation string") \
+        .write.mode("overwrite").parquet(str(tmp_path / "datasets.parquet"))
+    assert pipeline.preview_map(spark, str(tmp_path), "d1").first()["feature_collection"] is None
+    raw = pipeline.preview_map(spark, str(tmp_path), "d1", raw=True).first()
+    assert json.loads(raw["feature_collection"])["features"][0]["geometry"]["coordinates"] == [1.0, 1.0]
