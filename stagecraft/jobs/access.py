@@ -13,6 +13,8 @@ from stagecraft.operators.access import (DATA, METADATA, READ, WRITE, access_lev
                                          rank_expr, rule_summary)
 from stagecraft.operators.joins import bounded_broadcast
 from stagecraft.operators.ranking import with_global_index
+from stagecraft.session import default_output
+from stagecraft.sinks.versioned import read_current, write_version
 from stagecraft.tables import read_table
 
 # Default subject of the per-user jobs: a user, the groups they act for, admin flag.
@@ -424,9 +426,10 @@ def _rule_operations(spark, base_dir) -> DataFrame:
     )
 
 
-def upsert_access_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_access_rules(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Access rules after merging the rule-change requests in time order,
-    one rule per (dataset, type, group)."""
+    one rule per (dataset, type, group); stored as the new current version of
+    the rule table and read back."""
     keys = ["dataset_id", "rule_type", "group_or_role"]
     ops = _rule_operations(spark, base_dir)
     # Last operation per key: a partial aggregate, safe for keys with many requests.
@@ -445,12 +448,17 @@ def upsert_access_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     top = rules.agg(F.coalesce(F.max("rule_id"), F.lit(0)).alias("_top")).first()["_top"]
     numbered = with_global_index(new, [F.col(k) for k in keys], "_i")
     new = numbered.select((F.lit(top + 1) + F.col("_i")).alias("rule_id"), *keys, "rule_value")
-    return kept.select("rule_id", *keys, "rule_value").unionByName(new)
+    merged = kept.select("rule_id", *keys, "rule_value").unionByName(new)
+    # The merged table replaces the stored one as a whole (a new version).
+    root = warehouse or default_output(spark, "access_rules", base_dir)
+    write_version(merged, root)
+    return read_current(spark, root)
 
 
-def publish_unpublish(spark: SparkSession, base_dir: str) -> DataFrame:
+def publish_unpublish(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Public flag of each dataset before and after the publish and unpublish
-    requests (a public read rule for everyone)."""
+    requests (a public read rule for everyone), stored as the catalog's new
+    published flags and read back."""
     d = _t(spark, base_dir, "datasets").select("dataset_id")
     before = (_t(spark, base_dir, "access_rules")
               .where((F.col("rule_type") == DATA) & (F.col("group_or_role") == EVERYONE))
@@ -461,7 +469,11 @@ def publish_unpublish(spark: SparkSession, base_dir: str) -> DataFrame:
     j = d.join(before, "dataset_id", "left").join(last, "dataset_id", "left")
     pb = F.coalesce("public_before", F.lit(False))
     pa = F.when(F.col("_last").isNotNull(), F.col("_last.present")).otherwise(pb)
-    return j.select("dataset_id", pb.alias("public_before"), pa.alias("public_after"), (pb != pa).alias("changed"))
+    flags = j.select("dataset_id", pb.alias("public_before"), pa.alias("public_after"), (pb != pa).alias("changed"))
+    # The catalog's published flags: a new version of the flag table.
+    root = warehouse or default_output(spark, "published_flags", base_dir)
+    write_version(flags, root)
+    return read_current(spark, root)
 
 
 PUBLISH_UNPUBLISH_SQL = """

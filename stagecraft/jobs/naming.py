@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +13,10 @@ from pyspark.sql import types as T
 from stagecraft.functions.text import (NAME_BASE_LENGTH, NAME_SUFFIX_COUNT, NAME_SUFFIXED_BASE_LENGTH,
                                        sanitize_name)
 from stagecraft.jobs.catalog import SHARED_SCHEMAS
+from stagecraft.jobs.sources_jobs import decoded_csv_files
+from stagecraft.plans.staging import apply_restaging
+from stagecraft.session import default_output
+from stagecraft.sources.landed import csv_rows
 from stagecraft.tables import read_table
 
 # Base name used when a title gives no usable characters.
@@ -97,6 +104,12 @@ def allocate_table_names(spark: SparkSession, base_dir: str) -> DataFrame:
             .join(named.select("dataset_id", "table_name"), "dataset_id", "left"))
 
 
+def _persist(df: DataFrame, root: str) -> str:
+    path = os.path.join(root, "_runs", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return path
+
+
 def _newest_files(spark, base_dir) -> DataFrame:
     f = read_table(spark, base_dir, "landed_files").where(F.col("http_status") == 200)
     return (f.groupBy("dataset_id").agg(F.max(F.struct("fetched_at", "file_id", "url")).alias("_n"))
@@ -104,9 +117,12 @@ def _newest_files(spark, base_dir) -> DataFrame:
                     F.col("_n.url").alias("url")))
 
 
-def restage_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+def restage_dataset(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Datasets pointed at their newest landed file as a new source, with a new
-    staging table name and their saved transformation cleared."""
+    staging table name and their saved transformation cleared.
+
+    The catalog rows are updated (a new catalog version) and each re-staged
+    dataset's staging is replaced by the rows of its new source."""
     d = read_table(spark, base_dir, "datasets")
     j = d.join(_newest_files(spark, base_dir), "dataset_id")
     j = j.where(F.col("last_retrieval_at").isNull() | (F.col("fetched_at") > F.col("last_retrieval_at")))
@@ -119,9 +135,19 @@ def restage_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     j = j.join(existing, "_name", "left")
     clash = F.coalesce("_clash", F.lit(False)) | (F.col("_name") == F.col("staging_table_name"))
     name = F.when(clash, F.concat(F.col("_name"), F.lit("_r"))).otherwise(F.col("_name"))
-    return j.select("dataset_id", F.col("url").alias("source_url"), F.lit(None).cast("string").alias("transformation"),
-                    F.col("staging_table_name").alias("previous_staging_table_name"),
-                    name.alias("staging_table_name"))
+    restaged = j.select("dataset_id", F.col("url").alias("source_url"),
+                        F.lit(None).cast("string").alias("transformation"),
+                        F.col("staging_table_name").alias("previous_staging_table_name"),
+                        name.alias("staging_table_name"), "file_id")
+    restaged = spark.read.schema(restaged.schema).parquet(_persist(restaged, warehouse or default_output(
+        spark, "restaging", base_dir)))
+    # The new sources: rows of each re-staged dataset's newest landed file.
+    files = decoded_csv_files(spark, base_dir).join(restaged.select("dataset_id", "file_id"),
+                                                    ["dataset_id", "file_id"], "left_semi")
+    root = warehouse or default_output(spark, "restaging", base_dir)
+    apply_restaging(spark, d, restaged, csv_rows(files.drop("fetched_at")),
+                    os.path.join(root, "catalog"), os.path.join(root, "staging"))
+    return restaged.drop("file_id")
 
 
 def drop_empty_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
