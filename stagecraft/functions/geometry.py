@@ -202,14 +202,14 @@ def is_hex(text: Column) -> Column:
     return text.rlike(r"^[0-9A-Fa-f]+\z")
 
 
-def geometry_summary(geom_text: Column) -> Column:
+def geometry_summary(geom_text: Column, trimmed: bool = False) -> Column:
     """Parse geometry text into a summary struct, null when unreadable.
 
     Null, empty or blank text is null.  Text of hex digits only is read as WKB
     (it can never be WKT); any other text is read as WKT, keywords in any case.
     """
     ship_library_to_active_session()
-    t = strip_ws(geom_text)
+    t = geom_text if trimmed else strip_ws(geom_text)
     hex_rows = F.when(is_hex(t), t)
     wkb = _wkb_summary_udf(hex_rows)
     wkb_ok = F.when(wkb["geometry_type"].isNotNull(), wkb)
@@ -228,6 +228,24 @@ def points_xy(x_text: Column, y_text: Column) -> tuple[Column, Column]:
     return F.when(both, x), F.when(both, y)
 
 
+def with_geometry(df, text: str = "geom_text", keep: list[str] | None = None, name: str = "g"):
+    """``df`` with the geometry summary of ``text`` in column ``name``; the
+    text is trimmed once, in its own projection."""
+    keep = keep if keep is not None else [c for c in df.columns if c != name]
+    trimmed = df.select(*keep, strip_ws(F.col(text)).alias("_gt"))
+    return trimmed.select(*keep, geometry_summary(F.col("_gt"), trimmed=True).alias(name))
+
+
+def with_points(df, x_text: str = "x_text", y_text: str = "y_text", keep: list[str] | None = None):
+    """``df`` with point columns ``x`` and ``y`` from X/Y text (both plain
+    numbers, else both null).  The text is parsed once, in its own projection,
+    and the both-or-neither rule is applied on the parsed values."""
+    keep = keep if keep is not None else [c for c in df.columns if c not in ("x", "y")]
+    parsed = df.select(*keep, to_number(F.col(x_text)).alias("_px"), to_number(F.col(y_text)).alias("_py"))
+    both = F.col("_px").isNotNull() & F.col("_py").isNotNull()
+    return parsed.select(*keep, F.when(both, F.col("_px")).alias("x"), F.when(both, F.col("_py")).alias("y"))
+
+
 def mercator_to_lonlat(x: Column, y: Column) -> tuple[Column, Column]:
     """Spherical Mercator metres (EPSG:3857) to degrees (EPSG:4326)."""
     lon = F.degrees(x / F.lit(EARTH_RADIUS))

@@ -124,10 +124,8 @@ FROM c GROUP BY dataset_id
 
 def points_from_xy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point coordinates from the staged X/Y text; both must be numbers."""
-    s = staged(spark, base_dir)
-    x, y = geo.points_xy(F.col("x_text"), F.col("y_text"))
-    return s.select("dataset_id", "line_no", x.alias("x"), y.alias("y"),
-                    (x.isNotNull() & y.isNotNull()).alias("has_point"))
+    pts = geo.with_points(staged(spark, base_dir), keep=["dataset_id", "line_no"])
+    return pts.select("dataset_id", "line_no", "x", "y", F.col("x").isNotNull().alias("has_point"))
 
 
 POINTS_FROM_XY_SQL = f"""
@@ -167,17 +165,14 @@ FROM b GROUP BY dataset_id
 
 def geometry_wkt(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged X/Y points rendered as WKT text; null when either is missing."""
-    s = staged(spark, base_dir)
-    x, y = geo.points_xy(F.col("x_text"), F.col("y_text"))
-    return s.select("dataset_id", "line_no", geo.point_wkt(x, y).alias("wkt"))
+    pts = geo.with_points(staged(spark, base_dir), keep=["dataset_id", "line_no"])
+    return pts.select("dataset_id", "line_no", geo.point_wkt(F.col("x"), F.col("y")).alias("wkt"))
 
 
 def geojson_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """GeoJSON Feature text of every staged row with numeric X and Y."""
-    s = staged(spark, base_dir)
-    x, y = geo.points_xy(F.col("x_text"), F.col("y_text"))
-    return (s.select("dataset_id", "line_no", "name", "city", "category", x.alias("x"), y.alias("y"))
-            .where(F.col("x").isNotNull())
+    pts = geo.with_points(staged(spark, base_dir), keep=["dataset_id", "line_no", "name", "city", "category"])
+    return (pts.where(F.col("x").isNotNull())
             .select("dataset_id", "line_no",
                     geo.point_feature_json(F.col("x"), F.col("y"), ["name", "city", "category"]).alias("feature")))
 
@@ -268,10 +263,8 @@ def reencode_text_columns(spark: SparkSession, base_dir: str, encoding: str = "i
 # --- geometry text -----------------------------------------------------------
 def parse_geometry_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged geometry text (hex WKB or WKT) parsed into type, vertex count and point."""
-    s = staged(spark, base_dir)
-    g = geo.geometry_summary(F.col("geom_text"))
-    return (s.select("dataset_id", "line_no", "geom_text", g.alias("g"))
-            .select("dataset_id", "line_no", "geom_text",
+    g = geo.with_geometry(staged(spark, base_dir), keep=["dataset_id", "line_no", "geom_text"])
+    return (g.select("dataset_id", "line_no", "geom_text",
                     F.col("g.geometry_type").alias("geometry_type"),
                     F.col("g.vertex_count").alias("vertex_count"),
                     F.col("g.point_x").alias("point_x"),
@@ -280,8 +273,7 @@ def parse_geometry_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dataset_extent(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounding box per dataset over every vertex of its parsed geometries."""
-    s = staged(spark, base_dir)
-    g = (s.select("dataset_id", geo.geometry_summary(F.col("geom_text")).alias("g"))
+    g = (geo.with_geometry(staged(spark, base_dir), keep=["dataset_id"])
          .select("dataset_id", F.col("g.vertex_count").alias("n"), "g.minx", "g.miny", "g.maxx", "g.maxy"))
     agg = g.groupBy("dataset_id").agg(
         F.sum(F.when(F.col("n") > 0, 1).otherwise(0)).cast("long").alias("geometries"),
@@ -302,19 +294,16 @@ def dataset_extent(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_empty_geometry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per dataset, over all its rows: whether any geometry text parses (the
     staging keeps its geometry column) or none does (it becomes tabular)."""
-    s = staged(spark, base_dir)
-    parsed = geo.geometry_summary(F.col("geom_text")).isNotNull()
-    return (s.groupBy("dataset_id")
-            .agg(F.sum(F.when(parsed, 1).otherwise(0)).cast("long").alias("parsed"))
+    g = geo.with_geometry(staged(spark, base_dir), keep=["dataset_id"])
+    return (g.groupBy("dataset_id")
+            .agg(F.sum(F.when(F.col("g").isNotNull(), 1).otherwise(0)).cast("long").alias("parsed"))
             .withColumn("keeps_geometry", F.col("parsed") > 0))
 
 
 # --- projections ----------------------------------------------------------------
 def reproject_to_wgs84(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged points as longitude/latitude for map previews, by each dataset's SRID."""
-    s = staged(spark, base_dir)
-    x, y = geo.points_xy(F.col("x_text"), F.col("y_text"))
-    pts = s.select("dataset_id", "line_no", x.alias("x"), y.alias("y")).where(F.col("x").isNotNull())
+    pts = geo.with_points(staged(spark, base_dir), keep=["dataset_id", "line_no"]).where(F.col("x").isNotNull())
     srids = (read_table(spark, base_dir, "datasets")
              .select("dataset_id", effective_srid(parse_config(F.col("transformation"))).alias("srid")))
     # Left join on the dataset key: the catalog side is narrow (two columns);
