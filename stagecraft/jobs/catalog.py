@@ -476,3 +476,40 @@ SELECT dataset_id, CAST(row_number() OVER (PARTITION BY dataset_id ORDER BY k) A
 UNION ALL
 SELECT d.dataset_id, CAST(own.pos AS INTEGER), own.col, own.col FROM d, own WHERE d.dataset_id NOT IN (SELECT dataset_id FROM cfg)
 """
+
+_OBJ_SQL = ("CASE WHEN json_valid(transformation) THEN CASE WHEN json_type(transformation) = 'OBJECT' "
+            "THEN transformation END END")
+VALIDATE_COLUMN_CONFIGS_SQL = f"""
+WITH d AS (SELECT dataset_id, {_OBJ_SQL} AS t FROM datasets),
+c AS (SELECT dataset_id, t FROM d WHERE coalesce(json_array_length(t, '$.columns'), 0) > 0),
+e AS (SELECT c.dataset_id, CAST(e.key AS INTEGER) AS k, json_extract_string(e.value, '$.original_name') AS orig,
+        json_extract_string(e.value, '$.new_name') AS nn FROM c, json_each(c.t, '$.columns') e),
+n AS (SELECT *, CASE WHEN coalesce(nn, '') <> '' THEN nn ELSE orig END AS name FROM e),
+p AS (SELECT dataset_id, k,
+        CASE WHEN name IS NULL OR regexp_replace(name, '^\\s+|\\s+$', '', 'g') = '' THEN 'empty_name'
+             WHEN k > min(k) OVER (PARTITION BY dataset_id, name) THEN 'duplicate_name' END AS kind,
+        CASE WHEN name IS NULL OR regexp_replace(name, '^\\s+|\\s+$', '', 'g') = '' THEN orig ELSE name END AS ename
+      FROM n),
+f AS (SELECT dataset_id, arg_min({{'kind': kind, 'name': ename}}, k) AS fp FROM p WHERE kind IS NOT NULL GROUP BY dataset_id)
+SELECT c.dataset_id, f.fp IS NULL AS valid, f.fp.kind AS error_kind, f.fp.name AS error_name
+FROM c LEFT JOIN f USING (dataset_id)
+"""
+
+_LIVE_SQL = "(VALUES " + ", ".join(f"({i}, '{c}', '{OWN_COLUMN_LABELS[c]}')"
+                                   for i, c in enumerate(OWN_COLUMNS, start=1)) + ") live(pos, name, label)"
+CONFIG_OVERLAY_SQL = f"""
+WITH d AS (SELECT dataset_id, {_OBJ_SQL} AS t FROM datasets),
+e AS (SELECT d.dataset_id, CAST(e.key AS INTEGER) + 1 AS position, e.value AS v FROM d, json_each(d.t, '$.columns') e),
+ok AS (SELECT dataset_id FROM e GROUP BY dataset_id
+       HAVING bool_and(coalesce(json_type(v) = 'OBJECT' AND json_extract_string(v, '$.original_name') IS NOT NULL, false)))
+SELECT e.dataset_id, CAST(e.position AS INTEGER) AS position, json_extract_string(v, '$.original_name') AS original_name,
+  coalesce(live.label, json_extract_string(v, '$.original_type')) AS original_type,
+  json_extract_string(v, '$.new_name') AS new_name,
+  coalesce(TRY_CAST(json_extract(v, '$.excluded') AS BOOLEAN), false) AS excluded,
+  json_extract_string(v, '$.cast_type') AS cast_type,
+  json_extract_string(v, '$.filter.operator') AS filter_operator, json_extract_string(v, '$.filter.value') AS filter_value
+FROM e JOIN ok USING (dataset_id) LEFT JOIN {_LIVE_SQL} ON live.name = json_extract_string(v, '$.original_name')
+UNION ALL
+SELECT d.dataset_id, CAST(live.pos AS INTEGER), live.name, live.label, NULL, false, NULL, NULL, NULL
+FROM d, {_LIVE_SQL} WHERE d.dataset_id NOT IN (SELECT dataset_id FROM ok)
+"""

@@ -80,6 +80,8 @@ PAIRS += [
     (catalog.resolve_dataset_crs, catalog.RESOLVE_DATASET_CRS_SQL),
     (catalog.due_datasets, catalog.DUE_DATASETS_SQL),
     (catalog.select_configured_columns, catalog.SELECT_CONFIGURED_COLUMNS_SQL),
+    (catalog.validate_column_configs, catalog.VALIDATE_COLUMN_CONFIGS_SQL),
+    (catalog.config_overlay, catalog.CONFIG_OVERLAY_SQL),
     (access.layer_acl_rollup, access.LAYER_ACL_ROLLUP_SQL),
     (staged_values.reproject_to_wgs84, staged_values.REPROJECT_TO_WGS84_SQL),
     (naming.drop_empty_schemas, naming.DROP_EMPTY_SCHEMAS_SQL),
