@@ -523,3 +523,27 @@ SELECT d.dataset_id, split_part(d.data_id, ':', 1) || '.' || substr(d.data_id, i
   coalesce(a.read_roles, []) AS read_roles, coalesce(a.write_roles, []) AS write_roles
 FROM datasets d LEFT JOIN a USING (dataset_id) WHERE contains(d.data_id, ':')
 """
+
+
+UPSERT_ACCESS_RULES_SQL = """
+WITH q AS (SELECT DISTINCT r.* FROM rule_requests r JOIN datasets d USING (dataset_id)),
+ops AS (SELECT dataset_id,
+          CASE WHEN action IN ('publish', 'unpublish') THEN 'DATA' ELSE rule_type END AS rule_type,
+          CASE WHEN action IN ('publish', 'unpublish') THEN '*' ELSE group_or_role END AS group_or_role,
+          requested_at, request_id, action IN ('upsert', 'publish') AS present,
+          CASE WHEN action = 'publish' THEN 'READ' ELSE coalesce(rule_value, 'READ') END AS value
+        FROM q WHERE action IN ('publish', 'unpublish') OR (action IN ('upsert', 'delete') AND rule_type IN ('DATA', 'METADATA'))),
+l AS (SELECT dataset_id, rule_type, group_or_role, arg_max({'present': present, 'value': value}, (requested_at, request_id)) AS w,
+        bool_or(NOT present) AS removed FROM ops GROUP BY ALL),
+j AS (SELECT coalesce(a.dataset_id, l.dataset_id) AS dataset_id, coalesce(a.rule_type, l.rule_type) AS rule_type,
+        coalesce(a.group_or_role, l.group_or_role) AS group_or_role,
+        CASE WHEN l.w IS NOT NULL THEN l.w.present ELSE a.rule_id IS NOT NULL END AS present,
+        CASE WHEN l.w IS NOT NULL THEN l.w.value ELSE a.rule_value END AS rule_value,
+        CASE WHEN a.rule_id IS NOT NULL AND NOT coalesce(l.removed, false) THEN a.rule_id END AS rule_id
+      FROM access_rules a FULL OUTER JOIN l ON a.dataset_id = l.dataset_id AND a.rule_type = l.rule_type
+        AND a.group_or_role = l.group_or_role),
+m AS (SELECT coalesce(max(rule_id), 0) AS top FROM access_rules)
+SELECT coalesce(j.rule_id, m.top + row_number() OVER (PARTITION BY j.rule_id IS NULL ORDER BY j.dataset_id, j.rule_type, j.group_or_role))
+         AS rule_id, j.dataset_id, j.rule_type, j.group_or_role, j.rule_value
+FROM j, m WHERE j.present
+"""

@@ -70,3 +70,16 @@ def run_state_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     out = maintain_run_states(spark, source, scratch_path(spark, "streams", LAYOUT_VERSION, f"run-state-{tag}"))
     return spark.read.parquet(out)
+
+
+# Reference SQL of the drained result (DuckDB).
+RUN_STATE_STREAM_SQL = """
+WITH r AS (SELECT split_part(dag_run_id, '_', 1) AS dataset_id, * FROM dag_runs),
+k AS (SELECT dataset_id, arg_max({'dag_id': dag_id, 'dag_run_id': dag_run_id, 'start_date': start_date, 'state': state},
+        (start_date IS NOT NULL, coalesce(start_date, TIMESTAMPTZ '0001-01-01 00:00:00+00'),
+         CASE WHEN start_date IS NULL THEN logical_date ELSE TIMESTAMPTZ '0001-01-01 00:00:00+00' END,
+         dag_id, dag_run_id)) AS w
+      FROM r GROUP BY dataset_id)
+SELECT dataset_id, w.dag_id AS dag_id, w.dag_run_id AS dag_run_id, w.start_date AS start_date,
+  CASE WHEN w.state = 'failed' THEN 'error' ELSE w.state END AS status FROM k
+"""

@@ -9,6 +9,7 @@ import pytest
 
 from comparisons import assert_same_rows, data_root
 from stagecraft.jobs import access, catalog, naming, pipeline, runs, staged_values
+from stagecraft.streaming import run_state
 
 PAIRS = [
     (staged_values.cast_boolean, staged_values.CAST_BOOLEAN_SQL),
@@ -82,6 +83,9 @@ PAIRS += [
     (catalog.select_configured_columns, catalog.SELECT_CONFIGURED_COLUMNS_SQL),
     (catalog.validate_column_configs, catalog.VALIDATE_COLUMN_CONFIGS_SQL),
     (catalog.config_overlay, catalog.CONFIG_OVERLAY_SQL),
+    (run_state.run_state_stream, run_state.RUN_STATE_STREAM_SQL),
+    (pipeline.column_type_detection, pipeline.COLUMN_TYPE_DETECTION_SQL),
+    (access.upsert_access_rules, access.UPSERT_ACCESS_RULES_SQL),
     (access.layer_acl_rollup, access.LAYER_ACL_ROLLUP_SQL),
     (staged_values.reproject_to_wgs84, staged_values.REPROJECT_TO_WGS84_SQL),
     (naming.drop_empty_schemas, naming.DROP_EMPTY_SCHEMAS_SQL),
