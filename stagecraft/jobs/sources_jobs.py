@@ -159,3 +159,39 @@ def stage_landed_downloads(spark: SparkSession, base_dir: str, warehouse: str |
               .otherwise(F.lit("unreadable")))
     return j.select("file_id", "dataset_id", "file_type", status.alias("status"),
                     F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+
+
+WFS_PAGE_PLAN_SQL = """
+WITH p AS (SELECT service_url, layer, page_size, unnest(range(0, feature_count, page_size)) AS start_index
+           FROM ogc_layers WHERE protocol = 'WFS' AND feature_count > 0 AND page_size > 0)
+SELECT service_url, layer, CAST(start_index AS BIGINT) AS start_index,
+  split_part(service_url, '?', 1) || '?SERVICE=WFS&VERSION=2.0.0&REQUEST=GetFeature&TYPENAMES='
+  || replace(url_encode(layer), '%20', '+') || '&OUTPUTFORMAT=application%2Fjson&startIndex='
+  || CAST(start_index AS VARCHAR) || '&count=' || CAST(page_size AS VARCHAR) AS url
+FROM p
+"""
+
+_EXT_TYPES_SQL = ("CASE {e} WHEN 'csv' THEN 'csv' WHEN 'geojson' THEN 'geojson' WHEN 'json' THEN 'json' "
+                  "WHEN 'shp' THEN 'shapefile' WHEN 'gpkg' THEN 'gpkg' WHEN 'parquet' THEN 'parquet' "
+                  "WHEN 'geoparquet' THEN 'parquet' WHEN 'zip' THEN 'zip' END")
+_STARRED = "'filename*=UTF-8'''''"
+URL_DOWNLOAD_METADATA_SQL = f"""
+WITH f AS (SELECT file_id, content_disposition AS cd, content_type AS ct,
+             regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*([^?#]*)', 1) AS path FROM landed_files),
+g AS (SELECT *, string_split(path, '/')[-1] AS seg,
+        CASE WHEN instr(cd, 'filename=') > 0 THEN substr(cd, instr(cd, 'filename=') + 9)
+             WHEN instr(cd, {_STARRED}) > 0 THEN substr(cd, instr(cd, {_STARRED}) + 17) END AS raw
+      FROM f)
+SELECT file_id,
+  coalesce(regexp_replace(regexp_replace(raw, '^"+|"+$', '', 'g'), '\\.[^.]*$', ''),
+           nullif(regexp_replace(seg, '\\.[^.]*$', ''), '')) AS file_name,
+  coalesce(CASE lower(trim(split_part(ct, ';', 1)))
+             WHEN 'application/json' THEN 'geojson' WHEN 'application/geo+json' THEN 'geojson'
+             WHEN 'application/vnd.geo+json' THEN 'geojson' WHEN 'text/csv' THEN 'csv' WHEN 'application/csv' THEN 'csv'
+             WHEN 'application/geopackage+sqlite3' THEN 'gpkg' WHEN 'application/x-sqlite3' THEN 'gpkg'
+             WHEN 'application/vnd.apache.parquet' THEN 'parquet' WHEN 'application/x-parquet' THEN 'parquet'
+             WHEN 'application/parquet' THEN 'parquet' END,
+           CASE WHEN contains(ct, 'application/zip') THEN 'shapefile' END,
+           CASE WHEN contains(seg, '.') THEN {_EXT_TYPES_SQL.format(e="lower(string_split(seg, '.')[-1])")} END) AS file_type
+FROM g
+"""

@@ -83,7 +83,8 @@ def form_encode(c: Column) -> Column:
 
 def wfs_page_urls(layers: DataFrame) -> DataFrame:
     """One request URL per page of every advertised WFS layer with features."""
-    wfs = layers.where((F.col("protocol") == "WFS") & (F.col("feature_count") > 0))
+    # A layer without a positive page size cannot be paged.
+    wfs = layers.where((F.col("protocol") == "WFS") & (F.col("feature_count") > 0) & (F.col("page_size") > 0))
     pages = wfs.select(*LAYER_KEY, "page_size", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("feature_count") - 1, F.col("page_size").cast("long"))).alias("start_index"))
     base = F.substring_index(F.col("service_url"), "?", 1)

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from comparisons import assert_same_rows, data_root
-from stagecraft.jobs import access, catalog, naming, pipeline, runs, staged_values
+from stagecraft.jobs import access, catalog, naming, pipeline, runs, sources_jobs, staged_values
 from stagecraft.streaming import run_state
 
 PAIRS = [
@@ -86,6 +86,10 @@ PAIRS += [
     (run_state.run_state_stream, run_state.RUN_STATE_STREAM_SQL),
     (pipeline.column_type_detection, pipeline.COLUMN_TYPE_DETECTION_SQL),
     (access.upsert_access_rules, access.UPSERT_ACCESS_RULES_SQL),
+    (sources_jobs.wfs_page_plan, sources_jobs.WFS_PAGE_PLAN_SQL),
+    (sources_jobs.url_download_metadata, sources_jobs.URL_DOWNLOAD_METADATA_SQL),
+    (sources_jobs.classify_fetch_errors, sources_jobs.CLASSIFY_FETCH_ERRORS_SQL),
+    (sources_jobs.choose_wfs_json_format, sources_jobs.CHOOSE_WFS_JSON_FORMAT_SQL),
     (access.layer_acl_rollup, access.LAYER_ACL_ROLLUP_SQL),
     (staged_values.reproject_to_wgs84, staged_values.REPROJECT_TO_WGS84_SQL),
     (naming.drop_empty_schemas, naming.DROP_EMPTY_SCHEMAS_SQL),
