@@ -195,3 +195,28 @@ SELECT file_id,
            CASE WHEN contains(seg, '.') THEN {_EXT_TYPES_SQL.format(e="lower(string_split(seg, '.')[-1])")} END) AS file_type
 FROM g
 """
+
+
+_PAGES_SQL = """
+p AS (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok FROM feature_pages),
+lay AS (SELECT service_url, layer, bool_and(ok) AS all_ok,
+          min(start_index) FILTER (WHERE ok AND json_array_length(CASE WHEN ok THEN body END, '$.features') = 0) AS end_at
+        FROM p GROUP BY service_url, layer)
+"""
+REFUSED_FEATURE_LAYERS_SQL = f"WITH {_PAGES_SQL} SELECT service_url, layer FROM lay WHERE NOT all_ok"
+STAGE_FEATURE_PAGES_SQL = f"""
+WITH {_PAGES_SQL},
+f AS (SELECT p.service_url, p.layer, p.start_index, CAST(e.key AS INTEGER) AS feature_index, e.value AS v
+      FROM p JOIN lay USING (service_url, layer), json_each(CASE WHEN p.ok THEN p.body END, '$.features') e
+      WHERE lay.all_ok AND (lay.end_at IS NULL OR p.start_index < lay.end_at))
+SELECT service_url, layer, start_index, feature_index,
+  json_extract_string(v, '$.id') AS feature_id,
+  json_extract_string(v, '$.geometry.type') AS geometry_type,
+  CASE WHEN json_extract_string(v, '$.geometry.type') = 'Point' THEN CAST(json_extract(v, '$.geometry.coordinates[0]') AS DOUBLE) END AS x,
+  CASE WHEN json_extract_string(v, '$.geometry.type') = 'Point' THEN CAST(json_extract(v, '$.geometry.coordinates[1]') AS DOUBLE) END AS y,
+  CAST(json_extract(v, '$.properties.id') AS BIGINT) AS prop_id,
+  json_extract_string(v, '$.properties.nom') AS nom,
+  json_extract_string(v, '$.properties.classe') AS classe,
+  CAST(json_extract(v, '$.properties.hauteur') AS DOUBLE) AS hauteur
+FROM f
+"""

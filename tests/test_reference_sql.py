@@ -90,6 +90,8 @@ PAIRS += [
     (sources_jobs.url_download_metadata, sources_jobs.URL_DOWNLOAD_METADATA_SQL),
     (sources_jobs.classify_fetch_errors, sources_jobs.CLASSIFY_FETCH_ERRORS_SQL),
     (sources_jobs.choose_wfs_json_format, sources_jobs.CHOOSE_WFS_JSON_FORMAT_SQL),
+    (sources_jobs.stage_feature_pages, sources_jobs.STAGE_FEATURE_PAGES_SQL),
+    (sources_jobs.refused_feature_layers, sources_jobs.REFUSED_FEATURE_LAYERS_SQL),
     (access.layer_acl_rollup, access.LAYER_ACL_ROLLUP_SQL),
     (staged_values.reproject_to_wgs84, staged_values.REPROJECT_TO_WGS84_SQL),
     (naming.drop_empty_schemas, naming.DROP_EMPTY_SCHEMAS_SQL),
