@@ -513,3 +513,28 @@ UNION ALL
 SELECT d.dataset_id, CAST(live.pos AS INTEGER), live.name, live.label, NULL, false, NULL, NULL, NULL
 FROM d, {_LIVE_SQL} WHERE d.dataset_id NOT IN (SELECT dataset_id FROM ok)
 """
+
+FINAL_TABLE_COLUMNS_SQL = f"""
+WITH d AS (SELECT dataset_id, {_OBJ_SQL} AS t FROM datasets),
+cfg AS (SELECT dataset_id FROM d WHERE coalesce(json_array_length(t, '$.columns'), 0) > 0),
+e AS (SELECT d.dataset_id, CAST(e.key AS INTEGER) AS k, json_extract_string(e.value, '$.original_name') AS src,
+        json_extract_string(e.value, '$.new_name') AS nn, json_extract_string(e.value, '$.cast_type') AS ct
+      FROM d, json_each(d.t, '$.columns') e
+      WHERE NOT coalesce(TRY_CAST(json_extract(e.value, '$.excluded') AS BOOLEAN), false)
+        AND json_extract_string(e.value, '$.original_name') IN ({_OWN_SQL})),
+base AS (SELECT dataset_id, k AS ord, CASE WHEN coalesce(nn, '') <> '' THEN nn ELSE src END AS column_name,
+           CASE WHEN ct IN ('boolean', 'numeric', 'text', 'date') AND NOT (src = 'code' AND ct = 'date') THEN ct
+                WHEN src = 'code' THEN 'numeric' ELSE 'text' END AS type_label FROM e
+         UNION ALL
+         SELECT d.dataset_id, live.pos, live.name, live.label FROM d, {_LIVE_SQL}
+         WHERE d.dataset_id NOT IN (SELECT dataset_id FROM cfg)),
+xy AS (SELECT dataset_id FROM d WHERE coalesce(json_extract_string(t, '$.force_projection.x_column'), '') <> ''
+         AND coalesce(json_extract_string(t, '$.force_projection.y_column'), '') <> ''),
+has AS (SELECT DISTINCT dataset_id FROM base),
+extra AS (SELECT dataset_id, 1000000 AS ord, 'geom_x' AS column_name, 'numeric' AS type_label FROM has
+            WHERE dataset_id IN (SELECT dataset_id FROM xy)
+          UNION ALL SELECT dataset_id, 1000001, 'geom_y', 'numeric' FROM has WHERE dataset_id IN (SELECT dataset_id FROM xy)
+          UNION ALL SELECT dataset_id, 1000002, 'geom_srid', 'numeric' FROM has)
+SELECT dataset_id, CAST(row_number() OVER (PARTITION BY dataset_id ORDER BY ord) AS INTEGER) AS position,
+  column_name, type_label FROM (SELECT * FROM base UNION ALL SELECT * FROM extra)
+"""

@@ -83,6 +83,7 @@ PAIRS += [
     (catalog.select_configured_columns, catalog.SELECT_CONFIGURED_COLUMNS_SQL),
     (catalog.validate_column_configs, catalog.VALIDATE_COLUMN_CONFIGS_SQL),
     (catalog.config_overlay, catalog.CONFIG_OVERLAY_SQL),
+    (catalog.final_table_columns, catalog.FINAL_TABLE_COLUMNS_SQL),
     (run_state.run_state_stream, run_state.RUN_STATE_STREAM_SQL),
     (pipeline.column_type_detection, pipeline.COLUMN_TYPE_DETECTION_SQL),
     (access.upsert_access_rules, access.UPSERT_ACCESS_RULES_SQL),
