@@ -73,18 +73,22 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_d
         os.path.join(state_dir, "_batches"))
 
 
-def refresh_staging_on_arrival(spark: SparkSession, landed_path: str, root: str) -> str:
-    """Drain the landed files under ``landed_path`` into staging tables under
-    ``root`` and return the staging folder."""
+def refresh_staging_on_arrival(spark: SparkSession, landed_path: str, root: str,
+                               every: str | None = None) -> str:
+    """Refresh staging tables under ``root`` from the landed files under
+    ``landed_path`` and return the staging folder.
+
+    Without ``every`` the files present are drained and the call returns;
+    with an interval such as ``"5 minutes"`` the stream keeps running and
+    this call blocks until it is stopped."""
     schema = spark.read.parquet(landed_path).schema
     state_dir = os.path.join(root, "state")
     staging_dir = os.path.join(root, "staging")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landed_path)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, bid: _process_batch(spark, df, bid, state_dir, staging_dir))
-             .option("checkpointLocation", os.path.join(root, "checkpoint"))
-             .trigger(availableNow=True)
-             .start())
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, bid: _process_batch(spark, df, bid, state_dir, staging_dir))
+              .option("checkpointLocation", os.path.join(root, "checkpoint")))
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     query.awaitTermination()
     return staging_dir
 

@@ -45,8 +45,11 @@ def _present(df: DataFrame) -> DataFrame:
                      F.col("latest.start_date").alias("start_date"), status.alias("status"))
 
 
-def maintain_run_states(spark: SparkSession, runs_path: str, root: str) -> str:
-    """Drain the run listing under ``runs_path``; return the folder of the result table."""
+def maintain_run_states(spark: SparkSession, runs_path: str, root: str, every: str | None = None) -> str:
+    """Maintain the latest run per dataset from the run listing under
+    ``runs_path``; return the folder of the result table.  Without ``every``
+    the listing is drained and the call returns; with an interval the stream
+    keeps running and this call blocks until it is stopped."""
     schema = spark.read.parquet(runs_path).schema
     out = os.path.join(root, "latest")
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(runs_path)
@@ -55,10 +58,10 @@ def maintain_run_states(spark: SparkSession, runs_path: str, root: str) -> str:
         # Complete mode: every batch carries the whole (small) per-dataset table.
         _present(batch).write.mode("overwrite").parquet(out)
 
-    query = (latest_runs(stream).writeStream.outputMode("complete")
-             .foreachBatch(write)
-             .option("checkpointLocation", os.path.join(root, "checkpoint"))
-             .trigger(availableNow=True).start())
+    writer = (latest_runs(stream).writeStream.outputMode("complete")
+              .foreachBatch(write)
+              .option("checkpointLocation", os.path.join(root, "checkpoint")))
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     query.awaitTermination()
     return out
 

@@ -46,3 +46,18 @@ def test_read_geojson_features(spark, tmp_path):
     rows = read_geojson_features(spark, str(p), props).collect()
     assert rows[0]["feature_id"] == "7" and json.loads(rows[0]["geometry_json"])["coordinates"] == [1.5, 2]
     assert rows[1]["feature_id"] is None and rows[1]["geometry_json"] is None and rows[1]["nom"] is None
+
+
+def test_read_dataset_prunes_to_its_bucket(spark, tmp_path):
+    from stagecraft.sinks.tables import read_dataset, replace_datasets
+    rows = spark.createDataFrame([(f"d{i % 7}", i) for i in range(70)], "dataset_id string, v int")
+    path = str(tmp_path / "t")
+    replace_datasets(rows, path)
+    one = read_dataset(spark, path, "d3")
+    assert sorted(r["v"] for r in one.collect()) == [i for i in range(70) if i % 7 == 3]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan
+    # Replacing one dataset keeps the others whole.
+    replace_datasets(spark.createDataFrame([("d3", 1000)], "dataset_id string, v int"), path)
+    assert [r["v"] for r in read_dataset(spark, path, "d3").collect()] == [1000]
+    assert read_dataset(spark, path, "d4").count() == 10
