@@ -42,12 +42,16 @@ def own_column_text(name: Column) -> Column:
     return expr
 
 
-def _effective_kind(entry: Column, column: str) -> Column:
-    """Type an entry gives its source column; a cast that cannot be done keeps
-    the column's own type."""
-    label = OWN_COLUMN_LABELS[column]
-    possible = [t for t in SLOT_TYPES if cast_column(F.col(column), t, label) is not None]
-    return F.when(entry["cast_type"].isin(possible), entry["cast_type"]).otherwise(F.lit(label))
+def _entry_kind(entry: Column) -> Column:
+    """Type a kept entry gives its source column; a cast that cannot be done
+    keeps the column's own type."""
+    expr = None
+    for column, label in OWN_COLUMN_LABELS.items():
+        possible = [t for t in SLOT_TYPES if cast_column(F.col(column), t, label) is not None]
+        kind = F.when(entry["cast_type"].isin(possible), entry["cast_type"]).otherwise(F.lit(label))
+        hit = entry["original_name"] == column
+        expr = F.when(hit, kind) if expr is None else expr.when(hit, kind)
+    return expr
 
 
 def dataset_plans(datasets: DataFrame) -> DataFrame:
@@ -57,22 +61,33 @@ def dataset_plans(datasets: DataFrame) -> DataFrame:
     that type (a column listed twice may be shown in two types); X/Y sources
     are the own columns whose output names the projection gives.
     """
-    # Parse each configuration once; later expressions refer to the struct.
+    # Parse each configuration once, then derive the arrays every plan column
+    # reads (kept entries, their type tags) once, each in its own projection.
     datasets = datasets.select("dataset_id", config_parses(F.col("transformation")).alias("_parses"),
                                parse_config(F.col("transformation")).alias("_cfg"))
+    cols = F.col("_cfg")["columns"]
+    datasets = datasets.select(
+        "dataset_id", "_parses", "_cfg", (cols.isNull() | (F.size(cols) == 0)).alias("_default"),
+        F.filter(cols, lambda e: ~F.coalesce(e["excluded"], F.lit(False))
+                 & e["original_name"].isin(OWN_COLUMNS)).alias("_kept"))
+    datasets = datasets.select(
+        "*", F.transform("_kept", lambda e: F.concat(e["original_name"], F.lit(":"), _entry_kind(e))).alias("_tags"),
+        F.transform("_kept", lambda e: F.struct(output_name(e).alias("name"),
+                                                e["original_name"].alias("src"))).alias("_names"))
     parses = F.col("_parses")
     cfg = F.col("_cfg")
-    cols = cfg["columns"]
-    use_default = cols.isNull() | (F.size(cols) == 0)
-    kept = F.filter(cols, lambda e: ~F.coalesce(e["excluded"], F.lit(False)) & e["original_name"].isin(OWN_COLUMNS))
+    use_default = F.col("_default")
+    kept = F.col("_kept")
     out = [F.col("dataset_id"),
            F.when(use_default, F.lit(None)).otherwise(counted_filters(cfg)).alias("filters"),
            (~use_default & (F.size(kept) == 0)).alias("no_columns"),
            effective_srid(cfg).alias("srid")]
+    # Each slot test is a plain lookup in the entries' "column:type" tags.
+    tags = F.col("_tags")
     for c in OWN_COLUMNS:
         label = OWN_COLUMN_LABELS[c]
         for t in SLOT_TYPES:
-            asked = F.exists(kept, lambda e: (e["original_name"] == c) & (_effective_kind(e, c) == t))
+            asked = F.array_contains(tags, F.lit(f"{c}:{t}"))
             out.append((F.when(use_default, F.lit(t == label)).otherwise(F.coalesce(asked, F.lit(False))))
                        .alias(f"need_{c}_{t}"))
     fp = cfg["force_projection"]
@@ -82,7 +97,7 @@ def dataset_plans(datasets: DataFrame) -> DataFrame:
     # X/Y columns are named after renaming: the own column of the first kept
     # entry now called so (every own column keeps its name without a configuration).
     def source_of(target):
-        named = F.try_element_at(F.filter(kept, lambda e: output_name(e) == target), F.lit(1))["original_name"]
+        named = F.try_element_at(F.filter("_names", lambda e: e["name"] == target), F.lit(1))["src"]
         return F.when(use_default, F.when(target.isin(OWN_COLUMNS), target)).otherwise(named)
 
     plan = datasets.select(*out, x_set.alias("x_set"), y_set.alias("y_set"),
