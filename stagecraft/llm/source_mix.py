@@ -23,7 +23,8 @@ from stagecraft.session import ship_library
 BLOCK_ROWS = 20_000
 FAN_IN = 1_000
 MAX_COPIES = 3
-ATTEMPTS = 16
+# Roundings tried for a block: 16 for a full one, more for a small one, where single documents weigh more.
+ATTEMPTS = 16, 512
 GOLDEN = 0.6180339887498949
 
 
@@ -102,7 +103,8 @@ def settle(docs: pd.DataFrame) -> pd.DataFrame:
     free = np.flatnonzero((chance > 0) & (chance < 1))
     size, draw, before = docs["size"].to_numpy()[free], docs.draw.to_numpy()[free], chance[free]
     best, least = before, np.inf
-    for attempt in range(ATTEMPTS if len(free) else 0):
+    attempts = min(ATTEMPTS[1], ATTEMPTS[0] * BLOCK_ROWS // len(free)) if len(free) else 0
+    for attempt in range(attempts):
         rounded, left = _paired(before.tolist(), ((draw * (2 * attempt + 1) + attempt * GOLDEN) % 1.0).tolist())
         rounded = np.array(rounded)
         error = abs(float(((rounded - before) * size).sum())) + (size[left] / 2 if left >= 0 else 0.0)
