@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stagecraft.session import ensure_checkpoint_dir, ship_library
 
 # Texts handled at once inside a task; one longer text makes a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 # A word, in the sense of every operator that counts words: a run of
 # characters other than ASCII white space.  ``bytes.split()`` cuts the same way.
