@@ -29,15 +29,13 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut lines that a document with a smaller id holds as well; a document left without words goes."""
+    """Cut the lines that a document with a smaller id holds as well."""
     index = line_dedup.LineIndex.empty(spark).update(inserts=docs.select("doc_id", "text"))
     cleaned = line_dedup.drop_lines(docs, index.all_repeated_lines())
-    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"[^ \t\n\x0B\f\r]")
-    kept = cleaned.where(~F.coalesce(emptied, F.lit(False)))
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-                               .cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+        length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        cleaned = cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
