@@ -79,6 +79,15 @@ def named_runs(docs: DataFrame) -> DataFrame:
                                 ("name", pa.int64()), ("content", pa.int64())]))
 
 
+def shared_names(docs: DataFrame) -> DataFrame:
+    """``name`` of the runs that occur at least twice."""
+    def work(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
+        return {"name": np.concatenate([np.zeros(0, np.int64), *(window_runs(t)[2] for t in texts)])}
+
+    names = map_texts(docs, [], work, "name long", pa.schema([("name", pa.int64())]))
+    return names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
+
+
 def repeated_windows(texts: list[bytes], windows: np.ndarray, copied: np.ndarray) -> list[np.ndarray]:
     """For each run's text, which of its windows occur again in ``texts`` or in a copy of the text."""
     joined = bytes([END]).join(texts)
@@ -102,9 +111,7 @@ def _spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``spans``: per document the byte ranges (first, past) covered by repeated passages, unmerged."""
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = named_runs(docs)
-    names = runs.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
-    held = kept(runs.join(names, "name", "left_semi"))
+    held = kept(named_runs(docs).join(shared_names(docs), "name", "left_semi"))
     distinct = held.groupBy("name", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"),
                                                    F.count(F.lit(1)).alias("n"))
     wanted = distinct.groupBy(F.col("at.doc_id").alias("doc_id")).agg(

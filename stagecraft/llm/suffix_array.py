@@ -103,7 +103,7 @@ def _induce_lists(s: np.ndarray, smaller: np.ndarray, order: np.ndarray, sigma:
             at = tail[c]
             array[at] = i - 1
             tail[c] = at - 1
-    return np.array(array, np.int32)
+    return np.fromiter(array, np.int32, len(array))
 
 
 def _names(s: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -120,6 +120,37 @@ def _names(s: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order: np.nda
     return np.concatenate([[0], np.cumsum(~equal)])
 
 
+def _sorted_substrings(s: np.ndarray, smaller: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+                       sigma: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order and names of leftmost-smaller substrings, several characters to a sort key.
+
+    With its type attached to every character no substring begins another, so
+    substrings equal so far end together, and only the others are read on.
+    """
+    bits = (2 * sigma + 1).bit_length()
+    width = 63 // bits
+    codes = 2 * s + smaller
+    rank = np.zeros(len(starts), np.int64)  # number of substrings known to be smaller
+    tied, at = np.arange(len(starts)), 0
+    while len(tied):
+        key = np.zeros(len(tied), np.int64)
+        for j in range(at, at + width):
+            key = (key << bits) | np.where(j < lengths[tied], codes[np.minimum(starts[tied] + j, len(s) - 1)], 0)
+        by = np.lexsort((key, rank[tied]))
+        tied, key = tied[by], key[by]
+        old = rank[tied]
+        place = np.arange(len(tied))
+        group = np.append(True, old[1:] != old[:-1])
+        own = group | np.append(True, key[1:] != key[:-1])
+        first = np.maximum.accumulate(np.where(own, place, 0))
+        rank[tied] = old + first - np.maximum.accumulate(np.where(group, place, 0))
+        at += width
+        alone = own & np.append(own[1:], True)
+        tied = tied[~alone & (lengths[tied] > at)]
+    order = np.argsort(rank, kind="stable")
+    return order, np.concatenate([[0], np.cumsum(np.diff(rank[order]) > 0)])
+
+
 def suffix_array(s: np.ndarray, sigma: int) -> np.ndarray:
     """Sorted suffixes of ``s`` (integers below ``sigma``), which ends in its single smallest character."""
     n = len(s)
@@ -141,13 +172,16 @@ def suffix_array(s: np.ndarray, sigma: int) -> np.ndarray:
             return out
         return _induce_lists(s, smaller, order, sigma)
 
-    rough = induce(starts[np.argsort(s[starts], kind="stable")])
-    place = np.full(n, -1, np.int32)
-    place[starts] = np.arange(len(starts))
-    order = place[rough]
-    order = order[order >= 0]  # leftmost-smaller substrings, sorted
     lengths = np.append(np.diff(starts) + 1, 1)
-    names = _names(s, starts, lengths, order)
+    if not small_alphabet:
+        order, names = _sorted_substrings(s, smaller, starts, lengths, sigma)
+    else:
+        rough = induce(starts[np.argsort(s[starts], kind="stable")])
+        place = np.full(n, -1, np.int32)
+        place[starts] = np.arange(len(starts))
+        order = place[rough]
+        order = order[order >= 0]
+        names = _names(s, starts, lengths, order)
     if names[-1] + 1 < len(starts):
         reduced = np.empty(len(starts), np.int64)
         reduced[order] = names
