@@ -43,10 +43,10 @@ _NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _COORD = rf"{_NUM}\s+{_NUM}(?:\s+{_NUM}){{0,2}}"
 _COORD_XY = rf"({_NUM})\s+({_NUM})(?:\s+{_NUM}){{0,2}}"
 _POINT = rf"\(\s*{_COORD}\s*\)"
-_LINE = rf"\(\s*{_COORD}(?:\s*,\s*{_COORD})*\s*\)"
-_POLY = rf"\(\s*{_LINE}(?:\s*,\s*{_LINE})*\s*\)"
-_MPOINT = rf"\(\s*(?:{_POINT}|{_COORD})(?:\s*,\s*(?:{_POINT}|{_COORD}))*\s*\)"
-_MPOLY = rf"\(\s*{_POLY}(?:\s*,\s*{_POLY})*\s*\)"
+_LINE = rf"\(\s*{_COORD}(?:\s*,\s*{_COORD})*+\s*\)"
+_POLY = rf"\(\s*{_LINE}(?:\s*,\s*{_LINE})*+\s*\)"
+_MPOINT = rf"\(\s*(?:{_POINT}|{_COORD})(?:\s*,\s*(?:{_POINT}|{_COORD}))*+\s*\)"
+_MPOLY = rf"\(\s*{_POLY}(?:\s*,\s*{_POLY})*+\s*\)"
 _WKT_BODIES = {
     "POINT": _POINT,
     "LINESTRING": _LINE,
@@ -55,6 +55,9 @@ _WKT_BODIES = {
     "MULTILINESTRING": _POLY,
     "MULTIPOLYGON": _MPOLY,
 }
+# A collection holds any of the above, each with its own keyword.
+_MEMBER = "(?:" + "|".join(rf"{k}(?:\s*(?:ZM|Z|M))?\s*(?:EMPTY|{b})" for k, b in _WKT_BODIES.items()) + ")"
+_WKT_BODIES["GEOMETRYCOLLECTION"] = rf"\(\s*{_MEMBER}(?:\s*,\s*{_MEMBER})*+\s*\)"
 _LINEAR = ("LINESTRING", "MULTILINESTRING")
 _AREAL = ("POLYGON", "MULTIPOLYGON")
 

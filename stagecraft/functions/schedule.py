@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def preset_of(cron: Column) -> Column:
     return F.try_element_at(mapping, cron)
 
 
+def utc_literal(at: dt.datetime) -> Column:
+    """A time as a literal; without a zone it is UTC, whatever the driver's own zone."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def last_fire(cron: Column, at: Column) -> Column:
     """Latest firing of a preset cron at or before ``at`` (UTC).
 

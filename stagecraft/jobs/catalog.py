@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stagecraft.functions import text as tx
 from stagecraft.functions.config import (config_parses, configured_srid, has_xy, non_empty,
                                          output_name, parse_config)
-from stagecraft.functions.schedule import PRESET_CRONS, last_fire, preset_of
+from stagecraft.functions.schedule import PRESET_CRONS, last_fire, preset_of, utc_literal
 from stagecraft.functions.values import strip_ws
 from stagecraft.operators.joins import bounded_broadcast
 from stagecraft.tables import GEOMETRY_COLUMN, OWN_COLUMN_LABELS, OWN_COLUMNS, read_table
@@ -213,7 +213,7 @@ DEFAULT_DUE_TIME = dt.datetime(2026, 12, 31, 6, 0, 0)
 def due_datasets(spark: SparkSession, base_dir: str, at: dt.datetime = DEFAULT_DUE_TIME) -> DataFrame:
     """Datasets whose preset schedule fired since their last retrieval, at time ``at`` (UTC)."""
     d = datasets(spark, base_dir).where(F.col("schedule").isin(list(PRESET_CRONS)))
-    fire = last_fire(F.col("schedule"), F.lit(at).cast("timestamp"))
+    fire = last_fire(F.col("schedule"), utc_literal(at))
     return d.select("dataset_id", "schedule", fire.alias("last_fire"),
                     (F.col("last_retrieval_at").isNull() | (F.col("last_retrieval_at") < fire)).alias("due"))
 

@@ -89,8 +89,8 @@ def allocate_table_names(spark: SparkSession, base_dir: str) -> DataFrame:
     free = (cands.join(inv, ["schema_name", "name"], "left_anti")
             .groupBy("dataset_id").agg(F.array_sort(F.collect_list(F.struct("k", "name"))).alias("_free")))
     # Names that can collide share their root (the base cut for suffixes with
-    # every trailing '_<1..19>' removed), so each (schema, root) is served alone.
-    root = F.regexp_replace(F.substring("base", 1, NAME_SUFFIXED_BASE_LENGTH), r"(_([1-9]|1[0-9]))+\z", "")
+    # every trailing '_<1..19>' removed, also one cut after its '_'), so each (schema, root) is served alone.
+    root = F.regexp_replace(F.substring("base", 1, NAME_SUFFIXED_BASE_LENGTH), r"(_(1[0-9]|[1-9])?)+\z", "")
     work = (contenders.withColumn("_root", root).join(free, "dataset_id", "left")
             .select("dataset_id", "created_at", "schema_name", "_root",
                     F.transform(F.coalesce("_free", F.array().cast("array<struct<k:int,name:string>>")),

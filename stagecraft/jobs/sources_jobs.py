@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from stagecraft.functions.urls import download_file_name, download_file_type, fe
 from stagecraft.session import default_output
 from stagecraft.sinks.tables import read_partitioned, replace_dataset_partitions
 from stagecraft.sources import feature_pages as fp
-from stagecraft.sources.landed import CSV_COLUMNS, csv_rows, decode_body, detect_encoding
+from stagecraft.sources.landed import CSV_COLUMNS, body_encoding, csv_rows, decode_body, detect_encoding
 from stagecraft.tables import read_table
 
 OK_STATUS = 200
@@ -29,7 +32,7 @@ def detect_file_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
 def decoded_csv_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Successful landed downloads with their text decoded by their own encoding."""
     f = _landed(spark, base_dir).where((F.col("http_status") == OK_STATUS) & (F.length("body") > 0))
-    f = f.withColumn("_enc", detect_encoding(F.col("body")))
+    f = f.withColumn("_enc", body_encoding(F.col("body")))
     return f.select("file_id", "dataset_id", "fetched_at",
                     F.when(F.col("_enc") == "utf-8-sig", F.lit("utf-8")).otherwise(F.col("_enc")).alias("encoding"),
                     decode_body(F.col("body"), F.col("_enc")).alias("text"))
@@ -92,12 +95,11 @@ def wfs_page_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_feature_pages(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Features of landed feature-service pages, one row per feature, written
-    as a staging table partitioned by layer and read back."""
-    path = warehouse or default_output(spark, "feature_staging", base_dir)
+    as a new staging table of this run, so layers that are gone don't linger, and read back."""
+    path = os.path.join(warehouse or default_output(spark, "feature_staging", base_dir), uuid.uuid4().hex)
     rows = fp.feature_rows(read_table(spark, base_dir, "feature_pages"))
-    (rows.hint("rebalance", "service_url", "layer").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("layer").parquet(path))
-    return read_partitioned(spark, path).select(
+    rows.hint("rebalance", "service_url", "layer").write.parquet(path)
+    return spark.read.parquet(path).select(
         "service_url", "layer", "start_index", "feature_index", "feature_id", "geometry_type",
         "x", "y", "prop_id", "nom", "classe", "hauteur")
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecraft.functions.schedule import PRESET_CRONS, last_fire
+from stagecraft.functions.schedule import PRESET_CRONS, last_fire, utc_literal
 from stagecraft.plans.process import refresh_datasets
 from stagecraft.sinks.tables import read_partitioned, replace_dataset_partitions, replace_datasets
 from stagecraft.sinks.versioned import write_version
@@ -52,7 +52,7 @@ def copy_database_tables(spark: SparkSession, datasets: DataFrame, source_rows:
 def due_at(datasets: DataFrame, at: dt.datetime) -> DataFrame:
     """Datasets whose preset schedule fired since their last retrieval."""
     d = datasets.where(F.col("schedule").isin(list(PRESET_CRONS)))
-    fire = last_fire(F.col("schedule"), F.lit(at).cast("timestamp"))
+    fire = last_fire(F.col("schedule"), utc_literal(at))
     return d.where(F.col("last_retrieval_at").isNull() | (F.col("last_retrieval_at") < fire))
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagecraft.functions.values import strip_ws
+
 PAGE_SCHEMA = (
     "type string, features array<struct<id: string, geometry: struct<type: string, coordinates: string>, "
     "properties: struct<id: bigint, nom: string, classe: string, hauteur: double>>>"
@@ -67,7 +69,7 @@ def feature_rows(pages: DataFrame) -> DataFrame:
 
 def json_format(formats: Column) -> Column:
     """First preferred JSON format among advertised ones (trimmed, lower-cased)."""
-    adv = F.transform(F.filter(formats, lambda v: v.isNotNull()), lambda v: F.lower(F.trim(v)))
+    adv = F.transform(F.filter(formats, lambda v: v.isNotNull()), lambda v: F.lower(strip_ws(v)))
     out = None
     for f in JSON_FORMATS:
         hit = F.when(F.array_contains(adv, f), F.lit(f))

@@ -54,6 +54,14 @@ def _valid_utf8_sample(sample: Column) -> Column:
             | ((n >= 3) & lead4 & cut(3)))
 
 
+def body_encoding(body: Column) -> Column:
+    """Encoding label that a whole body is decoded by: as ``detect_encoding``, but UTF-8 only if all of it is."""
+    return (F.when(_head_hex(body, 3) == UTF8_BOM, F.lit("utf-8-sig"))
+            .when(_head_hex(body, 2).isin(UTF16_BOMS), F.lit("utf-16"))
+            .when(F.is_valid_utf8(body.cast("string")), F.lit("utf-8"))
+            .otherwise(F.lit("windows-1252")))
+
+
 def detect_encoding(body: Column) -> Column:
     """Encoding label of a body from its first SAMPLE_BYTES bytes:
     'utf-8-sig', 'utf-16', 'utf-8' or 'windows-1252'."""
@@ -69,12 +77,18 @@ def _decode_cp1252(b: pd.Series) -> pd.Series:
     return b.map(lambda v: None if v is None else bytes(v).decode("cp1252", errors="replace"))
 
 
+@pandas_udf(StringType())
+def _decode_utf16(b: pd.Series) -> pd.Series:
+    """A character cut off at the end becomes U+FFFD instead of ending the job."""
+    return b.map(lambda v: None if v is None else bytes(v).decode("utf-16", errors="replace"))
+
+
 def decode_body(body: Column, encoding: Column) -> Column:
     """Text of a body in its detected encoding; byte-order marks dropped."""
     ship_library_to_active_session()
     n = F.length(body)
     return (F.when(encoding == "utf-8-sig", F.substr(body, F.lit(4), n).cast("string"))
-            .when(encoding == "utf-16", F.decode(body, "UTF-16"))
+            .when(encoding == "utf-16", _decode_utf16(F.when(encoding == "utf-16", body)))
             .when(encoding == "utf-8", body.cast("string"))
             .otherwise(_decode_cp1252(F.when(encoding == "windows-1252", body))))
 

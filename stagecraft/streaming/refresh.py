@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stagecraft.session import LAYOUT_VERSION, scratch_path
 from stagecraft.sinks.tables import read_partitioned, replace_datasets
-from stagecraft.sources.landed import CSV_COLUMNS, csv_rows, decode_body, detect_encoding
+from stagecraft.sources.landed import CSV_COLUMNS, body_encoding, csv_rows, decode_body
 
 STATE_KEY = ["dataset_id"]
 
@@ -65,7 +65,7 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_d
     if previous is not None:
         changed = changed.join(previous.select("dataset_id", "file_id"), ["dataset_id", "file_id"], "left_anti")
     files = batch.join(changed, ["dataset_id", "file_id"], "left_semi")
-    files = files.withColumn("_enc", detect_encoding(F.col("body")))
+    files = files.withColumn("_enc", body_encoding(F.col("body")))
     decoded = files.select("dataset_id", "file_id",
                            decode_body(F.col("body"), F.col("_enc")).alias("text"))
     replace_datasets(csv_rows(decoded), staging_dir, replaced=changed.select("dataset_id"))
