@@ -25,7 +25,6 @@ FAN_IN = 1_000
 MAX_COPIES = 3
 # Roundings tried for a block: 16 for a full one, more for a small one, where single documents weigh more.
 ATTEMPTS = 16, 512
-GOLDEN = 0.6180339887498949
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -104,10 +103,14 @@ def settle(docs: pd.DataFrame) -> pd.DataFrame:
     size, draw, before = docs["size"].to_numpy()[free], docs.draw.to_numpy()[free], chance[free]
     best, least = before, np.inf
     attempts = min(ATTEMPTS[1], ATTEMPTS[0] * BLOCK_ROWS // len(free)) if len(free) else 0
+    draws = np.random.default_rng([int(d * (1 << 53)) for d in draw[:4]])  # seeded by the rows, so a rerun agrees
     for attempt in range(attempts):
-        rounded, left = _paired(before.tolist(), ((draw * (2 * attempt + 1) + attempt * GOLDEN) % 1.0).tolist())
-        rounded = np.array(rounded)
-        error = abs(float(((rounded - before) * size).sum())) + (size[left] / 2 if left >= 0 else 0.0)
+        # Neighbours in size meet in every other rounding; a few huge documents come out evener in random pairs.
+        order = draws.permutation(len(free)) if attempt % 2 else np.arange(len(free))
+        paired, left = _paired(before[order].tolist(), draws.random(len(free)).tolist())
+        rounded = np.empty(len(free))
+        rounded[order] = paired
+        error = abs(float(((rounded - before) * size).sum())) + (size[order[left]] / 2 if left >= 0 else 0.0)
         if error < least:
             best, least = rounded, error
     chance[free] = best
