@@ -9,10 +9,11 @@ travels with the rows and every decision stays a Column expression.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CONFIG_SCHEMA = (
     "columns array<struct<original_name: string, original_type: string, new_name: string, "
@@ -64,76 +65,32 @@ def output_name(entry: Column) -> Column:
     return F.when(non_empty(entry["new_name"]), entry["new_name"]).otherwise(entry["original_name"])
 
 
-# ---------------------------------------------------------------------------
-# Driver-side configuration of a single dataset (previews, single-table runs).
+# --- one dataset: the same structure on the driver ------------------------------
 
+def read_config(text: str | None) -> Row | None:
+    """One saved configuration as a row of ``CONFIG_SCHEMA``; None for null or malformed text."""
+    try:
+        raw = json.loads(text or "")
+    except ValueError:
+        return None
+    return _shaped(raw, T.StructType.fromDDL(CONFIG_SCHEMA)) if isinstance(raw, dict) else None
 
-@dataclass
-class ColumnFilter:
-    operator: str
-    value: str
-
-    def __post_init__(self):
-        if self.operator not in FILTER_OPERATORS:
-            raise ValueError(f"unknown filter operator {self.operator!r}")
-        if not self.value:
-            raise ValueError("filter value must not be empty")
-
-
-@dataclass
-class ColumnConfig:
-    original_name: str
-    original_type: str | None = None
-    new_name: str | None = None
-    excluded: bool = False
-    cast_type: str | None = None
-    filter: ColumnFilter | None = None
-
-    @property
-    def effective_name(self) -> str:
-        return self.new_name if self.new_name else self.original_name
 
+def _shaped(value, kind: T.DataType):
+    """A JSON value cut to a type: unknown fields are dropped, missing ones are None."""
+    if isinstance(kind, T.StructType):
+        return Row(**{f.name: _shaped(value.get(f.name), f.dataType) for f in kind}) if isinstance(value, dict) else None
+    if isinstance(kind, T.ArrayType):
+        return [_shaped(v, kind.elementType) for v in value] if isinstance(value, list) else None
+    return value
 
-@dataclass
-class ForceProjection:
-    type: str = ""
-    x_column: str | None = None
-    y_column: str | None = None
 
-    @property
-    def srid(self) -> int | None:
-        if self.type and self.type.startswith("EPSG:") and self.type[5:].isdigit():
-            return int(self.type[5:])
-        return None
+def shown_name(entry: Row) -> str:
+    """As ``output_name``, for an entry on the driver."""
+    return entry.new_name or entry.original_name
 
 
-@dataclass
-class Transformation:
-    columns: list[ColumnConfig] = field(default_factory=list)
-    force_projection: ForceProjection | None = None
-
-    @staticmethod
-    def from_json(text: str | None) -> "Transformation | None":
-        """Parse stored JSON text; None for null or malformed text."""
-        if text is None:
-            return None
-        try:
-            raw = json.loads(text)
-        except ValueError:
-            return None
-        if not isinstance(raw, dict):
-            return None
-        cols = []
-        for e in raw.get("columns") or []:
-            flt = e.get("filter")
-            cols.append(ColumnConfig(
-                original_name=e.get("original_name"),
-                original_type=e.get("original_type"),
-                new_name=e.get("new_name"),
-                excluded=bool(e.get("excluded") or False),
-                cast_type=e.get("cast_type"),
-                filter=ColumnFilter(flt["operator"], flt["value"]) if isinstance(flt, dict) else None,
-            ))
-        fp = raw.get("force_projection")
-        proj = ForceProjection(fp.get("type") or "", fp.get("x_column"), fp.get("y_column")) if isinstance(fp, dict) else None
-        return Transformation(cols, proj)
+def saved_srid(cfg: Row | None) -> int:
+    """As ``effective_srid``, for a configuration on the driver."""
+    found = re.fullmatch("EPSG:([0-9]+)", (cfg and cfg.force_projection and cfg.force_projection.type) or "")
+    return int(found[1]) if found else DEFAULT_SRID

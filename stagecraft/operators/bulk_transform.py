@@ -15,13 +15,13 @@ are all-null columns, which Parquet stores almost for free.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stagecraft.functions import geometry as geo
 from stagecraft.functions.config import (CAST_TYPES, config_parses, effective_srid, non_empty,
                                          output_name, parse_config)
-from stagecraft.functions.config import Transformation
+from stagecraft.functions.config import shown_name
 from stagecraft.functions.values import cast_column
 from stagecraft.operators.transform import configured_filter, counted_filters
 from stagecraft.tables import OWN_COLUMN_LABELS, OWN_COLUMNS
@@ -147,13 +147,13 @@ def _spark_type(kind: str) -> str:
     return {"text": "string", "numeric": "double", "boolean": "boolean", "date": "timestamp"}[kind]
 
 
-def final_view(final_rows: DataFrame, cfg: Transformation | None) -> DataFrame:
+def final_view(final_rows: DataFrame, cfg: Row | None) -> DataFrame:
     """One dataset's final table: its slots under its output names, in order
     (an entry listed twice is shown twice)."""
     if cfg is None or not cfg.columns:
         entries = [(c, c, None) for c in OWN_COLUMNS]
     else:
-        entries = [(e.original_name, e.effective_name, e.cast_type) for e in cfg.columns
+        entries = [(e.original_name, shown_name(e), e.cast_type) for e in cfg.columns
                    if not e.excluded and e.original_name in OWN_COLUMNS]
     cols = [F.col("row_id")]
     for src, name, cast in entries:

@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stagecraft.functions import geometry as geo
-from stagecraft.functions.config import DEFAULT_SRID, Transformation
+from stagecraft.functions.config import FILTER_OPERATORS, saved_srid, shown_name
 from stagecraft.functions.values import cast_column, to_number
 from stagecraft.tables import OWN_COLUMNS
 
@@ -99,7 +99,7 @@ def configured_filter(cfg: Column) -> Column:
 
 # --- one dataset: configuration known on the driver -----------------------------
 
-def apply_transformation(df: DataFrame, cfg: Transformation | None,
+def apply_transformation(df: DataFrame, cfg: Row | None,
                          include_excluded: bool = False) -> DataFrame:
     """Apply one dataset's configuration to its staging rows, lazily.
 
@@ -107,14 +107,20 @@ def apply_transformation(df: DataFrame, cfg: Transformation | None,
     excluded columns are shown under their new names with their casts and
     filters dropped (the editor preview).
     """
-    if cfg is None or not cfg.columns:
+    if cfg is None:
         return df
+    if not cfg.columns:
+        return apply_points_and_crs(df, cfg)
     schema = {f.name: f.dataType for f in df.schema.fields}
     kept = [c for c in cfg.columns if c.original_name in schema and (include_excluded or not c.excluded)]
     if not kept:
         # Every column excluded: no columns at all, and no rows.
         return df.sparkSession.createDataFrame([], T.StructType([]))
 
+    unusable = [c.original_name for c in kept if c.filter is not None and not c.excluded
+                and (c.filter.operator not in FILTER_OPERATORS or not c.filter.value)]
+    if unusable:
+        raise TransformationError(f"filters without a known operator or a value: {unusable}")
     filters = [match_filter(F.col(c.original_name), c.filter.operator, c.filter.value)
                for c in kept if c.filter is not None and not c.excluded]
     if filters:
@@ -127,17 +133,16 @@ def apply_transformation(df: DataFrame, cfg: Transformation | None,
             casted = cast_column(col, c.cast_type, type_label(schema[c.original_name]))
             if casted is not None:
                 col = casted
-        out.append(col.alias(c.effective_name))
+        out.append(col.alias(shown_name(c)))
     result = df.select(*out)
     return apply_points_and_crs(result, cfg)
 
 
-def apply_points_and_crs(df: DataFrame, cfg: Transformation) -> DataFrame:
+def apply_points_and_crs(df: DataFrame, cfg: Row) -> DataFrame:
     """Build point coordinates from the configured X/Y columns (looked up under
     their names after renaming) and label the CRS.  Forcing a CRS relabels; it
     never moves coordinates."""
     fp = cfg.force_projection
-    srid = (fp.srid if fp else None) or DEFAULT_SRID
     if fp is None:
         return df
     x_col, y_col = fp.x_column or None, fp.y_column or None
@@ -149,7 +154,7 @@ def apply_points_and_crs(df: DataFrame, cfg: Transformation) -> DataFrame:
             raise TransformationError(f"coordinate columns not found after renaming: {missing}")
         x, y = geo.points_xy(F.col(x_col).cast("string"), F.col(y_col).cast("string"))
         df = df.withColumn("geom_x", x).withColumn("geom_y", y)
-    return df.withColumn("geom_srid", F.lit(srid))
+    return df.withColumn("geom_srid", F.lit(saved_srid(cfg)))
 
 
 def coordinate_gate(df: DataFrame, x_col: str, y_col: str, max_bad_share: float = 0.8) -> Column:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparisons import data_root
-from stagecraft.functions.config import ColumnConfig, ColumnFilter, ForceProjection, Transformation
+from stagecraft.functions.config import read_config, saved_srid, shown_name
 from stagecraft.functions import values as V
 from stagecraft.functions import text as TX
 from stagecraft.functions import geometry as G
@@ -23,49 +23,60 @@ from stagecraft.sinks.tables import read_partitioned
 from stagecraft.tables import OWN_COLUMNS
 
 
+def column(name, **settings):
+    return {"original_name": name, **settings}
+
+
+def saved(*columns, **projection):
+    """A configuration as it is stored and read back."""
+    return read_config(json.dumps({"columns": columns, "force_projection": projection or None}))
+
+
 @pytest.fixture()
-def staging(spark):
-    rows = [(i, f"name_{i}", "Lyon" if i <= 10 else "Paris") for i in range(1, 21)]
-    return spark.createDataFrame(rows, "id int, name string, city string")
+def trees(spark):
+    """Made-up survey: 7 oaks, 4 limes and a tree of unknown kind."""
+    kinds = ["Oak", "lime", "OAK", "oak", None, "Lime", "oak", "oak", "LIME", "Oak", "lime", "oak"]
+    return spark.createDataFrame([(100 + i, k, 2.5 * i) for i, k in enumerate(kinds)], "tag long, kind string, height double")
 
 
-def test_filter_before_limit(staging):
-    cfg = Transformation([ColumnConfig("city", filter=ColumnFilter("exactly", "paris"))])
-    out = apply_transformation(staging, cfg).limit(5).collect()
-    assert len(out) == 5 and all(r["city"] == "Paris" for r in out)
+def test_filters_come_before_any_limit(trees):
+    limes = apply_transformation(trees, saved(column("tag"), column("kind", filter={"operator": "exactly", "value": "lime"})))
+    assert {r["tag"] for r in limes.limit(4).collect()} == {101, 105, 108, 110}
 
 
-def test_exclude_and_no_config(staging):
-    cfg = Transformation([ColumnConfig("id"), ColumnConfig("name"), ColumnConfig("city", excluded=True)])
-    assert apply_transformation(staging, cfg).columns == ["id", "name"]
-    assert apply_transformation(staging, None).count() == 20
+def test_excluded_columns_and_missing_configuration(trees):
+    assert apply_transformation(trees, saved(column("height"), column("tag", excluded=True))).columns == ["height"]
+    assert apply_transformation(trees, None).columns == trees.columns
+    nothing = apply_transformation(trees, saved(*(column(c, excluded=True) for c in trees.columns)))
+    assert nothing.columns == [] and nothing.count() == 0
 
 
-def test_end_to_end_filter_rename_cast(staging):
-    cfg = Transformation([
-        ColumnConfig("city", new_name="ville", filter=ColumnFilter("exactly", "Paris")),
-        ColumnConfig("id", cast_type="text"),
-        ColumnConfig("name", excluded=True),
-    ])
-    out = apply_transformation(staging, cfg)
-    assert out.columns == ["ville", "id"]
-    assert dict(out.dtypes)["id"] == "string"
-    assert out.count() == 10
+def test_filter_rename_and_cast_together(trees):
+    shaped = apply_transformation(trees, saved(
+        column("height", new_name="metres", cast_type="text"),
+        column("kind", new_name="species", filter={"operator": "starts_with", "value": "o"})))
+    assert shaped.dtypes == [("metres", "string"), ("species", "string")]
+    assert sorted(r["species"].lower() for r in shaped.collect()) == ["oak"] * 7
 
 
-def test_all_excluded_gives_no_columns(staging):
-    cfg = Transformation([ColumnConfig(c, excluded=True) for c in ("id", "name", "city")])
-    out = apply_transformation(staging, cfg)
-    assert out.columns == [] and out.count() == 0
+def test_wildcards_are_ordinary_and_excluded_filters_are_ignored(spark):
+    df = spark.createDataFrame([("5_m", 1), ("5 m", 2), (None, 3), ("5% m", 4)], "label string, n int")
+    off = column("n", excluded=True, filter={"operator": "exactly", "value": "77"})
+    for value, want in (("_", "5_m"), ("%", "5% m")):
+        cfg = saved(column("label", filter={"operator": "contains", "value": value}), off)
+        assert [r["label"] for r in apply_transformation(df, cfg).collect()] == [want]
 
 
-def test_filter_on_excluded_column_is_ignored_and_wildcards_are_literal(spark):
-    df = spark.createDataFrame([("a_b", "x"), ("axb", "y"), (None, "z"), ("100%", "w")], "c string, d string")
-    cfg = Transformation([ColumnConfig("c", filter=ColumnFilter("contains", "_")),
-                          ColumnConfig("d", excluded=True, filter=ColumnFilter("exactly", "nothing"))])
-    assert [r["c"] for r in apply_transformation(df, cfg).collect()] == ["a_b"]
-    cfg = Transformation([ColumnConfig("c", filter=ColumnFilter("starts_with", "10"))])
-    assert [r["c"] for r in apply_transformation(df, cfg).collect()] == ["100%"]
+def test_unusable_filters_are_refused(trees):
+    for broken in ({"operator": "exactly", "value": ""}, {"operator": "sounds_like", "value": "oak"}):
+        with pytest.raises(TransformationError):
+            apply_transformation(trees, saved(column("kind", filter=broken)))
+
+
+def test_points_without_listed_columns(spark):
+    df = spark.createDataFrame([("3", "4")], "e string, n string")
+    got = apply_transformation(df, saved(type="EPSG:3857", x_column="e", y_column="n")).first()
+    assert (got["geom_x"], got["geom_y"], got["geom_srid"]) == (3.0, 4.0, 3857)
 
 
 def test_swap_rename(spark):
@@ -75,36 +86,31 @@ def test_swap_rename(spark):
 
 
 def test_casts(spark):
-    # Values chosen to exercise every rule of the casts, odd ones included.
-    df = spark.createDataFrame(
-        [("1.5", "True", "2024-01-01"), ("2.0", "maybe", "2024-06-15"), ("not_a_number", " Y ", "invalid"),
-         ("1d", "off", "2024-02-30"), (" 1 ", None, "2025-05-15T07:37:56"), ("1e3", "", "2024"),
-         (".5", "0", "31/02/2025"), (None, "no", "2025-05-15 07:37:56"), ("inf", "oui", None), ("nan", "1", "")],
-        "v string, f string, d string")
-    out = df.select(V.to_number(F.col("v")).alias("n"), V.to_boolean(F.col("f")).alias("b"),
-                    V.to_timestamp_fixed(F.col("d")).alias("t")).collect()
-    assert [r["n"] for r in out] == [1.5, 2.0, None, None, 1.0, 1000.0, 0.5, None, None, None]
-    assert [r["b"] for r in out] == [True, None, True, False, None, None, False, False, None, True]
-    assert [r["t"] for r in out] == [dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 15), None, None,
-                                     dt.datetime(2025, 5, 15, 7, 37, 56), None, None,
-                                     dt.datetime(2025, 5, 15, 7, 37, 56), None, None]
-
-
-def test_cast_under_new_name_and_excluded_cast_skipped(spark):
-    df = spark.createDataFrame([("1",), ("2",)], "original_col string")
-    cfg = Transformation([ColumnConfig("original_col", new_name="renamed_col", cast_type="numeric")])
-    out = apply_transformation(df, cfg)
-    assert out.columns == ["renamed_col"] and dict(out.dtypes)["renamed_col"] == "double"
+    # text, and what it is as a number, as a boolean and as a time
+    midday = dt.datetime(2023, 11, 5, 12, 30, 1)
+    cases = [("0.25", 0.25, None, None), (" 7 ", 7.0, None, None), ("2e2", 200.0, None, None), ("8f", None, None, None),
+             ("NaN", None, None, None), ("-inf", None, None, None), ("TRUE", None, True, None), (" n ", None, False, None),
+             ("perhaps", None, None, None), ("2023-11-05", None, None, dt.datetime(2023, 11, 5)),
+             ("2023-11-05T12:30:01", None, None, midday), ("2023-11-31", None, None, None), ("", None, None, None)]
+    df = spark.createDataFrame([(c[0],) for c in cases], "t string")
+    got = df.select("t", V.to_number(F.col("t")), V.to_boolean(F.col("t")), V.to_timestamp_fixed(F.col("t"))).collect()
+    assert [tuple(r) for r in got] == cases
+
+
+def test_casts_apply_under_the_new_name(spark):
+    df = spark.createDataFrame([("12",), ("x",)], "surface string")
+    out = apply_transformation(df, saved(column("surface", new_name="area", cast_type="numeric")))
+    assert out.dtypes == [("area", "double")] and [r["area"] for r in out.collect()] == [12.0, None]
 
 
 def test_points_need_both_columns_and_crs_only_relabels(spark):
     df = spark.createDataFrame([("1.0", "48.0"), ("2.0", "n/a"), (None, "3")], "lon string, lat string")
-    cfg = Transformation([ColumnConfig("lon"), ColumnConfig("lat")], ForceProjection("EPSG:3857", "lon", "lat"))
+    cfg = saved(column("lon"), column("lat"), type="EPSG:3857", x_column="lon", y_column="lat")
     out = apply_transformation(df, cfg).collect()
     assert [(r["geom_x"], r["geom_y"]) for r in out] == [(1.0, 48.0), (None, None), (None, None)]
     assert {r["geom_srid"] for r in out} == {3857}
     with pytest.raises(TransformationError):
-        apply_transformation(df, Transformation([ColumnConfig("lon")], ForceProjection("", "lon", None)))
+        apply_transformation(df, saved(column("lon"), type="", x_column="lon"))
 
 
 def test_sanitize_names_and_identifiers(spark):
@@ -141,7 +147,7 @@ def test_bulk_processing_matches_single_dataset_path(spark, tmp_path):
     ok = [d for d, r in status.items() if r["status"] == "ok"]
     assert ok and all(status[d]["final_rows"] == status[d]["kept_rows"] for d in ok)
     for d in ok[:8]:
-        cfg = Transformation.from_json(datasets[d])
+        cfg = read_config(datasets[d])
         bulk = final_view(final.where(F.col("dataset_id") == d), cfg).drop("row_id", "geom_srid")
         single = apply_transformation(staged.where(F.col("dataset_id") == d).select(*OWN_COLUMNS), cfg)
         single = single.drop("geom_srid")
@@ -150,14 +156,14 @@ def test_bulk_processing_matches_single_dataset_path(spark, tmp_path):
     assert all(final.where(F.col("dataset_id") == d).count() == 0 for d in refused)
 
 
-def test_config_json_round_trip():
+def test_config_json_round_trip(spark):
     text = json.dumps({"columns": [{"original_name": "a", "new_name": "b", "excluded": True,
                                     "filter": {"operator": "contains", "value": "x"}}],
                        "force_projection": {"type": "EPSG:2154", "x_column": "a", "y_column": "c"}})
-    cfg = Transformation.from_json(text)
-    assert cfg.columns[0].effective_name == "b" and cfg.columns[0].excluded
-    assert cfg.force_projection.srid == 2154
-    assert Transformation.from_json('{"columns": [') is None
+    cfg = read_config(text)
+    assert shown_name(cfg.columns[0]) == "b" and cfg.columns[0].excluded
+    assert saved_srid(cfg) == 2154
+    assert read_config('{"columns": [') is None
 
 
 def test_reencode_text(spark):
@@ -186,9 +192,9 @@ def test_bulk_path_shows_a_column_listed_twice(spark, tmp_path):
     status = process_staged(spark, datasets, staged, str(tmp_path / "w")).collect()
     assert [(r["status"], r["final_rows"]) for r in status] == [("ok", 2)]
     final = read_partitioned(spark, str(tmp_path / "w" / "final"))
-    view = final_view(final, Transformation.from_json(json.dumps(cfg))).drop("row_id")
+    view = final_view(final, read_config(json.dumps(cfg))).drop("row_id")
     assert view.columns == ["raw", "amount", "lon", "y_text", "geom_x", "geom_y", "geom_srid"]
-    single = apply_transformation(staged.select(*OWN_COLUMNS), Transformation.from_json(json.dumps(cfg)))
+    single = apply_transformation(staged.select(*OWN_COLUMNS), read_config(json.dumps(cfg)))
     assert sorted(map(tuple, view.collect()), key=repr) == sorted(map(tuple, single.select(*view.columns).collect()), key=repr)
 
 
