@@ -15,6 +15,8 @@ from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stagecraft.functions.values import strip_ws
+
 CONFIG_SCHEMA = (
     "columns array<struct<original_name: string, original_type: string, new_name: string, "
     "excluded: boolean, cast_type: string, filter: struct<operator: string, value: string>>>, "
@@ -65,6 +67,21 @@ def output_name(entry: Column) -> Column:
     return F.when(non_empty(entry["new_name"]), entry["new_name"]).otherwise(entry["original_name"])
 
 
+def first_name_problem(columns: Column) -> Column:
+    """Struct (kind, name) of the first entry whose output name is empty or repeats an earlier one, else null."""
+    names = F.transform(columns, output_name)
+
+    def problem(i):
+        n = F.try_element_at(names, i)
+        kind = (F.when(n.isNull() | (strip_ws(n) == ""), F.lit("empty_name"))
+                .when(F.array_position(names, n) < i, F.lit("duplicate_name")))
+        name = F.when(kind == "empty_name", F.try_element_at(columns, i)["original_name"]).otherwise(n)
+        return F.struct(kind.alias("kind"), name.alias("name"))
+
+    found = F.filter(F.transform(F.sequence(F.lit(1), F.size(names)), problem), lambda p: p["kind"].isNotNull())
+    return F.when(F.size(columns) > 0, F.try_element_at(found, F.lit(1)))
+
+
 # --- one dataset: the same structure on the driver ------------------------------
 
 def read_config(text: str | None) -> Row | None:

@@ -457,9 +457,9 @@ def upsert_access_rules(spark: SparkSession, base_dir: str, warehouse: str | Non
 
 def publish_unpublish(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Public flag of each dataset before and after the publish and unpublish
-    requests (a public read rule for everyone), stored as the catalog's new
-    published flags and read back."""
-    d = _t(spark, base_dir, "datasets").select("dataset_id")
+    requests (a public read rule for everyone), set in the catalog rows and
+    read back."""
+    d = _t(spark, base_dir, "datasets")
     before = (_t(spark, base_dir, "access_rules")
               .where((F.col("rule_type") == DATA) & (F.col("group_or_role") == EVERYONE))
               .select("dataset_id").distinct().withColumn("public_before", F.lit(True)))
@@ -469,11 +469,13 @@ def publish_unpublish(spark: SparkSession, base_dir: str, warehouse: str | None
     j = d.join(before, "dataset_id", "left").join(last, "dataset_id", "left")
     pb = F.coalesce("public_before", F.lit(False))
     pa = F.when(F.col("_last").isNotNull(), F.col("_last.present")).otherwise(pb)
-    flags = j.select("dataset_id", pb.alias("public_before"), pa.alias("public_after"), (pb != pa).alias("changed"))
-    # The catalog's published flags: a new version of the flag table.
+    # The catalog rows with their new flag are the catalog's next version.
+    catalog = j.select(*[c for c in d.columns if c != "gs_is_published"], pa.alias("gs_is_published"), pb.alias("public_before"))
     root = warehouse or default_output(spark, "published_flags", base_dir)
-    write_version(flags, root)
-    return read_current(spark, root)
+    write_version(catalog, root)
+    after = F.col("gs_is_published")
+    return read_current(spark, root).select("dataset_id", "public_before", after.alias("public_after"),
+                                            (F.col("public_before") != after).alias("changed"))
 
 
 PUBLISH_UNPUBLISH_SQL = """

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.functions import text as tx
-from stagecraft.functions.config import (config_parses, configured_srid, has_xy, non_empty,
+from stagecraft.functions.config import (config_parses, configured_srid, first_name_problem, has_xy, non_empty,
                                          output_name, parse_config)
 from stagecraft.functions.schedule import PRESET_CRONS, last_fire, preset_of, utc_literal
-from stagecraft.functions.values import strip_ws
 from stagecraft.operators.joins import bounded_broadcast
 from stagecraft.tables import GEOMETRY_COLUMN, OWN_COLUMN_LABELS, OWN_COLUMNS, read_table
 
@@ -329,17 +328,7 @@ def validate_column_configs(spark: SparkSession, base_dir: str) -> DataFrame:
     d = datasets(spark, base_dir)
     cfg = parse_config(F.col("transformation"))
     d = d.select("dataset_id", cfg["columns"].alias("cols")).where(F.col("cols").isNotNull() & (F.size("cols") > 0))
-    names = F.transform("cols", lambda e: output_name(e))
-    idx = F.sequence(F.lit(1), F.size(names))
-
-    def problem(i):
-        n = F.try_element_at(names, i)
-        kind = (F.when(n.isNull() | (strip_ws(n) == ""), F.lit("empty_name"))
-                .when(F.array_position(names, n) < i, F.lit("duplicate_name")))
-        name = F.when(kind == "empty_name", F.try_element_at(F.col("cols"), i)["original_name"]).otherwise(n)
-        return F.struct(kind.alias("kind"), name.alias("name"))
-
-    first = F.try_element_at(F.filter(F.transform(idx, problem), lambda p: p["kind"].isNotNull()), F.lit(1))
+    first = first_name_problem(F.col("cols"))
     return d.select("dataset_id", first.isNull().alias("valid"),
                     first["kind"].alias("error_kind"), first["name"].alias("error_name"))
 

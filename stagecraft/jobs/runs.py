@@ -8,12 +8,17 @@ partial aggregates and joined back, never with a window over a whole dataset.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagecraft.functions.text import identifier_problem
 from stagecraft.functions.values import iso_text, nan_to_default, to_number
 from stagecraft.jobs.common import LARGEST_STAGED_DATASET_SQL, first_segment, largest_staged_dataset
 from stagecraft.operators.ranking import with_global_index
+from stagecraft.session import default_output
+from stagecraft.sinks.versioned import read_current, write_version
 from stagecraft.tables import read_table
 
 MANUAL_SUFFIX = "_manual"
@@ -281,3 +286,49 @@ SELECT dag_run_id, CAST(count(*) AS INTEGER) AS failed_attempts,
   string_agg(block, chr(10) || chr(10) ORDER BY task_id, try_number) AS digest
 FROM b GROUP BY dag_run_id
 """
+
+
+def clean_failed_imports(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Datasets whose first import failed, removed with their staging table and access rules.
+
+    A dataset that was ever retrieved keeps everything.  The catalog, the rules
+    and the table inventory without the removed rows are written as their next
+    versions; a staging table whose name is not a valid identifier is left, and
+    reported by ``table_dropped``.
+    """
+    datasets, rules, inventory = (read_table(spark, base_dir, t) for t in ("datasets", "access_rules", "table_inventory"))
+    # A run id is the dataset id, perhaps followed by '_' and more; ids may hold '_', so every such prefix is tried.
+    parts = F.split("dag_run_id", "_")
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "_"))
+    latest = (read_table(spark, base_dir, "dag_runs").where((F.col("dag_id") == "staging_dag") & F.col("dag_run_id").isNotNull())
+              .select(F.explode(prefixes).alias("dataset_id"), F.struct("logical_date", "dag_run_id", "state").alias("run"))
+              .groupBy("dataset_id").agg(F.max("run").alias("run")).where("run.state = 'failed'").select("dataset_id"))
+    held = (inventory.where("schema_name = 'staging'")
+            .select(F.col("table_name").alias("staging_table_name"), F.lit(True).alias("_held")).distinct())
+    counts = rules.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rules_removed"))
+    valid = identifier_problem(F.col("staging_table_name")).isNull()
+    failed = (datasets.where("last_retrieval_at IS NULL").select("dataset_id", "staging_table_name")
+              .join(latest, "dataset_id", "left_semi").join(held, "staging_table_name", "left").join(counts, "dataset_id", "left")
+              .select("dataset_id", "staging_table_name", F.coalesce(F.col("_held") & valid, F.lit(False)).alias("table_dropped"),
+                      F.coalesce("rules_removed", F.lit(0)).cast("long").alias("rules_removed")))
+    root = warehouse or default_output(spark, "failed_imports", base_dir)
+    write_version(failed, os.path.join(root, "removed"))
+    removed = read_current(spark, os.path.join(root, "removed"))
+    dropped = removed.where("table_dropped").select(F.lit("staging").alias("schema_name"), F.col("staging_table_name").alias("table_name"))
+    write_version(inventory.join(dropped, ["schema_name", "table_name"], "left_anti"), os.path.join(root, "table_inventory"))
+    for name, table in (("access_rules", rules), ("datasets", datasets)):
+        write_version(table.join(removed, "dataset_id", "left_anti"), os.path.join(root, name))
+    return removed
+
+
+CLEAN_FAILED_IMPORTS_SQL = r"""
+WITH r AS (SELECT d.dataset_id, arg_max(r.state, (r.logical_date, r.dag_run_id)) AS state
+           FROM datasets d JOIN dag_runs r ON r.dag_id = 'staging_dag'
+             AND (r.dag_run_id = d.dataset_id OR starts_with(r.dag_run_id, d.dataset_id || '_'))
+           WHERE d.last_retrieval_at IS NULL GROUP BY d.dataset_id)
+SELECT dataset_id, staging_table_name,
+  coalesce(regexp_matches(staging_table_name, '^[a-z][a-z0-9_]*\n?$') AND length(staging_table_name) <= 63
+    AND staging_table_name IN (SELECT table_name FROM table_inventory WHERE schema_name = 'staging'), false) AS table_dropped,
+  (SELECT count(*) FROM access_rules a WHERE a.dataset_id = d.dataset_id) AS rules_removed
+FROM datasets d JOIN r USING (dataset_id) WHERE r.state = 'failed'
+"""

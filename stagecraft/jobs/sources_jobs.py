@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagecraft.functions.urls import download_file_name, download_file_type, fetch_error_kind
 from stagecraft.session import default_output
-from stagecraft.sinks.tables import read_partitioned, replace_dataset_partitions
+from stagecraft.sinks.tables import replace_datasets
 from stagecraft.sources import feature_pages as fp
 from stagecraft.sources.landed import CSV_COLUMNS, body_encoding, csv_rows, decode_body, detect_encoding
 from stagecraft.tables import read_table
@@ -40,16 +40,27 @@ def decoded_csv_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_landed_csv(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every successful landed CSV staged as raw text rows (no type inference),
-    each dataset's staging replaced whole; the rows are read back."""
+    each dataset's staging replaced whole; the rows of this run are read back."""
     path = warehouse or default_output(spark, "landed_csv_staging", base_dir)
     rows = csv_rows(decoded_csv_files(spark, base_dir).drop("fetched_at"))
-    replace_dataset_partitions(rows, path)
-    return read_partitioned(spark, path).select("file_id", "dataset_id", "line_no", "encoding", *CSV_COLUMNS)
-
-
-def landed_csv_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Rows per staged file, counted from the written staging table."""
-    return read_partitioned(spark, path).groupBy("dataset_id", "file_id").agg(F.count(F.lit(1)).alias("rows"))
+    return replace_datasets(rows, path).select("file_id", "dataset_id", "line_no", "encoding", *CSV_COLUMNS)
+
+
+def refresh_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that each dataset's latest refresh added or removed: its two newest CSV downloads compared as
+    bags of records, whatever the order, encoding and separator of their lines."""
+    files = decoded_csv_files(spark, base_dir)
+    # Only ids and times are ranked; the texts of the two newest files then meet their side of the comparison.
+    newest = Window.partitionBy("dataset_id").orderBy(F.desc("fetched_at"), F.desc("file_id"))
+    sides = (_landed(spark, base_dir).where((F.col("http_status") == OK_STATUS) & (F.length("body") > 0))
+             .select("dataset_id", "file_id", "fetched_at")
+             .withColumn("place", F.row_number().over(newest)).where("place <= 2")
+             .withColumn("files", F.count(F.lit(1)).over(Window.partitionBy("dataset_id"))).where("files = 2")
+             .select("file_id", F.when(F.col("place") == 1, 1).otherwise(-1).alias("side")))
+    records = csv_rows(files.join(sides, "file_id").select("dataset_id", "side", "text"))
+    changed = records.groupBy("dataset_id", *CSV_COLUMNS).agg(F.sum("side").alias("more")).where("more <> 0")
+    return changed.select("dataset_id", F.when(F.col("more") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+                          *CSV_COLUMNS, F.abs("more").alias("copies"))
 
 
 def url_download_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,9 +147,9 @@ def _binary_counts(batches):
 
 def stage_landed_downloads(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stage every successful landed download by its file type (from its
-    headers and URL): CSV and GeoJSON rows are staged per dataset; Parquet and
-    zipped shapefiles are read from their bytes; GeoPackage needs its SQLite
-    container and is reported as unsupported.  One status row per file."""
+    headers and URL).  CSV rows are staged per dataset ('staged'); GeoJSON, Parquet
+    and zipped shapefiles are only read and counted ('readable'); GeoPackage needs
+    its SQLite container and is 'unsupported'.  One status row per file."""
     path = warehouse or default_output(spark, "download_staging", base_dir)
     f = _landed(spark, base_dir).where((F.col("http_status") == OK_STATUS) & (F.length("body") > 0))
     f = f.withColumn("file_type", download_file_type(F.col("content_type"), F.col("url")))
@@ -146,8 +157,7 @@ def stage_landed_downloads(spark: SparkSession, base_dir: str, warehouse: str |
     texts = f.where(F.col("file_type").isin("csv", "geojson", "json")).select(
         "file_id", "dataset_id", "file_type", decode_body(F.col("body"), enc).alias("text"))
     csv = csv_rows(texts.where(F.col("file_type") == "csv").drop("file_type"))
-    replace_dataset_partitions(csv, path)
-    csv_counts = csv.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
+    csv_counts = replace_datasets(csv, path).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
     geo = texts.where(F.col("file_type") != "csv").select(
         "file_id", F.when(F.json_object_keys("text").isNotNull(),
                           F.size(F.from_json("text", fp.PAGE_SCHEMA)["features"])).alias("rows"))
@@ -157,8 +167,9 @@ def stage_landed_downloads(spark: SparkSession, base_dir: str, warehouse: str |
     j = f.select("file_id", "dataset_id", "file_type").join(counts, "file_id", "left")
     status = (F.when(F.col("file_type") == "gpkg", F.lit("unsupported"))
               .when(F.col("file_type").isNull(), F.lit("unknown_type"))
-              .when(F.col("rows").isNotNull(), F.lit("staged"))
-              .otherwise(F.lit("unreadable")))
+              .when(F.col("rows").isNull(), F.lit("unreadable"))
+              .when(F.col("file_type") == "csv", F.lit("staged"))
+              .otherwise(F.lit("readable")))
     return j.select("file_id", "dataset_id", "file_type", status.alias("status"),
                     F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 

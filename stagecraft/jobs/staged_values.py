@@ -17,7 +17,7 @@ from stagecraft.functions.config import effective_srid, parse_config
 from stagecraft.jobs.common import LARGEST_STAGED_DATASET_SQL, largest_staged_dataset
 from stagecraft.operators.reencode import reencode_utf8_as
 from stagecraft.operators.transform import match_filter, rename_simultaneously
-from stagecraft.tables import OWN_COLUMNS, read_table
+from stagecraft.tables import OWN_COLUMN_LABELS, OWN_COLUMNS, read_table
 
 # --- reference SQL building blocks (DuckDB) ---------------------------------
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
@@ -122,6 +122,42 @@ FROM c GROUP BY dataset_id
 """
 
 
+def suggest_column_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dataset and staged text column, the type that all its present values can be cast to.
+
+    Every column is counted in one pass over the rows, which are never unpivoted."""
+    casts = {"boolean": val.to_boolean, "numeric": val.to_number, "date": val.to_timestamp_fixed}
+    texts = [c for c, label in OWN_COLUMN_LABELS.items() if label == "text"]
+    counts = [F.count(F.when(val.strip_ws(F.col(c)) != "", 1)).alias(f"{c}_present") for c in texts]
+    counts += [F.count(cast(F.col(c))).alias(f"{c}_{kind}") for c in texts for kind, cast in casts.items()]
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_present").alias("present"),
+                                 *[F.col(f"{c}_{kind}").alias(f"as_{kind}") for kind in casts]) for c in texts])
+    each = staged(spark, base_dir).groupBy("dataset_id").agg(*counts).select("dataset_id", F.explode(entries).alias("e"))
+    suggested = F.when(F.col("present") == 0, F.lit("text"))
+    for kind in casts:
+        suggested = suggested.when(F.col(f"as_{kind}") == F.col("present"), F.lit(kind))
+    return each.select("dataset_id", "e.*").withColumn("suggested_type", suggested.otherwise(F.lit("text")))
+
+
+def _suggestion_sql(c: str) -> str:
+    trimmed = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    date = _DATE_SQL.replace("date_text", c)
+    return f"""SELECT dataset_id, '{c}' AS column_name, count(*) FILTER (WHERE {trimmed} <> '') AS present,
+  count(*) FILTER (WHERE lower({trimmed}) IN ('true','1','yes','on','t','y','false','0','no','off','f','n')) AS as_boolean,
+  count({_num_sql(c)}) AS as_numeric, count({date}) AS as_date FROM staged_rows GROUP BY dataset_id"""
+
+
+_DATE_SQL = f"""coalesce(
+    CASE WHEN regexp_matches({_DATE_TRIM}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime({_DATE_TRIM}, '%Y-%m-%d') END,
+    CASE WHEN regexp_matches({_DATE_TRIM}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+      THEN try_strptime(replace({_DATE_TRIM}, 'T', ' '), '%Y-%m-%d %H:%M:%S') END)"""
+SUGGEST_COLUMN_TYPES_SQL = f"""
+WITH c AS ({" UNION ALL ".join(_suggestion_sql(c) for c, label in OWN_COLUMN_LABELS.items() if label == "text")})
+SELECT *, CASE WHEN present = 0 THEN 'text' WHEN as_boolean = present THEN 'boolean' WHEN as_numeric = present THEN 'numeric'
+  WHEN as_date = present THEN 'date' ELSE 'text' END AS suggested_type FROM c
+"""
+
+
 def points_from_xy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point coordinates from the staged X/Y text; both must be numbers."""
     pts = geo.with_points(staged(spark, base_dir), keep=["dataset_id", "line_no"])

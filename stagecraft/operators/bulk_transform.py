@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stagecraft.functions import geometry as geo
-from stagecraft.functions.config import (CAST_TYPES, config_parses, effective_srid, non_empty,
-                                         output_name, parse_config)
+from stagecraft.functions.config import (CAST_TYPES, config_parses, configured_srid, effective_srid, first_name_problem,
+                                         non_empty, output_name, parse_config)
 from stagecraft.functions.config import shown_name
 from stagecraft.functions.values import cast_column
 from stagecraft.operators.transform import configured_filter, counted_filters
-from stagecraft.tables import OWN_COLUMN_LABELS, OWN_COLUMNS
+from stagecraft.tables import GEOMETRY_COLUMN, OWN_COLUMN_LABELS, OWN_COLUMNS
 
 SLOT_TYPES = ["text", "numeric", "boolean", "date"]
 
@@ -81,6 +81,8 @@ def dataset_plans(datasets: DataFrame) -> DataFrame:
     out = [F.col("dataset_id"),
            F.when(use_default, F.lit(None)).otherwise(counted_filters(cfg)).alias("filters"),
            (~use_default & (F.size(kept) == 0)).alias("no_columns"),
+           F.coalesce(first_name_problem(F.col("_cfg.columns")).isNotNull(), F.lit(False)).alias("bad_names"),
+           (F.coalesce(non_empty(cfg["force_projection"]["type"]), F.lit(False)) & configured_srid(cfg).isNull()).alias("bad_crs"),
            effective_srid(cfg).alias("srid")]
     # Each slot test is a plain lookup in the entries' "column:type" tags.
     tags = F.col("_tags")
@@ -143,6 +145,23 @@ def transform_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*out)
 
 
+def row_geometries(rows: DataFrame) -> DataFrame:
+    """Geometry of rows joined with their plan: the point of the configured X/Y columns, else the staged
+    geometry text if the dataset shows it; ``srid`` labels it, coordinates never move."""
+    shows_text = F.greatest(*[F.col(f"need_{GEOMETRY_COLUMN}_{t}") for t in SLOT_TYPES])
+    x, y = geo.points_xy(own_column_text(F.col("x_source")), own_column_text(F.col("y_source")))
+    parsed = geo.with_geometry(
+        rows.select("dataset_id", "line_no", "srid", F.when(F.col("has_xy"), x).alias("_x"), F.when(F.col("has_xy"), y).alias("_y"),
+                    F.when(~F.col("has_xy") & shows_text, F.col(GEOMETRY_COLUMN)).alias("_text")),
+        text="_text", keep=["dataset_id", "line_no", "srid", "_x", "_y"])
+    point = F.col("_x").isNotNull()
+    return parsed.select(
+        "dataset_id", "line_no", "srid",
+        F.when(point, F.lit("POINT")).otherwise(F.col("g.geometry_type")).alias("geometry_type"),
+        F.when(point, F.lit(1)).otherwise(F.col("g.vertex_count")).cast("int").alias("vertex_count"),
+        *[F.coalesce(f"_{c[-1]}", f"g.{c}").alias(c) for c in ("minx", "miny", "maxx", "maxy")])
+
+
 def _spark_type(kind: str) -> str:
     return {"text": "string", "numeric": "double", "boolean": "boolean", "date": "timestamp"}[kind]
 

@@ -19,64 +19,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.functions.values import to_number
-from stagecraft.operators.bulk_transform import dataset_plans, kept_rows, own_column_text, transform_rows
-from stagecraft.operators.joins import bounded_broadcast
+from stagecraft.operators.bulk_transform import dataset_plans, kept_rows, own_column_text, row_geometries, transform_rows
 from stagecraft.session import scratch_path
-from stagecraft.sinks.tables import read_partitioned, replace_dataset_partitions, with_row_ids
+from stagecraft.sinks.tables import replace_datasets
 
 # Share of non-numeric X or Y above which points are refused.
 MAX_BAD_COORDINATE_SHARE = 0.8
 
 
+def checked_plans(spark: SparkSession, datasets: DataFrame, staged: DataFrame, warehouse: str) -> DataFrame:
+    """The compiled plan of every dataset with the ``reason`` it is refused for, null for an accepted one.
+
+    Refusals known from the configuration alone (an empty or repeated output
+    name, no column kept, an unknown CRS, X/Y set wrongly) need no data.  The
+    coordinate gate is aggregated only over the datasets that build points.
+    The plans are written once, so that no later step compiles them again.
+    """
+    plans = dataset_plans(datasets)
+    known = (F.when(F.col("bad_names"), F.lit("column_names")).when(F.col("no_columns"), F.lit("no_columns"))
+             .when(F.col("bad_crs"), F.lit("crs")).when(F.col("xy_invalid"), F.lit("xy_config")))
+    plans = _stored(spark, plans.withColumn("reason", known), warehouse)
+
+    def bad_share(source: str):
+        return F.avg(F.when(to_number(own_column_text(F.col(source))).isNull(), 1.0).otherwise(0.0))
+
+    gate = (kept_rows(staged, plans.where("has_xy AND reason IS NULL")).groupBy("dataset_id")
+            .agg(bad_share("x_source").alias("bad_x"), bad_share("y_source").alias("bad_y"))
+            .where(F.greatest("bad_x", "bad_y") > MAX_BAD_COORDINATE_SHARE)
+            .select("dataset_id", F.lit("coordinates").alias("_gate")))
+    gate = _stored(spark, gate, warehouse)
+    return plans.join(gate, "dataset_id", "left").withColumn("reason", F.coalesce("reason", "_gate")).drop("_gate")
+
+
 def process_staged(spark: SparkSession, datasets: DataFrame, staged: DataFrame, warehouse: str) -> DataFrame:
     """Direct mode over many datasets; returns one status row per dataset.
 
-    Refusals known from the configuration alone (no column kept, X/Y set
-    wrongly) need no data.  The coordinate gate is aggregated only over the
-    datasets that build points; everything else is decided by the single
-    write pass: a dataset whose filters keep no row writes nothing and keeps
-    its previous final table.  The status is written next to the final table
-    and read back, so it no longer depends on the staged input.
+    A dataset whose filters keep no row writes nothing and keeps its previous
+    final table.  The counts are those of the rows that this run wrote.  The
+    status is written next to the final tables and read back, so it no longer
+    depends on the staged input.
     """
-    # One row per dataset, used by every step below: compiled once and cached.
-    compiled = dataset_plans(datasets).cache()
-    plans = bounded_broadcast(compiled)
-    candidates = plans.where(~F.col("no_columns") & ~F.col("xy_invalid"))
-    xy = candidates.where("has_xy")
-    gate = (kept_rows(staged.join(F.broadcast(xy.select("dataset_id")), "dataset_id", "left_semi"), xy)
-            .select("dataset_id", own_column_text(F.col("x_source")).alias("_x"),
-                    own_column_text(F.col("y_source")).alias("_y"))
-            .groupBy("dataset_id")
-            .agg(F.avg(F.when(to_number(F.col("_x")).isNull(), 1.0).otherwise(0.0)).alias("bad_x"),
-                 F.avg(F.when(to_number(F.col("_y")).isNull(), 1.0).otherwise(0.0)).alias("bad_y"))
-            .where((F.col("bad_x") > MAX_BAD_COORDINATE_SHARE) | (F.col("bad_y") > MAX_BAD_COORDINATE_SHARE))
-            .select("dataset_id", F.lit(True).alias("_gate_fails")))
-    gate = spark.read.schema(gate.schema).parquet(_persist(gate, warehouse))
-    accepted = candidates.join(gate, "dataset_id", "left_anti")
-    final_path = os.path.join(warehouse, "final")
-    # Row ids are drawn in the write tasks, after the rebalance, and fixed by the write.
-    final = with_row_ids(transform_rows(kept_rows(staged, accepted)).hint("rebalance", "dataset_id"))
-    replace_dataset_partitions(final, final_path)
-    written = (read_partitioned(spark, final_path, final.schema)
-               .join(F.broadcast(accepted.select("dataset_id")), "dataset_id", "left_semi")
+    plans = checked_plans(spark, datasets, staged, warehouse)
+    final = transform_rows(kept_rows(staged, plans.where("reason IS NULL")))
+    written = (replace_datasets(final, os.path.join(warehouse, "final"), row_ids="row_id")
                .groupBy("dataset_id").agg(F.count(F.lit(1)).alias("final_rows")))
-    j = (datasets.select("dataset_id")
-         .join(plans.select("dataset_id", "no_columns", "xy_invalid", "srid"), "dataset_id", "left")
-         .join(gate, "dataset_id", "left")
-         .join(written, "dataset_id", "left"))
-    reason = (F.when(F.col("no_columns"), F.lit("no_columns"))
-              .when(F.col("xy_invalid"), F.lit("xy_config"))
-              .when(F.coalesce("_gate_fails", F.lit(False)), F.lit("coordinates"))
-              .when(F.col("final_rows").isNull(), F.lit("no_rows")))
-    status = j.select("dataset_id",
-                      F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"),
-                      reason.alias("reason"),
-                      F.when(reason.isNull() | (reason == "no_rows"), F.coalesce("final_rows", F.lit(0)))
-                      .cast("long").alias("kept_rows"),
-                      F.coalesce("final_rows", F.lit(0)).cast("long").alias("final_rows"), "srid")
-    status = spark.read.schema(status.schema).parquet(_persist(status, warehouse))
-    compiled.unpersist()
-    return status
+    rows = F.coalesce("final_rows", F.lit(0))
+    reason = F.coalesce("reason", F.when(rows == 0, F.lit("no_rows")))
+    status = plans.join(written, "dataset_id", "left").select(
+        "dataset_id", F.when(reason.isNull(), F.lit("ok")).otherwise(F.lit("error")).alias("status"), reason.alias("reason"),
+        F.when(F.col("reason").isNull(), rows).alias("kept_rows"), rows.alias("final_rows"), "srid")
+    return _stored(spark, status, warehouse)
+
+
+def write_geometries(spark: SparkSession, datasets: DataFrame, staged: DataFrame, warehouse: str) -> tuple[DataFrame, DataFrame]:
+    """Write the geometry and SRID of every final row of the accepted datasets.
+
+    Returns the written rows and the refused datasets (``dataset_id``,
+    ``reason``), which keep the geometries they had.
+    """
+    plans = checked_plans(spark, datasets, staged, warehouse)
+    rows = row_geometries(kept_rows(staged, plans.where("reason IS NULL")))
+    written = replace_datasets(rows, os.path.join(warehouse, "geometries"))
+    return written, plans.where("reason IS NOT NULL").select("dataset_id", "reason")
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -93,7 +97,7 @@ def refresh_datasets(spark: SparkSession, datasets: DataFrame, fresh_rows: DataF
     reported with reason 'no_source' and keep their final table."""
     temp = scratch_path(spark, "temporary-staging", uuid.uuid4().hex)
     try:
-        fresh_rows.write.partitionBy("dataset_id").parquet(temp)
+        fresh_rows.write.parquet(temp)
         staged = spark.read.schema(fresh_rows.schema).parquet(temp)
         sourced = staged.select("dataset_id").distinct()
         status = process_staged(spark, datasets.join(sourced, "dataset_id", "left_semi"), staged, warehouse)
@@ -106,7 +110,8 @@ def refresh_datasets(spark: SparkSession, datasets: DataFrame, fresh_rows: DataF
     return status.unionByName(missing)
 
 
-def _persist(df: DataFrame, warehouse: str) -> str:
-    path = os.path.join(warehouse, "_refresh_status", uuid.uuid4().hex)
+def _stored(spark: SparkSession, df: DataFrame, warehouse: str) -> DataFrame:
+    """``df`` written to a fresh folder under ``warehouse`` and read back."""
+    path = os.path.join(warehouse, "_runs", uuid.uuid4().hex)
     df.write.parquet(path)
-    return path
+    return spark.read.schema(df.schema).parquet(path)

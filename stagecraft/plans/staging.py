@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stagecraft.functions.schedule import PRESET_CRONS, last_fire, utc_literal
 from stagecraft.plans.process import refresh_datasets
-from stagecraft.sinks.tables import read_partitioned, replace_dataset_partitions, replace_datasets
+from stagecraft.sinks.tables import replace_datasets
 from stagecraft.sinks.versioned import write_version
 
 DB_URI_PATTERN = r"(?s)^db://([^/]+)/([^/]+)/(.+)\z"
@@ -19,9 +19,7 @@ SOURCE_KEY = ["db_key", "source_schema", "source_table"]
 def stage_rows(spark: SparkSession, rows: DataFrame, staging_dir: str) -> DataFrame:
     """Write rows (with ``dataset_id``) as staging, replacing each dataset's
     staging whole, and return the rows staged per dataset, read back."""
-    replace_dataset_partitions(rows, staging_dir)
-    staged = read_partitioned(spark, staging_dir).join(rows.select("dataset_id").distinct(), "dataset_id", "left_semi")
-    return staged.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    return replace_datasets(rows, staging_dir).groupBy("dataset_id").agg(F.count(F.lit(1)).alias("staged_rows"))
 
 
 def database_sources(datasets: DataFrame) -> DataFrame:

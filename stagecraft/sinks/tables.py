@@ -1,103 +1,83 @@
-"""Writing staging and final tables of many datasets.
-
-Layout: one table per kind (staging, final), partitioned by a hash bucket of
-``dataset_id`` and sorted by ``dataset_id`` inside each file.  A dataset's own
-table is the rows with its id: reads prune the bucket directory and, thanks
-to the sort, most row groups.  The number of directories stays fixed however
-many datasets there are.
-
-Replacement is per dataset and whole: a write rewrites only the buckets that
-hold replaced datasets, carrying over the rows of every other dataset of
-those buckets unchanged (they are checkpointed first, so the old files can be
-replaced).  Datasets absent from a write -- for example those refused by a
-check -- keep their rows.  Spark writes into a staging folder and moves the
-buckets into place at job commit, so a failed job leaves the table as it was.
-Rows are rebalanced by bucket first: adaptive execution splits a bucket that
-holds a dominant dataset over many tasks.
+"""Staging and final tables of many datasets in one store.
+
+A write puts its rows into a folder of its own under ``writes`` and then
+commits a new version of the small table ``current``, which names for every
+dataset the write that holds its rows.  Replacing a dataset so costs only its
+new rows, a dataset replaced by no rows reads as empty, and datasets that a
+write does not name keep what they have.  Readers see all of a write or none.
+
+Rows are rebalanced by ``dataset_id`` before the write, which adaptive
+execution splits for a dominant dataset, and sorted by it inside files, so a
+reader of one dataset skips most row groups.  Rows of replaced writes stay on
+disk; writing all of ``read_datasets`` to a new store compacts them.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from stagecraft.session import ensure_checkpoint_dir
-
-PARTITION_COLUMN = "dataset_id"
-BUCKET_COLUMN = "bucket"
-# Buckets of a table.  Fixed for the life of a table (like Hive bucketing):
-# size it so that one bucket holds a few hundred MB at the expected scale.
-DEFAULT_BUCKETS = 64
+import os
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-def bucket_of(dataset_id: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(dataset_id), F.lit(buckets)).cast("int")
-
+from stagecraft.sinks.versioned import current_version, read_current, write_version
 
-def _existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+KEY = "dataset_id"
+WRITE = "write_id"
 
 
-def replace_datasets(df: DataFrame, path: str, replaced: DataFrame | None = None,
-                     buckets: int = DEFAULT_BUCKETS) -> None:
+def replace_datasets(df: DataFrame, path: str, replaced: DataFrame | None = None, row_ids: str | None = None) -> DataFrame:
     """Replace, whole, the datasets listed in ``replaced`` (default: those
-    present in ``df``) by their rows in ``df``; keep every other dataset."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    replaced = (replaced if replaced is not None else df.select(PARTITION_COLUMN)).select(PARTITION_COLUMN).distinct()
-    new = df.withColumn(BUCKET_COLUMN, bucket_of(F.col(PARTITION_COLUMN), buckets))
-    old = _existing(spark, path, new.schema)
-    out = new
-    if old is not None:
-        touched = replaced.select(bucket_of(F.col(PARTITION_COLUMN), buckets).alias(BUCKET_COLUMN)).distinct()
-        carry = (old.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
-                 .join(replaced, PARTITION_COLUMN, "left_anti"))
-        # Cut the lineage to the files this write replaces.
-        out = new.unionByName(carry.checkpoint(eager=True))
-    (out.hint("rebalance", BUCKET_COLUMN)
-        .sortWithinPartitions(BUCKET_COLUMN, PARTITION_COLUMN)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(path))
-
-
-def replace_dataset_partitions(df: DataFrame, path: str, partition_column: str = PARTITION_COLUMN) -> None:
-    """Write ``df`` replacing, whole, each dataset present in it."""
-    if partition_column != PARTITION_COLUMN:
-        raise ValueError("tables are keyed by dataset_id")
-    replace_datasets(df, path)
+    present in ``df``) by their rows in ``df``; keep every other dataset.
 
-
-def with_row_ids(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Add a random UUID row identifier.
-
-    Only call this right before a write: the value is drawn anew whenever the
-    plan is evaluated, so it is fixed by writing the table and reading it back.
+    ``row_ids`` names a column to add with a random UUID for every row, fixed
+    by the write.  Returns the rows of this write, read back.
     """
-    return df.withColumn(name, F.uuid())
-
-
-def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All rows of a table written here (without the bucket column); with a
-    schema, a table that has no rows yet reads as empty."""
-    if schema is None:
-        return spark.read.parquet(path).drop(BUCKET_COLUMN)
-    table = _existing(spark, path, schema)
-    return table.drop(BUCKET_COLUMN) if table is not None else spark.createDataFrame([], schema)
-
-
-def read_dataset(spark: SparkSession, path: str, dataset_id: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One dataset's table: its bucket directory, then its rows."""
-    b = spark.range(1).select(bucket_of(F.lit(dataset_id), buckets)).first()[0]
-    return (spark.read.parquet(path).where((F.col(BUCKET_COLUMN) == b) & (F.col(PARTITION_COLUMN) == dataset_id))
-            .drop(BUCKET_COLUMN))
-
-
-def row_counts(spark: SparkSession, path: str, partition_column: str = PARTITION_COLUMN) -> DataFrame:
-    """Rows per dataset of a written table."""
-    return read_partitioned(spark, path).groupBy(partition_column).agg(F.count(F.lit(1)).alias("rows"))
+    spark = df.sparkSession
+    rows = df.hint("rebalance", KEY)
+    if row_ids:
+        rows = rows.withColumn(row_ids, F.uuid())
+    write_id = f"write-{uuid.uuid4().hex}"
+    folder = os.path.join(path, "writes", write_id)
+    rows.sortWithinPartitions(KEY).write.parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    changed = (written if replaced is None else replaced).select(KEY).distinct()
+    current = changed.withColumn(WRITE, F.lit(write_id))
+    listing = os.path.join(path, "current")
+    if current_version(spark, listing):
+        changed = changed.withColumnRenamed(KEY, "_changed")
+        before = read_current(spark, listing)
+        current = current.unionByName(before.join(changed, F.col(KEY).eqNullSafe(F.col("_changed")), "left_anti"))
+    write_version(current, listing)
+    return written
+
+
+def read_datasets(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The current rows of all datasets of a store.
+
+    Only folders that still hold some dataset's rows are read.  With a schema,
+    a store without any write reads as empty.
+    """
+    listing = os.path.join(path, "current")
+    if schema is not None and not current_version(spark, listing):
+        return spark.createDataFrame([], schema)
+    current = read_current(spark, listing)
+    live = [r[0] for r in current.select(WRITE).distinct().collect()]  # one name for each write
+    if not live:
+        return spark.createDataFrame([], schema or f"{KEY} string")
+    folders = [os.path.join(path, "writes", w) for w in live]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    rows = reader.parquet(*folders)
+    holder = current.select(F.col(KEY).alias("_key"), F.col(WRITE).alias("_write"))
+    place = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+    return (rows.withColumn(WRITE, place)
+            .join(holder, F.col(KEY).eqNullSafe(F.col("_key")) & (F.col(WRITE) == F.col("_write")), "left_semi")
+            .select(rows.columns))
+
+
+def read_dataset(spark: SparkSession, path: str, dataset_id: str) -> DataFrame:
+    """One dataset's table, from the write that holds it."""
+    held = read_current(spark, os.path.join(path, "current")).where(F.col(KEY) == dataset_id).first()
+    if held is None:
+        raise KeyError(dataset_id)
+    return spark.read.parquet(os.path.join(path, "writes", held[WRITE])).where(F.col(KEY) == dataset_id)

@@ -1,39 +1,55 @@
-"""Whole-table replacement by versions.
-
-Small tables that change as a whole (the access rules, the catalog, flags
-and bounds derived from it) are written to a fresh version folder; once the
-write has committed, a one-line pointer names the current version.  Readers
-follow the pointer, so they see either the old or the new table, never a
-partial one.  Earlier versions stay in place for readers still using them.
+"""Whole-table replacement by numbered versions.
+
+Tables that change as a whole (access rules, catalog rows, the list of current
+writes of a dataset store) are written to the folder of the next number.  The
+complete version with the largest number is the current one, so nothing that a
+reader uses is ever overwritten, and a write that was cut off is never seen.
+Of two writers that take the same number, one fails.  Earlier versions stay in
+place for readers still using them.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_current"
+PREFIX = "version-"
+
+
+def newest_complete(spark: SparkSession, root: str, prefix: str = PREFIX, below: int | None = None) -> int | None:
+    """Largest number (under ``below``) whose folder ``<root>/<prefix><number>`` holds a committed write."""
+    fs, path = _folder(spark, root)
+    for number in sorted(_numbers(fs, path, prefix), reverse=True):
+        if (below is None or number < below) and fs.exists(_child(spark, root, f"{prefix}{number}/_SUCCESS")):
+            return number
+    return None
+
+
+def _child(spark: SparkSession, root: str, name: str = ""):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(root, name) if name else root)
+
+
+def _folder(spark: SparkSession, root: str):
+    path = _child(spark, root)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _numbers(fs, path, prefix: str) -> list[int]:
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
 
 
 def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version under ``root`` and make it current."""
-    spark = df.sparkSession
-    version = f"version-{uuid.uuid4().hex}"
+    """Write ``df`` as the next version under ``root``, which makes it current."""
+    version = f"{PREFIX}{max(_numbers(*_folder(df.sparkSession, root), PREFIX), default=0) + 1}"
     df.write.parquet(os.path.join(root, version))
-    spark.createDataFrame([(version,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(os.path.join(root, POINTER))
     return version
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    try:
-        row = spark.read.text(os.path.join(root, POINTER)).first()
-    except AnalysisException:
-        return None
-    return row[0] if row else None
+    number = newest_complete(spark, root)
+    return None if number is None else f"{PREFIX}{number}"
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:

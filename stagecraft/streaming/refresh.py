@@ -5,10 +5,11 @@ successful files into the table of *current* files (the newest per dataset by
 ``fetched_at``, ties to the larger ``file_id``) and re-stages exactly the
 datasets whose current file changed, replacing their staging partitions whole.
 
-* Idempotent per micro-batch: the merge is a maximum, and the batch writes its
-  state under its own batch id, so replaying a batch gives the same result.
-* Restartable: the stream checkpoint records consumed files, and the state of
-  the last completed batch is read back on restart.
+* Idempotent per micro-batch: a batch starts from the state of the batches
+  before it and writes its own under its batch id, so a replay at any point
+  gives the same result.
+* Restartable: the stream checkpoint records consumed files, and Spark replays
+  the batch that a stop cut off.
 * A late file with an older ``fetched_at`` never replaces a newer one.
 """
 
@@ -18,11 +19,11 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stagecraft.session import LAYOUT_VERSION, scratch_path
-from stagecraft.sinks.tables import read_partitioned, replace_datasets
+from stagecraft.sinks.tables import read_datasets, replace_datasets
+from stagecraft.sinks.versioned import newest_complete
 from stagecraft.sources.landed import CSV_COLUMNS, body_encoding, csv_rows, decode_body
 
 STATE_KEY = ["dataset_id"]
@@ -40,22 +41,11 @@ def _run_root(spark: SparkSession, source: str, name: str) -> str:
     return scratch_path(spark, "streams", LAYOUT_VERSION, f"{name}-{tag}")
 
 
-def _latest_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """State written by the last completed batch, if any."""
-    done = os.path.join(state_dir, "_batches")
-    try:
-        batches = spark.read.text(done).select(F.max(F.col("value").cast("long")).alias("b")).first()["b"]
-    except AnalysisException:
-        return None
-    if batches is None:
-        return None
-    return spark.read.parquet(os.path.join(state_dir, f"batch={batches}"))
-
-
 def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, staging_dir: str) -> None:
     candidates = (batch.where((F.col("http_status") == 200) & (F.length("body") > 0))
                   .select("dataset_id", "file_id", "fetched_at"))
-    previous = _latest_state(spark, state_dir)
+    before = newest_complete(spark, state_dir, prefix="batch=", below=batch_id)
+    previous = None if before is None else spark.read.parquet(os.path.join(state_dir, f"batch={before}"))
     pool = candidates if previous is None else candidates.unionByName(previous)
     current = (pool.groupBy(*STATE_KEY).agg(F.max(F.struct("fetched_at", "file_id")).alias("_w"))
                .select("dataset_id", F.col("_w.fetched_at").alias("fetched_at"), F.col("_w.file_id").alias("file_id")))
@@ -69,22 +59,24 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_d
     decoded = files.select("dataset_id", "file_id",
                            decode_body(F.col("body"), F.col("_enc")).alias("text"))
     replace_datasets(csv_rows(decoded), staging_dir, replaced=changed.select("dataset_id"))
-    spark.createDataFrame([(str(batch_id),)], "value string").write.mode("append").text(
-        os.path.join(state_dir, "_batches"))
 
 
 def refresh_staging_on_arrival(spark: SparkSession, landed_path: str, root: str,
-                               every: str | None = None) -> str:
+                               every: str | None = None, files_per_batch: int | None = None) -> str:
     """Refresh staging tables under ``root`` from the landed files under
     ``landed_path`` and return the staging folder.
 
     Without ``every`` the files present are drained and the call returns;
     with an interval such as ``"5 minutes"`` the stream keeps running and
-    this call blocks until it is stopped."""
+    this call blocks until it is stopped.  ``files_per_batch`` bounds how many
+    files a micro-batch takes; without it a batch takes all that have arrived."""
     schema = spark.read.parquet(landed_path).schema
     state_dir = os.path.join(root, "state")
     staging_dir = os.path.join(root, "staging")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landed_path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landed_path)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: _process_batch(spark, df, bid, state_dir, staging_dir))
               .option("checkpointLocation", os.path.join(root, "checkpoint")))
@@ -98,4 +90,4 @@ def refresh_on_arrival_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     the decoded rows of its newest successful CSV file."""
     source = stream_source(base_dir, "landed_files")
     staging = refresh_staging_on_arrival(spark, source, _run_root(spark, source, "landed-refresh"))
-    return read_partitioned(spark, staging).select("dataset_id", "file_id", "line_no", *CSV_COLUMNS)
+    return read_datasets(spark, staging).select("dataset_id", "file_id", "line_no", *CSV_COLUMNS)

@@ -52,7 +52,7 @@ def maintain_run_states(spark: SparkSession, runs_path: str, root: str, every: s
     keeps running and this call blocks until it is stopped."""
     schema = spark.read.parquet(runs_path).schema
     out = os.path.join(root, "latest")
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(runs_path)
+    stream = spark.readStream.schema(schema).parquet(runs_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Complete mode: every batch carries the whole (small) per-dataset table.

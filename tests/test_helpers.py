@@ -38,6 +38,9 @@ def test_versions_switch_whole(spark, tmp_path):
     second = write_version(spark.createDataFrame([(2, "b"), (3, "c")], "id int, v string"), root)
     assert first != second and current_version(spark, root) == second
     assert sorted(r["id"] for r in read_current(spark, root).collect()) == [2, 3]
+    (tmp_path / "rules" / "version-3").mkdir()  # a write that was cut off
+    assert current_version(spark, root) == second
+    assert write_version(spark.range(1), root) == "version-4"
 
 
 def test_bounded_broadcast_only_marks_small_sides(spark):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stagecraft.functions import geometry
 from stagecraft.functions.schedule import last_fire, utc_literal
+from stagecraft.jobs import sources_jobs
 from stagecraft.jobs.naming import allocate_table_names
 from stagecraft.sources.feature_pages import json_format
 from stagecraft.sources.landed import body_encoding, decode_body
@@ -55,3 +56,14 @@ def test_times_without_a_zone_are_utc(spark):
 def test_white_space_around_advertised_formats(spark):
     df = spark.createDataFrame([(["\n application/json\t"],)], "f array<string>")
     assert df.select(json_format(F.col("f"))).first()[0] == "application/json"
+
+
+def test_refresh_changes_compare_the_two_newest_files(spark, tmp_path):
+    # Made-up downloads of one dataset with three files and one with a single file.
+    files = [(1, "d1", 200, 1, "nom,ville\nold,x\n"), (2, "d1", 200, 2, "nom;ville\na;b\na;b\nc;\n"),
+             (3, "d1", 200, 2, "ville,nom\nb,a\n,e\n"), (4, "d1", 404, 9, "nom\nz\n"), (5, "d2", 200, 1, "nom\nq\n")]
+    (spark.createDataFrame([(*f[:3], dt.datetime(2026, 1, f[3]), f[4].encode()) for f in files],
+                           "file_id long, dataset_id string, http_status int, fetched_at timestamp, body binary")
+     .write.parquet(str(tmp_path / "landed_files.parquet")))
+    got = {(r["dataset_id"], r["change"], r["nom"], r["ville"], r["copies"]) for r in sources_jobs.refresh_changes(spark, str(tmp_path)).collect()}
+    assert got == {("d1", "removed", "a", "b", 1), ("d1", "removed", "c", "", 1), ("d1", "added", "e", "", 1)}

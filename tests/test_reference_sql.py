@@ -97,6 +97,8 @@ PAIRS += [
     (staged_values.reproject_to_wgs84, staged_values.REPROJECT_TO_WGS84_SQL),
     (naming.drop_empty_schemas, naming.DROP_EMPTY_SCHEMAS_SQL),
     (naming.restage_dataset, naming.RESTAGE_DATASET_SQL),
+    (staged_values.suggest_column_types, staged_values.SUGGEST_COLUMN_TYPES_SQL),
+    (runs.clean_failed_imports, runs.CLEAN_FAILED_IMPORTS_SQL),
 ]
 
 

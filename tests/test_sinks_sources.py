@@ -8,6 +8,7 @@ import json
 import pytest
 
 from stagecraft.sinks.catalog import drop_schema_if_empty, table_exists, write_table
+from stagecraft.sinks.tables import read_dataset, read_datasets, replace_datasets
 from stagecraft.sources.files import read_csv_text, read_geojson_features
 from pyspark.sql import types as T
 
@@ -48,16 +49,24 @@ def test_read_geojson_features(spark, tmp_path):
     assert rows[1]["feature_id"] is None and rows[1]["geometry_json"] is None and rows[1]["nom"] is None
 
 
-def test_read_dataset_prunes_to_its_bucket(spark, tmp_path):
-    from stagecraft.sinks.tables import read_dataset, replace_datasets
-    rows = spark.createDataFrame([(f"d{i % 7}", i) for i in range(70)], "dataset_id string, v int")
-    path = str(tmp_path / "t")
-    replace_datasets(rows, path)
-    one = read_dataset(spark, path, "d3")
-    assert sorted(r["v"] for r in one.collect()) == [i for i in range(70) if i % 7 == 3]
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(bucket" in plan
-    # Replacing one dataset keeps the others whole.
-    replace_datasets(spark.createDataFrame([("d3", 1000)], "dataset_id string, v int"), path)
-    assert [r["v"] for r in read_dataset(spark, path, "d3").collect()] == [1000]
-    assert read_dataset(spark, path, "d4").count() == 10
+def test_datasets_are_replaced_whole(spark, tmp_path):
+    path = str(tmp_path / "store")
+    schema = "dataset_id string, v int"
+    assert read_datasets(spark, path, schema).count() == 0
+    rows = spark.createDataFrame([(f"d{i % 7}", i) for i in range(70)] + [(None, 99)], schema)
+    assert replace_datasets(rows, path).count() == 71
+    assert sorted(r["v"] for r in read_dataset(spark, path, "d3").collect()) == [i for i in range(70) if i % 7 == 3]
+    replace_datasets(spark.createDataFrame([("d3", 1000)], schema), path)
+    # A dataset replaced by no rows reads as empty; the others keep theirs.
+    replace_datasets(spark.createDataFrame([], schema), path, replaced=spark.createDataFrame([("d5",)], "dataset_id string"))
+    left = {(r["dataset_id"], r["v"]) for r in read_datasets(spark, path).collect()}
+    assert left == {(f"d{i % 7}", i) for i in range(70) if i % 7 not in (3, 5)} | {("d3", 1000), (None, 99)}
+    assert read_dataset(spark, path, "d5").count() == 0
+    with pytest.raises(KeyError):
+        read_dataset(spark, path, "unknown")
+
+
+def test_row_ids_are_fixed_by_the_write(spark, tmp_path):
+    written = replace_datasets(spark.range(500).selectExpr("'d' AS dataset_id", "id"), str(tmp_path), row_ids="row_id")
+    ids = {r["id"]: r["row_id"] for r in written.collect()}
+    assert len(set(ids.values())) == 500 and ids == {r["id"]: r["row_id"] for r in read_datasets(spark, str(tmp_path)).collect()}

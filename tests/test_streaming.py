@@ -3,18 +3,19 @@ that never replace newer ones."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from comparisons import data_root
-from stagecraft.sinks.tables import read_partitioned
-from stagecraft.streaming.refresh import refresh_staging_on_arrival
+from stagecraft.sinks.tables import read_datasets
+from stagecraft.streaming.refresh import _process_batch, refresh_staging_on_arrival
 from stagecraft.streaming.run_state import maintain_run_states
 
 
 def _rows(spark, path):
-    return sorted(tuple(r) for r in read_partitioned(spark, path).select(
+    return sorted(tuple(r) for r in read_datasets(spark, path).select(
         "dataset_id", "file_id", "line_no", "nom", "ville").collect())
 
 
@@ -41,6 +42,18 @@ def test_refresh_restarts_and_ignores_late_older_files(spark, tmp_path):
     assert {r[1] for r in got} <= {r["file_id"] for r in newest.collect()}
 
 
+def test_a_replayed_batch_changes_nothing(spark, tmp_path):
+    # Made-up downloads: the newest file of d1 holds only a header.
+    schema = "file_id long, dataset_id string, http_status int, fetched_at timestamp, body binary"
+    day = [dt.datetime(2026, 1, n + 1) for n in range(3)]
+    old = spark.createDataFrame([(1, "d1", 200, day[0], b"nom,ville\na,b\n"), (2, "d2", 200, day[0], b"nom,ville\nc,d\n")], schema)
+    new = spark.createDataFrame([(3, "d1", 200, day[1], b"nom,ville\n"), (4, "d2", 500, day[2], b"nom\nx\n")], schema)
+    state, staging = str(tmp_path / "state"), str(tmp_path / "staging")
+    for number, batch in ((0, old), (0, old), (1, new), (1, new)):
+        _process_batch(spark, batch, number, state, staging)
+    assert [(r[0], r[1], r[3]) for r in _rows(spark, staging)] == [("d2", 2, "c")]
+
+
 def test_run_state_restart_matches_one_shot(spark, tmp_path):
     runs = spark.read.parquet(os.path.join(data_root(), "odd", "dag_runs.parquet"))
     src = str(tmp_path / "runs")

@@ -19,7 +19,7 @@ from stagecraft.functions import geometry as G
 from stagecraft.jobs import pipeline
 from stagecraft.operators.bulk_transform import final_view
 from stagecraft.operators.transform import TransformationError, apply_transformation, rename_simultaneously
-from stagecraft.sinks.tables import read_partitioned
+from stagecraft.sinks.tables import read_datasets
 from stagecraft.tables import OWN_COLUMNS
 
 
@@ -140,7 +140,7 @@ def test_bulk_processing_matches_single_dataset_path(spark, tmp_path):
     folder = os.path.join(data_root(), "sf0.001")
     warehouse = str(tmp_path / "w")
     status = {r["dataset_id"]: r for r in pipeline.process_dataset_direct(spark, folder, warehouse=warehouse).collect()}
-    final = read_partitioned(spark, os.path.join(warehouse, "final"))
+    final = read_datasets(spark, os.path.join(warehouse, "final"))
     datasets = {r["dataset_id"]: r["transformation"] for r in
                 spark.read.parquet(os.path.join(folder, "datasets.parquet")).collect()}
     staged = spark.read.parquet(os.path.join(folder, "staged_rows.parquet"))
@@ -191,7 +191,7 @@ def test_bulk_path_shows_a_column_listed_twice(spark, tmp_path):
     from stagecraft.plans.process import process_staged
     status = process_staged(spark, datasets, staged, str(tmp_path / "w")).collect()
     assert [(r["status"], r["final_rows"]) for r in status] == [("ok", 2)]
-    final = read_partitioned(spark, str(tmp_path / "w" / "final"))
+    final = read_datasets(spark, str(tmp_path / "w" / "final"))
     view = final_view(final, read_config(json.dumps(cfg))).drop("row_id")
     assert view.columns == ["raw", "amount", "lon", "y_text", "geom_x", "geom_y", "geom_srid"]
     single = apply_transformation(staged.select(*OWN_COLUMNS), read_config(json.dumps(cfg)))
@@ -221,3 +221,47 @@ def test_preview_map_is_bounded_and_suppressed_when_geometry_is_excluded(spark,
     assert pipeline.preview_map(spark, str(tmp_path), "d1").first()["feature_collection"] is None
     raw = pipeline.preview_map(spark, str(tmp_path), "d1", raw=True).first()
     assert json.loads(raw["feature_collection"])["features"][0]["geometry"]["coordinates"] == [1.0, 1.0]
+
+
+def staged_rows(spark, rows, **columns):
+    """Made-up staged rows: dataset, line and the given own columns; the others are null."""
+    names = ["dataset_id", "line_no", *columns["names"]]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} {'long' if n == 'line_no' else 'string'}" for n in names))
+    return df.select("*", *[F.lit(None).cast("long" if c == "code" else "string").alias(c) for c in OWN_COLUMNS if c not in names])
+
+
+def test_a_second_run_counts_its_own_rows_and_refuses_bad_configurations(spark, tmp_path):
+    from stagecraft.plans.process import process_staged
+    keep = {"columns": [{"original_name": "city", "filter": {"operator": "exactly", "value": "Brest"}}]}
+    twice = {"columns": [{"original_name": "city"}, {"original_name": "name", "new_name": "city"}]}
+    datasets = spark.createDataFrame([("a", json.dumps(keep)), ("b", json.dumps(twice)),
+                                      ("c", '{"force_projection": {"type": "Lambert"}}')], "dataset_id string, transformation string")
+    first = staged_rows(spark, [("a", 1, "Brest"), ("a", 2, "Brest"), ("b", 1, "Brest"), ("c", 1, "Brest")], names=["city"])
+    second = staged_rows(spark, [("a", 1, "Nantes")], names=["city"])
+
+    def run(staged):
+        return {r["dataset_id"]: (r["status"], r["reason"], r["final_rows"])
+                for r in process_staged(spark, datasets, staged, str(tmp_path)).collect()}
+
+    refused = {"b": ("error", "column_names", 0), "c": ("error", "crs", 0)}
+    assert run(first) == {"a": ("ok", None, 2), **refused}
+    assert run(second) == {"a": ("error", "no_rows", 0), **refused}
+    assert read_datasets(spark, str(tmp_path / "final")).count() == 2  # the earlier table stays
+
+
+def test_final_geometries_come_from_points_or_text(spark, tmp_path):
+    from stagecraft.plans.process import write_geometries
+    xy = {"columns": [{"original_name": "x_text", "new_name": "lon"}, {"original_name": "y_text"}],
+          "force_projection": {"type": "EPSG:3857", "x_column": "lon", "y_column": "y_text"}}
+    hidden = {"columns": [{"original_name": "name"}]}
+    datasets = spark.createDataFrame([("p", json.dumps(xy)), ("t", None), ("h", json.dumps(hidden)), ("bad", json.dumps(xy))],
+                                     "dataset_id string, transformation string")
+    line = "LINESTRING (0 1, 4 3)"
+    staged = staged_rows(spark, [("p", 1, "2", "3", line), ("p", 2, "x", "3", line), ("t", 1, "2", "3", line), ("t", 2, None, None, "?"),
+                                 ("h", 1, None, None, line), ("bad", 1, "n/a", "1", line)], names=["x_text", "y_text", "geom_text"])
+    written, refused = write_geometries(spark, datasets, staged, str(tmp_path))
+    none = (None,) * 6
+    assert {tuple(r) for r in written.collect()} == {
+        ("p", 1, 3857, "POINT", 1, 2.0, 3.0, 2.0, 3.0), ("p", 2, 3857, *none), ("t", 1, 4326, "LINESTRING", 2, 0.0, 1.0, 4.0, 3.0),
+        ("t", 2, 4326, *none), ("h", 1, 4326, *none)}
+    assert [tuple(r) for r in refused.collect()] == [("bad", "coordinates")]
