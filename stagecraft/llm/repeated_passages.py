@@ -7,6 +7,10 @@ settled.  The texts of the others, each distinct one once, are dealt out by
 name into shards.  A shard's texts get a suffix array by induced sorting and
 common prefixes in text order; a window repeats exactly if its suffix shares
 ``PASSAGE`` bytes with a neighbour in the array, or its run's text has copies.
+
+A passage quoted everywhere between ever different words gives one name more
+distinct texts than a shard can hold.  The windows of such names are counted
+by their own hashes instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from stagecraft.session import ship_library
 PASSAGE = 200
 GRAM = 64  # a power of two
 SHARD_BYTES = 2_000_000
+# Distinct texts of one name that may share a shard; each has at most 2 * PASSAGE bytes.
+CROWD = 5_000
 END = 0xFF  # occurs in no UTF-8 text
 
 
@@ -80,12 +86,12 @@ def named_runs(docs: DataFrame) -> DataFrame:
 
 
 def shared_names(docs: DataFrame) -> DataFrame:
-    """``name`` of the runs that occur at least twice."""
+    """``name`` and number ``n`` of the runs that occur at least twice."""
     def work(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
         return {"name": np.concatenate([np.zeros(0, np.int64), *(window_runs(t)[2] for t in texts)])}
 
     names = map_texts(docs, [], work, "name long", pa.schema([("name", pa.int64())]))
-    return names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
+    return names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
 
 
 def repeated_windows(texts: list[bytes], windows: np.ndarray, copied: np.ndarray) -> list[np.ndarray]:
@@ -108,14 +114,53 @@ def _spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``spans``: per document the byte ranges (first, past) covered by repeated passages, unmerged."""
-    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    held = kept(named_runs(docs).join(shared_names(docs), "name", "left_semi"))
+def _one_of_each(held: DataFrame) -> DataFrame:
+    """``doc_id``, ``runs``: every distinct text of every name once, listed with the document it is read from."""
     distinct = held.groupBy("name", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"),
                                                    F.count(F.lit(1)).alias("n"))
-    wanted = distinct.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
+    return distinct.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("at.start", "at.windows", "name", "content", (F.col("n") > 1).alias("copied"))).alias("runs"))
+
+
+def counted_repeats(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """``name``, ``content``, ``first``, ``past``: the repeated windows of runs, found by counting window hashes."""
+    def hashed(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
+        out = [(r["name"], r["content"], 1 + r["copied"], k, xxhash.xxh3_64_intdigest(t[r["start"] + k:r["start"] + k + PASSAGE]))
+               for t, own in zip(texts, rows.column(0).to_pylist()) for r in own for k in range(r["windows"])]
+        name, content, n, at, window = map(list, zip(*out)) if out else [[]] * 5
+        return {"name": name, "content": content, "n": n, "at": at, "window": np.array(window, np.uint64).view(np.int64)}
+
+    windows = map_texts(docs.join(_one_of_each(held), "doc_id"), ["runs"], hashed, "name long, content long, n int, at int, window long",
+                        pa.schema([("name", pa.int64()), ("content", pa.int64()), ("n", pa.int32()), ("at", pa.int32()), ("window", pa.int64())]))
+    windows = kept(windows)
+    repeated = windows.groupBy("name", "window").agg(F.sum("n").alias("_n")).where("_n > 1").drop("_n")
+    # A run has at most PASSAGE windows, so these lists are short.
+    places = windows.join(repeated, ["name", "window"]).groupBy("name", "content").agg(F.array_sort(F.collect_list("at")).alias("at"))
+    first = F.filter("at", lambda k: ~F.array_contains("at", k - 1)).alias("first")
+    last = F.filter("at", lambda k: ~F.array_contains("at", k + 1)).alias("last")
+    return (places.select("name", "content", F.explode(F.arrays_zip(first, last)).alias("span"))
+            .select("name", "content", "span.first", (F.col("span.last") + 1).alias("past")))
+
+
+def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """``doc_id``, ``spans``: per document the byte ranges (first, past) covered by repeated passages, unmerged."""
+    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    names = shared_names(docs).select("name", (F.col("n") > crowd).alias("common"))
+    held = kept(named_runs(docs).join(names, "name"))
+    crowded = kept(held.where("common").select("name", "content").distinct()
+                   .groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("name"))
+    if crowded.isEmpty():
+        repeats = sorted_repeats(docs, held)
+    else:
+        repeats = (sorted_repeats(docs, held.join(crowded, "name", "left_anti"))
+                   .unionByName(counted_repeats(docs, held.join(crowded, "name", "left_semi"))))
+    return (held.join(repeats, ["name", "content"])
+            .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"),
+                                                           (F.col("start") + F.col("past") + (PASSAGE - 1)).alias("past"))).alias("spans")))
+
+
+def sorted_repeats(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """``name``, ``content``, ``first``, ``past``: the repeated windows of runs, found by suffix arrays of shards."""
     run_schema = "name long, content long, windows int, copied boolean, text binary"
     run_arrow = pa.schema([("name", pa.int64()), ("content", pa.int64()), ("windows", pa.int32()),
                            ("copied", pa.bool_()), ("text", pa.binary())])
@@ -125,7 +170,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                for t, own in zip(texts, rows.column(0).to_pylist()) for r in own]
         return dict(zip(run_arrow.names, map(list, zip(*out)))) if out else {k: [] for k in run_arrow.names}
 
-    shards = (map_texts(docs.join(wanted, "doc_id"), ["runs"], cut_out, run_schema, run_arrow)
+    shards = (map_texts(docs.join(_one_of_each(held), "doc_id"), ["runs"], cut_out, run_schema, run_arrow)
               .repartition("name").sortWithinPartitions("name"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +194,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if shard:
             yield found(shard)
 
-    repeats = shards.mapInArrow(search, "name long, content long, first int, past int")
-    return (held.join(repeats, ["name", "content"])
-            .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"),
-                                                           (F.col("start") + F.col("past") + (PASSAGE - 1)).alias("past"))).alias("spans")))
+    return shards.mapInArrow(search, "name long, content long, first int, past int")
 
 
 def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
@@ -166,11 +208,12 @@ def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``kept`` (remaining bytes), ``n_bytes``, ``n_removed``, ``spans`` (removed byte ranges) of every row.
 
     A null text is empty.  Rows without an id are returned whole and compared
-    with nothing.  Rows that share an id must be copies of one another.
+    with nothing.  Rows that share an id must be copies of one another.  Names
+    with more than ``crowd`` distinct texts are settled by window hashes.
     """
     ship_library(docs.sparkSession)
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, spans array<struct<first: int, past: int>>"
@@ -190,5 +233,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         return {"doc_id": rows.column(0), "kept": left, "n_bytes": sizes,
                 "n_removed": [n - len(t) for n, t in zip(sizes, left)], "spans": gone}
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(repeated_spans(docs), "doc_id", "left")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(repeated_spans(docs, crowd), "doc_id", "left")
     return map_texts(rows, ["doc_id", "spans"], cut, schema, arrow)

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stagecraft.llm import (benchmark_leaks, language, licenses, line_dedup, private_data, quality, repeated_passages,
                             simhash, source_mix, suffix_array, token_totals)
 from stagecraft.llm.cuckoo import CuckooFilter
@@ -105,7 +106,14 @@ def test_line_dedup_is_reversible(spark, docs, texts):
     assert cleaned(index, left) == kept_lines({i: t for i, t in enumerate(texts) if i % 3})
 
 
-def test_repeated_passages_against_all_windows(docs, texts):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 2])
+def test_repeated_passages_against_all_windows(spark, texts, crowd):
+    draw = random.Random(8)
+    passage = "".join(draw.choices("abc de", k=260))
+    # One passage quoted between ever different words, as well as the shared texts.
+    quotes = [f"{draw.random()} {'x' * draw.randint(0, 90)} {passage} {draw.random()}{draw.random()}" * draw.randint(1, 2) for _ in range(12)]
+    texts = [*texts, *quotes]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[k:k + 200] for t in raw for k in range(len(t) - 199))
     rows = by_id(repeated_passages.remove_repeated_passages(docs))
@@ -255,6 +263,41 @@ def test_token_totals_follow_signed_batches(spark, tmp_path):
     assert [tuple(r) for r in totals.totals().collect()] == [("a", "x", "t1", 2, 16)]
 
 
+def test_pipeline_keeps_clean_documents(spark, tmp_path):
+    draw = random.Random(6)
+    vocabulary = ["".join(draw.choices("abcdefghij", k=6)) for _ in range(4000)]
+
+    def prose(n=120):
+        return " ".join(draw.choices(vocabulary, k=n))
+
+    item = "Which river crosses the old town of Lorme before it meets the sea. The answer is the quiet Yonne river."
+    shared = prose(20)
+    texts = [prose() for _ in range(30)]
+    texts[3] += "\n" + shared
+    texts[4] += "\n" + shared
+    texts += [texts[0], f"{prose()} {item} {prose()}", "too short", None, ""]
+    rows = [(i, t, "en", "ab"[i % 2], len(t or ""), "extra") for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, copies string"
+    tables = {"documents": spark.createDataFrame(rows, schema), "labels": spark.createDataFrame([(1, 1)], "doc_id long, quality int"),
+              "benchmark": spark.createDataFrame([(1, item)], "item_id long, text string")}
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    docs, left = tables["documents"], []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).cache()
+        assert docs.columns == tables["documents"].columns
+        left.append({r["doc_id"]: r["text"] for r in docs.collect()})
+    clean = set(range(30))
+    assert set(left[0]) == clean | {30, 31}
+    assert shared in left[1][3] and shared not in left[1][4] and set(left[1]) == set(left[0])
+    assert left[1][30] == ""  # its only line stays in document 0
+    assert {i for i, t in left[3].items() if t} == clean
+    mixed = corpus_pipeline.run(spark, str(tmp_path)).where("text <> ''")
+    assert {r["doc_id"] for r in mixed.collect()} <= clean and mixed.count() > 0
+    tables["documents"].limit(0).write.mode("overwrite").parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")
     items = spark.createDataFrame([(1, "one line")], "item_id long, text string")
