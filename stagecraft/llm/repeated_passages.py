@@ -9,8 +9,8 @@ common prefixes in text order; a window repeats exactly if its suffix shares
 ``PASSAGE`` bytes with a neighbour in the array, or its run's text has copies.
 
 A passage quoted everywhere between ever different words gives one name more
-distinct texts than a shard can hold.  The windows of such names are counted
-by their own hashes instead, which spreads them over all tasks.
+distinct texts than a shard can hold.  The windows of such common names are
+counted by their own hashes instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from stagecraft.session import ship_library
 PASSAGE = 200
 GRAM = 64  # a power of two
 SHARD_BYTES = 2_000_000
-# Distinct texts of one name that may share a shard; each has at most 2 * PASSAGE bytes.
+# Runs of one name whose texts may share a shard; each has at most 2 * PASSAGE bytes.
 CROWD = 5_000
 END = 0xFF  # occurs in no UTF-8 text
 
@@ -114,87 +114,87 @@ def _spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def _one_of_each(held: DataFrame) -> DataFrame:
-    """``doc_id``, ``runs``: every distinct text of every name once, listed with the document it is read from."""
-    distinct = held.groupBy("name", "content").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"),
-                                                   F.count(F.lit(1)).alias("n"))
-    return distinct.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("at.start", "at.windows", "name", "content", (F.col("n") > 1).alias("copied"))).alias("runs"))
-
-
-def counted_repeats(docs: DataFrame, held: DataFrame) -> DataFrame:
-    """``name``, ``content``, ``first``, ``past``: the repeated windows of runs, found by counting window hashes."""
-    def hashed(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
-        out = [(r["name"], r["content"], 1 + r["copied"], k, xxhash.xxh3_64_intdigest(t[r["start"] + k:r["start"] + k + PASSAGE]))
-               for t, own in zip(texts, rows.column(0).to_pylist()) for r in own for k in range(r["windows"])]
-        name, content, n, at, window = map(list, zip(*out)) if out else [[]] * 5
-        return {"name": name, "content": content, "n": n, "at": at, "window": np.array(window, np.uint64).view(np.int64)}
-
-    windows = map_texts(docs.join(_one_of_each(held), "doc_id"), ["runs"], hashed, "name long, content long, n int, at int, window long",
-                        pa.schema([("name", pa.int64()), ("content", pa.int64()), ("n", pa.int32()), ("at", pa.int32()), ("window", pa.int64())]))
-    windows = kept(windows)
-    repeated = windows.groupBy("name", "window").agg(F.sum("n").alias("_n")).where("_n > 1").drop("_n")
-    # A run has at most PASSAGE windows, so these lists are short.
-    places = windows.join(repeated, ["name", "window"]).groupBy("name", "content").agg(F.array_sort(F.collect_list("at")).alias("at"))
-    first = F.filter("at", lambda k: ~F.array_contains("at", k - 1)).alias("first")
-    last = F.filter("at", lambda k: ~F.array_contains("at", k + 1)).alias("last")
-    return (places.select("name", "content", F.explode(F.arrays_zip(first, last)).alias("span"))
-            .select("name", "content", "span.first", (F.col("span.last") + 1).alias("past")))
-
-
 def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``spans``: per document the byte ranges (first, past) covered by repeated passages, unmerged."""
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     names = shared_names(docs).select("name", (F.col("n") > crowd).alias("common"))
     held = kept(named_runs(docs).join(names, "name"))
-    crowded = kept(held.where("common").select("name", "content").distinct()
-                   .groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowd).select("name"))
-    if crowded.isEmpty():
-        repeats = sorted_repeats(docs, held)
-    else:
-        repeats = (sorted_repeats(docs, held.join(crowded, "name", "left_anti"))
-                   .unionByName(counted_repeats(docs, held.join(crowded, "name", "left_semi"))))
+    found = kept(searched_runs(docs, held))
+    repeats = found.where("hash IS NULL").select("name", "content", "first", "past").unionByName(
+        counted_repeats(found.where("hash IS NOT NULL")))
     return (held.join(repeats, ["name", "content"])
             .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"),
                                                            (F.col("start") + F.col("past") + (PASSAGE - 1)).alias("past"))).alias("spans")))
 
 
-def sorted_repeats(docs: DataFrame, held: DataFrame) -> DataFrame:
-    """``name``, ``content``, ``first``, ``past``: the repeated windows of runs, found by suffix arrays of shards."""
-    run_schema = "name long, content long, windows int, copied boolean, text binary"
+def searched_runs(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """``name``, ``content``, ``first``, ``past``, ``hash``: the repeated windows of every distinct text of ``held``.
+
+    Texts of a common name are only cut into their windows, one row each with its ``hash``, for ``counted_repeats``.
+    """
+    distinct = held.groupBy("name", "content", "common").agg(F.min(F.struct("doc_id", "start", "windows")).alias("at"),
+                                                             F.count(F.lit(1)).alias("n"))
+    wanted = distinct.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
+        F.collect_list(F.struct("at.start", "at.windows", "name", "content", "common", (F.col("n") > 1).alias("copied"))).alias("runs"))
+    run_schema = "name long, content long, windows int, copied boolean, common boolean, text binary"
     run_arrow = pa.schema([("name", pa.int64()), ("content", pa.int64()), ("windows", pa.int32()),
-                           ("copied", pa.bool_()), ("text", pa.binary())])
+                           ("copied", pa.bool_()), ("common", pa.bool_()), ("text", pa.binary())])
 
     def cut_out(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
-        out = [(r["name"], r["content"], r["windows"], r["copied"], t[r["start"]:r["start"] + r["windows"] + PASSAGE - 1])
+        out = [(r["name"], r["content"], r["windows"], r["copied"], r["common"], t[r["start"]:r["start"] + r["windows"] + PASSAGE - 1])
                for t, own in zip(texts, rows.column(0).to_pylist()) for r in own]
         return dict(zip(run_arrow.names, map(list, zip(*out)))) if out else {k: [] for k in run_arrow.names}
 
-    shards = (map_texts(docs.join(_one_of_each(held), "doc_id"), ["runs"], cut_out, run_schema, run_arrow)
-              .repartition("name").sortWithinPartitions("name"))
+    # The texts of one name meet in one task, unless the name is common.
+    shards = (map_texts(docs.join(wanted, "doc_id"), ["runs"], cut_out, run_schema, run_arrow)
+              .repartition("name", F.when(F.col("common"), F.col("content"))).sortWithinPartitions("common", "name"))
+    schema = pa.schema([("name", pa.int64()), ("content", pa.int64()), ("first", pa.int32()), ("past", pa.int32()), ("hash", pa.int64())])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table(out: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out) if out else [[]] * 5, schema)], schema=schema)
+
         def found(rows: list[tuple]) -> pa.RecordBatch:
-            name, content, windows, copied, texts = zip(*rows)
-            out = []
-            for key, flags in zip(zip(name, content), repeated_windows(list(texts), np.array(windows), np.array(copied))):
-                out += [(*key, a, b) for a, b in zip(*(x.tolist() for x in _spans(flags)))]
-            columns = zip(*out) if out else [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-                                              ["name", "content", "first", "past"])
-
-        shard, size = [], 0
+            name, content, windows, copied, _, texts = zip(*rows)
+            flags = repeated_windows(list(texts), np.array(windows), np.array(copied))
+            return table([(*key, a, b, None) for key, own in zip(zip(name, content), flags) for a, b in zip(*(x.tolist() for x in _spans(own)))])
+
+        def cut(name: int, content: int, windows: int, copied: bool, _: bool, text: bytes) -> list[tuple]:
+            hashes = np.fromiter((xxhash.xxh3_64_intdigest(text[k:k + PASSAGE]) for k in range(windows)), np.uint64, windows)
+            own = [(name, content, k, k + 1, h) for k, h in enumerate(hashes.view(np.int64).tolist())]
+            return own * (1 + copied)  # a text with copies counts twice
+
+        shard, size, pieces = [], 0, []
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[4]:
+                    pieces += cut(*row)
+                    if len(pieces) >= 50_000:
+                        yield table(pieces)
+                        pieces = []
+                    continue
                 if size >= SHARD_BYTES and row[0] != shard[-1][0]:  # never between runs of one name
                     yield found(shard)
                     shard, size = [], 0
                 shard.append(row)
-                size += len(row[4]) + 1
+                size += len(row[5]) + 1
         if shard:
             yield found(shard)
+        if pieces:
+            yield table(pieces)
+
+    return shards.mapInArrow(search, "name long, content long, first int, past int, hash long")
+
 
-    return shards.mapInArrow(search, "name long, content long, first int, past int")
+def counted_repeats(windows: DataFrame) -> DataFrame:
+    """``name``, ``content``, ``first``, ``past``: the windows of common names whose hash occurs at least twice."""
+    repeated = windows.groupBy("name", "hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    # A text has at most PASSAGE windows, so these lists are short.
+    places = windows.join(repeated, ["name", "hash"]).groupBy("name", "content").agg(F.array_sort(F.collect_set("first")).alias("at"))
+    first = F.filter("at", lambda k: ~F.array_contains("at", k - 1)).alias("first")
+    last = F.filter("at", lambda k: ~F.array_contains("at", k + 1)).alias("last")
+    return (places.select("name", "content", F.explode(F.arrays_zip(first, last)).alias("span"))
+            .select("name", "content", "span.first", (F.col("span.last") + 1).alias("past")))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
@@ -213,7 +213,7 @@ def remove_repeated_passages(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
 
     A null text is empty.  Rows without an id are returned whole and compared
     with nothing.  Rows that share an id must be copies of one another.  Names
-    with more than ``crowd`` distinct texts are settled by window hashes.
+    with more than ``crowd`` runs are settled by window hashes.
     """
     ship_library(docs.sparkSession)
     schema = "doc_id long, kept binary, n_bytes long, n_removed long, spans array<struct<first: int, past: int>>"
