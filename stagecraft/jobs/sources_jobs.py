@@ -153,7 +153,7 @@ def stage_landed_downloads(spark: SparkSession, base_dir: str, warehouse: str |
     path = warehouse or default_output(spark, "download_staging", base_dir)
     f = _landed(spark, base_dir).where((F.col("http_status") == OK_STATUS) & (F.length("body") > 0))
     f = f.withColumn("file_type", download_file_type(F.col("content_type"), F.col("url")))
-    enc = detect_encoding(F.col("body"))
+    enc = body_encoding(F.col("body"))
     texts = f.where(F.col("file_type").isin("csv", "geojson", "json")).select(
         "file_id", "dataset_id", "file_type", decode_body(F.col("body"), enc).alias("text"))
     csv = csv_rows(texts.where(F.col("file_type") == "csv").drop("file_type"))

@@ -10,6 +10,7 @@ from stagecraft.functions import geometry
 from stagecraft.functions.schedule import last_fire, utc_literal
 from stagecraft.jobs import sources_jobs
 from stagecraft.jobs.naming import allocate_table_names
+from stagecraft.sinks.tables import read_datasets
 from stagecraft.sources.feature_pages import json_format
 from stagecraft.sources.landed import body_encoding, decode_body
 
@@ -67,3 +68,20 @@ def test_refresh_changes_compare_the_two_newest_files(spark, tmp_path):
      .write.parquet(str(tmp_path / "landed_files.parquet")))
     got = {(r["dataset_id"], r["change"], r["nom"], r["ville"], r["copies"]) for r in sources_jobs.refresh_changes(spark, str(tmp_path)).collect()}
     assert got == {("d1", "removed", "a", "b", 1), ("d1", "removed", "c", "", 1), ("d1", "added", "e", "", 1)}
+
+
+def landed(spark, folder, files):
+    """Successful downloads (dataset, url, body) as the stored table, numbered from 1."""
+    (spark.createDataFrame([(i, d, url, None, 200, bytearray(body)) for i, (d, url, body) in enumerate(files, 1)],
+                           "file_id long, dataset_id string, url string, content_type string, http_status int, body binary")
+     .write.parquet(str(folder / "landed_files.parquet")))
+
+
+def test_staged_downloads_keep_late_accents(spark, tmp_path):
+    # File contents made up for the test.
+    late = b"nom,ville\n" + b"a,b\n" * 70_000 + "René,Orléans\n".encode("cp1252")
+    landed(spark, tmp_path, [("late", "http://x/a.csv", late), ("end", "http://x/b.csv", "nom\nAndré".encode("cp1252"))])
+    store = str(tmp_path / "store")
+    sources_jobs.stage_landed_downloads(spark, str(tmp_path), store).collect()
+    names = {r["nom"] for r in read_datasets(spark, store).where("nom <> 'a'").collect()}
+    assert names == {"René", "André"}
