@@ -42,25 +42,29 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# Patterns of words are written in lower case and read the lower-cased text.
 _NUMBER = "|".join(sorted(DIGITS, key=len, reverse=True))
 _AT, _DOT = r"(?:at|arroba|arobase|ät)", r"(?:dot|punto|punkt|point)"
 _TLD = r"(?:com|org|net|edu|gov|info|io|eu|de|fr|es|uk|ch|at)\b"
-_LABEL = r"[A-Za-z0-9-]+"
-_BRACKETED_AT = re.compile(rf"\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s*", re.I)
-_BRACKETED_DOT = re.compile(rf"\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*", re.I)
-_BARE_DOT = re.compile(rf"(?<=[A-Za-z0-9])(?:\s+|_){_DOT}(?:\s+|_)(?=[A-Za-z0-9])", re.I)
-_BARE_AT = re.compile(rf"(?<=[A-Za-z0-9_%+-])(?:\s+|_){_AT}(?:\s+|_)(?={_LABEL}(?:\.{_LABEL})*\.{_TLD})", re.I)
-_SPACED_AT = re.compile(rf"(?<=[A-Za-z0-9_%+-])\s*@\s*(?={_LABEL}(?:\.{_LABEL})*\.{_TLD})", re.I)
-_NUMBER_WORD = re.compile(rf"\b({_NUMBER})\b(?:[\s,-]+(?=(?:{_NUMBER}|[0-9])\b))?", re.I)
-_PLUS = re.compile(r"\bplus\s+(?=[0-9])", re.I)
+_LABEL = r"[a-z0-9-]+"
+_BRACKETED_AT = re.compile(rf"\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s*")
+_BRACKETED_DOT = re.compile(rf"\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*")
+_BARE_DOT = re.compile(rf"(?<=[a-z0-9])(?:\s+|_){_DOT}(?:\s+|_)(?=[a-z0-9])")
+_BARE_AT = re.compile(rf"(?<=[a-z0-9_%+-])(?:\s+|_){_AT}(?:\s+|_)(?={_LABEL}(?:\.{_LABEL})*\.{_TLD})")
+_SPACED_AT = re.compile(rf"(?<=[a-z0-9_%+-])\s*@\s*(?={_LABEL}(?:\.{_LABEL})*\.{_TLD})")
+_PLUS = re.compile(r"\bplus\s+(?=[0-9])")
+_NUMBER_WORD = re.compile(rf"\b(?:{_NUMBER})\b")
+_NUMBER_WORDS = re.compile(rf"\b(?:{_NUMBER})\b(?:[\s,-]+(?:{_NUMBER})\b)*(?:[\s,-]+(?=[0-9]\b))?")
+_NUMBER_BEFORE = re.compile(rf"(?:[0-9+]|\bplus|\b(?:{_NUMBER}))[\s().,-]*\Z")
+_NUMBER_AFTER = re.compile(rf"[\s().,-]*(?:[0-9]|(?:{_NUMBER})\b)")
 _DIGIT_O = re.compile(r"(?<=[0-9])[Oo](?=[0-9 .-]*[0-9])")
 _DIGIT_L = re.compile(r"(?:(?<=[0-9])|(?<=[0-9][ -]))[lI|](?=[0-9 .-]*[0-9])")
 
-# A text without any of these holds no disguise.
+# Each group of disguises is undone wherever one of its own signs stands.
 _ODD = re.compile("[" + "".join(LOOK_ALIKES) + INVISIBLE + "\uff01-\uff5e\u2460-\u2468\U0001d400-\U0001d7ff]")
-_SIGNS = re.compile(rf"[(\[{{<]\s*(?:{_AT}|{_DOT}|@|\.)\s*[)\]}}>]|[\s_]{_DOT}[\s_]|[\s_]{_AT}[\s_]+{_LABEL}(?:\.{_LABEL})*\.{_TLD}|\s@|@\s"
-                    r"|[0-9][ -]?[OolI|][0-9]", re.I)
-_NUMBERS = re.compile(rf"\b(?:{_NUMBER})(?:[\s,-]+(?:{_NUMBER})\b){{2}}", re.I)
+_ADDRESS_SIGNS = re.compile(rf"[(\[{{<]\s*(?:{_AT}|{_DOT}|@|\.)\s*[)\]}}>]|[\s_]{_DOT}[\s_]"
+                            rf"|[\s_]{_AT}[\s_]+{_LABEL}(?:\.{_LABEL})*\.{_TLD}|\s@|@\s")
+_DIGIT_SIGNS = re.compile(r"[0-9][ -]?[OolI|]")
 
 Span = tuple[int, int]
 
@@ -106,12 +110,19 @@ class Tape:
         self.past = self.first + 1
         self.changed = np.zeros(len(text), bool)
 
-    def rewrite(self, pattern: re.Pattern, replace: Callable[[re.Match], str]) -> None:
-        """Replace every match; the new characters stand for the whole match."""
+    def lower(self) -> str:
+        """The text in lower case, every character in its place."""
+        low = self.text.lower()
+        return low if len(low) == len(self.text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in self.text)
+
+    def rewrite(self, pattern: re.Pattern, replace: Callable[[re.Match], str | None], lower: bool = True) -> None:
+        """Replace every match, unless by None; the new characters stand for the whole match."""
         texts, parts, at = [], [], 0
-        for m in pattern.finditer(self.text):
-            a, b = m.span()
+        for m in pattern.finditer(self.lower() if lower else self.text):
             new = replace(m)
+            if new is None:
+                continue
+            a, b = m.span()
             texts += [self.text[at:a], new]
             parts += [(self.first[at:a], self.past[at:a], self.changed[at:a]),
                       (np.full(len(new), self.first[a]), np.full(len(new), self.past[b - 1]), np.ones(len(new), bool))]
@@ -122,6 +133,13 @@ class Tape:
             self.text = "".join(texts)
             self.first, self.past, self.changed = map(np.concatenate, zip(*parts))
 
+    def spans(self) -> dict[str, list[Span]]:
+        """Source spans of the identifiers that hold a rewritten character."""
+        if not self.changed.any():
+            return {kind: [] for kind in KINDS}
+        return {kind: [(int(self.first[a]), int(self.past[b - 1])) for a, b in spans if self.changed[a:b].any()]
+                for kind, spans in plain_spans(self.text).items()}
+
 
 def _plain_character(m: re.Match) -> str:
     c = m[0]
@@ -131,28 +149,62 @@ def _plain_character(m: re.Match) -> str:
     return folded if len(folded) == 1 else c
 
 
-def disguised_spans(text: str) -> dict[str, list[Span]]:
-    """Source spans of identifiers that only appear once the disguises are undone."""
-    found: dict[str, list[Span]] = {kind: [] for kind in KINDS}
-    odd = not text.isascii() and _ODD.search(text)
-    numbers = _NUMBERS.search(text)
-    if not (odd or numbers or _SIGNS.search(text)):
-        return found
+def _undo_digits(tape: Tape, sure: bool) -> bool:
+    """Turn number words and look-alike letters into digits; True if doubtful ones were left.
+
+    A single number word with a number on one side only, or a stroke between
+    spaces, may be ordinary text next to a number: with ``sure`` it stays.
+    """
+    doubtful = False
+
+    def word(m: re.Match) -> str | None:
+        nonlocal doubtful
+        words = _NUMBER_WORD.findall(m[0])
+        if len(words) == 1:
+            start = m.start()
+            sides = bool(_NUMBER_BEFORE.search(m.string[max(0, start - 12):start])) + bool(_NUMBER_AFTER.match(m.string, m.end()))
+            if sides < 1 + sure:
+                doubtful |= sides == 1
+                return None
+        return "".join(DIGITS[w] for w in words)
+
+    def one(m: re.Match) -> str | None:
+        nonlocal doubtful
+        a, b = m.span()
+        if sure and " " in (m.string[a - 1], m.string[b]) and (m[0] == "|" or m.string[a - 1] == m.string[b]):
+            doubtful = True
+            return None
+        return "1"
+
+    tape.rewrite(_NUMBER_WORDS, word)
+    if "plus" in tape.lower():
+        tape.rewrite(_PLUS, lambda m: "+")
+    if _DIGIT_SIGNS.search(tape.text):
+        tape.rewrite(_DIGIT_O, lambda m: "0", lower=False)
+        tape.rewrite(_DIGIT_L, one, lower=False)
+    return doubtful
+
+
+def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
+    """Source spans of identifiers that only appear once the disguises are undone, without those that a
+    ``plain`` one of their kind covers."""
     tape = Tape(text)
-    if odd:
-        tape.rewrite(_ODD, _plain_character)
-    tape.rewrite(_BRACKETED_AT, lambda m: "@")
-    tape.rewrite(_BRACKETED_DOT, lambda m: ".")
-    tape.rewrite(_BARE_DOT, lambda m: ".")
-    tape.rewrite(_BARE_AT, lambda m: "@")
-    tape.rewrite(_SPACED_AT, lambda m: "@")
-    if numbers:
-        tape.rewrite(_NUMBER_WORD, lambda m: DIGITS[m[1].lower()])
-    tape.rewrite(_PLUS, lambda m: "+")
-    tape.rewrite(_DIGIT_O, lambda m: "0")
-    tape.rewrite(_DIGIT_L, lambda m: "1")
-    for kind, spans in plain_spans(tape.text).items():
-        found[kind] = [(int(tape.first[a]), int(tape.past[b - 1])) for a, b in spans if tape.changed[a:b].any()]
+    if not text.isascii() and _ODD.search(text):
+        tape.rewrite(_ODD, _plain_character, lower=False)
+    if _ADDRESS_SIGNS.search(tape.lower()):
+        tape.rewrite(_BRACKETED_AT, lambda m: "@")
+        tape.rewrite(_BRACKETED_DOT, lambda m: ".")
+        tape.rewrite(_BARE_DOT, lambda m: ".")
+        tape.rewrite(_BARE_AT, lambda m: "@")
+        tape.rewrite(_SPACED_AT, lambda m: "@")
+    doubtful = _undo_digits(tape, sure=True)
+    found = {kind: [(a, b) for a, b in spans if not any(c <= a and b <= d for c, d in plain[kind])]
+             for kind, spans in tape.spans().items()}
+    if doubtful:
+        _undo_digits(tape, sure=False)
+        for kind, spans in tape.spans().items():
+            known = plain[kind] + found[kind]
+            found[kind] += [(a, b) for a, b in spans if not any(a < d and c < b for c, d in known)]
     return found
 
 
@@ -162,9 +214,9 @@ def _listed(spans: dict[str, list[Span]]) -> str:
 
 def all_spans(text: str) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
     """The plain spans, and those together with the disguised ones that no plain one of their kind covers."""
-    plain, hidden = plain_spans(text), disguised_spans(text)
-    return plain, {kind: plain[kind] + [(a, b) for a, b in hidden[kind] if not any(c <= a and b <= d for c, d in plain[kind])]
-                   for kind in KINDS}
+    plain = plain_spans(text)
+    hidden = disguised_spans(text, plain)
+    return plain, {kind: plain[kind] + hidden[kind] for kind in KINDS}
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:

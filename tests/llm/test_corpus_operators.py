@@ -229,6 +229,25 @@ def test_disguised_identifiers_map_to_their_source():
         assert not any(private_data.all_spans(text)[1].values())
 
 
+def found_private(text: str) -> list[str]:
+    return [text[a:b] for spans in private_data.all_spans(text)[1].values() for a, b in spans]
+
+
+@pytest.mark.parametrize("disguised", [
+    # Numbers and addresses are made up for the test; each disguise stands alone in its text.
+    "plus 49 151 23456789", "+1 41O 555 0123", "+1 4l5 555 0123", "+49 151 two three 456789", "+1 555 0123 nine",
+    "john (at) example.com", "john@example (dot) com", "john at example.com", "john@example dot com", "192 dot 0 dot 2 dot 7"])
+def test_each_disguise_is_undone_by_itself(disguised):
+    assert found_private(f"so {disguised}") == [disguised]
+
+
+def test_number_words_beside_a_number_are_no_part_of_it():
+    # Numbers are made up for the test.
+    assert found_private("appelez +33 612345678 un ami") == ["+33 612345678"]
+    assert found_private("| +33 1 23 45 67 89 | 12 |") == ["+33 1 23 45 67 89"]
+    assert found_private("call +1 41O 555 0123 one day") == ["+1 41O 555 0123"]
+
+
 def test_language_of_held_out_texts(spark):
     draw = random.Random(4)
     words = {"aa": ["thing", "the", "with", "other"], "bb": ["éçole", "avec", "autre", "été"]}
