@@ -45,25 +45,30 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Patterns of words are written in lower case and read the lower-cased text.
 _NUMBER = "|".join(sorted(DIGITS, key=len, reverse=True))
 _AT, _DOT = r"(?:at|arroba|arobase|ät)", r"(?:dot|punto|punkt|point)"
-_TLD = r"(?:com|org|net|edu|gov|info|io|eu|de|fr|es|uk|ch|at)\b"
 _LABEL = r"[a-z0-9-]+"
+_ENDING = rf"{_LABEL}(?:\.{_LABEL})*\.[a-z]{{2,}}\b"
+_KNOWN_ENDING = rf"{_LABEL}(?:\.{_LABEL})*\.(?:com|org|net|edu|gov|info|io|eu|de|fr|es|uk|ch|at)\b"
 _BRACKETED_AT = re.compile(rf"\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s*")
 _BRACKETED_DOT = re.compile(rf"\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*")
 _BARE_DOT = re.compile(rf"(?<=[a-z0-9])(?:\s+|_){_DOT}(?:\s+|_)(?=[a-z0-9])")
-_BARE_AT = re.compile(rf"(?<=[a-z0-9_%+-])(?:\s+|_){_AT}(?:\s+|_)(?={_LABEL}(?:\.{_LABEL})*\.{_TLD})")
-_SPACED_AT = re.compile(rf"(?<=[a-z0-9_%+-])\s*@\s*(?={_LABEL}(?:\.{_LABEL})*\.{_TLD})")
+# "at" is an ordinary word: it counts before a spelled dot or a well-known ending. "at this point in" is no address,
+# so "point" and "punto" count as that dot only in brackets.
+_SPELLED_DOT = rf"(?:(?:\s+|_)(?:dot|punkt)(?:\s+|_)|{_BRACKETED_DOT.pattern})"
+_SPELLED_DOMAIN = rf"(?!the\s){_LABEL}(?:\.{_LABEL})*{_SPELLED_DOT}(?:{_LABEL}(?:\.|{_SPELLED_DOT}))*[a-z]{{2,}}\b"
+_AT_SPELLED = re.compile(rf"(?<=[a-z0-9_%+-])(?:\s+|_){_AT}(?:\s+|_)(?={_SPELLED_DOMAIN})")
+_BARE_AT = re.compile(rf"(?<=[a-z0-9_%+-])(?:\s+|_)(?:{_AT}(?:\s+|_)(?={_KNOWN_ENDING})|(?:arroba|arobase)(?:\s+|_)(?={_ENDING}))")
+_SPACED_AT = re.compile(rf"(?<=[a-z0-9_%+-])(?:\s+@\s*|@\s+)(?={_ENDING})")
 _PLUS = re.compile(r"\bplus\s+(?=[0-9])")
 _NUMBER_WORD = re.compile(rf"\b(?:{_NUMBER})\b")
 _NUMBER_WORDS = re.compile(rf"\b(?:{_NUMBER})\b(?:[\s,-]+(?:{_NUMBER})\b)*(?:[\s,-]+(?=[0-9]\b))?")
 _NUMBER_BEFORE = re.compile(rf"(?:[0-9+]|\bplus|\b(?:{_NUMBER}))[\s().,-]*\Z")
 _NUMBER_AFTER = re.compile(rf"[\s().,-]*(?:[0-9]|(?:{_NUMBER})\b)")
-_DIGIT_O = re.compile(r"(?<=[0-9])[Oo](?=[0-9 .-]*[0-9])")
-_DIGIT_L = re.compile(r"(?:(?<=[0-9])|(?<=[0-9][ -]))[lI|](?=[0-9 .-]*[0-9])")
+_DIGIT_LETTERS = re.compile(r"(?:(?<=[0-9])[OolI|]+|(?<=[0-9][ -])(?:[lI|][OolI|]*|[Oo][OolI|]*(?=[0-9])))(?=[0-9 .-]*[0-9])")
 
 # Each group of disguises is undone wherever one of its own signs stands.
 _ODD = re.compile("[" + "".join(LOOK_ALIKES) + INVISIBLE + "\uff01-\uff5e\u2460-\u2468\U0001d400-\U0001d7ff]")
 _ADDRESS_SIGNS = re.compile(rf"[(\[{{<]\s*(?:{_AT}|{_DOT}|@|\.)\s*[)\]}}>]|[\s_]{_DOT}[\s_]"
-                            rf"|[\s_]{_AT}[\s_]+{_LABEL}(?:\.{_LABEL})*\.{_TLD}|\s@|@\s")
+                            rf"|[\s_]{_AT}[\s_]+{_KNOWN_ENDING}|[\s_](?:arroba|arobase)[\s_]|\s@|@\s")
 _DIGIT_SIGNS = re.compile(r"[0-9][ -]?[OolI|]")
 
 Span = tuple[int, int]
@@ -168,20 +173,19 @@ def _undo_digits(tape: Tape, sure: bool) -> bool:
                 return None
         return "".join(DIGITS[w] for w in words)
 
-    def one(m: re.Match) -> str | None:
+    def letters(m: re.Match) -> str | None:
         nonlocal doubtful
         a, b = m.span()
         if sure and " " in (m.string[a - 1], m.string[b]) and (m[0] == "|" or m.string[a - 1] == m.string[b]):
             doubtful = True
             return None
-        return "1"
+        return "".join("0" if c in "Oo" else "1" for c in m[0])
 
     tape.rewrite(_NUMBER_WORDS, word)
     if "plus" in tape.lower():
         tape.rewrite(_PLUS, lambda m: "+")
     if _DIGIT_SIGNS.search(tape.text):
-        tape.rewrite(_DIGIT_O, lambda m: "0", lower=False)
-        tape.rewrite(_DIGIT_L, one, lower=False)
+        tape.rewrite(_DIGIT_LETTERS, letters, lower=False)
     return doubtful
 
 
@@ -192,6 +196,7 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
     if not text.isascii() and _ODD.search(text):
         tape.rewrite(_ODD, _plain_character, lower=False)
     if _ADDRESS_SIGNS.search(tape.lower()):
+        tape.rewrite(_AT_SPELLED, lambda m: "@")
         tape.rewrite(_BRACKETED_AT, lambda m: "@")
         tape.rewrite(_BRACKETED_DOT, lambda m: ".")
         tape.rewrite(_BARE_DOT, lambda m: ".")

@@ -236,11 +236,18 @@ def found_private(text: str) -> list[str]:
 @pytest.mark.parametrize("disguised", [
     # Numbers and addresses are made up for the test; each disguise stands alone in its text.
     "plus 49 151 23456789", "+1 41O 555 0123", "+1 4l5 555 0123", "+49 151 two three 456789", "+1 555 0123 nine",
-    "john (at) example.com", "john@example (dot) com", "john at example.com", "john@example dot com", "192 dot 0 dot 2 dot 7"])
+    "john (at) example.com", "john@example (dot) com", "john at example.com", "john@example dot com", "192 dot 0 dot 2 dot 7",
+    "anna @ firma.it", "anna @firma.museum", "anna at firma dot nl", "anna at mail.firma (dot) nl", "anna arroba firma punto nl",
+    "+1 8OO 555 0123", "+1 8Ol 555 OI23"])
 def test_each_disguise_is_undone_by_itself(disguised):
     assert found_private(f"so {disguised}") == [disguised]
 
 
+def test_ordinary_words_are_no_addresses():
+    for text in ("look at this point in time", "look at the dot on it", "we met at home.Then we left", "5 o 6 veces"):
+        assert not found_private(text)
+
+
 def test_number_words_beside_a_number_are_no_part_of_it():
     # Numbers are made up for the test.
     assert found_private("appelez +33 612345678 un ami") == ["+33 612345678"]
