@@ -13,6 +13,7 @@ from stagecraft.session import default_output
 from stagecraft.sinks.tables import replace_datasets
 from stagecraft.sources import feature_pages as fp
 from stagecraft.sources.landed import CSV_COLUMNS, body_encoding, csv_rows, decode_body, detect_encoding
+from stagecraft.sources.records import READERS, RECORDS, read_records
 from stagecraft.tables import read_table
 
 OK_STATUS = 200
@@ -120,56 +121,29 @@ def refused_feature_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     return fp.refused_layers(read_table(spark, base_dir, "feature_pages"))
 
 
-def _binary_counts(batches):
-    """Rows readable from Parquet and zipped-shapefile bodies (one file per row)."""
-    import io
-
-    import pandas as pd
-    import pyarrow.parquet as pq
-
-    from stagecraft.sources.shapefile import decode_archives
-
-    for batch in batches:
-        out = []
-        for fid, kind, body in zip(batch["file_id"], batch["file_type"], batch["body"]):
-            n = None
-            try:
-                if kind == "parquet":
-                    n = pq.read_table(io.BytesIO(bytes(body))).num_rows
-                else:
-                    frames = list(decode_archives([pd.DataFrame({"path": [str(fid)], "content": [bytes(body)]})]))
-                    n = sum(len(f) for f in frames) or None
-            except Exception:
-                n = None
-            out.append((fid, n))
-        yield pd.DataFrame(out, columns=["file_id", "rows"])
-
-
 def stage_landed_downloads(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Stage every successful landed download by its file type (from its
-    headers and URL).  CSV rows are staged per dataset ('staged'); GeoJSON, Parquet
-    and zipped shapefiles are only read and counted ('readable'); GeoPackage needs
-    its SQLite container and is 'unsupported'.  One status row per file."""
+    """Stage every successful landed download into its dataset's staging table by its file type (from its
+    headers and URL), and return one status row per file with the rows written.
+
+    CSV fields and fields of the same names fill the columns of their names; GeoJSON, Parquet and zipped
+    shapefiles keep all fields in ``attributes`` and their geometry as WKT or hex WKB.  A file that gives no row is
+    'unreadable'; GeoPackage needs its SQLite container and is 'unsupported'.
+    """
     path = warehouse or default_output(spark, "download_staging", base_dir)
     f = _landed(spark, base_dir).where((F.col("http_status") == OK_STATUS) & (F.length("body") > 0))
     f = f.withColumn("file_type", download_file_type(F.col("content_type"), F.col("url")))
-    enc = body_encoding(F.col("body"))
-    texts = f.where(F.col("file_type").isin("csv", "geojson", "json")).select(
-        "file_id", "dataset_id", "file_type", decode_body(F.col("body"), enc).alias("text"))
-    csv = csv_rows(texts.where(F.col("file_type") == "csv").drop("file_type"))
-    csv_counts = replace_datasets(csv, path).groupBy("file_id").agg(F.count(F.lit(1)).alias("rows"))
-    geo = texts.where(F.col("file_type") != "csv").select(
-        "file_id", F.when(F.json_object_keys("text").isNotNull(),
-                          F.size(F.from_json("text", fp.PAGE_SCHEMA)["features"])).alias("rows"))
-    binary = (f.where(F.col("file_type").isin("parquet", "shapefile", "zip"))
-              .select("file_id", "file_type", "body").mapInPandas(_binary_counts, "file_id long, rows long"))
-    counts = csv_counts.unionByName(geo).unionByName(binary)
-    j = f.select("file_id", "dataset_id", "file_type").join(counts, "file_id", "left")
+    csv = csv_rows(f.where(F.col("file_type") == "csv").select(
+        "file_id", "dataset_id", decode_body(F.col("body"), body_encoding(F.col("body"))).alias("text")))
+    records = (f.where(F.col("file_type").isin(list(READERS))).select("file_id", "dataset_id", "file_type", "body")
+               .mapInPandas(read_records, RECORDS))
+    named = records.select("*", *[F.col("attributes")[c].alias(c) for c in CSV_COLUMNS])
+    written = replace_datasets(csv.unionByName(named, allowMissingColumns=True), path)
+    j = f.select("file_id", "dataset_id", "file_type").join(
+        written.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")), "file_id", "left")
     status = (F.when(F.col("file_type") == "gpkg", F.lit("unsupported"))
               .when(F.col("file_type").isNull(), F.lit("unknown_type"))
               .when(F.col("rows").isNull(), F.lit("unreadable"))
-              .when(F.col("file_type") == "csv", F.lit("staged"))
-              .otherwise(F.lit("readable")))
+              .otherwise(F.lit("staged")))
     return j.select("file_id", "dataset_id", "file_type", status.alias("status"),
                     F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 

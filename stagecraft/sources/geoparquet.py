@@ -10,6 +10,8 @@ tabular (``geom`` null).
 
 from __future__ import annotations
 
+import json
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +31,23 @@ FOOTER_SCHEMA = T.StructType([
 ])
 
 
-def _footers(batches):
-    import json
+def geometry_of_footer(meta: dict[bytes, bytes] | None) -> tuple[str | None, str | None, int | None]:
+    """Primary geometry column, its encoding and SRID by a file's footer; nulls for plain Parquet."""
+    geo = (meta or {}).get(b"geo")
+    if geo is None:
+        return None, None, None
+    doc = json.loads(geo)
+    primary = doc.get("primary_column")
+    col = (doc.get("columns") or {}).get(primary) or {}
+    srid = DEFAULT_GEO_SRID
+    if "crs" in col:
+        crs = col["crs"]
+        ident = (crs or {}).get("id") if isinstance(crs, dict) else None
+        srid = int(ident["code"]) if ident and str(ident.get("authority", "")).upper() == "EPSG" else 0
+    return primary, col.get("encoding"), srid
 
+
+def _footers(batches):
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
@@ -40,19 +56,7 @@ def _footers(batches):
         for uri in batch["_file"]:
             fs, path = pafs.FileSystem.from_uri(uri)
             meta = pq.read_metadata(path, filesystem=fs).metadata or {}
-            geo = meta.get(b"geo")
-            if geo is None:
-                out.append((uri, None, None, None))
-                continue
-            doc = json.loads(geo)
-            primary = doc.get("primary_column")
-            col = (doc.get("columns") or {}).get(primary) or {}
-            srid = DEFAULT_GEO_SRID
-            if "crs" in col:
-                crs = col["crs"]
-                ident = (crs or {}).get("id") if isinstance(crs, dict) else None
-                srid = int(ident["code"]) if ident and str(ident.get("authority", "")).upper() == "EPSG" else 0
-            out.append((uri, primary, col.get("encoding"), srid))
+            out.append((uri, *geometry_of_footer(meta)))
         yield pd.DataFrame(out, columns=["_file", "primary_column", "encoding", "srid"])
 
 

@@ -8,13 +8,17 @@ named in the .cpg file (ISO-8859-1 when there is none).
 
 from __future__ import annotations
 
+import codecs
 import io
+import re
 import struct
 import zipfile
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+
+from stagecraft.functions.geometry_text import wkt
 from stagecraft.session import ship_library
 
 DEFAULT_DBF_ENCODING = "iso-8859-1"
@@ -34,29 +38,83 @@ RECORD_SCHEMA = T.StructType([
     T.StructField("maxx", T.DoubleType()),
     T.StructField("maxy", T.DoubleType()),
     T.StructField("attributes", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("geometry", T.StringType()),
 ])
 
 
+def _inside(point, ring) -> bool:
+    x, y = point[:2]
+    crossed = [(a, b) for a, b in zip(ring, ring[1:]) if (a[1] > y) != (b[1] > y)]
+    return sum(x < a[0] + (y - a[1]) * (b[0] - a[0]) / (b[1] - a[1]) for a, b in crossed) % 2 == 1
+
+
+def _polygons(rings: list) -> list:
+    """Clockwise rings are outlines; every other ring is a hole of the outline around it."""
+    def clockwise(ring):
+        return sum((b[0] - a[0]) * (b[1] + a[1]) for a, b in zip(ring, ring[1:])) > 0
+
+    polygons = [[r] for r in rings if clockwise(r)]
+    for hole in (r for r in rings if not clockwise(r)):
+        around = next((p for p in polygons if _inside(hole[0], p[0])), None)
+        if around:
+            around.append(hole)
+        else:
+            polygons.append([hole])
+    return polygons
+
+
+def _geometry(body: bytes, kind: str | None, points: list) -> str | None:
+    """WKT of a shape record, with its heights if it has any."""
+    if not points:
+        return None
+    code = struct.unpack_from("<i", body, 0)[0]
+    if kind == "POINT":
+        return wkt({"type": kind, "coordinates": struct.unpack_from("<ddd" if code == 11 else "<dd", body, 4)})
+    parts = 0 if kind == "MULTIPOINT" else struct.unpack_from("<i", body, 36)[0]
+    if code in (13, 15, 18):
+        heights = (40 if kind == "MULTIPOINT" else 44 + 4 * parts) + 16 * len(points) + 16
+        points = [(*p, z) for p, z in zip(points, struct.unpack_from(f"<{len(points)}d", body, heights))]
+    if kind == "MULTIPOINT":
+        return wkt({"type": kind, "coordinates": points})
+    starts = [*struct.unpack_from(f"<{parts}i", body, 44), len(points)]
+    lines = [points[a:b] for a, b in zip(starts, starts[1:])]
+    shapes = _polygons(lines) if kind == "POLYGON" else lines
+    return wkt({"type": kind, "coordinates": shapes[0]} if len(shapes) == 1 else {"type": f"MULTI{kind}", "coordinates": shapes})
+
+
+def _encoding(cpg: str) -> str:
+    """Codec for the text of a .cpg file, such as ``UTF-8``, ``1252`` or ``ANSI 1252``."""
+    number = re.search(r"(?:^|ansi|cp|windows)[ _-]*([0-9]{3,5})\Z", cpg, re.I)
+    for name in (cpg, f"cp{number[1]}" if number else "", f"iso-{cpg}"):
+        try:
+            return codecs.lookup("utf-8" if name == "cp65001" else name).name
+        except LookupError:
+            continue
+    return DEFAULT_DBF_ENCODING
+
+
 def _shapes(shp: bytes):
-    """(type, points) per record of a .shp file."""
+    """(type, points, WKT) per record of a .shp file."""
     pos = 100
     out = []
     while pos + 8 <= len(shp):
         _, words = struct.unpack_from(">ii", shp, pos)
         body = shp[pos + 8: pos + 8 + 2 * words]
         pos += 8 + 2 * words
-        kind = struct.unpack_from("<i", body, 0)[0]
-        if kind == 0:
-            out.append((None, []))
-        elif kind in (1, 11, 21):
-            out.append(("POINT", [struct.unpack_from("<dd", body, 4)]))
-        elif kind in (8, 18, 28):
+        code = struct.unpack_from("<i", body, 0)[0]
+        kind = SHAPE_TYPES.get(code)
+        if code == 0:
+            points = []
+        elif kind == "POINT":
+            points = [struct.unpack_from("<dd", body, 4)]
+        elif kind == "MULTIPOINT":
             n = struct.unpack_from("<i", body, 36)[0]
-            out.append(("MULTIPOINT", [struct.unpack_from("<dd", body, 40 + 16 * i) for i in range(n)]))
+            points = [struct.unpack_from("<dd", body, 40 + 16 * i) for i in range(n)]
         else:
             parts, n = struct.unpack_from("<ii", body, 36)
             start = 44 + 4 * parts
-            out.append((SHAPE_TYPES.get(kind), [struct.unpack_from("<dd", body, start + 16 * i) for i in range(n)]))
+            points = [struct.unpack_from("<dd", body, start + 16 * i) for i in range(n)]
+        out.append((kind, points, _geometry(body, kind, points) if kind else None))
     return out
 
 
@@ -98,10 +156,10 @@ def decode_archives(batches):
                 stem = shp_name[:-4]
                 lookup = {n.lower(): n for n in names}
                 cpg = lookup.get((stem + ".cpg").lower())
-                encoding = zf.read(cpg).decode("ascii", errors="ignore").strip() if cpg else DEFAULT_DBF_ENCODING
+                encoding = _encoding(zf.read(cpg).decode("ascii", errors="ignore").strip()) if cpg else DEFAULT_DBF_ENCODING
                 dbf = lookup.get((stem + ".dbf").lower())
                 attrs = _dbf(zf.read(dbf), encoding) if dbf else []
-                for i, (kind, pts) in enumerate(_shapes(zf.read(shp_name))):
+                for i, (kind, pts, geometry) in enumerate(_shapes(zf.read(shp_name))):
                     xs = [p[0] for p in pts]
                     ys = [p[1] for p in pts]
                     single = kind == "POINT" and len(pts) == 1
@@ -109,7 +167,7 @@ def decode_archives(batches):
                                 xs[0] if single else None, ys[0] if single else None,
                                 min(xs) if xs else None, min(ys) if ys else None,
                                 max(xs) if xs else None, max(ys) if ys else None,
-                                attrs[i] if i < len(attrs) else None))
+                                attrs[i] if i < len(attrs) else None, geometry))
         yield pd.DataFrame(out, columns=[f.name for f in RECORD_SCHEMA.fields])
 
 

@@ -3,7 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import json
+import struct
+import zipfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from stagecraft.functions import geometry
@@ -85,3 +91,39 @@ def test_staged_downloads_keep_late_accents(spark, tmp_path):
     sources_jobs.stage_landed_downloads(spark, str(tmp_path), store).collect()
     names = {r["nom"] for r in read_datasets(spark, store).where("nom <> 'a'").collect()}
     assert names == {"René", "André"}
+
+
+def zipped_polygon(rings, name):
+    """A zipped shapefile of one polygon with one attribute."""
+    points = [p for ring in rings for p in ring]
+    starts = [sum(map(len, rings[:i])) for i in range(len(rings))]
+    record = (struct.pack("<i4d", 5, 0, 0, 0, 0) + struct.pack(f"<ii{len(rings)}i", len(rings), len(points), *starts)
+              + b"".join(struct.pack("<dd", *p) for p in points))
+    shp = bytes(100) + struct.pack(">ii", 1, len(record) // 2) + record
+    dbf = (struct.pack("<BBBBIHH20x", 3, 126, 1, 1, 1, 65, 11) + struct.pack("<11sc4xBB14x", b"nom", b"C", 10, 0) + b"\r"
+           + b" " + name.encode("cp1252").ljust(10))
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as archive:
+        for ending, data in (("shp", shp), ("dbf", dbf), ("cpg", b"ANSI 1252")):
+            archive.writestr(f"layer.{ending}", data)
+    return out.getvalue()
+
+
+def test_every_readable_download_is_staged(spark, tmp_path):
+    # File contents made up for the test.
+    feature = {"type": "Feature", "geometry": {"type": "LineString", "coordinates": [[1, 2], [3, 4.5]]}, "properties": {"nom": "Été", "n": 3}}
+    table = pa.table({"nom": ["p", None], "shape": [b"\x01\x02", None]}).replace_schema_metadata(
+        {"geo": json.dumps({"primary_column": "shape", "columns": {"shape": {"encoding": "WKB"}}})})
+    parquet = io.BytesIO()
+    pq.write_table(table, parquet)
+    outline, hole = [(0, 0), (0, 9), (9, 9), (0, 0)], [(1, 2), (2, 3), (1, 3), (1, 2)]
+    landed(spark, tmp_path, [
+        ("d", "http://x/a.csv", b"nom\nc\n"), ("d", "http://x/a.geojson", json.dumps({"type": "FeatureCollection", "features": [feature]}).encode()),
+        ("d", "http://x/a.parquet", parquet.getvalue()), ("e", "http://x/a.zip", zipped_polygon([outline, hole], "Forêt")),
+        ("e", "http://x/b.parquet", parquet.getvalue()[:50]), ("e", "http://x/b.gpkg", b"SQLite")])
+    store = str(tmp_path / "store")
+    status = {r["file_id"]: (r["status"], r["rows"]) for r in sources_jobs.stage_landed_downloads(spark, str(tmp_path), store).collect()}
+    assert status == {1: ("staged", 1), 2: ("staged", 1), 3: ("staged", 2), 4: ("staged", 1), 5: ("unreadable", 0), 6: ("unsupported", 0)}
+    got = {(r["dataset_id"], r["file_id"], r["line_no"]): (r["nom"], r["geometry"]) for r in read_datasets(spark, store).collect()}
+    assert got == {("d", 1, 1): ("c", None), ("d", 2, 1): ("Été", "LINESTRING (1 2, 3 4.5)"), ("d", 3, 1): ("p", "0102"), ("d", 3, 2): (None, None),
+                   ("e", 4, 1): ("Forêt", "POLYGON ((0.0 0.0, 0.0 9.0, 9.0 9.0, 0.0 0.0), (1.0 2.0, 2.0 3.0, 1.0 3.0, 1.0 2.0))")}
