@@ -35,7 +35,8 @@ class CuckooFilter:
         h = hashes.astype(np.uint64)
         prints = (h >> np.uint64(48)).astype(np.uint16)
         prints[prints == 0] = 1
-        return prints, (h & np.uint64(len(self.table) - 1)).astype(np.int64)
+        # The lowest bits may be the same in all hashes of a shard.
+        return prints, ((h >> np.uint64(16)) & np.uint64(len(self.table) - 1)).astype(np.int64)
 
     def _other(self, buckets: np.ndarray, prints: np.ndarray) -> np.ndarray:
         step = (prints.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20)
@@ -63,7 +64,8 @@ class CuckooFilter:
             moved = out != 0
             prints, buckets = (np.concatenate([prints[rest], out[moved]]),
                                np.concatenate([self._other(buckets[rest], prints[rest]), self._other(at[moved], out[moved])]))
-        self.table = before
+        if len(prints):
+            self.table = before
         return not len(prints)
 
     def remove(self, hashes: np.ndarray) -> None:

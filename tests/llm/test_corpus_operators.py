@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from stagecraft.llm import (benchmark_leaks, language, licenses, line_dedup, private_data, quality, repeated_passages,
+from stagecraft.llm import (benchmark_leaks, cuckoo, language, licenses, line_dedup, private_data, quality, repeated_passages,
                             simhash, source_mix, suffix_array, token_totals)
 from stagecraft.llm.cuckoo import CuckooFilter
 import numpy as np
@@ -80,6 +80,18 @@ def test_cuckoo_filter_adds_and_removes():
     assert held.contains(hashes[:5_000]).mean() < 0.01 and held.contains(hashes[15_000:]).mean() < 0.01
 
 
+def test_cuckoo_filter_keeps_keys_placed_in_the_last_pass(monkeypatch):
+    monkeypatch.setattr(cuckoo, "MAX_KICKS", 1)
+    held, key = CuckooFilter.sized(10), np.array([12345 << 20])
+    assert held.add(key) and held.contains(key).all()
+
+
+def test_cuckoo_filter_uses_all_buckets_for_one_shard():
+    hashes = np.random.default_rng(2).integers(0, 2 ** 60, 2_000) * 8 + 3
+    held = CuckooFilter.sized(len(hashes))
+    assert len(np.unique(held._prints(hashes)[1])) > 0.7 * len(held.table)
+
+
 def kept_lines(texts: dict[int, str | None]) -> dict[int, str]:
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
