@@ -2,7 +2,7 @@
 primary geometry column (WKB) and its CRS.
 
 Footers are read per file in a distributed ``mapInPandas`` (metadata only, no
-row data) and joined to the rows by ``_metadata.file_path``.  Each file's
+row data) and tell how to read each file.  Each file's
 primary geometry column becomes ``geom`` (an existing ``geom`` column is
 overwritten) with its SRID in ``geom_srid``; files without 'geo' metadata stay
 tabular (``geom`` null).
@@ -11,13 +11,14 @@ tabular (``geom`` null).
 from __future__ import annotations
 
 import json
+from functools import reduce
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stagecraft.operators.joins import bounded_broadcast
 from stagecraft.session import ship_library
 
 GEOMETRY_COLUMN = "geom"
@@ -68,17 +69,23 @@ def file_geometry_metadata(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of (Geo)Parquet files with their primary geometry as ``geom``."""
-    data = spark.read.option("mergeSchema", True).parquet(path).withColumn("_file", F.col("_metadata.file_path"))
-    meta = bounded_broadcast(file_geometry_metadata(spark, path))
-    # The set of geometry column names is as small as the number of distinct names used.
-    names = [r[0] for r in meta.select("primary_column").where(F.col("primary_column").isNotNull()).distinct().collect()]
-    names = [n for n in names if n in data.columns]
-    j = data.join(meta, "_file", "left")
-    geom = None
-    for n in names:
-        geom = F.when(F.col("primary_column") == n, F.col(n)) if geom is None else geom.when(F.col("primary_column") == n, F.col(n))
-    geom = geom if geom is not None else F.lit(None).cast("binary")
-    keep = [c for c in data.columns if c not in names and c not in (GEOMETRY_COLUMN, "_file")]
-    return j.select(*keep, geom.alias(GEOMETRY_COLUMN),
-                    F.when(F.col("primary_column").isNotNull(), F.col("srid")).alias("geom_srid"))
+    """Rows of (Geo)Parquet files with their primary geometry as ``geom``.
+
+    Files are read apart by their primary geometry column and its SRID: other files may hold ordinary values,
+    also of another type, in a column of that name, and keep them.
+    """
+    meta = file_geometry_metadata(spark, path)
+    files: dict[tuple[str | None, int | None], list[str]] = {}
+    for r in meta.select("_file", "primary_column", "srid").collect():  # one short row for each file
+        files.setdefault((r["primary_column"], r["srid"]), []).append(unquote(r["_file"]))
+    parts = []
+    for (primary, srid), names in files.items():
+        data = spark.read.option("mergeSchema", True).option("basePath", path).parquet(*names)
+        keep = [c for c in data.columns if c not in (primary, GEOMETRY_COLUMN)]
+        geom = F.col(primary) if primary in data.columns else F.lit(None).cast("binary")
+        parts.append(data.select(*keep, geom.alias(GEOMETRY_COLUMN), F.lit(srid).cast("int").alias("geom_srid")))
+    if not parts:
+        return spark.read.parquet(path).withColumns({GEOMETRY_COLUMN: F.lit(None).cast("binary"), "geom_srid": F.lit(None).cast("int")})
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    last = [GEOMETRY_COLUMN, "geom_srid"]
+    return rows.select(*[c for c in rows.columns if c not in last], *last)

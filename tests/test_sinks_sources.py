@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from stagecraft.sinks.catalog import drop_schema_if_empty, table_exists, write_table
 from stagecraft.sinks.tables import read_dataset, read_datasets, replace_datasets
 from stagecraft.sources.files import read_csv_text, read_geojson_features
+from stagecraft.sources.geoparquet import read_geoparquet
 from pyspark.sql import types as T
 
 
@@ -70,3 +73,11 @@ def test_row_ids_are_fixed_by_the_write(spark, tmp_path):
     written = replace_datasets(spark.range(500).selectExpr("'d' AS dataset_id", "id"), str(tmp_path), row_ids="row_id")
     ids = {r["id"]: r["row_id"] for r in written.collect()}
     assert len(set(ids.values())) == 500 and ids == {r["id"]: r["row_id"] for r in read_datasets(spark, str(tmp_path)).collect()}
+
+
+def test_plain_parquet_keeps_a_column_that_is_geometry_elsewhere(spark, tmp_path):
+    geo = {"geo": json.dumps({"primary_column": "mark", "columns": {"mark": {"encoding": "WKB"}}})}
+    pq.write_table(pa.table({"id": [1], "mark": [b"\x01"]}).replace_schema_metadata(geo), tmp_path / "a shape.parquet")
+    pq.write_table(pa.table({"id": [2], "mark": ["north"]}), tmp_path / "plain.parquet")
+    got = {r["id"]: (r["mark"], r["geom"], r["geom_srid"]) for r in read_geoparquet(spark, str(tmp_path)).collect()}
+    assert got == {1: (None, bytearray(b"\x01"), 4326), 2: ("north", None, None)}
