@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecraft.llm import (benchmark_leaks, language, licenses, line_dedup, private_data, quality, repeated_passages,
-                            simhash, source_mix, token_totals)
+from stagecraft.llm import (benchmark_leaks, collocations, language, licenses, line_dedup, private_data, quality,
+                            repeated_passages, simhash, source_audit, source_mix, subwords, token_totals)
 from stagecraft.session import scratch_path
 from stagecraft.tables import read_table
 
@@ -93,3 +93,25 @@ def token_totals_by_source(spark: SparkSession, base_dir: str, ranks_file: str |
     stored = token_totals.TokenTotals(spark, scratch_path(spark, f"tokens-{uuid.uuid4().hex}"))
     stored.commit("all documents", token_totals.changes(inserted=counted))
     return stored.totals()
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of every language differ in vocabulary, and by which terms."""
+    return source_audit.audit_sources(read_table(spark, base_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(read_table(spark, base_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Size and digests of every document's subword ids and of the text decoded from them.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = subwords.encode_documents(read_table(spark, base_dir, "documents"), model_file)
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
