@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,6 @@ ORDERS = (2, 3, 4)
 SMOOTHING = 0.5
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 # Between texts, so that no n-gram sees two of them.
 _GAP = "\n" * (max(ORDERS) - 1)
@@ -61,7 +59,7 @@ class LanguageModel:
         scores = np.array([sum(np.add.reduceat(row[g], starts, dtype=np.float64) for g in grams) for row in self.log])
         best = scores.argmax(axis=0)
         posterior = 1.0 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
-        known = [bool(_LETTER.search(s)) for s in strings]
+        known = [any(map(str.isalpha, s)) for s in strings]
         return ([self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)],
                 [float(p) if k else 0.0 for p, k in zip(posterior, known)])
 

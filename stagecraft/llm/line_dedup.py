@@ -104,11 +104,13 @@ class LineIndex:
             hashes = changed.column("hash").to_numpy()
             entering = changed.column("change").to_numpy() > 0
             layers = [CuckooFilter.from_bytes(b) for b in stored.column("filter").to_pylist()]
+            # The filter that holds a key always reports it.  If another one does too, by mistake, the key stays in:
+            # the exact counts correct that, while a key taken out of the wrong filter would be lost.
             leaving = hashes[~entering]
-            for layer in layers:
-                held = layer.contains(leaving)
-                layer.remove(leaving[held])
-                leaving = leaving[~held]
+            reported = [layer.contains(leaving) for layer in layers]
+            certain = np.sum(reported, axis=0) == 1
+            for layer, held in zip(layers, reported):
+                layer.remove(leaving[held & certain])
             entering = hashes[entering]
             if len(entering) and not (layers and layers[-1].add(entering)):
                 size = len(entering)
@@ -153,11 +155,12 @@ class LineIndex:
                 .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
 
 
-def drop_lines(docs: DataFrame, losses: DataFrame) -> DataFrame:
-    """``docs`` with ``text`` freed of the lines whose keys ``losses`` names, plus ``n_lines`` and ``n_dropped``.
+def drop_lines(docs: DataFrame, losses: DataFrame, n_lines: str = "n_lines", n_dropped: str = "n_dropped") -> DataFrame:
+    """``docs`` with ``text`` freed of the lines whose keys ``losses`` names, plus the numbers of lines before and lost.
 
-    A null text counts as one empty line and stays null.  Other columns pass
-    through untouched.
+    ``n_lines`` and ``n_dropped`` name the two new columns; columns of these
+    names are replaced, all others pass through.  A null text counts as one
+    empty line and stays null.
     """
     ship_library(docs.sparkSession)
 
@@ -181,5 +184,5 @@ def drop_lines(docs: DataFrame, losses: DataFrame) -> DataFrame:
     lost = losses.select(F.col("doc_id").alias("_id"), F.col("keys").alias("_lost"))
     cleaned = (docs.join(lost, F.col("doc_id") == F.col("_id"), "left")
                .withColumn("_clean", clean(F.col("text").cast("binary"), F.col("_lost"))))
-    return (cleaned.withColumn("text", F.col("_clean.text").cast("string")).withColumn("n_lines", F.col("_clean.n_lines"))
-            .withColumn("n_dropped", F.col("_clean.n_dropped")).drop("_id", "_lost", "_clean"))
+    return (cleaned.withColumn("text", F.col("_clean.text").cast("string")).withColumn(n_lines, F.col("_clean.n_lines"))
+            .withColumn(n_dropped, F.col("_clean.n_dropped")).drop("_id", "_lost", "_clean"))

@@ -48,12 +48,12 @@ _AT, _DOT = r"(?:at|arroba|arobase|ät)", r"(?:dot|punto|punkt|point)"
 _LABEL = r"[a-z0-9-]+"
 _ENDING = rf"{_LABEL}(?:\.{_LABEL})*\.[a-z]{{2,}}\b"
 _KNOWN_ENDING = rf"{_LABEL}(?:\.{_LABEL})*\.(?:com|org|net|edu|gov|info|io|eu|de|fr|es|uk|ch|at)\b"
-_BRACKETED_AT = re.compile(rf"\s*[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]\s*")
-_BRACKETED_DOT = re.compile(rf"\s*[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]\s*")
+_BRACKETED_AT = re.compile(rf"[(\[{{<]\s*(?:{_AT}|@)\s*[)\]}}>]")
+_BRACKETED_DOT = re.compile(rf"[(\[{{<]\s*(?:{_DOT}|\.)\s*[)\]}}>]")
 _BARE_DOT = re.compile(rf"(?<=[a-z0-9])(?:\s+|_){_DOT}(?:\s+|_)(?=[a-z0-9])")
 # "at" is an ordinary word: it counts before a spelled dot or a well-known ending. "at this point in" is no address,
 # so "point" and "punto" count as that dot only in brackets.
-_SPELLED_DOT = rf"(?:(?:\s+|_)(?:dot|punkt)(?:\s+|_)|{_BRACKETED_DOT.pattern})"
+_SPELLED_DOT = rf"(?:(?:\s+|_)(?:dot|punkt)(?:\s+|_)|\s*{_BRACKETED_DOT.pattern}\s*)"
 _SPELLED_DOMAIN = rf"(?!the\s){_LABEL}(?:\.{_LABEL})*{_SPELLED_DOT}(?:{_LABEL}(?:\.|{_SPELLED_DOT}))*[a-z]{{2,}}\b"
 _AT_SPELLED = re.compile(rf"(?<=[a-z0-9_%+-])(?:\s+|_){_AT}(?:\s+|_)(?={_SPELLED_DOMAIN})")
 _BARE_AT = re.compile(rf"(?<=[a-z0-9_%+-])(?:\s+|_)(?:{_AT}(?:\s+|_)(?={_KNOWN_ENDING})|(?:arroba|arobase)(?:\s+|_)(?={_ENDING}))")
@@ -120,14 +120,25 @@ class Tape:
         low = self.text.lower()
         return low if len(low) == len(self.text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in self.text)
 
-    def rewrite(self, pattern: re.Pattern, replace: Callable[[re.Match], str | None], lower: bool = True) -> None:
-        """Replace every match, unless by None; the new characters stand for the whole match."""
-        texts, parts, at = [], [], 0
+    def rewrite(self, pattern: re.Pattern, replace: Callable[[re.Match], str | None], lower: bool = True, wide: bool = False) -> None:
+        """Replace every match, unless by None; the new characters stand for the whole match.
+
+        With ``wide`` the white space beside a match goes too.  Where a match
+        leaves nothing behind, the characters around it count as rewritten.
+        """
+        texts, parts, at, size, gaps = [], [], 0, 0, []
         for m in pattern.finditer(self.lower() if lower else self.text):
             new = replace(m)
             if new is None:
                 continue
             a, b = m.span()
+            while wide and a > at and self.text[a - 1].isspace():
+                a -= 1
+            while wide and b < len(self.text) and self.text[b].isspace():
+                b += 1
+            size += a - at + len(new)
+            if not new:
+                gaps += [size - 1, size]
             texts += [self.text[at:a], new]
             parts += [(self.first[at:a], self.past[at:a], self.changed[at:a]),
                       (np.full(len(new), self.first[a]), np.full(len(new), self.past[b - 1]), np.ones(len(new), bool))]
@@ -137,6 +148,7 @@ class Tape:
             parts.append((self.first[at:], self.past[at:], self.changed[at:]))
             self.text = "".join(texts)
             self.first, self.past, self.changed = map(np.concatenate, zip(*parts))
+            self.changed[[gap for gap in gaps if 0 <= gap < len(self.text)]] = True
 
     def spans(self) -> dict[str, list[Span]]:
         """Source spans of the identifiers that hold a rewritten character."""
@@ -197,8 +209,8 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
         tape.rewrite(_ODD, _plain_character, lower=False)
     if _ADDRESS_SIGNS.search(tape.lower()):
         tape.rewrite(_AT_SPELLED, lambda m: "@")
-        tape.rewrite(_BRACKETED_AT, lambda m: "@")
-        tape.rewrite(_BRACKETED_DOT, lambda m: ".")
+        tape.rewrite(_BRACKETED_AT, lambda m: "@", wide=True)
+        tape.rewrite(_BRACKETED_DOT, lambda m: ".", wide=True)
         tape.rewrite(_BARE_DOT, lambda m: ".")
         tape.rewrite(_BARE_AT, lambda m: "@")
         tape.rewrite(_SPACED_AT, lambda m: "@")

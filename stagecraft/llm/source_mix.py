@@ -2,11 +2,12 @@
 
 A source's target over its size says how often each of its documents should
 be taken on average.  The whole part is taken for certain.  The fractional
-parts are rounded in pairs: two documents pass probability to each other at
-random until one of them is settled at 0 or 1, and the other meets the next.
-Every expectation is kept, and since neighbours in size meet, so is nearly the
-number of words.  Pairs meet inside bounded blocks; the one open document that
-a block leaves enters a block of the next level of a reduction tree.
+parts are rounded in pairs: two sides pass expected words to each other at
+random until one of them is settled at 0 or 1.  In a block of documents with
+equal chances, the largest one meets all smaller ones together, then the next
+largest meets the rest.  Every document's chance and every pair's expected
+words are kept, so only the last, smallest document moves the total.  It meets
+those of other blocks, pair by pair, on the next level of a reduction tree.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from stagecraft.session import ship_library
 BLOCK_ROWS = 20_000
 FAN_IN = 1_000
 MAX_COPIES = 3
-# Roundings tried for a block: 16 for a full one, more for a small one, where single documents weigh more.
-ATTEMPTS = 16, 512
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -63,57 +62,53 @@ def _fraction(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 11) / F.lit(float(1 << 53))
 
 
-def _paired(chances: list[float], draws: list[float]) -> tuple[list[float], int]:
-    """Settle all but at most one of ``chances`` (each between 0 and 1); also the place of the open one, or -1."""
+def _whole(chance: float) -> float:
+    return float(round(chance)) if min(chance, 1.0 - chance) < 1e-9 else chance
+
+
+def _pooled(chance: float, sizes: list[int], draws: list[float]) -> list[float]:
+    """Settle all but at most one of several documents of equal ``chance``, largest first."""
+    out: list[float] = []
+    rest = sum(sizes)
+    for size, draw in zip(sizes, draws):
+        rest -= size
+        if not rest or not 0.0 < chance < 1.0:
+            break
+        rise = min(size * (1.0 - chance), rest * chance)  # words that can pass to this document, and from it
+        fall = min(size * chance, rest * (1.0 - chance))
+        moved = rise if draw * (rise + fall) < fall else -fall
+        out.append(_whole(chance + moved / size))
+        chance = _whole(chance - moved / rest)
+    return out + [chance] * (len(sizes) - len(out))
+
+
+def _paired(chances: list[float], sizes: list[int], draws: list[float]) -> list[float]:
+    """Settle all but at most one of ``chances`` (each between 0 and 1)."""
     out = chances[:]
-    held, a = -1, 0.0
-    for i, b in enumerate(chances):
+    held = -1
+    for i, size in enumerate(sizes):
         if held < 0:
-            held, a = i, b
+            held = i
             continue
-        both = a + b
-        if both < 1.0:  # one gives all it has and is left out
-            if draws[i] * both < a:
-                out[i] = 0.0
-            else:
-                out[held], held = 0.0, i
-            a = both
-        else:  # one is filled up and taken
-            if draws[i] * (2.0 - both) < 1.0 - b:
-                out[held], held = 1.0, i
-            else:
-                out[i] = 1.0
-            a = both - 1.0
-        if a < 1e-9 or a > 1.0 - 1e-9:
-            out[held], held = float(round(a)), -1
-    if held >= 0:
-        out[held] = a
-    return out, held
+        a, b, large = out[held], out[i], sizes[held]
+        rise = min(large * (1.0 - a), size * b)  # words that can pass to the held one, and from it
+        fall = min(large * a, size * (1.0 - b))
+        moved = rise if draws[i] * (rise + fall) < fall else -fall
+        out[held], out[i] = _whole(a + moved / large), _whole(b - moved / size)
+        held = next((k for k in (held, i) if 0.0 < out[k] < 1.0), -1)
+    return out
 
 
 def settle(docs: pd.DataFrame) -> pd.DataFrame:
-    """Round the ``chance`` of the documents of one block, largest first; at most one stays between 0 and 1.
-
-    Of several independent roundings, the one whose words come nearest to the
-    expected number is kept.
-    """
+    """Round the ``chance`` of the documents of one block, largest first; at most one stays between 0 and 1."""
     docs = docs.sort_values(["size", "draw", "doc_id"], ascending=[False, True, True], ignore_index=True)
     chance = docs.chance.to_numpy(copy=True)
     free = np.flatnonzero((chance > 0) & (chance < 1))
-    size, draw, before = docs["size"].to_numpy()[free], docs.draw.to_numpy()[free], chance[free]
-    best, least = before, np.inf
-    attempts = min(ATTEMPTS[1], ATTEMPTS[0] * BLOCK_ROWS // len(free)) if len(free) else 0
-    draws = np.random.default_rng([int(d * (1 << 53)) for d in draw[:4]])  # seeded by the rows, so a rerun agrees
-    for attempt in range(attempts):
-        # Neighbours in size meet in every other rounding; a few huge documents come out evener in random pairs.
-        order = draws.permutation(len(free)) if attempt % 2 else np.arange(len(free))
-        paired, left = _paired(before[order].tolist(), draws.random(len(free)).tolist())
-        rounded = np.empty(len(free))
-        rounded[order] = paired
-        error = abs(float(((rounded - before) * size).sum())) + (size[order[left]] / 2 if left >= 0 else 0.0)
-        if error < least:
-            best, least = rounded, error
-    chance[free] = best
+    if len(free):
+        sizes = np.maximum(docs["size"].to_numpy()[free], 1)
+        draws = np.random.default_rng([int(d * (1 << 53)) for d in docs.draw.to_numpy()[free][:4]])  # a rerun agrees
+        before, sizes, draws = chance[free].tolist(), sizes.tolist(), draws.random(len(free)).tolist()
+        chance[free] = _pooled(before[0], sizes, draws) if min(before) == max(before) else _paired(before, sizes, draws)
     return docs.assign(chance=chance)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -104,6 +105,16 @@ def kept_lines(texts: dict[int, str | None]) -> dict[int, str]:
             for i, t in texts.items()}
 
 
+def test_deleted_documents_leave_shared_lines_shared(spark, monkeypatch):
+    """A key that two filters report, one of them by mistake, is not taken out of the wrong one."""
+    monkeypatch.setattr(CuckooFilter, "_prints", lambda self, h: (np.full(len(h), 7, np.uint16), np.zeros(len(h), np.int64)))
+    first = spark.createDataFrame([(i, "a line shared by all") for i in (1, 2)], "doc_id long, text string")
+    second = spark.createDataFrame([(i, f"another line {i // 2} shared by two") for i in range(10, 30)], "doc_id long, text string")
+    index = line_dedup.LineIndex.empty(spark, 1).update(inserts=first).update(inserts=second)
+    index = index.update(deletes=second.where("doc_id > 11"))
+    assert {r["doc_id"] for r in index.all_repeated_lines().collect()} == {2, 11}
+
+
 def test_line_dedup_is_reversible(spark, docs, texts):
     def cleaned(index, rows):
         return {i: r["text"] or "" for i, r in by_id(line_dedup.drop_lines(rows, index.all_repeated_lines())).items()}
@@ -216,6 +227,20 @@ def test_mix_reaches_targets(spark):
     assert {(r["doc_id"], r["copies"]) for r in mixed} == {(r["doc_id"], r["copies"]) for r in again}
 
 
+@pytest.mark.parametrize("smallest", [0.3, 0.30001])  # equal chances meet in a pool, others in pairs
+def test_mix_keeps_the_chance_of_a_large_document(smallest):
+    """Over many draws a document far larger than the rest is taken as often as the others."""
+    rows = source_mix.pd.DataFrame({"doc_id": range(41), "size": [1000] + [10] * 40, "chance": [0.3] * 40 + [smallest]})
+    draw = np.random.default_rng(8)
+    taken = np.zeros(41)
+    for _ in range(3000):
+        settled = source_mix.settle(rows.assign(draw=draw.random(41))).set_index("doc_id").chance
+        assert ((settled > 0) & (settled < 1)).sum() <= 1
+        taken += settled
+    assert taken[0] / 3000 == pytest.approx(0.3, abs=0.02)
+    assert taken[1:].mean() / 3000 == pytest.approx(0.3, abs=0.02)
+
+
 def test_leaks_need_question_and_answer(spark):
     item = "Which river crosses the old town of Lorme before it meets the sea. The answer is the quiet Yonne river."
     filler = "some other words about nothing in particular " * 60
@@ -250,11 +275,41 @@ def found_private(text: str) -> list[str]:
     "plus 49 151 23456789", "+1 41O 555 0123", "+1 4l5 555 0123", "+49 151 two three 456789", "+1 555 0123 nine",
     "john (at) example.com", "john@example (dot) com", "john at example.com", "john@example dot com", "192 dot 0 dot 2 dot 7",
     "anna @ firma.it", "anna @firma.museum", "anna at firma dot nl", "anna at mail.firma (dot) nl", "anna arroba firma punto nl",
-    "+1 8OO 555 0123", "+1 8Ol 555 OI23"])
+    "+1 8OO 555 0123", "+1 8Ol 555 OI23", "anna@\u200bfirma.it", "anna\u00ad@firma.it", "192.0\u2060.2.7", "+49\u200b151 234\u200c56789"])
 def test_each_disguise_is_undone_by_itself(disguised):
     assert found_private(f"so {disguised}") == [disguised]
 
 
+def test_long_white_space_takes_no_longer_than_other_text():
+    started = time.process_time()
+    assert found_private("anna (at) firma.it" + " " * 400_000 + "(dot)" + "\n" * 400_000) == ["anna (at) firma.it"]
+    assert time.process_time() - started < 20
+
+
+def plain_identifiers(text: str) -> str:
+    """The plain patterns, word for word."""
+    def number_of_digits(found):
+        return len(re.sub("[^0-9]", "", found))
+
+    def luhn(found):
+        digits = [int(d) for d in re.sub("[^0-9]", "", found)][::-1]
+        return sum(digits[::2]) % 10 == -sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) % 10
+
+    kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda f: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda f: all(int(p) <= 255 for p in f.split("."))),
+             ("card", r"[0-9]([ -]?[0-9])+", lambda f: 13 <= number_of_digits(f) <= 19 and luhn(f)),
+             ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda f: 9 <= number_of_digits(f) <= 15)]
+    return ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, pattern, holds in kinds for m in re.finditer(pattern, text) if holds(m[0]))
+
+
+def test_plain_identifiers_against_their_patterns(spark):
+    draw = random.Random(6)
+    pieces = ["a", "b.c", "@", "@x.y", ".", "-", " ", "+4", "12", "255", "1.2.3.4", "4111 1111 1111 1111", "(0)", "é", "\n", "%"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 25))) for _ in range(4000)] + [None, "", "7" * 3000, "a@b." * 3000]
+    found = private_data.find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["plain_spans"] for r in found.collect()} == {i: plain_identifiers(t or "") for i, t in enumerate(texts)}
+
+
 def test_ordinary_words_are_no_addresses():
     for text in ("look at this point in time", "look at the dot on it", "we met at home.Then we left", "5 o 6 veces"):
         assert not found_private(text)
