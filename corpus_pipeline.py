@@ -17,6 +17,13 @@ from stagecraft.session import scratch_path
 from stagecraft.tables import read_table
 
 
+def unused(name: str, docs: DataFrame) -> str:
+    """``name``, longer by underscores if ``docs`` has such a column."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` but for the documents in ``ids`` (``doc_id``); rows without an id stay."""
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
@@ -31,9 +38,10 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut the lines that a document with a smaller id holds as well."""
     index = line_dedup.LineIndex.empty(spark).update(inserts=docs.select("doc_id", "text"))
-    cleaned = line_dedup.drop_lines(docs, index.all_repeated_lines())
+    dropped = unused("n_dropped", docs)
+    cleaned = line_dedup.drop_lines(docs, index.all_repeated_lines(), unused("n_lines", docs), dropped)
     if "n_chars" in docs.columns:
-        length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        length = F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars"))
         cleaned = cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
     return cleaned.select(docs.columns)
 
@@ -50,11 +58,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's target asks, numbered by ``copy``."""
+    """The training mix: each document as often as its source's target asks, numbered by ``copy`` (``copy_`` if taken)."""
     copies = (source_mix.mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id"))
               .agg(F.max("copies").alias("_copies")))
     mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
+    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias(unused("copy", docs)))
 
 
 STAGES = [
