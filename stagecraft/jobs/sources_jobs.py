@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagecraft.functions.urls import download_file_name, download_file_type, fetch_error_kind
+from stagecraft.jobs.catalog import staging_source_route
+from stagecraft.plans import staging_runs
 from stagecraft.session import default_output
 from stagecraft.sinks.tables import replace_datasets
 from stagecraft.sources import feature_pages as fp
@@ -125,29 +127,37 @@ def stage_landed_downloads(spark: SparkSession, base_dir: str, warehouse: str |
     """Stage every successful landed download into its dataset's staging table by its file type (from its
     headers and URL), and return one status row per file with the rows written.
 
-    CSV fields and fields of the same names fill the columns of their names; GeoJSON, Parquet and zipped
-    shapefiles keep all fields in ``attributes`` and their geometry as WKT or hex WKB.  A file that gives no row is
-    'unreadable'; GeoPackage needs its SQLite container and is 'unsupported'.
+    CSV fields and fields of the same names fill the columns of their names; GeoJSON, GeoPackage, Parquet and
+    zipped shapefiles keep all fields in ``attributes`` and their geometry as WKT or hex WKB.  A file that gives no
+    row is 'unreadable'.
     """
     path = warehouse or default_output(spark, "download_staging", base_dir)
     f = _landed(spark, base_dir).where((F.col("http_status") == OK_STATUS) & (F.length("body") > 0))
     f = f.withColumn("file_type", download_file_type(F.col("content_type"), F.col("url")))
     csv = csv_rows(f.where(F.col("file_type") == "csv").select(
         "file_id", "dataset_id", decode_body(F.col("body"), body_encoding(F.col("body"))).alias("text")))
-    records = (f.where(F.col("file_type").isin(list(READERS))).select("file_id", "dataset_id", "file_type", "body")
-               .mapInPandas(read_records, RECORDS))
+    others = [kind for kind in READERS if kind != "csv"]
+    records = (f.where(F.col("file_type").isin(others)).select("file_id", "dataset_id", "file_type", "body")
+               .mapInPandas(read_records, RECORDS).where("line_no > 0").drop("problem"))
     named = records.select("*", *[F.col("attributes")[c].alias(c) for c in CSV_COLUMNS])
     written = replace_datasets(csv.unionByName(named, allowMissingColumns=True), path)
     j = f.select("file_id", "dataset_id", "file_type").join(
         written.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows")), "file_id", "left")
-    status = (F.when(F.col("file_type") == "gpkg", F.lit("unsupported"))
-              .when(F.col("file_type").isNull(), F.lit("unknown_type"))
+    status = (F.when(F.col("file_type").isNull(), F.lit("unknown_type"))
               .when(F.col("rows").isNull(), F.lit("unreadable"))
               .otherwise(F.lit("staged")))
     return j.select("file_id", "dataset_id", "file_type", status.alias("status"),
                     F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
+def run_staging(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stage every dataset from its source, and the outcome of each run; the stored staged rows stand in for the
+    source tables of databases."""
+    tables = {name: read_table(spark, base_dir, name) for name in ("datasets", "source_downloads", "feature_pages", "staged_rows")}
+    return staging_runs.run_staging(spark, tables["datasets"], staging_source_route(spark, base_dir), tables["source_downloads"],
+                                    tables["feature_pages"], tables["staged_rows"], warehouse or default_output(spark, "staging_runs", base_dir))
+
+
 WFS_PAGE_PLAN_SQL = """
 WITH p AS (SELECT service_url, layer, page_size, unnest(range(0, feature_count, page_size)) AS start_index
            FROM ogc_layers WHERE protocol = 'WFS' AND feature_count > 0 AND page_size > 0)

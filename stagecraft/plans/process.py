@@ -22,6 +22,7 @@ from stagecraft.functions.values import to_number
 from stagecraft.operators.bulk_transform import dataset_plans, kept_rows, own_column_text, row_geometries, transform_rows
 from stagecraft.session import scratch_path
 from stagecraft.sinks.tables import replace_datasets
+from stagecraft.sinks.versioned import remove_own_folder
 
 # Share of non-numeric X or Y above which points are refused.
 MAX_BAD_COORDINATE_SHARE = 0.8
@@ -83,13 +84,6 @@ def write_geometries(spark: SparkSession, datasets: DataFrame, staged: DataFrame
     return written, plans.where("reason IS NOT NULL").select("dataset_id", "reason")
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def refresh_datasets(spark: SparkSession, datasets: DataFrame, fresh_rows: DataFrame, warehouse: str) -> DataFrame:
     """Refresh mode: stage ``fresh_rows`` (staged-row layout, with
     ``dataset_id``) into temporary staging, process it as in direct mode, and
@@ -102,7 +96,7 @@ def refresh_datasets(spark: SparkSession, datasets: DataFrame, fresh_rows: DataF
         sourced = staged.select("dataset_id").distinct()
         status = process_staged(spark, datasets.join(sourced, "dataset_id", "left_semi"), staged, warehouse)
     finally:
-        _remove_own_folder(spark, temp)
+        remove_own_folder(spark, temp)
     missing = (datasets.select("dataset_id").join(status.select("dataset_id"), "dataset_id", "left_anti")
                .select("dataset_id", F.lit("error").alias("status"), F.lit("no_source").alias("reason"),
                        F.lit(0).cast("long").alias("kept_rows"), F.lit(0).cast("long").alias("final_rows"),

@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecraft.sinks.versioned import current_version, read_current, write_version
+from stagecraft.sinks.versioned import PREFIX, current_version, newest_complete, read_current, write_version
 
 KEY = "dataset_id"
 WRITE = "write_id"
@@ -42,13 +42,17 @@ def replace_datasets(df: DataFrame, path: str, replaced: DataFrame | None = None
     rows.sortWithinPartitions(KEY).write.parquet(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
     changed = (written if replaced is None else replaced).select(KEY).distinct()
-    current = changed.withColumn(WRITE, F.lit(write_id))
+    own = changed.withColumn(WRITE, F.lit(write_id))
+    changed = changed.withColumnRenamed(KEY, "_changed")
     listing = os.path.join(path, "current")
-    if current_version(spark, listing):
-        changed = changed.withColumnRenamed(KEY, "_changed")
-        before = read_current(spark, listing)
-        current = current.unionByName(before.join(changed, F.col(KEY).eqNullSafe(F.col("_changed")), "left_anti"))
-    write_version(current, listing)
+    committed = None
+    while committed is None:  # another writer may commit in between; its datasets are then merged in
+        number = newest_complete(spark, listing) or 0
+        current = own
+        if number:
+            before = spark.read.parquet(os.path.join(listing, f"{PREFIX}{number}"))
+            current = own.unionByName(before.join(changed, F.col(KEY).eqNullSafe(F.col("_changed")), "left_anti"))
+        committed = write_version(current, listing, after=number)
     return written
 
 

@@ -4,14 +4,17 @@ Tables that change as a whole (access rules, catalog rows, the list of current
 writes of a dataset store) are written to the folder of the next number.  The
 complete version with the largest number is the current one, so nothing that a
 reader uses is ever overwritten, and a write that was cut off is never seen.
-Of two writers that take the same number, one fails.  Earlier versions stay in
-place for readers still using them.
+A version is written apart and then takes its number by a rename that fails if
+another writer has it.  Who built on an older version can so merge again.
+Earlier versions stay in place for readers still using them.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "version-"
@@ -40,11 +43,44 @@ def _numbers(fs, path, prefix: str) -> list[int]:
     return [int(n[len(prefix):]) for n in names if n.startswith(prefix) and n[len(prefix):].isdigit()]
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version under ``root``, which makes it current."""
-    version = f"{PREFIX}{max(_numbers(*_folder(df.sparkSession, root), PREFIX), default=0) + 1}"
-    df.write.parquet(os.path.join(root, version))
-    return version
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run created, on whatever file system holds it."""
+    fs, own = _folder(spark, path)
+    fs.delete(own, True)
+
+
+def write_version(df: DataFrame, root: str, after: int | None = None) -> str | None:
+    """Write ``df`` as the next version under ``root``, which makes it current.
+
+    With ``after``, the number of the version that ``df`` was built on (0 for
+    none), returns None and changes nothing if another version came since.
+    """
+    spark = df.sparkSession
+    own = os.path.join(root, f"_{uuid.uuid4().hex}")
+    df.write.parquet(own)
+    while True:
+        number = (newest_complete(spark, root) or 0) if after is None else after
+        version = f"{PREFIX}{number + 1}"
+        if _take(spark, own, os.path.join(root, version)):
+            return version
+        if after is not None:
+            remove_own_folder(spark, own)
+            return None
+
+
+def _take(spark: SparkSession, own: str, target: str) -> bool:
+    """Rename a folder unless the target exists."""
+    jvm = spark.sparkContext._jvm
+    fs, path = _folder(spark, target)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(_child(spark, own)), fs.makeQualified(path), options)
+        return True
+    except Py4JJavaError as error:
+        if not fs.exists(path):
+            raise error
+        return False
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:

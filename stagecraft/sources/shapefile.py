@@ -144,9 +144,10 @@ def _dbf(data: bytes, encoding: str):
 
 
 def decode_archives(batches):
+    """Records of every archive, handed on archive by archive."""
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
+            out = []
             try:
                 zf = zipfile.ZipFile(io.BytesIO(bytes(content)))
             except zipfile.BadZipFile:
@@ -168,7 +169,7 @@ def decode_archives(batches):
                                 min(xs) if xs else None, min(ys) if ys else None,
                                 max(xs) if xs else None, max(ys) if ys else None,
                                 attrs[i] if i < len(attrs) else None, geometry))
-        yield pd.DataFrame(out, columns=[f.name for f in RECORD_SCHEMA.fields])
+            yield pd.DataFrame(out, columns=[f.name for f in RECORD_SCHEMA.fields])
 
 
 def read_shapefile_archives(spark: SparkSession, path: str) -> DataFrame:

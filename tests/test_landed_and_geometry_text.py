@@ -123,7 +123,7 @@ def test_every_readable_download_is_staged(spark, tmp_path):
         ("e", "http://x/b.parquet", parquet.getvalue()[:50]), ("e", "http://x/b.gpkg", b"SQLite")])
     store = str(tmp_path / "store")
     status = {r["file_id"]: (r["status"], r["rows"]) for r in sources_jobs.stage_landed_downloads(spark, str(tmp_path), store).collect()}
-    assert status == {1: ("staged", 1), 2: ("staged", 1), 3: ("staged", 2), 4: ("staged", 1), 5: ("unreadable", 0), 6: ("unsupported", 0)}
+    assert status == {1: ("staged", 1), 2: ("staged", 1), 3: ("staged", 2), 4: ("staged", 1), 5: ("unreadable", 0), 6: ("unreadable", 0)}
     got = {(r["dataset_id"], r["file_id"], r["line_no"]): (r["nom"], r["geometry"]) for r in read_datasets(spark, store).collect()}
     assert got == {("d", 1, 1): ("c", None), ("d", 2, 1): ("Été", "LINESTRING (1 2, 3 4.5)"), ("d", 3, 1): ("p", "0102"), ("d", 3, 2): (None, None),
                    ("e", 4, 1): ("Forêt", "POLYGON ((0.0 0.0, 0.0 9.0, 9.0 9.0, 0.0 0.0), (1.0 2.0, 2.0 3.0, 1.0 3.0, 1.0 2.0))")}

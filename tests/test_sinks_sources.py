@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from stagecraft.sinks.catalog import drop_schema_if_empty, table_exists, write_table
+from stagecraft.sinks import tables
 from stagecraft.sinks.tables import read_dataset, read_datasets, replace_datasets
+from stagecraft.sinks.versioned import read_current, write_version
 from stagecraft.sources.files import read_csv_text, read_geojson_features
 from stagecraft.sources.geoparquet import read_geoparquet
 from pyspark.sql import types as T
@@ -81,3 +83,29 @@ def test_plain_parquet_keeps_a_column_that_is_geometry_elsewhere(spark, tmp_path
     pq.write_table(pa.table({"id": [2], "mark": ["north"]}), tmp_path / "plain.parquet")
     got = {r["id"]: (r["mark"], r["geom"], r["geom_srid"]) for r in read_geoparquet(spark, str(tmp_path)).collect()}
     assert got == {1: (None, bytearray(b"\x01"), 4326), 2: ("north", None, None)}
+
+
+def test_two_writers_keep_each_others_datasets(spark, tmp_path, monkeypatch):
+    """A write that commits while another one is under way is merged, not lost."""
+    path = str(tmp_path / "store")
+    schema = "dataset_id string, v int"
+    replace_datasets(spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], schema), path)
+    commit, others = tables.write_version, [("b", 2)]
+
+    def late_commit(df, root, after=None):
+        if others:
+            replace_datasets(spark.createDataFrame([others.pop()], schema), path)
+        return commit(df, root, after)
+
+    monkeypatch.setattr(tables, "write_version", late_commit)
+    replace_datasets(spark.createDataFrame([("a", 3)], schema), path)
+    assert {tuple(r) for r in read_datasets(spark, path).collect()} == {("a", 3), ("b", 2), ("c", 1)}
+
+
+def test_a_version_built_on_an_older_one_is_refused(spark, tmp_path):
+    root = str(tmp_path / "versions")
+    for v in (1, 2):
+        assert write_version(spark.createDataFrame([(v,)], "v int"), root, after=v - 1) == f"version-{v}"
+    assert write_version(spark.createDataFrame([(9,)], "v int"), root, after=1) is None
+    assert [r[0] for r in read_current(spark, root).collect()] == [2]
+    assert sorted(p.name for p in (tmp_path / "versions").iterdir()) == ["version-1", "version-2"]
