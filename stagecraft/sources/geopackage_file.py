@@ -126,6 +126,14 @@ class Tables:
             yield dict(zip(columns, values + [None] * (len(columns) - len(values))))
 
 
+def read_blob(blob: bytes) -> tuple[int, bytes]:
+    """SRID and WKB of a feature's geometry value; ``ValueError`` if its header is broken."""
+    if blob[:2] != b"GP" or len(blob) < 8 or blob[3] >> 1 & 7 not in ENVELOPE_BYTES:
+        raise ValueError("not a GeoPackage geometry")
+    return (int.from_bytes(blob[4:8], "little" if blob[3] & 1 else "big", signed=True),
+            blob[8 + ENVELOPE_BYTES[blob[3] >> 1 & 7]:])
+
+
 def feature_rows(body: bytes) -> Iterator[tuple[bytes | None, int | None, dict]]:
     """(WKB, SRID, attributes) of every feature of every feature table."""
     tables = Tables(body)
@@ -135,5 +143,5 @@ def feature_rows(body: bytes) -> Iterator[tuple[bytes | None, int | None, dict]]
             if blob is None:
                 yield None, described["srs_id"], row
                 continue
-            srid = int.from_bytes(blob[4:8], "little" if blob[3] & 1 else "big", signed=True)
-            yield blob[8 + ENVELOPE_BYTES[blob[3] >> 1 & 7]:], srid, row
+            srid, shape = read_blob(blob)
+            yield shape, srid, row
