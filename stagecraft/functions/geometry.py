@@ -7,13 +7,17 @@ vertex count, bounding box, point coordinates):
 
 * WKT is recognised and measured in the JVM with regular expressions and
   higher-order array functions, so it stays inside whole-stage code generation;
-* hex WKB, which needs byte-level decoding, goes through one Arrow-batched
-  pandas UDF that only receives the hex rows.
+* hex WKB, which needs byte-level decoding, and collections, whose members may
+  be collections again, go through one Arrow-batched pandas UDF that only
+  receives those rows.
+
+``geometry_wkb`` gives the whole geometry as it is stored in final tables.
 """
 
 from __future__ import annotations
 
 import math
+import re
 import struct
 
 import pandas as pd
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from stagecraft.functions import shapes
 from stagecraft.functions.values import strip_ws, to_number
 from stagecraft.session import ship_library_to_active_session
 
@@ -38,6 +43,8 @@ GEOMETRY_SUMMARY_SCHEMA = T.StructType(
     + [T.StructField(n, T.DoubleType()) for n in ("point_x", "point_y", "minx", "miny", "maxx", "maxy")]
 )
 
+_HEX = re.compile("[0-9A-Fa-f]+")
+
 # --- WKT grammar ------------------------------------------------------------
 _NUM = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _COORD = rf"{_NUM}\s+{_NUM}(?:\s+{_NUM}){{0,2}}"
@@ -55,9 +62,6 @@ _WKT_BODIES = {
     "MULTILINESTRING": _POLY,
     "MULTIPOLYGON": _MPOLY,
 }
-# A collection holds any of the above, each with its own keyword.
-_MEMBER = "(?:" + "|".join(rf"{k}(?:\s*(?:ZM|Z|M))?\s*(?:EMPTY|{b})" for k, b in _WKT_BODIES.items()) + ")"
-_WKT_BODIES["GEOMETRYCOLLECTION"] = rf"\(\s*{_MEMBER}(?:\s*,\s*{_MEMBER})*+\s*\)"
 _LINEAR = ("LINESTRING", "MULTILINESTRING")
 _AREAL = ("POLYGON", "MULTIPOLYGON")
 
@@ -104,77 +108,20 @@ def wkt_summary(text: Column) -> Column:
     return F.when(valid, summary)
 
 
-# --- WKB -----------------------------------------------------------------
-_WKB_TYPES = {1: "POINT", 2: "LINESTRING", 3: "POLYGON", 4: "MULTIPOINT",
-              5: "MULTILINESTRING", 6: "MULTIPOLYGON", 7: "GEOMETRYCOLLECTION"}
-
-
-def _read_wkb(buf: bytes, pos: int, out: list) -> tuple[str, int]:
-    """Read one (E)WKB geometry at ``pos``; append its vertices to ``out``."""
-    order = buf[pos]
-    if order not in (0, 1):
-        raise ValueError("bad byte order")
-    e = "<" if order == 1 else ">"
-    (code,) = struct.unpack_from(e + "I", buf, pos + 1)
-    pos += 5
-    has_z = bool(code & 0x80000000)
-    has_m = bool(code & 0x40000000)
-    if code & 0x20000000:
-        pos += 4
-    code &= 0x0FFFFFFF
-    if code >= 1000:
-        has_z = has_z or code // 1000 in (1, 3)
-        has_m = has_m or code // 1000 in (2, 3)
-        code %= 1000
-    if code not in _WKB_TYPES:
-        raise ValueError("unknown geometry type")
-    dim = 2 + has_z + has_m
-    kind = _WKB_TYPES[code]
-
-    def coords(n, p):
-        pts = []
-        for _ in range(n):
-            vals = struct.unpack_from(e + "d" * dim, buf, p)
-            pts.append((vals[0], vals[1]))
-            p += 8 * dim
-        return pts, p
-
-    if code == 1:
-        pts, pos = coords(1, pos)
-        if not all(math.isnan(v) for v in pts[0]):
-            out.extend(pts)
-    elif code == 2:
-        (n,) = struct.unpack_from(e + "I", buf, pos)
-        pts, pos = coords(n, pos + 4)
-        if n == 1:
-            raise ValueError("a line needs two vertices")
-        out.extend(pts)
-    elif code == 3:
-        (rings,) = struct.unpack_from(e + "I", buf, pos)
-        pos += 4
-        for _ in range(rings):
-            (n,) = struct.unpack_from(e + "I", buf, pos)
-            pts, pos = coords(n, pos + 4)
-            if n and (n < 4 or pts[0] != pts[-1]):
-                raise ValueError("ring not closed")
-            out.extend(pts)
-    else:
-        (n,) = struct.unpack_from(e + "I", buf, pos)
-        pos += 4
-        for _ in range(n):
-            _, pos = _read_wkb(buf, pos, out)
-    return kind, pos
-
-
-def _wkb_row(hex_text):
-    if hex_text is None:
-        return None
+# --- whole geometries ---------------------------------------------------------
+def _shape(text: str) -> dict | None:
+    """The shape of hex WKB or WKT, null when unreadable."""
     try:
-        buf = bytes.fromhex(hex_text)
-        pts: list = []
-        kind, _ = _read_wkb(buf, 0, pts)
-    except (ValueError, IndexError, struct.error):
+        return shapes.from_wkb(bytes.fromhex(text)) if _HEX.fullmatch(text) else shapes.from_wkt(text)
+    except (ValueError, RecursionError):
+        return None
+
+
+def _summary_row(text: str | None) -> dict | None:
+    shape = None if text is None else _shape(text)
+    if shape is None:
         return None
+    kind, pts = shape["type"].upper(), list(shapes.positions(shape))
     xs = [p[0] for p in pts]
     ys = [p[1] for p in pts]
     single = kind == "POINT" and len(pts) == 1
@@ -190,9 +137,26 @@ def _wkb_row(hex_text):
     }
 
 
+@pandas_udf(T.BinaryType())
+def _wkb_udf(text: pd.Series, x: pd.Series, y: pd.Series) -> pd.Series:
+    def encode(text, x, y) -> bytes | None:
+        if not math.isnan(x):
+            return struct.pack("<BIdd", 1, 1, x, y)
+        shape = _shape(text) if text else None
+        return None if shape is None else bytes.fromhex(text) if _HEX.fullmatch(text) else shapes.to_wkb(shape)
+
+    return pd.Series([encode(*row) for row in zip(text, x.astype("float64"), y.astype("float64"))], dtype=object)
+
+
+def geometry_wkb(text: Column, x: Column, y: Column) -> Column:
+    """WKB of the point ``x``, ``y`` or, where there is none, of the geometry text; null when unreadable."""
+    ship_library_to_active_session()
+    return _wkb_udf(strip_ws(text), x, y)
+
+
 @pandas_udf(GEOMETRY_SUMMARY_SCHEMA)
-def _wkb_summary_udf(hex_text: pd.Series) -> pd.DataFrame:
-    rows = [_wkb_row(v) for v in hex_text]
+def _summary_udf(text: pd.Series) -> pd.DataFrame:
+    rows = [_summary_row(v) for v in text]
     cols = ["geometry_type", "vertex_count", "point_x", "point_y", "minx", "miny", "maxx", "maxy"]
     frame = pd.DataFrame([r if r is not None else {c: None for c in cols} for r in rows], columns=cols)
     frame["vertex_count"] = frame["vertex_count"].astype("Int32")
@@ -213,11 +177,10 @@ def geometry_summary(geom_text: Column, trimmed: bool = False) -> Column:
     """
     ship_library_to_active_session()
     t = geom_text if trimmed else strip_ws(geom_text)
-    hex_rows = F.when(is_hex(t), t)
-    wkb = _wkb_summary_udf(hex_rows)
-    wkb_ok = F.when(wkb["geometry_type"].isNotNull(), wkb)
+    nested = is_hex(t) | t.rlike(r"(?i)^GEOMETRYCOLLECTION")
+    parsed = _summary_udf(F.when(nested, t))
     return (F.when(t.isNull() | (t == ""), F.lit(None))
-            .when(is_hex(t), wkb_ok)
+            .when(nested, F.when(parsed["geometry_type"].isNotNull(), parsed))
             .otherwise(wkt_summary(t)))
 
 

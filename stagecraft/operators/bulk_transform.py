@@ -139,27 +139,30 @@ def transform_rows(rows: DataFrame) -> DataFrame:
                 out.append(F.lit(None).cast(_spark_type(t)).alias(slot(c, t)))
             else:
                 out.append(F.when(F.col(f"need_{c}_{t}"), value).cast(_spark_type(t)).alias(slot(c, t)))
-    x, y = geo.points_xy(own_column_text(F.col("x_source")), own_column_text(F.col("y_source")))
-    out += [F.when(F.col("has_xy"), x).alias("geom_x"), F.when(F.col("has_xy"), y).alias("geom_y"),
-            F.col("srid").alias("geom_srid")]
-    return rows.select(*out)
+    return rows.select(*out, *_final_geometry("geom_x", "geom_y"), F.col("srid").alias("geom_srid"))
+
+
+def _final_geometry(x_name: str, y_name: str) -> list[Column]:
+    """The point of the configured X/Y columns, and ``geom``: that point, else the geometry text if it is shown, as WKB."""
+    shows_text = F.greatest(*[F.col(f"need_{GEOMETRY_COLUMN}_{t}") for t in SLOT_TYPES])
+    x, y = (F.when(F.col("has_xy"), v) for v in geo.points_xy(own_column_text(F.col("x_source")), own_column_text(F.col("y_source"))))
+    text = F.when(~F.col("has_xy") & shows_text, F.col(GEOMETRY_COLUMN))
+    return [x.alias(x_name), y.alias(y_name), geo.geometry_wkb(text, x, y).alias("geom")]
 
 
 def row_geometries(rows: DataFrame) -> DataFrame:
     """Geometry of rows joined with their plan: the point of the configured X/Y columns, else the staged
     geometry text if the dataset shows it; ``srid`` labels it, coordinates never move."""
-    shows_text = F.greatest(*[F.col(f"need_{GEOMETRY_COLUMN}_{t}") for t in SLOT_TYPES])
-    x, y = geo.points_xy(own_column_text(F.col("x_source")), own_column_text(F.col("y_source")))
+    shown = F.when(F.col("geom").isNotNull() & F.col("_x").isNull(), F.col(GEOMETRY_COLUMN))
     parsed = geo.with_geometry(
-        rows.select("dataset_id", "line_no", "srid", F.when(F.col("has_xy"), x).alias("_x"), F.when(F.col("has_xy"), y).alias("_y"),
-                    F.when(~F.col("has_xy") & shows_text, F.col(GEOMETRY_COLUMN)).alias("_text")),
-        text="_text", keep=["dataset_id", "line_no", "srid", "_x", "_y"])
+        rows.select("dataset_id", "line_no", "srid", GEOMETRY_COLUMN, *_final_geometry("_x", "_y")).withColumn("_text", shown),
+        text="_text", keep=["dataset_id", "line_no", "srid", "_x", "_y", "geom"])
     point = F.col("_x").isNotNull()
     return parsed.select(
         "dataset_id", "line_no", "srid",
         F.when(point, F.lit("POINT")).otherwise(F.col("g.geometry_type")).alias("geometry_type"),
         F.when(point, F.lit(1)).otherwise(F.col("g.vertex_count")).cast("int").alias("vertex_count"),
-        *[F.coalesce(f"_{c[-1]}", f"g.{c}").alias(c) for c in ("minx", "miny", "maxx", "maxy")])
+        *[F.coalesce(f"_{c[-1]}", f"g.{c}").alias(c) for c in ("minx", "miny", "maxx", "maxy")], "geom")
 
 
 def _spark_type(kind: str) -> str:
@@ -168,7 +171,8 @@ def _spark_type(kind: str) -> str:
 
 def final_view(final_rows: DataFrame, cfg: Row | None) -> DataFrame:
     """One dataset's final table: its slots under its output names, in order
-    (an entry listed twice is shown twice)."""
+    (an entry listed twice is shown twice), and its geometry as WKB in ``geom``
+    unless no row has one."""
     if cfg is None or not cfg.columns:
         entries = [(c, c, None) for c in OWN_COLUMNS]
     else:
@@ -184,5 +188,7 @@ def final_view(final_rows: DataFrame, cfg: Row | None) -> DataFrame:
     has_xy = bool(cfg and cfg.force_projection and cfg.force_projection.x_column and cfg.force_projection.y_column)
     if has_xy:
         cols += [F.col("geom_x"), F.col("geom_y")]
+    if not final_rows.where("geom IS NOT NULL").isEmpty():
+        cols.append(F.col("geom"))
     cols.append(F.col("geom_srid"))
     return final_rows.select(*cols)

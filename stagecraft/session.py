@@ -61,7 +61,7 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 # Version of the table layout written by this library; folders of another
 # layout are never mixed with this one.
-LAYOUT_VERSION = "layout3"
+LAYOUT_VERSION = "layout4"
 
 
 def default_output(spark: SparkSession, name: str, source: str) -> str:

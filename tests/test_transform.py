@@ -17,6 +17,8 @@ from stagecraft.functions import values as V
 from stagecraft.functions import text as TX
 from stagecraft.functions import geometry as G
 from stagecraft.jobs import pipeline
+from stagecraft.functions import shapes
+from stagecraft.functions.geometry import with_geometry
 from stagecraft.operators.bulk_transform import final_view
 from stagecraft.operators.transform import TransformationError, apply_transformation, rename_simultaneously
 from stagecraft.sinks.tables import read_datasets
@@ -114,10 +116,10 @@ def test_points_need_both_columns_and_crs_only_relabels(spark):
 
 
 def test_sanitize_names_and_identifiers(spark):
-    titles = ["café_layer", "123456", "@123test", "_-_9data", "@@@", "a" * 100, "Zürich - Nord"]
+    titles = ["café_layer", "123456", "@77rivers", "_-_9data", "@@@", "a" * 100, "Zürich - Nord"]
     df = spark.createDataFrame([(t,) for t in titles], "t string")
     out = [r[0] for r in df.select(TX.sanitize_name(F.col("t"))).collect()]
-    assert out == ["cafe_layer", "layer_123456", "layer_123test", "layer_9data", "", "a" * 63, "zurich___nord"]
+    assert out == ["cafe_layer", "layer_123456", "layer_77rivers", "layer_9data", "", "a" * 63, "zurich___nord"]
     names = spark.createDataFrame([(n,) for n in ["ok_name", "", "  ", "Bad", "a" * 64, "ok\n", "9x"]], "n string")
     got = [r[0] for r in names.select(TX.identifier_problem(F.col("n"))).collect()]
     assert got == [None, "empty", "empty", "pattern", "too_long", None, "pattern"]
@@ -148,7 +150,7 @@ def test_bulk_processing_matches_single_dataset_path(spark, tmp_path):
     assert ok and all(status[d]["final_rows"] == status[d]["kept_rows"] for d in ok)
     for d in ok[:8]:
         cfg = read_config(datasets[d])
-        bulk = final_view(final.where(F.col("dataset_id") == d), cfg).drop("row_id", "geom_srid")
+        bulk = final_view(final.where(F.col("dataset_id") == d), cfg).drop("row_id", "geom_srid", "geom")
         single = apply_transformation(staged.where(F.col("dataset_id") == d).select(*OWN_COLUMNS), cfg)
         single = single.drop("geom_srid")
         assert sorted(map(tuple, bulk.collect()), key=repr) == sorted(map(tuple, single.select(*bulk.columns).collect()), key=repr)
@@ -193,7 +195,9 @@ def test_bulk_path_shows_a_column_listed_twice(spark, tmp_path):
     assert [(r["status"], r["final_rows"]) for r in status] == [("ok", 2)]
     final = read_datasets(spark, str(tmp_path / "w" / "final"))
     view = final_view(final, read_config(json.dumps(cfg))).drop("row_id")
-    assert view.columns == ["raw", "amount", "lon", "y_text", "geom_x", "geom_y", "geom_srid"]
+    assert view.columns == ["raw", "amount", "lon", "y_text", "geom_x", "geom_y", "geom", "geom_srid"]
+    assert "geom" not in final_view(final.where("geom IS NULL"), read_config(json.dumps(cfg))).columns
+    view = view.drop("geom")
     single = apply_transformation(staged.select(*OWN_COLUMNS), read_config(json.dumps(cfg)))
     assert sorted(map(tuple, view.collect()), key=repr) == sorted(map(tuple, single.select(*view.columns).collect()), key=repr)
 
@@ -261,7 +265,17 @@ def test_final_geometries_come_from_points_or_text(spark, tmp_path):
                                  ("h", 1, None, None, line), ("bad", 1, "n/a", "1", line)], names=["x_text", "y_text", "geom_text"])
     written, refused = write_geometries(spark, datasets, staged, str(tmp_path))
     none = (None,) * 6
-    assert {tuple(r) for r in written.collect()} == {
+    shapes_of = {(r["dataset_id"], r["line_no"]): r["geom"] and shapes.from_wkb(bytes(r["geom"])) for r in written.collect()}
+    assert shapes_of == {("p", 1): shapes.from_wkt("POINT (2 3)"), ("p", 2): None, ("t", 1): shapes.from_wkt(line), ("t", 2): None, ("h", 1): None}
+    assert {tuple(r) for r in written.drop("geom").collect()} == {
         ("p", 1, 3857, "POINT", 1, 2.0, 3.0, 2.0, 3.0), ("p", 2, 3857, *none), ("t", 1, 4326, "LINESTRING", 2, 0.0, 1.0, 4.0, 3.0),
         ("t", 2, 4326, *none), ("h", 1, 4326, *none)}
     assert [tuple(r) for r in refused.collect()] == [("bad", "coordinates")]
+
+
+def test_members_of_collections_are_checked(spark):
+    texts = {"GEOMETRYCOLLECTION (LINESTRING (1 1))": None, "geometrycollection (POLYGON ((0 0, 0 9, 9 9, 1 0)))": None,
+             "GEOMETRYCOLLECTION (POINT (1 2), GEOMETRYCOLLECTION (LINESTRING (3 4, 5 6)))": ("GEOMETRYCOLLECTION", 3)}
+    df = spark.createDataFrame([(t,) for t in texts], "geom_text string")
+    got = {r["geom_text"]: r["g"] and (r["g"]["geometry_type"], r["g"]["vertex_count"]) for r in with_geometry(df).collect()}
+    assert got == texts
