@@ -14,6 +14,7 @@ from stagecraft.operators.access import (DATA, METADATA, READ, WRITE, access_lev
 from stagecraft.operators.joins import bounded_broadcast
 from stagecraft.operators.ranking import with_global_index
 from stagecraft.session import default_output
+from stagecraft.sinks.platform import change_table, set_columns
 from stagecraft.sinks.versioned import read_current, write_version
 from stagecraft.tables import read_table
 
@@ -457,8 +458,7 @@ def upsert_access_rules(spark: SparkSession, base_dir: str, warehouse: str | Non
 
 def publish_unpublish(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Public flag of each dataset before and after the publish and unpublish
-    requests (a public read rule for everyone), set in the catalog rows and
-    read back."""
+    requests (a public read rule for everyone), also set in the catalog."""
     d = _t(spark, base_dir, "datasets")
     before = (_t(spark, base_dir, "access_rules")
               .where((F.col("rule_type") == DATA) & (F.col("group_or_role") == EVERYONE))
@@ -469,13 +469,9 @@ def publish_unpublish(spark: SparkSession, base_dir: str, warehouse: str | None
     j = d.join(before, "dataset_id", "left").join(last, "dataset_id", "left")
     pb = F.coalesce("public_before", F.lit(False))
     pa = F.when(F.col("_last").isNotNull(), F.col("_last.present")).otherwise(pb)
-    # The catalog rows with their new flag are the catalog's next version.
-    catalog = j.select(*[c for c in d.columns if c != "gs_is_published"], pa.alias("gs_is_published"), pb.alias("public_before"))
-    root = warehouse or default_output(spark, "published_flags", base_dir)
-    write_version(catalog, root)
-    after = F.col("gs_is_published")
-    return read_current(spark, root).select("dataset_id", "public_before", after.alias("public_after"),
-                                            (F.col("public_before") != after).alias("changed"))
+    flags = j.select("dataset_id", pb.alias("public_before"), pa.alias("public_after"), (pb != pa).alias("changed"))
+    change_table(spark, base_dir, "datasets", set_columns(flags.select("dataset_id", F.col("public_after").alias("gs_is_published"))), warehouse)
+    return flags
 
 
 PUBLISH_UNPUBLISH_SQL = """

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.functions import text as tx
@@ -122,6 +122,16 @@ def is_geographic_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     return d.select("dataset_id", xy.alias("xy"), gx.alias("geom_excluded"), geo_flag.alias("is_geographic"))
 
 
+def service_urls(workspace: Column, layer: Column, geographic: Column, public_base: str) -> tuple[Column, Column, Column, Column]:
+    """Qualified name of a layer and its OGC features, WFS and WMS addresses, the last two for geographic layers only."""
+    name = F.concat(workspace, F.lit(":"), layer)
+
+    def service(kind: str) -> Column:
+        return F.when(geographic, F.concat(F.lit(public_base + "/"), workspace, F.lit(f"/{kind}")))
+
+    return name, F.concat(F.lit(public_base + "/ogc/features/v1/collections/"), name, F.lit("?f=json")), service("wfs"), service("wms")
+
+
 def layer_service_urls(spark: SparkSession, base_dir: str, public_base: str = PUBLIC_MAP_SERVER) -> DataFrame:
     """Public service URLs of each published layer; map and feature services
     only for geographic data."""
@@ -130,13 +140,8 @@ def layer_service_urls(spark: SparkSession, base_dir: str, public_base: str = PU
     _, _, geo_flag = _is_geographic(cfg, config_parses(F.col("transformation")))
     w = F.substring_index("data_id", ":", 1)
     t = F.substr(F.col("data_id"), F.instr("data_id", ":") + 1)
-    q = F.concat(w, F.lit(":"), t)
-    return d.select(
-        "dataset_id", q.alias("qualified_name"),
-        F.concat(F.lit(public_base + "/ogc/features/v1/collections/"), q, F.lit("?f=json")).alias("ogcfeatures"),
-        F.when(geo_flag, F.concat(F.lit(public_base + "/"), w, F.lit("/wfs"))).alias("wfs"),
-        F.when(geo_flag, F.concat(F.lit(public_base + "/"), w, F.lit("/wms"))).alias("wms"),
-    )
+    name, ogcfeatures, wfs, wms = service_urls(w, t, geo_flag, public_base)
+    return d.select("dataset_id", name.alias("qualified_name"), ogcfeatures.alias("ogcfeatures"), wfs.alias("wfs"), wms.alias("wms"))
 
 
 def parse_db_source_uri(spark: SparkSession, base_dir: str) -> DataFrame:

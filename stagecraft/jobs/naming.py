@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,8 +13,9 @@ from stagecraft.functions.text import (NAME_BASE_LENGTH, NAME_SUFFIX_COUNT, NAME
                                        sanitize_name)
 from stagecraft.jobs.catalog import SHARED_SCHEMAS
 from stagecraft.jobs.sources_jobs import decoded_csv_files
-from stagecraft.plans.staging import apply_restaging
-from stagecraft.session import default_output
+from stagecraft.sinks.platform import STAGING_STORES, change_table, drop_tables, platform_folder, set_columns
+from stagecraft.sinks.tables import replace_datasets
+from stagecraft.sinks.versioned import read_current, write_version
 from stagecraft.sources.landed import csv_rows
 from stagecraft.tables import read_table
 
@@ -104,12 +104,6 @@ def allocate_table_names(spark: SparkSession, base_dir: str) -> DataFrame:
             .join(named.select("dataset_id", "table_name"), "dataset_id", "left"))
 
 
-def _persist(df: DataFrame, root: str) -> str:
-    path = os.path.join(root, "_runs", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return path
-
-
 def _newest_files(spark, base_dir) -> DataFrame:
     f = read_table(spark, base_dir, "landed_files").where(F.col("http_status") == 200)
     return (f.groupBy("dataset_id").agg(F.max(F.struct("fetched_at", "file_id", "url")).alias("_n"))
@@ -121,8 +115,8 @@ def restage_dataset(spark: SparkSession, base_dir: str, warehouse: str | None =
     """Datasets pointed at their newest landed file as a new source, with a new
     staging table name and their saved transformation cleared.
 
-    The catalog rows are updated (a new catalog version) and each re-staged
-    dataset's staging is replaced by the rows of its new source."""
+    The catalog rows are updated, the previous staging tables dropped, and the
+    rows of the new sources staged."""
     d = read_table(spark, base_dir, "datasets")
     j = d.join(_newest_files(spark, base_dir), "dataset_id")
     j = j.where(F.col("last_retrieval_at").isNull() | (F.col("fetched_at") > F.col("last_retrieval_at")))
@@ -139,14 +133,20 @@ def restage_dataset(spark: SparkSession, base_dir: str, warehouse: str | None =
                         F.lit(None).cast("string").alias("transformation"),
                         F.col("staging_table_name").alias("previous_staging_table_name"),
                         name.alias("staging_table_name"), "file_id")
-    restaged = spark.read.schema(restaged.schema).parquet(_persist(restaged, warehouse or default_output(
-        spark, "restaging", base_dir)))
+    root = platform_folder(spark, base_dir, warehouse)
+    write_version(restaged, os.path.join(root, "restaged"))
+    restaged = read_current(spark, os.path.join(root, "restaged"))
+    change_table(spark, base_dir, "datasets", set_columns(
+        restaged.select("dataset_id", "source_url", "transformation", "staging_table_name")), root)
+    previous = restaged.select(F.lit(STAGING_SCHEMA).alias("schema_name"), F.col("previous_staging_table_name").alias("table_name"))
+    drop_tables(spark, base_dir, previous, restaged, STAGING_STORES, root)
     # The new sources: rows of each re-staged dataset's newest landed file.
     files = decoded_csv_files(spark, base_dir).join(restaged.select("dataset_id", "file_id"),
                                                     ["dataset_id", "file_id"], "left_semi")
-    root = warehouse or default_output(spark, "restaging", base_dir)
-    apply_restaging(spark, d, restaged, csv_rows(files.drop("fetched_at")),
-                    os.path.join(root, "catalog"), os.path.join(root, "staging"))
+    replace_datasets(csv_rows(files.drop("fetched_at")), os.path.join(root, "staging", "landed"), replaced=restaged.select("dataset_id"))
+    fresh = restaged.select(F.lit(STAGING_SCHEMA).alias("schema_name"), F.col("staging_table_name").alias("table_name"),
+                            F.current_timestamp().alias("created_at"))
+    change_table(spark, base_dir, "table_inventory", lambda table: table.unionByName(fresh), root)
     return restaged.drop("file_id")
 
 

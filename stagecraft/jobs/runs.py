@@ -17,7 +17,7 @@ from stagecraft.functions.text import identifier_problem
 from stagecraft.functions.values import iso_text, nan_to_default, to_number
 from stagecraft.jobs.common import LARGEST_STAGED_DATASET_SQL, first_segment, largest_staged_dataset
 from stagecraft.operators.ranking import with_global_index
-from stagecraft.session import default_output
+from stagecraft.sinks.platform import STAGING_STORES, change_table, drop_tables, platform_folder, remove_rows
 from stagecraft.sinks.versioned import read_current, write_version
 from stagecraft.tables import read_table
 
@@ -288,20 +288,28 @@ FROM b GROUP BY dag_run_id
 """
 
 
+def run_dataset_ids(runs: DataFrame) -> DataFrame:
+    """``runs`` once for every dataset id that its ``dag_run_id`` may begin with.
+
+    A run id is the dataset id, perhaps followed by '_' and more; ids may hold
+    '_', so every such prefix is tried.
+    """
+    parts = F.split("dag_run_id", "_")
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "_"))
+    return runs.select("*", F.explode(prefixes).alias("dataset_id"))
+
+
 def clean_failed_imports(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
     """Datasets whose first import failed, removed with their staging table and access rules.
 
-    A dataset that was ever retrieved keeps everything.  The catalog, the rules
-    and the table inventory without the removed rows are written as their next
-    versions; a staging table whose name is not a valid identifier is left, and
-    reported by ``table_dropped``.
+    A dataset that was ever retrieved keeps everything.  The others leave the
+    catalog, the rules, the table inventory and the staging stores; a staging
+    table whose name is not a valid identifier is left, and reported by
+    ``table_dropped``.
     """
     datasets, rules, inventory = (read_table(spark, base_dir, t) for t in ("datasets", "access_rules", "table_inventory"))
-    # A run id is the dataset id, perhaps followed by '_' and more; ids may hold '_', so every such prefix is tried.
-    parts = F.split("dag_run_id", "_")
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "_"))
-    latest = (read_table(spark, base_dir, "dag_runs").where((F.col("dag_id") == "staging_dag") & F.col("dag_run_id").isNotNull())
-              .select(F.explode(prefixes).alias("dataset_id"), F.struct("logical_date", "dag_run_id", "state").alias("run"))
+    latest = (run_dataset_ids(read_table(spark, base_dir, "dag_runs").where("dag_id = 'staging_dag' AND dag_run_id IS NOT NULL")
+                              .select(F.struct("logical_date", "dag_run_id", "state").alias("run"), "dag_run_id"))
               .groupBy("dataset_id").agg(F.max("run").alias("run")).where("run.state = 'failed'").select("dataset_id"))
     held = (inventory.where("schema_name = 'staging'")
             .select(F.col("table_name").alias("staging_table_name"), F.lit(True).alias("_held")).distinct())
@@ -311,13 +319,14 @@ def clean_failed_imports(spark: SparkSession, base_dir: str, warehouse: str | No
               .join(latest, "dataset_id", "left_semi").join(held, "staging_table_name", "left").join(counts, "dataset_id", "left")
               .select("dataset_id", "staging_table_name", F.coalesce(F.col("_held") & valid, F.lit(False)).alias("table_dropped"),
                       F.coalesce("rules_removed", F.lit(0)).cast("long").alias("rules_removed")))
-    root = warehouse or default_output(spark, "failed_imports", base_dir)
-    write_version(failed, os.path.join(root, "removed"))
-    removed = read_current(spark, os.path.join(root, "removed"))
-    dropped = removed.where("table_dropped").select(F.lit("staging").alias("schema_name"), F.col("staging_table_name").alias("table_name"))
-    write_version(inventory.join(dropped, ["schema_name", "table_name"], "left_anti"), os.path.join(root, "table_inventory"))
-    for name, table in (("access_rules", rules), ("datasets", datasets)):
-        write_version(table.join(removed, "dataset_id", "left_anti"), os.path.join(root, name))
+    root = os.path.join(platform_folder(spark, base_dir, warehouse), "failed_imports")
+    write_version(failed, root)
+    removed = read_current(spark, root)
+    dropped = removed.where("table_dropped")
+    drop_tables(spark, base_dir, dropped.select(F.lit("staging").alias("schema_name"), F.col("staging_table_name").alias("table_name")),
+                dropped, STAGING_STORES, warehouse)
+    for name in ("access_rules", "datasets"):
+        change_table(spark, base_dir, name, remove_rows(removed.select("dataset_id")), warehouse)
     return removed
 
 

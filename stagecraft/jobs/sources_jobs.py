@@ -12,6 +12,7 @@ from stagecraft.functions.urls import download_file_name, download_file_type, fe
 from stagecraft.jobs.catalog import staging_source_route
 from stagecraft.plans import staging_runs
 from stagecraft.session import default_output
+from stagecraft.sinks.platform import platform_folder
 from stagecraft.sinks.tables import replace_datasets
 from stagecraft.sources import feature_pages as fp
 from stagecraft.sources.landed import CSV_COLUMNS, body_encoding, csv_rows, decode_body, detect_encoding
@@ -155,7 +156,7 @@ def run_staging(spark: SparkSession, base_dir: str, warehouse: str | None = None
     source tables of databases."""
     tables = {name: read_table(spark, base_dir, name) for name in ("datasets", "source_downloads", "feature_pages", "staged_rows")}
     return staging_runs.run_staging(spark, tables["datasets"], staging_source_route(spark, base_dir), tables["source_downloads"],
-                                    tables["feature_pages"], tables["staged_rows"], warehouse or default_output(spark, "staging_runs", base_dir))
+                                    tables["feature_pages"], tables["staged_rows"], platform_folder(spark, base_dir, warehouse))
 
 
 WFS_PAGE_PLAN_SQL = """

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stagecraft.functions.schedule import PRESET_CRONS, last_fire, utc_literal
 from stagecraft.plans.process import refresh_datasets
 from stagecraft.sinks.tables import replace_datasets
-from stagecraft.sinks.versioned import write_version
 
 DB_URI_PATTERN = r"(?s)^db://([^/]+)/([^/]+)/(.+)\z"
 SOURCE_KEY = ["db_key", "source_schema", "source_table"]
@@ -60,27 +59,3 @@ def scheduled_refresh(spark: SparkSession, datasets: DataFrame, fresh_rows: Data
     due = due_at(datasets, at)
     fresh = fresh_rows.join(due.select("dataset_id"), "dataset_id", "left_semi")
     return refresh_datasets(spark, due, fresh, warehouse)
-
-
-def apply_restaging(spark: SparkSession, datasets: DataFrame, restaged: DataFrame, new_rows: DataFrame,
-                    catalog_root: str, staging_dir: str) -> None:
-    """Carry out re-staging: the catalog rows of ``restaged`` datasets get
-    their new source, new staging name and a cleared configuration (a new
-    catalog version); their staging is replaced whole by ``new_rows``, which
-    drops the previous content."""
-    changes = restaged.select("dataset_id", F.col("source_url").alias("_url"),
-                              F.col("staging_table_name").alias("_staging"), F.lit(True).alias("_restaged"))
-    j = datasets.join(changes, "dataset_id", "left")
-    hit = F.coalesce(F.col("_restaged"), F.lit(False))
-    cols = []
-    for c in datasets.columns:
-        if c == "source_url":
-            cols.append(F.when(hit, F.col("_url")).otherwise(F.col(c)).alias(c))
-        elif c == "staging_table_name":
-            cols.append(F.when(hit, F.col("_staging")).otherwise(F.col(c)).alias(c))
-        elif c == "transformation":
-            cols.append(F.when(hit, F.lit(None).cast("string")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    write_version(j.select(*cols), catalog_root)
-    replace_datasets(new_rows, staging_dir, replaced=restaged.select("dataset_id"))

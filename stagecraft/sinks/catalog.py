@@ -13,9 +13,14 @@ SHARED_SCHEMAS = ("staging", "data")
 WRITE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 
 
+def _quoted(*names: str) -> str:
+    """A name for SQL text, whatever characters it holds."""
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
 def ensure_schema(spark: SparkSession, schema: str) -> None:
     """Create the schema when it does not exist."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(schema)}")
 
 
 def schema_exists(spark: SparkSession, schema: str) -> bool:
@@ -23,7 +28,7 @@ def schema_exists(spark: SparkSession, schema: str) -> bool:
 
 
 def table_exists(spark: SparkSession, schema: str, table: str) -> bool:
-    return spark.catalog.tableExists(f"`{schema}`.`{table}`")
+    return spark.catalog.tableExists(_quoted(schema, table))
 
 
 def drop_schema_if_empty(spark: SparkSession, schema: str) -> bool:
@@ -35,12 +40,12 @@ def drop_schema_if_empty(spark: SparkSession, schema: str) -> bool:
         return False
     if spark.catalog.listTables(schema):
         return False
-    spark.sql(f"DROP DATABASE IF EXISTS `{schema}` RESTRICT")
+    spark.sql(f"DROP DATABASE IF EXISTS {_quoted(schema)} RESTRICT")
     return True
 
 
 def drop_table(spark: SparkSession, schema: str, table: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{table}`")
+    spark.sql(f"DROP TABLE IF EXISTS {_quoted(schema, table)}")
 
 
 def write_table(df: DataFrame, schema: str, table: str, if_exists: str = "fail") -> int:
@@ -55,6 +60,6 @@ def write_table(df: DataFrame, schema: str, table: str, if_exists: str = "fail")
         raise ValueError("no rows to write")
     spark = df.sparkSession
     ensure_schema(spark, schema)
-    name = f"`{schema}`.`{table}`"
+    name = _quoted(schema, table)
     df.write.mode(WRITE_MODES[if_exists]).format("parquet").saveAsTable(name)
     return spark.table(name).count()

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,18 +43,31 @@ def replace_datasets(df: DataFrame, path: str, replaced: DataFrame | None = None
     rows.sortWithinPartitions(KEY).write.parquet(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
     changed = (written if replaced is None else replaced).select(KEY).distinct()
-    own = changed.withColumn(WRITE, F.lit(write_id))
-    changed = changed.withColumnRenamed(KEY, "_changed")
+    _commit(spark, path, changed, write_id)
+    return written
+
+
+def _commit(spark: SparkSession, path: str, changed: DataFrame, write_id: str | None) -> None:
+    """Name ``write_id`` as the holder of the ``changed`` datasets, or none.
+
+    Another writer may commit in between; its datasets are then merged in.
+    """
     listing = os.path.join(path, "current")
+    gone = changed.withColumnRenamed(KEY, "_changed")
     committed = None
-    while committed is None:  # another writer may commit in between; its datasets are then merged in
+    while committed is None:
         number = newest_complete(spark, listing) or 0
-        current = own
+        parts = [changed.withColumn(WRITE, F.lit(write_id))] if write_id else []
         if number:
             before = spark.read.parquet(os.path.join(listing, f"{PREFIX}{number}"))
-            current = own.unionByName(before.join(changed, F.col(KEY).eqNullSafe(F.col("_changed")), "left_anti"))
-        committed = write_version(current, listing, after=number)
-    return written
+            parts.append(before.join(gone, F.col(KEY).eqNullSafe(F.col("_changed")), "left_anti"))
+        committed = write_version(reduce(DataFrame.unionByName, parts), listing, after=number)
+
+
+def drop_datasets(spark: SparkSession, path: str, dropped: DataFrame) -> None:
+    """Remove whole datasets (``dataset_id``) from a store, if there is one."""
+    if current_version(spark, os.path.join(path, "current")):
+        _commit(spark, path, dropped.select(KEY).distinct(), None)
 
 
 def read_datasets(spark: SparkSession, path: str, schema=None) -> DataFrame:
