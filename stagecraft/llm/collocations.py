@@ -1,29 +1,30 @@
 """Phrases whose words occur together far more often than apart, mined with joins of occurrence relations.
 
 Texts are cut into pieces at punctuation and line ends.  An occurrence
-relation says which frequent phrase of k words stands where: ``text_no``,
-``position``, ``phrase_id``, sorted and stored.  Where two of them stand one
-position apart, a merge join makes a phrase of k + 1 words.  These are grouped
-and counted, and only occurrences of frequent groups are joined again.  The
-end of a piece takes up a position, so no phrase reaches over it.
-
-Words and pairs are counted while the texts are read; a first relation of all
-words would be many times larger than the texts.  There, a bitmap of fixed
-size stands in for the join with the frequent words or pairs.  It lets a few
-others through, which the exact join that follows removes.
+relation says which frequent phrase of k words stands at which place; the end
+of a piece takes up a place, so no phrase reaches over it.  The relation is
+stored sorted by place, the places of some megabytes of text in one row.  A
+merge join finds where two phrases stand one place apart, which makes a phrase
+of k + 1 words.  These are grouped and counted, and only frequent groups go
+into the next relation.  Places never leave the row they are in: only counts
+are shuffled.
+
+Which phrases are frequent is known to all tasks by a bitmap of fixed size.  It
+lets a few others into a relation; exact counts then leave them out.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagecraft.llm.texts import map_text_groups, map_texts, stored
+from stagecraft.llm.texts import map_text_groups, stored
 
 MIN_COUNT = 100
 MAX_WORDS = 5
@@ -101,32 +102,66 @@ def count_pairs(docs: DataFrame, frequent: Bitmap) -> DataFrame:
     return _summed(map_text_groups(docs, [F.col("lang")], count, "lang string, phrase binary, n long", _COUNTED))
 
 
-def pair_occurrences(docs: DataFrame, frequent: Bitmap, pairs: Bitmap) -> DataFrame:
-    """``lang``, ``text_no``, ``position``, ``phrase``: where the pairs of ``pairs`` stand, and a few others."""
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, pairs))
-
-    def find(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
-        by_lang: dict[str, list[int]] = {}
-        for i, lang in enumerate(rows.column(1).to_pylist()):
-            by_lang.setdefault(lang, []).append(i)
-        words, held = shared.value
-        numbers = rows.column(0).to_numpy()
-        out = []
-        for lang, own in by_lang.items():
-            cut = [words_and_ends([texts[i]]) + [_END] for i in own]
-            starts = np.cumsum([0, *map(len, cut)])
-            at, pair, phrases = _pairs([word for text in cut for word in text], lang, words)
-            good = held.holds(lang, phrases)[pair] if len(phrases) else np.zeros(0, bool)
-            at, pair = at[good], pair[good]
-            text = np.searchsorted(starts, at, side="right") - 1
-            out.append(pa.table({"lang": pa.repeat(lang, len(at)), "text_no": numbers[own][text], "position": at - starts[text],
-                                 "phrase": pa.array(phrases, pa.binary()).take(pa.array(pair))}))
-        table = pa.concat_tables(out)
-        return {name: table.column(name).combine_chunks() for name in table.column_names}
-
-    return map_texts(docs, [F.monotonically_increasing_id().alias("text_no"), F.col("lang")], find,
-                     "lang string, text_no long, position long, phrase binary",
-                     pa.schema([("lang", pa.string()), ("text_no", pa.int64()), ("position", pa.int64()), ("phrase", pa.binary())]))
+_RELATION = "lang string, phrases binary, places binary, ids binary"
+_RELATION_ARROW = pa.schema([("lang", pa.string()), ("phrases", pa.binary()), ("places", pa.binary()), ("ids", pa.binary())])
+
+Occurrences = tuple[np.ndarray, np.ndarray, list[bytes]]
+
+
+def _frequent(found: Occurrences, lang: str, bitmap: Bitmap) -> dict:
+    """A relation's columns with the frequent ones of the places, phrase ids and phrases in ``found``."""
+    places, ids, phrases = found
+    held = bitmap.holds(lang, phrases)
+    number = np.cumsum(held) - 1
+    good = held[ids] if len(ids) else np.zeros(0, bool)
+    return {"phrases": [b"\n".join(p for p, h in zip(phrases, held.tolist()) if h)], "places": [places[good].astype(np.int32).tobytes()],
+            "ids": [number[ids[good]].astype(np.int32).tobytes()]}
+
+
+def _joined(places: bytes, ids: bytes, phrases: bytes) -> Occurrences:
+    """Merge join of a relation with itself, one place on."""
+    at, held = np.frombuffer(places, np.int32), np.frombuffer(ids, np.int32).astype(np.int64)
+    texts = phrases.split(b"\n")
+    here = np.flatnonzero(at[1:] == at[:-1] + 1)
+    distinct, pair = np.unique(held[here] * len(texts) + held[here + 1], return_inverse=True)
+    longer = [texts[a] + b" " + texts[b].rsplit(b" ", 1)[1] for a, b in zip((distinct // len(texts)).tolist(), (distinct % len(texts)).tolist())]
+    return at[here], pair, longer
+
+
+def pair_relation(docs: DataFrame, words: Bitmap, pairs: Bitmap) -> DataFrame:
+    """The occurrence relation of frequent pairs."""
+    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
+
+    def find(key: tuple, texts: list[bytes]) -> dict:
+        words, pairs = shared.value
+        return _frequent(_pairs(words_and_ends(texts), key[0], words), key[0], pairs)
+
+    return map_text_groups(docs, [F.col("lang")], find, _RELATION, _RELATION_ARROW)
+
+
+def count_longer(relation: DataFrame) -> DataFrame:
+    """``lang``, ``phrase``, ``n`` of the phrases that are one word longer than those of ``relation``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                _, ids, phrases = _joined(row["places"], row["ids"], row["phrases"])
+                yield pa.RecordBatch.from_pydict({"lang": pa.repeat(row["lang"], len(phrases)), "phrase": phrases,
+                                                  "n": np.bincount(ids, minlength=len(phrases))}, schema=_COUNTED)
+
+    return _summed(relation.mapInArrow(count, "lang string, phrase binary, n long"))
+
+
+def longer_relation(relation: DataFrame, frequent: Bitmap) -> DataFrame:
+    """The occurrence relation of frequent phrases that are one word longer."""
+    shared = relation.sparkSession.sparkContext.broadcast(frequent)
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = _joined(row["places"], row["ids"], row["phrases"])
+                yield pa.RecordBatch.from_pydict({"lang": [row["lang"]], **_frequent(found, row["lang"], shared.value)}, schema=_RELATION_ARROW)
+
+    return relation.mapInArrow(extend, _RELATION)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> tuple[DataFrame, DataFrame]:
@@ -135,31 +170,22 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     The phrases are ``lang``, ``phrase``, ``n_words``, ``n``, and ``head`` and
     ``tail``, the phrase without its last and without its first word.
     """
+    def level(counted: DataFrame, n_words: int) -> DataFrame:
+        head, tail = (F.substring_index("phrase", " ", n) if n_words > 1 else F.lit(None).cast("string") for n in (n_words - 1, 1 - n_words))
+        return counted.where(F.col("n") >= min_count).select("lang", "phrase", F.lit(n_words).alias("n_words"), "n", head.alias("head"), tail.alias("tail"))
+
     words = stored(count_words(docs))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    none = F.lit(None).cast("string")
-    found = words.where(F.col("n") >= min_count).select("lang", "phrase", F.lit(1).alias("n_words"), "n", none.alias("head"), none.alias("tail"))
+    found = level(words, 1)
     in_words = Bitmap.of(found)
-    head, tail = F.substring_index("phrase", " ", 1), F.substring_index("phrase", " ", -1)
-    level = stored(count_pairs(docs, in_words).where(F.col("n") >= min_count)
-                   .select(F.monotonically_increasing_id().alias("phrase_id"), "lang", "phrase", F.lit(2).alias("n_words"), "n",
-                           head.alias("head"), tail.alias("tail")))
-    found = found.unionByName(level.drop("phrase_id"))
-    places = (pair_occurrences(docs, in_words, Bitmap.of(level)).withColumn("phrase", F.col("phrase").cast("string"))
-              .join(level.select("lang", "phrase", "phrase_id"), ["lang", "phrase"]))
+    longest = stored(level(count_pairs(docs, in_words), 2))
+    relation = None
     for n_words in range(3, max_words + 1):
-        places = stored(places.select("text_no", "position", "phrase_id").sortWithinPartitions("text_no", "position"))
-        following = places.select("text_no", (F.col("position") - 1).alias("position"), F.col("phrase_id").alias("last"))
-        joined = stored(places.withColumnRenamed("phrase_id", "first").join(following.hint("merge"), ["text_no", "position"]))
-        groups = joined.groupBy("first", "last").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
-        first = level.select(F.col("phrase_id").alias("first"), "lang", F.col("phrase").alias("head"))
-        last = level.select(F.col("phrase_id").alias("last"), F.col("phrase").alias("tail"))
-        level = stored(groups.join(first, "first").join(last, "last").select(
-            F.monotonically_increasing_id().alias("phrase_id"), "first", "last", "lang",
-            F.concat_ws(" ", "head", F.substring_index("tail", " ", -1)).alias("phrase"), F.lit(n_words).alias("n_words"), "n", "head", "tail"))
-        found = found.unionByName(level.drop("phrase_id", "first", "last"))
-        places = joined.join(level.select("first", "last", "phrase_id"), ["first", "last"])
-    return found, totals
+        found = found.unionByName(longest)
+        frequent = Bitmap.of(longest)
+        relation = stored(longer_relation(relation, frequent) if relation is not None else pair_relation(docs, in_words, frequent))
+        longest = stored(level(count_longer(relation), n_words))
+    return found.unionByName(longest), totals
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP_PHRASES) -> DataFrame:
