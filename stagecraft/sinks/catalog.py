@@ -24,7 +24,7 @@ def ensure_schema(spark: SparkSession, schema: str) -> None:
 
 
 def schema_exists(spark: SparkSession, schema: str) -> bool:
-    return spark.catalog.databaseExists(schema)
+    return schema.lower() in (d.name.lower() for d in spark.catalog.listDatabases())
 
 
 def table_exists(spark: SparkSession, schema: str, table: str) -> bool:
@@ -38,7 +38,7 @@ def drop_schema_if_empty(spark: SparkSession, schema: str) -> bool:
     """
     if schema in SHARED_SCHEMAS or not schema_exists(spark, schema):
         return False
-    if spark.catalog.listTables(schema):
+    if spark.catalog.listTables(_quoted(schema)):
         return False
     spark.sql(f"DROP DATABASE IF EXISTS {_quoted(schema)} RESTRICT")
     return True

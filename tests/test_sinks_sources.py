@@ -32,6 +32,7 @@ def test_write_table_modes_and_schema_cleanup(spark):
     spark.sql("DROP TABLE org_test.t1")
     assert drop_schema_if_empty(spark, "org_test")
     assert not drop_schema_if_empty(spark, "staging")
+    assert not drop_schema_if_empty(spark, "mairie de `x`")
 
 
 def test_read_csv_keeps_text_and_encoding(spark, tmp_path):
