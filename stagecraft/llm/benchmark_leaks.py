@@ -63,12 +63,12 @@ class ItemIndex:
     questions: list[set]
     answers: list[set]
     longest: int
-    starts: np.ndarray      # postings of term t: starts[t] to starts[t + 1]
-    items: np.ndarray
+    items: np.ndarray       # postings by term, then item
     weights: np.ndarray
-    block_starts: np.ndarray  # likewise, one entry for each block of items
+    block_starts: np.ndarray  # term t's entries, one for each block of items that has it: block_starts[t] to block_starts[t + 1]
     blocks: np.ndarray
     block_most: np.ndarray
+    block_postings: np.ndarray  # where each of these entries' postings start, and the last ones end
     most: np.ndarray        # a term's largest weight anywhere
 
     @classmethod
@@ -97,7 +97,8 @@ class ItemIndex:
         most = np.maximum.reduceat(weight, starts[:-1]) if len(words) else weight
         longest = max((len(q) + len(a) for q, a in texts), default=1)
         return cls([i[0] for i in items], words, [shingles(q) for q, _ in texts], [shingles(a) for _, a in texts],
-                   max(longest, SHINGLE), starts, item, weight, block_starts, pairs % n_blocks, block_most, most)
+                   max(longest, SHINGLE), item, weight, block_starts, pairs % n_blocks, block_most,
+                   np.append(first, len(item)), most)
 
     def search(self, texts: list[bytes], min_score: float) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question overlap, answer overlap) of every verified item of every text."""
@@ -124,12 +125,12 @@ class ItemIndex:
             return
         n_blocks = len(self.ids) // ITEMS_PER_BLOCK + 1
         rows, entries = _spread(self.block_starts, term)
-        groups, where = np.unique(passage[rows] * n_blocks + self.blocks[entries], return_inverse=True)
-        groups = groups[np.bincount(where, self.block_most[entries]) >= min_score - 1e-9]
-        rows, entries = _spread(self.starts, term)
-        n = len(self.ids)
-        inside = np.isin(passage[rows] * n_blocks + self.items[entries] // ITEMS_PER_BLOCK, groups)
-        rows, entries = rows[inside], entries[inside]
+        _, where = np.unique(passage[rows] * n_blocks + self.blocks[entries], return_inverse=True)
+        open_blocks = (np.bincount(where, self.block_most[entries]) >= min_score - 1e-9)[where]
+        rows, entries = rows[open_blocks], entries[open_blocks]
+        # Only postings of blocks that can reach the threshold are read.
+        places, entries = _spread(self.block_postings, entries)
+        rows, n = rows[places], len(self.ids)
         hits, where = np.unique(passage[rows] * n + self.items[entries], return_inverse=True)
         scores = np.bincount(where, self.weights[entries], minlength=len(hits))
         best: dict[tuple[int, int], tuple[float, float, float]] = {}

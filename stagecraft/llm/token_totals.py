@@ -1,10 +1,11 @@
 """Token counts by source, language and tokenizer version, kept up to date by signed changes.
 
 Every change to the corpus is a batch of signed counts: an inserted document
-adds, a deleted one subtracts, a recounted one does both.  Totals are sums over
-the committed batches.  A batch is committed under its id by one complete
-write; committing the id again changes nothing, so a job may be repeated after
-any failure.
+adds, a deleted one subtracts, a recounted one does both.  The totals are a
+stored table; a batch is added to it by the next version of the table, which
+also lists the batch.  Committing a batch again therefore changes nothing, a
+job may be repeated after any failure, and reading the totals costs the same
+however many batches came before.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import uuid
 
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecraft.llm.texts import map_texts
+from stagecraft.llm.texts import kept, map_texts
+from stagecraft.sinks.versioned import PREFIX, newest_complete, write_version
 
 KEYS = ["source", "lang", "tokenizer"]
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -69,31 +70,39 @@ def changes(inserted: DataFrame | None = None, deleted: DataFrame | None = None)
 
 
 class TokenTotals:
-    """Totals stored under ``folder``: one subfolder for each batch, in it one for each attempt to write it."""
+    """Totals stored under ``folder``: a row for each group, and one for each committed batch."""
+
+    SCHEMA = ", ".join([*(f"{k} string" for k in KEYS), "n_docs long", "n_tokens long", "batch string"])
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def _complete(self) -> dict[str, str]:
-        """The first complete attempt of every batch."""
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/*/*/_SUCCESS")
-        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        attempts = sorted(str(f.getPath().getParent()) for f in found)
-        return {os.path.basename(os.path.dirname(a)): a for a in reversed(attempts)}
+    def _read(self, number: int) -> DataFrame:
+        read = self.spark.read.schema(self.SCHEMA)
+        return read.parquet(f"{self.folder}/{PREFIX}{number}") if number else self.spark.createDataFrame([], self.SCHEMA)
 
     def commit(self, batch: str, changed: DataFrame) -> bool:
-        """Store the changes of ``batch``; False, and nothing is computed, if they are already there."""
-        name = hashlib.sha256(batch.encode()).hexdigest()[:32]
-        if name in self._complete():
-            return False
-        changed.write.parquet(f"{self.folder}/{name}/{uuid.uuid4().hex}")
-        return True
+        """Add the changes of ``batch``; False, and nothing is computed, if the totals already hold them.
+
+        A batch that another writer committed in between is kept: the changes are added to the newer totals.
+        """
+        counted = None
+        while True:
+            number = newest_complete(self.spark, self.folder) or 0
+            before = self._read(number)
+            if not before.where(F.col("batch") == batch).isEmpty():
+                return False
+            if counted is None:
+                counted = kept(changed.select(*KEYS, "n_docs", "n_tokens"))
+            totals = (before.where("batch IS NULL").drop("batch").unionByName(counted)
+                      .groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+                      .where("n_docs <> 0 OR n_tokens <> 0").withColumn("batch", F.lit(None).cast("string")))
+            mark = self.spark.range(1).select(*(F.lit(None).cast("string").alias(k) for k in KEYS),
+                                              *(F.lit(None).cast("long").alias(c) for c in ("n_docs", "n_tokens")), F.lit(batch).alias("batch"))
+            listed = before.where("batch IS NOT NULL").unionByName(mark)
+            if write_version(totals.unionByName(listed), self.folder, after=number):
+                return True
 
     def totals(self) -> DataFrame:
         """``source``, ``lang``, ``tokenizer``, ``n_docs``, ``n_tokens`` of what is left of the corpus."""
-        schema = ", ".join([*(f"{k} string" for k in KEYS), "n_docs long", "n_tokens long"])
-        batches = list(self._complete().values())
-        stored = self.spark.read.schema(schema).parquet(*batches) if batches else self.spark.createDataFrame([], schema)
-        summed = stored.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
-        return summed.where("n_docs <> 0 OR n_tokens <> 0")
+        return self._read(newest_complete(self.spark, self.folder) or 0).where("batch IS NULL").drop("batch")

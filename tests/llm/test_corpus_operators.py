@@ -6,12 +6,15 @@ an id, and extra columns with names that the operators use themselves.
 
 from __future__ import annotations
 
+import base64
+import os
 import random
 import re
 import time
 from collections import Counter, defaultdict
 
 import pytest
+import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
@@ -252,6 +255,40 @@ def test_leaks_need_question_and_answer(spark):
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_index_finds_what_reading_every_posting_finds():
+    draw = random.Random(12)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [(i, " ".join(draw.choices(vocabulary, k=draw.randint(5, 14))) + ".", " ".join(draw.choices(vocabulary, k=3))) for i in range(150)]
+    held = Counter(w for item in items for w in set(benchmark_leaks.normal_words(" ".join(item[1:]).encode())))
+    index = benchmark_leaks.ItemIndex.build(items, held, len(items), 12.0)
+    texts = []
+    for _ in range(80):
+        parts = draw.choices(vocabulary, k=draw.randint(0, 60))
+        for item in draw.sample(items, draw.randint(0, 2)):
+            parts.insert(draw.randint(0, len(parts)), " ".join(item[1:]))
+        texts.append(" ".join(parts).encode())
+    weights = {(int(t), int(i)): w for t in range(len(index.words)) for i, w in zip(*postings_of(index, t))}
+    expected = set()
+    for number, text in enumerate(texts):
+        words = benchmark_leaks.normal_words(text)
+        for start in range(-index.longest, len(words), index.longest):
+            codes = [index.words.get(w, -1) for w in words[max(0, start):start + 2 * index.longest]]
+            there = benchmark_leaks.shingles_of_all(codes, index.short_lengths())
+            for i in range(len(items)):
+                score = sum(weights.get((t, i), 0.0) for t in set(codes))
+                shares = [len(part & there) / len(part) for part in (index.questions[i], index.answers[i])]
+                if score >= 0.6 - 1e-9 and min(shares) >= 0.8:
+                    expected.add((number, i))
+    assert {found[:2] for found in index.search(texts, 0.6)} == expected and len(expected) > 60
+
+
+def postings_of(index, term):
+    """Items and weights of a term, from all its blocks."""
+    first, last = index.block_starts[term], index.block_starts[term + 1]
+    span = slice(index.block_postings[first], index.block_postings[last])
+    return index.items[span], index.weights[span]
+
+
 def test_disguised_identifiers_map_to_their_source():
     # Addresses and numbers are made up for the test.
     cases = {
@@ -354,6 +391,23 @@ def test_token_totals_follow_signed_batches(spark, tmp_path):
     revised = spark.createDataFrame([("a", "x", "t1", 6)], schema)
     assert totals.commit("second", token_totals.changes(revised, first.where("n_tokens IN (5, 7)")))
     assert [tuple(r) for r in totals.totals().collect()] == [("a", "x", "t1", 2, 16)]
+    assert not totals.commit("first", token_totals.changes(inserted=revised))  # also once later batches came
+    assert totals.commit("third", token_totals.changes(inserted=first.limit(0)))
+    assert [tuple(r) for r in totals.totals().collect()] == [("a", "x", "t1", 2, 16)]
+
+
+def test_token_counts_match_the_tokenizer(spark):
+    ranks = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
+    if not os.path.exists(ranks):
+        pytest.skip("no vocabulary file")
+    texts = ["One two, three's 42!", "", None, "é\u2009ß \n\n x", "word " * 30000, "One two, three's 42!"]
+    docs = spark.createDataFrame([(i, t, "en", None, 5) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_tokens long")
+    with open(ranks, "rb") as f:
+        pairs = {base64.b64decode(line.split()[0]): int(line.split()[1]) for line in f if line.strip()}
+    plain = tiktoken.Encoding("plain", pat_str=token_totals.SPLIT, mergeable_ranks=pairs, special_tokens={})
+    counted = {r["doc_id"]: r["n_tokens"] for r in token_totals.count_tokens(docs, ranks).collect()}
+    assert counted == {i: len(plain.encode_ordinary(t or "")) for i, t in enumerate(texts)}
+    assert token_totals.count_tokens(docs.limit(0), ranks).count() == 0
 
 
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
