@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagecraft.functions.text import ilike_unescaped, role_name
@@ -91,8 +91,8 @@ def access_audit(spark: SparkSession, base_dir: str, required: str = WRITE) -> D
     req = _t(spark, base_dir, "rule_requests").select("request_id", "dataset_id", "requested_by").dropDuplicates()
     people = _t(spark, base_dir, "people").select(
         F.col("username").alias("requested_by"),
-        F.array_contains("roles", SUPERUSER_ROLE).alias("_admin"))
-    ds = _t(spark, base_dir, "datasets").select("dataset_id", "owner")
+        F.coalesce(F.array_contains("roles", SUPERUSER_ROLE), F.lit(False)).alias("_admin"))
+    ds = _t(spark, base_dir, "datasets").select("dataset_id", "owner", F.lit(True).alias("_listed"))
     rules = (_t(spark, base_dir, "access_rules").where(F.col("rule_type") == METADATA)
              .select("dataset_id", F.col("group_or_role").alias("group_name"), "rule_value"))
     # Each request fans out only to its requester's own groups, then meets the
@@ -103,7 +103,7 @@ def access_audit(spark: SparkSession, base_dir: str, required: str = WRITE) -> D
     j = (req.join(people, "requested_by", "left")
          .join(ds, "dataset_id", "left")
          .join(summary, "request_id", "left"))
-    known = F.col("_admin").isNotNull() & F.col("owner").isNotNull()
+    known = F.col("_admin").isNotNull() & F.col("_listed").isNotNull()
     level = F.when(known, level_expr(F.col("_admin"), F.col("owner") == F.col("requested_by"),
                                      F.col("_has_write"), F.col("_has_rule")))
     allowed = F.coalesce(rank_expr(level) >= F.lit({"ADMIN": 4, "OWNER": 3, "WRITE": 2, "READ": 1}[required]),
@@ -174,11 +174,30 @@ e AS (SELECT d.*, CASE WHEN d.source_import_type IN ('empty','prefilled') THEN '
 EXISTING_DATASETS_FILTER_SQL = f"WITH {_EXISTS_CTE} SELECT dataset_id, reason FROM e WHERE reason IS NOT NULL"
 
 
+def _sort_key(datasets: DataFrame) -> DataFrame:
+    return datasets.select(F.unix_micros("created_at").alias("created"), "dataset_id")
+
+
+def _comes_before(row: Row, itself: bool = False) -> Column:
+    """Datasets listed before the one with this sort key: newer ones, then smaller ids, undated ones last."""
+    created = F.unix_micros("created_at")
+    smaller = F.col("dataset_id") <= row["dataset_id"] if itself else F.col("dataset_id") < row["dataset_id"]
+    newer = created.isNotNull() if row["created"] is None else F.coalesce(created > row["created"], F.lit(False))
+    return newer | (created.eqNullSafe(F.lit(row["created"])) & smaller)
+
+
 def catalog_page(spark: SparkSession, base_dir: str, offset: int = 0) -> DataFrame:
     """One page of 100 existing datasets, newest first, with the raw offset at
     which the next page starts."""
+    order = [F.col("created_at").desc(), F.col("dataset_id").asc()]
     e = _existence(spark, base_dir).select("dataset_id", "created_at", "reason")
-    indexed = with_global_index(e, [F.col("created_at").desc(), F.col("dataset_id").asc()], "raw_index")
+    existing = e.where(F.col("reason").isNotNull())
+    if offset:
+        first = _sort_key(e.orderBy(*order).offset(offset).limit(1)).first()
+        existing = existing.where(~_comes_before(first) if first else F.lit(False))
+    # Only datasets up to the end of the page are sorted and numbered, not the whole catalog.
+    after = _sort_key(existing.orderBy(*order).offset(PAGE_SIZE).limit(1)).first()
+    indexed = with_global_index(e.where(_comes_before(after, itself=True)) if after else e, order, "raw_index")
     # Top-(page+1) of the existing rows from the offset: a bounded top-k.
     head = (indexed.where(F.col("reason").isNotNull() & (F.col("raw_index") >= offset))
             .orderBy("raw_index").limit(PAGE_SIZE + 1))

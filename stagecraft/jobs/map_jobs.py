@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.functions import shapes
+from stagecraft.jobs.staged_values import reproject_to_wgs84
+from stagecraft.operators.areas import count_points
 from stagecraft.session import default_output
 from stagecraft.sinks.versioned import read_current, write_version
 from stagecraft.sources.geopackage_file import read_blob
@@ -66,3 +68,18 @@ def map_features(spark: SparkSession, base_dir: str, warehouse: str | None = Non
     if number:
         logging.getLogger(__name__).warning("%d features are in no known projection and keep their coordinates", number)
     return features
+
+
+def points_per_area(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """For every polygon on the map, how many staged points lie in it and from how many datasets.
+
+    Areas and points are those with known longitude and latitude.  An area
+    without points is listed with zeros.
+    """
+    areas = (map_features(spark, base_dir, warehouse).where("reprojected AND geometry_type IN ('POLYGON', 'MULTIPOLYGON')")
+             .withColumn("shape", F.xxhash64("geometry")))
+    key = ["feature_id", "layer", "shape"]
+    counted = count_points(areas, reproject_to_wgs84(spark, base_dir).where("reprojected"), key)
+    none = F.lit(0).cast("long")
+    return (areas.select(*key).join(counted, key, "left")
+            .select("feature_id", "layer", F.coalesce("points", none).alias("points"), F.coalesce("datasets", none).alias("datasets")))

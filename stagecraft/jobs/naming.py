@@ -13,6 +13,7 @@ from stagecraft.functions.text import (NAME_BASE_LENGTH, NAME_SUFFIX_COUNT, NAME
                                        sanitize_name)
 from stagecraft.jobs.catalog import SHARED_SCHEMAS
 from stagecraft.jobs.sources_jobs import decoded_csv_files
+from stagecraft.sinks.catalog import drop_schema_if_empty
 from stagecraft.sinks.platform import STAGING_STORES, change_table, drop_tables, platform_folder, set_columns
 from stagecraft.sinks.tables import replace_datasets
 from stagecraft.sinks.versioned import read_current, write_version
@@ -124,11 +125,16 @@ def restage_dataset(spark: SparkSession, base_dir: str, warehouse: str | None =
     fresh = F.concat(F.lit(STAGING_PREFIX), F.regexp_replace(F.lower("dataset_id"), "[^0-9a-z]", ""),
                      F.lit("_f"), F.col("file_id").cast("string"))
     j = j.withColumn("_name", fresh)
-    existing = (read_table(spark, base_dir, "table_inventory").where(F.col("schema_name") == STAGING_SCHEMA)
-                .select(F.col("table_name").alias("_name"), F.lit(True).alias("_clash")).distinct())
-    j = j.join(existing, "_name", "left")
-    clash = F.coalesce("_clash", F.lit(False)) | (F.col("_name") == F.col("staging_table_name"))
-    name = F.when(clash, F.concat(F.col("_name"), F.lit("_r"))).otherwise(F.col("_name"))
+    # Taken names by their part before '_r', '_r2', '_r3' ...; the next free number follows the largest.
+    taken = (read_table(spark, base_dir, "table_inventory").where(F.col("schema_name") == STAGING_SCHEMA).select("table_name")
+             .union(d.where("staging_table_name IS NOT NULL").select("staging_table_name")))
+    again = F.regexp_extract("table_name", "_r([0-9]{0,9})$", 1)
+    number = (F.when(~F.col("table_name").rlike("_r[0-9]{0,9}$"), 0).when(again == "", 1).otherwise(again.try_cast("int")))
+    taken = (taken.groupBy(F.regexp_replace("table_name", "_r[0-9]{0,9}$", "").alias("_name"))
+             .agg((F.max(number) + 1).alias("_next")))
+    j = j.join(taken, "_name", "left")
+    name = (F.when(F.col("_next").isNull(), F.col("_name")).when(F.col("_next") == 1, F.concat("_name", F.lit("_r")))
+            .otherwise(F.concat("_name", F.lit("_r"), F.col("_next").cast("string"))))
     restaged = j.select("dataset_id", F.col("url").alias("source_url"),
                         F.lit(None).cast("string").alias("transformation"),
                         F.col("staging_table_name").alias("previous_staging_table_name"),
@@ -151,11 +157,12 @@ def restage_dataset(spark: SparkSession, base_dir: str, warehouse: str | None =
 
 
 def drop_empty_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Organisation schemas that hold no table any more and may be dropped.
+    """Drop organisation schemas that hold no table any more; one row per schema tells whether it may go.
 
     Schemas are those of the catalog's organisations and of the store; a
-    schema is dropped when the store lists no table in it.  The shared
-    schemas are never dropped.
+    schema is dropped from the session's catalog, if it is there, when neither
+    the store nor that catalog lists a table in it.  The shared schemas are
+    never dropped.
     """
     inv = read_table(spark, base_dir, "table_inventory")
     tables = inv.groupBy("schema_name").agg(F.count(F.lit(1)).alias("tables"))
@@ -163,8 +170,12 @@ def drop_empty_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("datasets")))
     j = orgs.join(tables, "schema_name", "full_outer").fillna(0, subset=["tables", "datasets"])
     droppable = (F.col("tables") == 0) & ~F.col("schema_name").isin(SHARED_SCHEMAS)
-    return j.select("schema_name", F.col("datasets").cast("long").alias("datasets"),
-                    F.col("tables").cast("long").alias("tables"), droppable.alias("drop"))
+    schemas = j.select("schema_name", F.col("datasets").cast("long").alias("datasets"),
+                       F.col("tables").cast("long").alias("tables"), droppable.alias("drop"))
+    present = [database.name for database in spark.catalog.listDatabases()]
+    for row in schemas.where(F.col("drop") & F.col("schema_name").isin(present)).collect():  # at most the catalog's own schemas
+        drop_schema_if_empty(spark, row["schema_name"])
+    return schemas
 
 
 DROP_EMPTY_SCHEMAS_SQL = """
@@ -179,12 +190,16 @@ FROM o FULL OUTER JOIN t ON o.schema_name = t.schema_name
 RESTAGE_DATASET_SQL = """
 WITH f AS (SELECT dataset_id, arg_max({'fetched_at': fetched_at, 'file_id': file_id, 'url': url}, (fetched_at, file_id)) AS n
            FROM landed_files WHERE http_status = 200 GROUP BY dataset_id),
+taken AS (SELECT regexp_replace(t, '_r[0-9]*$', '') AS nm,
+            max(CASE WHEN NOT regexp_matches(t, '_r[0-9]*$') THEN 0
+                ELSE coalesce(TRY_CAST(regexp_extract(t, '_r([0-9]*)$', 1) AS INTEGER), 1) END) + 1 AS next
+          FROM (SELECT table_name AS t FROM table_inventory WHERE schema_name = 'staging'
+                UNION ALL SELECT staging_table_name FROM datasets WHERE staging_table_name IS NOT NULL) GROUP BY 1),
 j AS (SELECT d.dataset_id, d.staging_table_name, f.n.url AS url,
         'stg_' || regexp_replace(lower(d.dataset_id), '[^0-9a-z]', '', 'g') || '_f' || CAST(f.n.file_id AS VARCHAR) AS nm
       FROM datasets d JOIN f USING (dataset_id)
       WHERE d.last_retrieval_at IS NULL OR f.n.fetched_at > d.last_retrieval_at)
 SELECT dataset_id, url AS source_url, CAST(NULL AS VARCHAR) AS transformation, staging_table_name AS previous_staging_table_name,
-  CASE WHEN nm = staging_table_name OR nm IN (SELECT table_name FROM table_inventory WHERE schema_name = 'staging')
-       THEN nm || '_r' ELSE nm END AS staging_table_name
-FROM j
+  CASE WHEN next IS NULL THEN nm WHEN next = 1 THEN nm || '_r' ELSE nm || '_r' || next END AS staging_table_name
+FROM j LEFT JOIN taken USING (nm)
 """

@@ -211,12 +211,11 @@ FROM datasets d JOIN f USING (dataset_id)
 
 def failed_run_log_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run, one text digest of the log lines of its failed task attempts."""
-    logs = read_table(spark, base_dir, "task_logs").dropDuplicates()
+    logs = read_table(spark, base_dir, "task_logs")
     attempt = ["dag_run_id", "task_id", "try_number"]
-    failed = (logs.groupBy(*attempt).agg(F.max(F.coalesce(F.col("task_state") == "failed", F.lit(False))).alias("f"))
-              .where("f").drop("f"))
+    failed = logs.where(F.col("task_state") == "failed").select(*attempt).distinct()
     line = F.concat(F.lit("["), iso_text(F.col("logged_at")), F.lit("+00:00] "), F.col("event"))
-    blocks = (logs.join(failed, attempt, "left_semi")
+    blocks = (logs.join(failed, attempt, "left_semi").dropDuplicates()
               .groupBy(*attempt)
               .agg(F.array_sort(F.collect_list(F.struct("logged_at", "event", line.alias("line")))).alias("lines")))
     header = F.concat(F.lit("--- Logs for task: "), F.col("task_id"), F.lit(" (try: "),

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stagecraft.functions import geometry as geo
-from stagecraft.functions.config import (CAST_TYPES, config_parses, configured_srid, effective_srid, first_name_problem,
-                                         non_empty, output_name, parse_config)
+from stagecraft.functions.config import (CAST_TYPES, FILTER_OPERATORS, config_parses, configured_srid, effective_srid,
+                                         first_name_problem, non_empty, output_name, parse_config)
 from stagecraft.functions.config import shown_name
 from stagecraft.functions.values import cast_column
 from stagecraft.operators.transform import configured_filter, counted_filters
@@ -54,6 +54,12 @@ def _entry_kind(entry: Column) -> Column:
     return expr
 
 
+def _unusable_filter(entry: Column) -> Column:
+    """A filter without a known operator or a value."""
+    usable = entry["filter"]["operator"].isin(FILTER_OPERATORS) & (entry["filter"]["value"] != "")
+    return entry["filter"].isNotNull() & ~F.coalesce(usable, F.lit(False))
+
+
 def dataset_plans(datasets: DataFrame) -> DataFrame:
     """One plan row per dataset, compiled from its saved configuration.
 
@@ -82,6 +88,7 @@ def dataset_plans(datasets: DataFrame) -> DataFrame:
            F.when(use_default, F.lit(None)).otherwise(counted_filters(cfg)).alias("filters"),
            (~use_default & (F.size(kept) == 0)).alias("no_columns"),
            F.coalesce(first_name_problem(F.col("_cfg.columns")).isNotNull(), F.lit(False)).alias("bad_names"),
+           F.coalesce(F.exists(kept, _unusable_filter), F.lit(False)).alias("bad_filters"),
            (F.coalesce(non_empty(cfg["force_projection"]["type"]), F.lit(False)) & configured_srid(cfg).isNull()).alias("bad_crs"),
            effective_srid(cfg).alias("srid")]
     # Each slot test is a plain lookup in the entries' "column:type" tags.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stagecraft.functions.values import to_number
 from stagecraft.operators.bulk_transform import dataset_plans, kept_rows, own_column_text, row_geometries, transform_rows
 from stagecraft.session import scratch_path
-from stagecraft.sinks.tables import replace_datasets
+from stagecraft.sinks.tables import append_rows, read_datasets, replace_datasets
 from stagecraft.sinks.versioned import remove_own_folder
 
 # Share of non-numeric X or Y above which points are refused.
@@ -32,12 +32,14 @@ def checked_plans(spark: SparkSession, datasets: DataFrame, staged: DataFrame, w
     """The compiled plan of every dataset with the ``reason`` it is refused for, null for an accepted one.
 
     Refusals known from the configuration alone (an empty or repeated output
-    name, no column kept, an unknown CRS, X/Y set wrongly) need no data.  The
+    name, no column kept, a filter without a known operator or a value, an
+    unknown CRS, X/Y set wrongly) need no data.  The
     coordinate gate is aggregated only over the datasets that build points.
     The plans are written once, so that no later step compiles them again.
     """
     plans = dataset_plans(datasets)
     known = (F.when(F.col("bad_names"), F.lit("column_names")).when(F.col("no_columns"), F.lit("no_columns"))
+             .when(F.col("bad_filters"), F.lit("filters"))
              .when(F.col("bad_crs"), F.lit("crs")).when(F.col("xy_invalid"), F.lit("xy_config")))
     plans = _stored(spark, plans.withColumn("reason", known), warehouse)
 
@@ -72,6 +74,29 @@ def process_staged(spark: SparkSession, datasets: DataFrame, staged: DataFrame,
     return _stored(spark, status, warehouse)
 
 
+def append_geometry_rows(spark: SparkSession, datasets: DataFrame, staged: DataFrame, srid: int, warehouse: str) -> DataFrame:
+    """Add staged rows, whose geometry is in ``srid``, to the final tables that their datasets have.
+
+    Rows are shaped by their dataset's configuration.  A final table that holds
+    geometry in another SRID refuses them and stays as it is.  Returns one row
+    per final table: its SRID (null if it holds no geometry), the incoming rows,
+    those appended, and the action, 'append' or 'refused'.
+    """
+    store = os.path.join(warehouse, "final")
+    held = read_datasets(spark, store).groupBy("dataset_id").agg(
+        F.max(F.when(F.col("geom").isNotNull(), F.col("geom_srid"))).alias("final_srid"))
+    fits = F.coalesce(F.col("final_srid") == srid, F.lit(True))
+    held = _stored(spark, held.withColumn("action", F.when(fits, F.lit("append")).otherwise(F.lit("refused"))), warehouse)
+    plans = checked_plans(spark, datasets.join(held.where("action = 'append'"), "dataset_id", "left_semi"), staged, warehouse)
+    rows = transform_rows(kept_rows(staged, plans.where("reason IS NULL"))).withColumn("geom_srid", F.lit(srid))
+    appended = append_rows(rows, store, row_ids="row_id").groupBy("dataset_id").agg(F.count(F.lit(1)).alias("appended_rows"))
+    incoming = staged.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("incoming_rows"))
+    none = F.lit(0).cast("long")
+    return (held.join(incoming, "dataset_id", "left").join(appended, "dataset_id", "left")
+            .select("dataset_id", "final_srid", F.lit(srid).alias("incoming_srid"), F.coalesce("incoming_rows", none).alias("incoming_rows"),
+                    F.coalesce("appended_rows", none).alias("appended_rows"), "action"))
+
+
 def write_geometries(spark: SparkSession, datasets: DataFrame, staged: DataFrame, warehouse: str) -> tuple[DataFrame, DataFrame]:
     """Write the geometry and SRID of every final row of the accepted datasets.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_SCHEMAS = ("staging", "data")
+SHARED_SCHEMAS = ("staging", "data", "default")
 WRITE_MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
 
 

@@ -4,7 +4,8 @@ A write puts its rows into a folder of its own under ``writes`` and then
 commits a new version of the small table ``current``, which names for every
 dataset the write that holds its rows.  Replacing a dataset so costs only its
 new rows, a dataset replaced by no rows reads as empty, and datasets that a
-write does not name keep what they have.  Readers see all of a write or none.
+write does not name keep what they have.  Rows appended to a dataset lie in a
+write of their own; the dataset is then held by several writes.  Readers see all of a write or none.
 
 Rows are rebalanced by ``dataset_id`` before the write, which adaptive
 execution splits for a dominant dataset, and sorted by it inside files, so a
@@ -34,21 +35,30 @@ def replace_datasets(df: DataFrame, path: str, replaced: DataFrame | None = None
     ``row_ids`` names a column to add with a random UUID for every row, fixed
     by the write.  Returns the rows of this write, read back.
     """
-    spark = df.sparkSession
+    written, write_id = _write(df, path, row_ids)
+    _commit(df.sparkSession, path, (written if replaced is None else replaced).select(KEY).distinct(), write_id)
+    return written
+
+
+def append_rows(df: DataFrame, path: str, row_ids: str | None = None) -> DataFrame:
+    """Add rows to the datasets they name, which keep those they have; return the added rows, read back."""
+    written, write_id = _write(df, path, row_ids)
+    _commit(df.sparkSession, path, written.select(KEY).distinct(), write_id, keep=True)
+    return written
+
+
+def _write(df: DataFrame, path: str, row_ids: str | None) -> tuple[DataFrame, str]:
     rows = df.hint("rebalance", KEY)
     if row_ids:
         rows = rows.withColumn(row_ids, F.uuid())
     write_id = f"write-{uuid.uuid4().hex}"
     folder = os.path.join(path, "writes", write_id)
     rows.sortWithinPartitions(KEY).write.parquet(folder)
-    written = spark.read.schema(rows.schema).parquet(folder)
-    changed = (written if replaced is None else replaced).select(KEY).distinct()
-    _commit(spark, path, changed, write_id)
-    return written
+    return df.sparkSession.read.schema(rows.schema).parquet(folder), write_id
 
 
-def _commit(spark: SparkSession, path: str, changed: DataFrame, write_id: str | None) -> None:
-    """Name ``write_id`` as the holder of the ``changed`` datasets, or none.
+def _commit(spark: SparkSession, path: str, changed: DataFrame, write_id: str | None, keep: bool = False) -> None:
+    """Name ``write_id`` as the holder of the ``changed`` datasets, or none; with ``keep``, as one more holder.
 
     Another writer may commit in between; its datasets are then merged in.
     """
@@ -60,7 +70,7 @@ def _commit(spark: SparkSession, path: str, changed: DataFrame, write_id: str |
         parts = [changed.withColumn(WRITE, F.lit(write_id))] if write_id else []
         if number:
             before = spark.read.parquet(os.path.join(listing, f"{PREFIX}{number}"))
-            parts.append(before.join(gone, F.col(KEY).eqNullSafe(F.col("_changed")), "left_anti"))
+            parts.append(before if keep else before.join(gone, F.col(KEY).eqNullSafe(F.col("_changed")), "left_anti"))
         committed = write_version(reduce(DataFrame.unionByName, parts), listing, after=number)
 
 
@@ -94,8 +104,8 @@ def read_datasets(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def read_dataset(spark: SparkSession, path: str, dataset_id: str) -> DataFrame:
-    """One dataset's table, from the write that holds it."""
-    held = read_current(spark, os.path.join(path, "current")).where(F.col(KEY) == dataset_id).first()
-    if held is None:
+    """One dataset's table, from the writes that hold it."""
+    held = read_current(spark, os.path.join(path, "current")).where(F.col(KEY) == dataset_id).select(WRITE).collect()
+    if not held:
         raise KeyError(dataset_id)
-    return spark.read.parquet(os.path.join(path, "writes", held[WRITE])).where(F.col(KEY) == dataset_id)
+    return spark.read.parquet(*(os.path.join(path, "writes", row[WRITE]) for row in held)).where(F.col(KEY) == dataset_id)

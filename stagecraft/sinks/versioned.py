@@ -59,13 +59,15 @@ def write_version(df: DataFrame, root: str, after: int | None = None) -> str | N
     own = os.path.join(root, f"_{uuid.uuid4().hex}")
     df.write.parquet(own)
     while True:
-        number = (newest_complete(spark, root) or 0) if after is None else after
+        # Listed before the check, so that a version that comes in between makes the rename fail.
+        # The number of a version left incomplete is passed over.
+        number = max(_numbers(*_folder(spark, root), PREFIX), default=0)
+        if after is not None and (newest_complete(spark, root) or 0) != after:
+            remove_own_folder(spark, own)
+            return None
         version = f"{PREFIX}{number + 1}"
         if _take(spark, own, os.path.join(root, version)):
             return version
-        if after is not None:
-            remove_own_folder(spark, own)
-            return None
 
 
 def _take(spark: SparkSession, own: str, target: str) -> bool:

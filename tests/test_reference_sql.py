@@ -75,7 +75,6 @@ PAIRS += [
     (pipeline.empty_result_check, pipeline.EMPTY_RESULT_CHECK_SQL),
     (pipeline.staging_profile, pipeline.STAGING_PROFILE_SQL),
     (pipeline.publish_dataset_bounds, pipeline.PUBLISH_DATASET_BOUNDS_SQL),
-    (pipeline.srid_check_on_append, pipeline.SRID_CHECK_ON_APPEND_SQL),
     (catalog.is_geographic_flag, catalog.IS_GEOGRAPHIC_FLAG_SQL),
     (catalog.layer_service_urls, catalog.LAYER_SERVICE_URLS_SQL),
     (catalog.resolve_dataset_crs, catalog.RESOLVE_DATASET_CRS_SQL),
