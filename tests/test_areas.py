@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import random
 
+import pyarrow as pa
+
+from stagecraft.operators import areas as by_area
 from stagecraft.operators.areas import count_points
 
 
@@ -64,3 +67,17 @@ def test_points_are_counted_by_the_areas_they_lie_in(spark):
     assert 5 not in expected and expected[6] == (1, 1)
     assert count_points(areas.limit(0), table, ["feature_id"]).count() == 0
     assert count_points(areas, table.limit(0), ["feature_id"]).count() == 0
+
+
+def test_an_area_hands_on_one_row_however_many_datasets_it_holds(monkeypatch):
+    monkeypatch.setattr(by_area, "POINTS", 7)  # datasets go on from one counted block to the next
+    names = [None, None, *sorted(f"d{i % 50}" for i in range(500))]
+    place = {"grid": 3, "column": 0, "row": 0, "part": 0}
+    number, _, text, west, south, east, north = area(1, [[square(0, 0, 8)]])
+    extent = {"lon_min": west, "lat_min": south, "lon_max": east, "lat_max": north}
+    rows = [{"feature_id": number, **extent, "geometry": text, **place, "is_point": 0, "dataset_id": None, "lon": None, "lat": None}]
+    rows += [{"feature_id": None, **dict.fromkeys(extent), "geometry": None, **place, "is_point": 1, "dataset_id": name, "lon": 1.0 + i % 3, "lat": 2.0}
+             for i, name in enumerate(names)]
+    batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=3)
+    counted = [r for b in by_area._count_by_tile(["feature_id"])(iter(batches)) for r in b.to_pylist()]
+    assert counted == [{"feature_id": 1, "points": 502, "datasets": 50}]
