@@ -5,12 +5,15 @@ relation says which frequent phrase of k words stands at which place; the end
 of a piece takes up a place, so no phrase reaches over it.  The relation is
 stored sorted by place, the places of some megabytes of text in one row.  A
 merge join finds where two phrases stand one place apart, which makes a phrase
-of k + 1 words.  These are grouped and counted, and only frequent groups go
-into the next relation.  Places never leave the row they are in: only counts
-are shuffled.
+of k + 1 words.  Places never leave the row they are in: only counts are
+shuffled.
 
-Which phrases are frequent is known to all tasks by a bitmap of fixed size.  It
-lets a few others into a relation; exact counts then leave them out.
+Most of these longer phrases are rare.  So they are first counted by hash
+value, in numbers only; a phrase is no more frequent than its hash value.  Those
+with a frequent one go into the next relation, where they are counted exactly.
+
+Which phrases may be frequent is known to all tasks by a bitmap of fixed size.
+It lets a few others into a relation; exact counts then leave them out.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP_PHRASES = 2000
 BITMAP_BITS = 26
+SECTION_BITS = 20  # hash values whose counts are added up together
+COUNTED_ROWS = 1 << 20  # counts that a task holds before it adds up those of the same phrase
 
 _END = b"\xff"  # in no UTF-8 text
 _BYTES = bytes(10 if chr(c) in ".,;:!?\n\x0b\f\r" else ord(chr(c).lower()) if c < 128 else c for c in range(256))
@@ -57,11 +62,15 @@ class Bitmap:
         return cls(words)
 
     def holds(self, lang: str, phrases: list[bytes]) -> np.ndarray:
-        seed = zlib.crc32(lang.encode() + b"\n")
-        hashed = np.fromiter((zlib.crc32(p, seed) for p in phrases), np.int64, len(phrases)) & ((1 << BITMAP_BITS) - 1)
+        hashed = _hashed(lang, phrases)
         return (self.words[hashed >> 6] >> (hashed & 63) & 1).astype(bool)
 
 
+def _hashed(lang: str, phrases: list[bytes]) -> np.ndarray:
+    seed = zlib.crc32(lang.encode() + b"\n")
+    return np.fromiter((zlib.crc32(p, seed) for p in phrases), np.int64, len(phrases)) & ((1 << BITMAP_BITS) - 1)
+
+
 def _pairs(tokens: list[bytes], lang: str, frequent: Bitmap) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Where two frequent words are neighbours: places, the pair at each, and the pairs' texts."""
     words = list(dict.fromkeys(tokens))
@@ -139,20 +148,63 @@ def pair_relation(docs: DataFrame, words: Bitmap, pairs: Bitmap) -> DataFrame:
     return map_text_groups(docs, [F.col("lang")], find, _RELATION, _RELATION_ARROW)
 
 
-def count_longer(relation: DataFrame) -> DataFrame:
-    """``lang``, ``phrase``, ``n`` of the phrases that are one word longer than those of ``relation``."""
+_SECTIONS = pa.schema([("section", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
+_BITS = pa.schema([("section", pa.int32()), ("bits", pa.binary())])
+
+
+def longer_candidates(relation: DataFrame, min_count: int) -> Bitmap:
+    """The hash values that occur ``min_count`` times among phrases one word longer than those of ``relation``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 _, ids, phrases = _joined(row["places"], row["ids"], row["phrases"])
-                yield pa.RecordBatch.from_pydict({"lang": pa.repeat(row["lang"], len(phrases)), "phrase": phrases,
-                                                  "n": np.bincount(ids, minlength=len(phrases))}, schema=_COUNTED)
+                hashes, same = np.unique(_hashed(row["lang"], phrases), return_inverse=True)
+                counts = np.bincount(same[ids], minlength=len(hashes)).astype(np.int32)
+                sections, starts = np.unique(hashes >> SECTION_BITS, return_index=True)
+                within = (hashes & ((1 << SECTION_BITS) - 1)).astype(np.int32)
+                yield pa.RecordBatch.from_pydict({"section": sections, "hashes": [h.tobytes() for h in np.split(within, starts[1:])][:len(sections)],
+                                                  "counts": [c.tobytes() for c in np.split(counts, starts[1:])][:len(sections)]}, schema=_SECTIONS)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                total = totals.setdefault(row["section"], np.zeros(1 << SECTION_BITS, np.int32))
+                hashes = np.frombuffer(row["hashes"], np.int32)
+                total[hashes] = np.minimum(total[hashes].astype(np.int64) + np.frombuffer(row["counts"], np.int32), min_count)
+        for section, total in totals.items():
+            yield pa.RecordBatch.from_pydict({"section": [section], "bits": [np.packbits(total >= min_count, bitorder="little").tobytes()]}, schema=_BITS)
+
+    counted = relation.mapInArrow(count, "section int, hashes binary, counts binary").repartition("section")
+    words = np.zeros(1 << BITMAP_BITS - 6, np.int64)
+    for row in counted.mapInArrow(add, "section int, bits binary").toArrow().to_pylist():  # 2^26 bits in all
+        words.reshape(-1, 1 << SECTION_BITS - 6)[row["section"]] = np.frombuffer(row["bits"], np.int64)
+    return Bitmap(words)
+
+
+def count_phrases(relation: DataFrame) -> DataFrame:
+    """``lang``, ``phrase``, ``n`` of the phrases of ``relation``."""
+    def summed(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = pa.Table.from_batches(held, _COUNTED).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        yield from sums.select(["lang", "phrase", "n_sum"]).rename_columns(_COUNTED.names).to_batches()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                phrases = row["phrases"].split(b"\n")
+                held.append(pa.RecordBatch.from_pydict({"lang": pa.repeat(row["lang"], len(phrases)), "phrase": phrases,
+                                                        "n": np.bincount(np.frombuffer(row["ids"], np.int32), minlength=len(phrases))}, schema=_COUNTED))
+                if sum(map(len, held)) >= COUNTED_ROWS:
+                    yield from summed(held)
+                    held = []
+        yield from summed(held)
 
     return _summed(relation.mapInArrow(count, "lang string, phrase binary, n long"))
 
 
 def longer_relation(relation: DataFrame, frequent: Bitmap) -> DataFrame:
-    """The occurrence relation of frequent phrases that are one word longer."""
+    """The occurrence relation of those phrases one word longer that ``frequent`` holds."""
     shared = relation.sparkSession.sparkContext.broadcast(frequent)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,12 +231,13 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     found = level(words, 1)
     in_words = Bitmap.of(found)
     longest = stored(level(count_pairs(docs, in_words), 2))
-    relation = None
+    relation = stored(pair_relation(docs, in_words, Bitmap.of(longest)))
     for n_words in range(3, max_words + 1):
         found = found.unionByName(longest)
-        frequent = Bitmap.of(longest)
-        relation = stored(longer_relation(relation, frequent) if relation is not None else pair_relation(docs, in_words, frequent))
-        longest = stored(level(count_longer(relation), n_words))
+        relation = longer_relation(relation, longer_candidates(relation, min_count))
+        if n_words < max_words:
+            relation = stored(relation)
+        longest = stored(level(count_phrases(relation), n_words))
     return found.unionByName(longest), totals
 
 

@@ -131,6 +131,18 @@ def test_collocations_with_a_crowded_bitmap(docs, texts, monkeypatch):
     assert got == plain_collocations([r[1:3] for r in rows(texts)], 30, 2000)
 
 
+def test_collocations_count_few_rare_phrases(spark, monkeypatch):
+    """Of 8000 phrases of three words, all made of frequent pairs, only the frequent one is counted by name."""
+    draw = random.Random(2)
+    texts = [" ".join([*draw.choices([f"w{i}" for i in range(20)], k=400), ".", "w1 w2 w3 ." * 3]) for _ in range(40)]
+    summed, counted = collocations._summed, []
+    monkeypatch.setattr(collocations, "_summed", lambda rows: counted.append(rows.where("cast(phrase AS string) LIKE '% % %'").count()) or summed(rows))
+    table = [(text, "x") for text in texts]
+    got = sorted(map(tuple, collocations.collocations(spark.createDataFrame(table, "text string, lang string").repartition(2), 30).collect()))
+    assert got == plain_collocations(table, 30, 2000)
+    assert any(r[2] == "w1 w2 w3" for r in got) and 0 < sum(counted) < 100
+
+
 def test_collocations_of_nothing(docs):
     assert collocations.collocations(docs.where("false")).count() == 0
     assert collocations.collocations(docs.where("text IS NULL")).count() == 0
