@@ -1,7 +1,8 @@
 """Suffix arrays by induced sorting, and longest common prefixes in text order.
 
-Bytes are sorted with one vector step for each character and run; the reduced
-strings of the recursion, whose alphabets are large, with plain loops.
+Only the leftmost-smaller suffixes are sorted, as a string of the names of
+their first characters; all others follow from them, with one vector step for
+each character and run.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ def suffix_types(s: np.ndarray) -> np.ndarray:
     return smaller
 
 
-def _induce_vectors(s: np.ndarray, smaller: np.ndarray, order: np.ndarray, sigma: int) -> tuple[np.ndarray, np.ndarray]:
-    """From leftmost-smaller suffixes in ``order`` (by first character at least): the other suffixes, then the smaller ones, each sorted."""
+def _induce(s: np.ndarray, smaller: np.ndarray, order: np.ndarray, sigma: int) -> np.ndarray:
+    """The suffix array, from the sorted leftmost-smaller suffixes in ``order``."""
     large_counts = np.bincount(s[~smaller], minlength=sigma)
     small_counts = np.bincount(s[smaller], minlength=sigma)
     large = np.empty(int(large_counts.sum()), np.int32)
@@ -31,29 +32,28 @@ def _induce_vectors(s: np.ndarray, smaller: np.ndarray, order: np.ndarray, sigma
     at = np.searchsorted(s[order], np.arange(sigma + 1))
     first = np.cumsum(large_counts) - large_counts
     head = first.copy()
-
-    def before(suffixes: np.ndarray, kind: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        p = suffixes - 1
-        p = p[(p >= 0) & (smaller[p] == kind)]
-        c = s[p]
+    # Of the suffix before each: its first character if it is of the kind wanted, else -1.
+    before_large, before_small = np.full((2, len(s)), -1, s.dtype)
+    before_large[1:] = np.where(smaller, -1, s)[:-1]
+    before_small[1:] = np.where(smaller, s, -1)[:-1]
+
+    def before(suffixes: np.ndarray, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        c = characters[suffixes]
+        wanted = np.flatnonzero(c >= 0)
+        c = c[wanted]
         by = np.argsort(c, kind="stable")
-        c = c[by]
-        counts = np.bincount(c, minlength=sigma)
-        return p[by], c, counts
+        return suffixes[wanted[by]] - 1, c[by], np.bincount(c, minlength=sigma)
 
     for c in range(sigma):
         low = int(first[c])
-        while True:
-            run = large[low:head[c]] if low < head[c] else None
-            if run is None:
-                break
-            low = int(head[c])
-            p, chars, counts = before(run, False)
+        while low < head[c]:
+            run, low = large[low:head[c]], int(head[c])
+            p, chars, counts = before(run, before_large)
             if len(p):
                 large[np.arange(len(p)) + (head - np.cumsum(counts) + counts)[chars]] = p
                 head += counts
         if at[c] < at[c + 1]:
-            p, chars, counts = before(order[at[c]:at[c + 1]], False)
+            p, chars, counts = before(order[at[c]:at[c + 1]], before_large)
             if len(p):
                 large[np.arange(len(p)) + (head - np.cumsum(counts) + counts)[chars]] = p
                 head += counts
@@ -68,56 +68,12 @@ def _induce_vectors(s: np.ndarray, smaller: np.ndarray, order: np.ndarray, sigma
                 run, high = small[tail[c]:high], int(tail[c])
             else:
                 run = runs.pop()
-            p, chars, counts = before(run[::-1], True)
+            p, chars, counts = before(run[::-1], before_small)
             if len(p):
                 small[(tail + np.cumsum(counts) - counts)[chars] - 1 - np.arange(len(p))] = p
                 tail -= counts
-    return large, small
-
-
-def _induce_lists(s: np.ndarray, smaller: np.ndarray, order: np.ndarray, sigma: int) -> np.ndarray:
-    """As above for large alphabets, returning the whole array."""
-    counts = np.bincount(s, minlength=sigma)
-    ends = np.cumsum(counts)
-    # Of the suffix before each: its first character if it is of the kind wanted, else -1.  Free places
-    # hold -1 and so read the last entry.
-    before = np.concatenate([[-1], s[:-1], [-1]])
-    kind = np.concatenate([[False], smaller[:-1], [False]])
-    array = np.full(len(s), -1, np.int64)
-    by = s[order]
-    array[ends[by] - 1 - (np.searchsorted(by, by, side="right") - 1 - np.arange(len(by)))] = order
-    array = array.tolist()
-    first = np.where(kind, -1, before).tolist()
-    head = (ends - counts).tolist()
-    for i in array:  # sees what is placed on the way
-        c = first[i]
-        if c >= 0:
-            at = head[c]
-            array[at] = i - 1
-            head[c] = at + 1
-    first = np.where(kind, before, -1).tolist()
-    tail = (ends - 1).tolist()
-    for i in reversed(array):
-        c = first[i]
-        if c >= 0:
-            at = tail[c]
-            array[at] = i - 1
-            tail[c] = at - 1
-    return np.fromiter(array, np.int32, len(array))
-
-
-def _names(s: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Ranks, from 0, of sorted leftmost-smaller substrings: equal ones share a rank."""
-    a, b = order[:-1], order[1:]
-    same = lengths[a] == lengths[b]
-    a, b = a[same], b[same]
-    counts = lengths[a]
-    within = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
-    differs = s[np.repeat(starts[a], counts) + within] != s[np.repeat(starts[b], counts) + within]
-    equal = same.copy()
-    if len(a):
-        equal[same] = ~np.logical_or.reduceat(differs, np.cumsum(counts) - counts)
-    return np.concatenate([[0], np.cumsum(~equal)])
+    return np.concatenate([part for c in range(sigma) for part in (large[first[c]:first[c] + large_counts[c]],
+                                                                   small[last[c] - small_counts[c]:last[c]])])
 
 
 def _sorted_substrings(s: np.ndarray, smaller: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
@@ -136,7 +92,7 @@ def _sorted_substrings(s: np.ndarray, smaller: np.ndarray, starts: np.ndarray, l
         key = np.zeros(len(tied), np.int64)
         for j in range(at, at + width):
             key = (key << bits) | np.where(j < lengths[tied], codes[np.minimum(starts[tied] + j, len(s) - 1)], 0)
-        by = np.lexsort((key, rank[tied]))
+        by = np.lexsort((key, rank[tied])) if at else np.argsort(key)
         tied, key = tied[by], key[by]
         old = rank[tied]
         place = np.arange(len(tied))
@@ -151,42 +107,48 @@ def _sorted_substrings(s: np.ndarray, smaller: np.ndarray, starts: np.ndarray, l
     return order, np.concatenate([[0], np.cumsum(np.diff(rank[order]) > 0)])
 
 
+def _sorted_suffixes(s: np.ndarray) -> np.ndarray:
+    """Sorted suffixes of a string of names from 0 on, whose last and smallest name occurs once.
+
+    Suffixes that are equal so far are sorted by the ranks of the ones that
+    begin where the known part ends, so each step knows at least twice as much.
+    """
+    n = len(s)
+    counts = np.bincount(s)
+    rank = (np.cumsum(counts) - counts)[s]  # number of suffixes known to be smaller
+    tied, known = np.flatnonzero(counts[s] > 1), 1
+    bits = n.bit_length()
+    parts = 63 // bits
+    while len(tied):
+        old = key = rank[tied]
+        for j in range(1, parts):  # past the end only where an earlier rank has told two suffixes apart
+            key = (key << bits) | rank[np.minimum(tied + j * known, n - 1)]
+        by = np.argsort(key)
+        tied, key, old = tied[by], key[by], old[by]
+        place = np.arange(len(tied))
+        own = np.append(True, key[1:] != key[:-1])
+        group = np.append(True, old[1:] != old[:-1])
+        rank[tied] = old + np.maximum.accumulate(np.where(own, place, 0)) - np.maximum.accumulate(np.where(group, place, 0))
+        tied = tied[~(own & np.append(own[1:], True))]
+        known *= parts
+    order = np.empty(n, np.int64)
+    order[rank] = np.arange(n)
+    return order
+
+
 def suffix_array(s: np.ndarray, sigma: int) -> np.ndarray:
-    """Sorted suffixes of ``s`` (integers below ``sigma``), which ends in its single smallest character."""
+    """Sorted suffixes of ``s`` (signed integers below ``sigma``), which ends in its single smallest character."""
     n = len(s)
     if n <= 2:
         return np.arange(n, dtype=np.int32)[::-1]
     smaller = suffix_types(s)
     starts = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    small_alphabet = sigma <= 512
-
-    def induce(order: np.ndarray) -> np.ndarray:
-        if small_alphabet:
-            large, small = _induce_vectors(s, smaller, order, sigma)
-            counts, own = np.bincount(s, minlength=sigma), np.bincount(s[~smaller], minlength=sigma)
-            first = np.cumsum(counts) - counts
-            out = np.empty(n, np.int32)
-            out[np.arange(len(large)) + (first - np.cumsum(own) + own)[s[large]]] = large
-            rest = counts - own
-            out[np.arange(len(small)) + (first + own - np.cumsum(rest) + rest)[s[small]]] = small
-            return out
-        return _induce_lists(s, smaller, order, sigma)
-
-    lengths = np.append(np.diff(starts) + 1, 1)
-    if not small_alphabet:
-        order, names = _sorted_substrings(s, smaller, starts, lengths, sigma)
-    else:
-        rough = induce(starts[np.argsort(s[starts], kind="stable")])
-        place = np.full(n, -1, np.int32)
-        place[starts] = np.arange(len(starts))
-        order = place[rough]
-        order = order[order >= 0]
-        names = _names(s, starts, lengths, order)
+    order, names = _sorted_substrings(s, smaller, starts, np.append(np.diff(starts) + 1, 1), sigma)
     if names[-1] + 1 < len(starts):
         reduced = np.empty(len(starts), np.int64)
         reduced[order] = names
-        order = suffix_array(reduced, int(names[-1]) + 1)
-    return induce(starts[order])
+        order = _sorted_suffixes(reduced)
+    return _induce(s, smaller, starts[order], sigma)
 
 
 def common_prefixes(text: np.ndarray, array: np.ndarray, end: int = 0xFF) -> tuple[np.ndarray, np.ndarray]:

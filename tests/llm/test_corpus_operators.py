@@ -10,6 +10,7 @@ import base64
 import os
 import random
 import re
+import sys
 import time
 from collections import Counter, defaultdict
 
@@ -74,6 +75,29 @@ def test_suffix_array_and_common_prefixes():
             assert common[i] == next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def test_suffix_array_takes_few_steps():
+    """A step may sort many suffixes, but there is none for each of them."""
+    text = np.random.default_rng(3).integers(1, 9, 50_000)
+    text = np.append(np.tile(text, 2), 0).astype(np.int16)
+    steps = 0
+
+    def step(*_):
+        nonlocal steps
+        steps += 1
+        return step
+
+    before = sys.gettrace()
+    sys.settrace(step)
+    try:
+        array = suffix_array.suffix_array(text, 257)
+    finally:
+        sys.settrace(before)
+    assert steps < len(text) // 2
+    raw = text.astype(np.uint8).tobytes()
+    assert all(raw[a:a + 100] <= raw[b:b + 100] for a, b in zip(array.tolist(), array[1:].tolist()))
+    assert len(set(array.tolist())) == len(text)
+
+
 def test_cuckoo_filter_adds_and_removes():
     hashes = np.random.default_rng(1).integers(0, 2 ** 63, 20_000)
     held = CuckooFilter.sized(len(hashes))
