@@ -4,6 +4,8 @@ A text starts as single characters.  An agenda holds every pair of neighbours
 that the vocabulary joins, best score first and leftmost first among equals.
 The pair on top is joined and its new neighbourhood enters the agenda, until
 nothing can be joined.  Characters outside the vocabulary become byte pieces.
+The agendas of many words are the rows of one array, and a step joins the top
+pair of each; long words and odd characters have an agenda of their own.
 
 No piece reaches from one word into the next, so each new word is encoded once
 and remembered.  The ``sentencepiece`` library encodes the new words of every
@@ -15,8 +17,9 @@ from __future__ import annotations
 import hashlib
 import re
 from array import array
+from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import chain, filterfalse
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from stagecraft.llm.texts import map_texts
 SPACE = "▁"
 # Words remembered by a worker process, and the length up to which one is.
 REMEMBERED, REMEMBERED_CHARS = 800_000, 48
+# Words of up to so many characters share an array of agendas.
+ROW_CHARS = (4, 8, 12, 16, 24, 32)
 
 
 class MergeVocabulary:
@@ -96,6 +101,69 @@ class MergeVocabulary:
                 ids.append(self.library.unk_id())
         return ids
 
+    @cached_property
+    def joins(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted pairs of ids as single numbers, the id each makes, and by id its place and by character its id.
+
+        The number after the last id stands for nothing: it joins with nothing and has the last place.
+        """
+        none = self.library.get_piece_size()
+        made = {self.ids[a] * (none + 1) + self.ids[b]: self.ids[piece] for piece in self.places
+                for a, b in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))) if a in self.ids and b in self.ids}
+        pairs = np.array([*sorted(made), np.iinfo(np.int64).max])
+        place = np.full(none + 1, np.iinfo(np.int32).max, np.int32)
+        for piece, at in self.places.items():
+            place[self.ids[piece]] = at
+        characters = np.full(0x110000, none, np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                characters[ord(piece)] = i
+        return pairs, np.array([*(made[pair] for pair in pairs[:-1].tolist()), none], np.int32), place, characters
+
+    def merge_words(self, words: list[str]) -> list[list[int]]:
+        """As ``merge`` for each of many words, none of them empty."""
+        pairs, made, place, characters = self.joins
+        none = len(place) - 1
+
+        def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            pair = left.astype(np.int64) * (none + 1) + right
+            at = np.searchsorted(pairs, pair)
+            return np.where(pairs[at] == pair, made[at], none)
+
+        symbols = characters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes)
+        entries = np.append(joined(symbols[:-1], symbols[1:]), none)  # what a symbol and the next one make
+        entries[ends - 1] = none
+        shared = sizes <= ROW_CHARS[-1]
+        shared[np.searchsorted(ends, np.flatnonzero(symbols == none), side="right")] = False
+        out = [None if own else self.merge(word) for word, own in zip(words, shared.tolist())]
+        for least, width in pairwise((0, *ROW_CHARS)):
+            rows = np.flatnonzero(shared & (sizes > least) & (sizes <= width))
+            column = np.arange(width + 1)  # the last one stays free
+            inside = column < sizes[rows, None]
+            places = np.where(inside, (ends - sizes)[rows, None] + column, 0)
+            parts, agenda = (np.where(inside, of[places], none) for of in (symbols, entries))
+            while len(rows):
+                every = np.arange(len(rows))
+                top = place[agenda].argmin(axis=1)  # the leftmost among equals
+                new = agenda[every, top]
+                done = new == none
+                if done.any():
+                    found = parts[done]
+                    ids, cuts = found[found != none].tolist(), np.cumsum((found != none).sum(axis=1)).tolist()
+                    for i, a, b in zip(rows[done].tolist(), [0, *cuts], cuts):
+                        out[i] = ids[a:b]
+                    rows, parts, agenda, top, new = (x[~done] for x in (rows, parts, agenda, top, new))
+                    every = every[:len(rows)]
+                behind = column[:-1] > top[:, None]
+                for row in (parts, agenda):
+                    np.copyto(row[:, :-1], row[:, 1:].copy(), where=behind)
+                parts[every, top] = new
+                agenda[every, top] = joined(new, parts[every, top + 1])
+                agenda[every, top - 1] = joined(parts[every, top - 1], new)  # before the first symbol is the free column
+        return out
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of every text, the end id last; raises ``ValueError`` where the library has others."""
         end = np.array([self.library.eos_id()], np.int32).tobytes()
@@ -108,7 +176,7 @@ class MergeVocabulary:
             self.known.clear()
         words = [self.words.findall(t) for t in normal]
         new = list(set(filterfalse(self.known.__contains__, chain.from_iterable(words))))
-        ids = [self.merge(word) for word in new]
+        ids = self.merge_words(new)
         skip = len(self.line_end)
         self._agree(new, ids, [found[skip:] for found in self.library.encode(["\n" + word for word in new], num_threads=1)])
         packed = [array("i", i).tobytes() for i in ids]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import sys
 from collections import Counter, defaultdict
 
 import pytest
@@ -171,6 +172,34 @@ def test_agenda_equals_the_library_on_odd_text():
     assert [ids.tolist() for ids in vocabulary.encode(texts)] == want
 
 
+def test_new_words_are_merged_together():
+    """A step joins pairs of many words, so there are fewer steps than characters."""
+    draw = random.Random(5)
+    with open(MODEL, "rb") as f:
+        vocabulary = subwords.MergeVocabulary(f.read())
+    words = ["▁" + "".join(draw.choices("abcdeinorstu", k=draw.randint(0, 31))) for _ in range(5000)]
+    want = [vocabulary.merge(word) for word in words]
+    vocabulary.merge_words(words[:1])  # lays out the pairs
+    steps = 0
+
+    def step(*_):
+        nonlocal steps
+        steps += 1
+        return step
+
+    before = sys.gettrace()
+    sys.settrace(step)
+    try:
+        got = vocabulary.merge_words(words)
+    finally:
+        sys.settrace(before)
+    assert got == want
+    assert steps < sum(map(len, words))
+    odd = ["▁漢字", "a" * 33, "\x00", "▁the", "e\U0001f600e", "▁"]
+    assert vocabulary.merge_words(odd) == [vocabulary.merge(word) for word in odd]
+    assert vocabulary.merge_words([]) == []
+
+
 def test_subwords_that_the_library_has_otherwise_end_the_job():
     with open(MODEL, "rb") as f:
         vocabulary = subwords.MergeVocabulary(f.read())
